@@ -53,11 +53,12 @@ def is_sampled(row_draw: Column, fraction: float) -> Column:
     return F.shiftrightunsigned(row_draw, 11) < int(fraction * 2**53)
 
 
-def with_roles(rows: DataFrame, label: str, quotas: Quotas) -> DataFrame:
+def with_roles(rows: DataFrame, label: str, quotas: Quotas, expected_classes: int = 1) -> DataFrame:
     """Add ``role``: in each class, the lowest draws fill the quotas in order, and the rest is unused.
 
     No class is sorted. A histogram of the draws shows the narrow band in which each quota ends, only those
     bands are ranked, and the rows are then compared with the draws found there. Labels must not be null.
+    With fewer than ``expected_classes`` classes, the smallest one is the missing one, of size 0.
     """
     banded = rows.select(label, "draw", F.shiftright("draw", 64 - _BAND_BITS).alias("band"))
     histogram = banded.groupBy(label, "band").count()
@@ -74,8 +75,10 @@ def with_roles(rows: DataFrame, label: str, quotas: Quotas) -> DataFrame:
         taken = taken + quota
         last_ranks += [F.lit(role), taken - F.col("below")]
 
+    sizes = histogram.groupBy(label).agg(F.sum("count").alias("size"))
+    smallest = sizes.agg(F.when(F.count("*") >= expected_classes, F.min("size")).otherwise(0))
     edges = (
-        sized.withColumn("smallest", sized.agg(F.min("size")).scalar())
+        sized.withColumn("smallest", smallest.scalar())
         .select(label, "band", "count", F.explode(F.create_map(*last_ranks)).alias("role", "rank_in_band"))
         .where(F.col("rank_in_band").between(1, F.col("count")))
     )

@@ -241,7 +241,7 @@ def _train(drawn: DataFrame, experiment: Experiment) -> tuple[DataFrame, Pipelin
     labelled = _population(drawn, experiment).select(
         *FLIGHT_IDENTITY, *experiment.learner.features, F.col(experiment.label).alias("actual"), "draw"
     )
-    rows = sampling.with_roles(labelled, "actual", experiment.quotas)
+    rows = sampling.with_roles(labelled, "actual", experiment.quotas, expected_classes=2)
     model = experiment.learner.fit(rows.where(F.col("role") == "train"), SEED)
     if model is None:
         log.warning("Too few rows to train %s", experiment.name)
