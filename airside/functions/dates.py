@@ -28,9 +28,12 @@ def parse_second(text: Column) -> Column:
 
 def compose_day(year: Column, month: Column, day: Column) -> Column:
     """The date of three integers; null if one is null or they name no calendar day."""
-    first = F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1))
-    within_month = F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day.try_cast("int") - 1))
-    return F.when(year.between(1, 9999) & month.between(1, 12), within_month)
+
+    def up_to(part: Column, greatest: Column | int) -> Column:
+        return F.when(part.between(1, greatest), part.try_cast("int"))
+
+    first = F.make_date(up_to(year, 9999), up_to(month, 12), F.lit(1))
+    return F.date_add(first, up_to(day, F.day(F.last_day(first))) - 1)
 
 
 def parse_written_day(text: Column) -> Column:

@@ -13,17 +13,19 @@ _MAX_STEPS = 100
 _TOLERANCE = 1e-3
 
 
-def digamma(x: np.ndarray) -> np.ndarray:
-    """The digamma function for positive values: six steps of its recurrence, then its asymptotic series."""
+def exp_digamma(x: np.ndarray) -> np.ndarray:
+    """``exp(digamma(x))`` for positive values: six steps of the recurrence, then the asymptotic series."""
     shifted = x + 6
     small = 1 / (shifted * shifted)
-    series = np.log(shifted) - 0.5 / shifted - small * (1 / 12 - small * (1 / 120 - small / 252))
-    return series - sum(1 / (x + step) for step in range(6))
+    # The six reciprocals of the recurrence, added in pairs that share the numerator 2x + 5.
+    outer = x * (x + 5)
+    steps = (2 * x + 5) * (1 / outer + 1 / (outer + 4) + 1 / (outer + 6))
+    return shifted * np.exp(-0.5 / shifted - small * (1 / 12 - small * (1 / 120 - small / 252)) - steps)
 
 
 def affinities(pseudo_counts: np.ndarray) -> np.ndarray:
     """``exp(E[log p(term | topic)])`` for one model's pseudo-counts, both laid out as terms by topics."""
-    return np.exp(digamma(pseudo_counts) - digamma(pseudo_counts.sum(axis=0)))
+    return exp_digamma(pseudo_counts) / exp_digamma(pseudo_counts.sum(axis=0))
 
 
 def infer(
@@ -33,24 +35,34 @@ def infer(
 
     Returns the mixtures, and for every listed term its slot and how its weight divides among the topics.
     """
-    n_topics = affinity.shape[1]
     lengths = slot_lists.value_lengths().fill_null(0).to_numpy()
     slots, weights = slot_lists.flatten().to_numpy(), weight_lists.flatten().to_numpy()
-    strengths = np.ones((len(lengths), n_topics))
+    pulls = affinity.T.take(slots, axis=1)
+    strengths = _settle(lengths, pulls, weights)
+    return (strengths / sum(strengths)).T, slots, _divide(strengths, lengths, pulls, weights).T
 
-    def divide(documents: np.ndarray, their_terms: np.ndarray) -> np.ndarray:
-        pull = np.repeat(np.exp(digamma(strengths[documents])), lengths[documents], axis=0)
-        pull *= affinity[slots[their_terms]]
-        return pull * (weights[their_terms] / pull.sum(axis=1))[:, None]
 
-    moving, moving_terms = np.flatnonzero(lengths), np.arange(len(slots))
+def _divide(strengths: np.ndarray, lengths: np.ndarray, pulls: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Share out each term's weight. Topics are the first axis, which keeps the sums over them fast."""
+    shares = np.repeat(exp_digamma(strengths), lengths, axis=1)
+    shares *= pulls
+    shares *= weights / sum(shares)
+    return shares
+
+
+def _settle(lengths: np.ndarray, pulls: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Iterate each document's topic strengths until they stop moving; settled documents drop out."""
+    n_topics = len(pulls)
+    strengths = np.ones((n_topics, len(lengths)))
+    moving, lengths = np.flatnonzero(lengths), lengths[lengths > 0]
     for _ in range(_MAX_STEPS):
         if not len(moving):
             break
-        starts = np.cumsum(lengths[moving]) - lengths[moving]
-        updated = 1 / n_topics + np.add.reduceat(divide(moving, moving_terms), starts)
-        unsettled = np.abs(updated - strengths[moving]).mean(axis=1) > _TOLERANCE
-        strengths[moving] = updated
-        moving, moving_terms = moving[unsettled], moving_terms[np.repeat(unsettled, lengths[moving])]
-    mixtures = strengths / strengths.sum(axis=1, keepdims=True)
-    return mixtures, slots, divide(np.arange(len(lengths)), np.arange(len(slots)))
+        before = strengths.take(moving, axis=1)
+        starts = np.cumsum(lengths) - lengths
+        after = 1 / n_topics + np.add.reduceat(_divide(before, lengths, pulls, weights), starts, axis=1)
+        strengths[:, moving] = after
+        unsettled = sum(np.abs(after - before)) > _TOLERANCE * n_topics
+        kept = np.flatnonzero(np.repeat(unsettled, lengths))
+        moving, lengths, pulls, weights = moving[unsettled], lengths[unsettled], pulls.take(kept, axis=1), weights[kept]
+    return strengths

@@ -22,4 +22,5 @@ def with_indicators(rows: DataFrame, category: str, levels: DataFrame) -> DataFr
     """Add ``level`` and the array ``indicators``, which is all zeros for a value without a level."""
     width, level = levels.count(), F.col("level")
     hot = F.concat(F.array_repeat(F.lit(0), level - 1), F.lit([1]), F.array_repeat(F.lit(0), width - level))
-    return rows.join(levels, category, "left").withColumn("indicators", F.coalesce(hot, F.array_repeat(F.lit(0), width)))
+    cold = F.array_repeat(F.lit(0), width)
+    return rows.join(levels, category, "left").withColumn("indicators", F.coalesce(hot, cold))

@@ -22,8 +22,8 @@ def frequent_items(lists: DataFrame, min_share: float, counters: int) -> DataFra
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, totals = [], []
         for batch in batches:
-            items = batch.column("items")
-            flat = pa.table({"group": batch.column("group").take(items.value_parent_indices()), "item": items.flatten()})
+            groups, items = batch.columns
+            flat = pa.table({"group": groups.take(items.value_parent_indices()), "item": items.flatten()})
             counted = flat.group_by(["group", "item"]).aggregate([([], "count_all")]).to_pandas()
             counts = counted.set_index(["group", "item"])["count_all"]
             totals = [pd.concat([*totals, counts.droplevel("item")]).groupby("group").sum()]

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from airside.schemas import Schema
 
+_LOG_OF_SMALLEST_DOUBLE = -745
+# The values within a band differ by at most this share.
+_BAND_WIDTH = 0.001
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -58,8 +62,8 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, amount:
     logarithmic scale; each band is summed on its own and shifted by the total of the bands below it.
     Keys and order must not be null.
     """
-    band = F.floor(F.signum(order) * F.log1p(F.abs(order)) * 4096)
-    banded = rows.withColumn("band", band)
+    magnitude = F.coalesce(F.ln(F.abs(order)) - _LOG_OF_SMALLEST_DOUBLE, F.lit(0.0))
+    banded = rows.withColumn("band", F.floor(F.signum(order) * magnitude / _BAND_WIDTH))
     totals = banded.groupBy(*keys, "band").agg(F.sum(amount).alias("in_band"))
     below = F.sum("in_band").over(Window.partitionBy(*keys).orderBy("band")) - F.col("in_band")
     shifted = banded.join(totals.select(*keys, "band", below.alias("below_band")), [*keys, "band"])

@@ -45,7 +45,7 @@ def with_content_draw(rows: DataFrame, seed: int, copies_per_task: int = _COPIES
         blocks = blocks.where(~is_hot).unionByName(spread)
     end = F.least(F.col("copies"), F.col("start") + (copies_per_task - 1))
     numbered = blocks.withColumn("copy", F.explode(F.sequence("start", end)))
-    return numbered.withColumn("draw", draw(seed, ["content_hash", "copy"])).drop("copies", "content_hash", "start", "copy")
+    return numbered.withColumn("draw", draw(seed, ["content_hash", "copy"])).select(*rows.columns, "draw")
 
 
 def is_sampled(row_draw: Column, fraction: float) -> Column:

@@ -116,11 +116,8 @@ class TopicModels:
             nearly_flat = np.random.RandomState(seed).gamma(100.0, 0.01, (len(terms), n_topics))
             return TopicModel(code, kind, terms, idf, nearly_flat)
 
-        most_models = MAX_TERMS_OF_ALL_MODELS // vocabulary_size
-        found = vocabularies.limit(most_models + 1).collect()
-        if len(found) > most_models:
-            raise ValueError(f"More than {most_models} models at once; fit the carriers in several runs")
-        current = cls(spark, [unfitted(*row) for row in found])
+        found = _collect_models(vocabularies, vocabulary_size)
+        current = cls(spark, [unfitted(**row) for row in found])
         if current.models:
             vectors = materialize(current._vectoriser.with_vector(documents).select("vector"), "vectors")
             vectors = vectors.select("vector.slot", "vector.weight")
@@ -131,8 +128,10 @@ class TopicModels:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> TopicModels:
         """The models saved at ``location``; none if nothing was saved there."""
-        saved = [row.asDict() for row in read_stored(spark, location, _SAVED).fillna("", ["code"]).collect()]
-        return cls(spark, [TopicModel(**row | {"pseudo_counts": np.array(row["pseudo_counts"])}) for row in saved])
+        saved = read_stored(spark, location, _SAVED).fillna("", ["code"])
+        largest = saved.agg(F.max(F.size("terms"))).first()[0]
+        rows = _collect_models(saved, largest or 1)
+        return cls(spark, [TopicModel(**row | {"pseudo_counts": np.array(row["pseudo_counts"])}) for row in rows])
 
     def save(self, location: str) -> None:
         """Save vocabulary, topics and titles in a folder per code and kind, keeping other saved models."""
@@ -214,4 +213,14 @@ class TopicModels:
             counts.flat[cell] += units * unit
         affinity.destroy()
         per_model = np.split(counts, np.cumsum([len(model.terms) for model in self.models])[:-1])
-        return TopicModels(self.spark, [replace(model, pseudo_counts=own) for model, own in zip(self.models, per_model)])
+        refitted = [replace(model, pseudo_counts=own) for model, own in zip(self.models, per_model)]
+        return TopicModels(self.spark, refitted)
+
+
+def _collect_models(models: DataFrame, vocabulary_size: int) -> list[dict]:
+    """Fetch one row per model, provided that their parameters are few enough to be sent to every task."""
+    most_models = MAX_TERMS_OF_ALL_MODELS // vocabulary_size
+    rows = models.limit(most_models + 1).toArrow().to_pylist()
+    if len(rows) > most_models:
+        raise ValueError(f"More than {most_models} models at once; divide the carriers among several runs")
+    return rows

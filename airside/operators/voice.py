@@ -51,11 +51,14 @@ def first_reviews(deliveries: DataFrame) -> DataFrame:
 
 
 def clean_reviews(first_copies: DataFrame, carriers: DataFrame) -> DataFrame:
-    """The complete, undeleted, dated reviews of known carriers. ``content`` is the title, then the review."""
+    """The complete, undeleted, dated reviews of known carriers. ``content`` is the title, then the review.
+
+    Reviews come without an ``id``. Theirs is a hash of what identifies them, and so the same in every run.
+    """
     complete = first_copies.dropna(subset=list(AIRLINE_REVIEWS)).where(is_readable("title") & is_readable("review"))
     described = complete.withColumns(
         {
-            "id": F.concat(F.lit("review-"), F.col("arrival_no").cast("string")),
+            "id": F.md5(F.concat(*map(F.md5, REVIEW_KEY))),
             "date": F.concat(parse_written_day(F.col("published_date")).cast("string"), F.lit(" 00:00:00")),
             "content": F.concat_ws(" ", "title", "review"),
         }

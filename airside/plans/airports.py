@@ -11,7 +11,7 @@ from airside.session import run_together
 from airside.sources import files
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import write
-from airside.sources.tables import local_table, read_table
+from airside.sources.tables import local_table, read_landed, read_table
 
 __all__ = [
     "airport_dimension",
@@ -51,7 +51,7 @@ def airport_dimension(spark: SparkSession, data_dir: str, output: str | None = N
 
 def airport_directory_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the landed header-less airport directories into named, typed columns."""
-    return airports.parse_directory(files.all_lines(files.landed(spark, data_dir, "airport_directory")))
+    return airports.parse_directory(files.all_lines(read_landed(spark, data_dir, "airport_directory", spread=False)))
 
 
 def airport_directory_folder_load(spark: SparkSession, folder: str, pattern: str = "*.dat") -> DataFrame:

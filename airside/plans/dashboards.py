@@ -20,7 +20,7 @@ from airside.schemas import CUSTOMER_VOICE
 from airside.session import run_together
 from airside.sources import catalog
 from airside.sources.scratch import scratch_path
-from airside.sources.sinks import FORMAT_OPTIONS, evenly_sized, write
+from airside.sources.sinks import evenly_sized, write
 from airside.sources.tables import local_table, read_table
 
 __all__ = ["catalog_publish", "carrier_year_scorecard"]
@@ -48,8 +48,7 @@ def catalog_publish(
         file_format, build = datasets[name]
         rows, folder = build(), f"{output}/{name}"
         write(rows, folder, file_format)
-        options = FORMAT_OPTIONS[file_format]
-        table = catalog.register_table(spark, f"{namespace}.{name}", rows.schema, folder, file_format, options)
+        table = catalog.register_table(spark, f"{namespace}.{name}", rows.schema, folder, file_format)
         return name, file_format, len(table.columns), table.count()
 
     catalog.create_namespace(spark, namespace)

@@ -52,7 +52,7 @@ def carrier_delay_ranking(spark: SparkSession, data_dir: str, output: str | None
     totals = flights.groupBy("uniquecarrier").agg(F.count_if(is_delayed()).alias("total_delay"))
     ranking = with_position(totals, "total_delay", "uniquecarrier").coalesce(1).sortWithinPartitions("position")
     written = Observation()
-    counted = ranking.observe(written, F.count("uniquecarrier").alias("carriers"))
+    counted = ranking.observe(written, F.count("*").alias("carriers"))
     stored = write_parquet(counted, output or scratch_path(spark, "delay-ranking"))
     log.info("Ranked %d distinct carriers", written.get["carriers"])
     return stored
@@ -99,7 +99,8 @@ def delay_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def total(cause: str) -> Column:
         minutes = F.when(F.col(cause) > 0, F.col(cause))
-        return F.struct(F.lit(cause).alias("cause"), F.count(minutes).alias("n_flights"), F.sum(minutes).alias("minutes"))
+        sums = [F.count(minutes).alias("n_flights"), F.sum(minutes).alias("minutes")]
+        return F.struct(F.lit(cause).alias("cause"), *sums)
 
     totals = per_carrier_year(inputs.flights(spark, data_dir), F.array(*map(total, DELAY_CAUSES)).alias("causes"))
     causes = totals.select("uniquecarrier", "year", F.inline("causes")).where(F.col("n_flights") > 0)

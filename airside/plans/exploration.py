@@ -40,8 +40,12 @@ def flights_sample(
 
 def flights_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three vintages as stored: type, rows, nulls and distinct values."""
-    profiles = {name: profile.column_profile(spark.read.parquet(table_path(data_dir, name))) for name in inputs.VINTAGES}
-    return stack(columns.select(F.lit(name).alias("table_name"), "*") for name, columns in profiles.items())
+
+    def of_table(name: str) -> DataFrame:
+        as_stored = spark.read.parquet(table_path(data_dir, name))
+        return profile.column_profile(as_stored).select(F.lit(name).alias("table_name"), "*")
+
+    return stack(map(of_table, inputs.VINTAGES))
 
 
 def flight_disruption_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,5 +76,5 @@ def cancelled_flight_delay_check(spark: SparkSession, data_dir: str) -> DataFram
 
 def cancelled_flight_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls per column among cancelled flights with weather, to see which can serve as features."""
-    cancelled = modelled_flights(inputs.flights_and_weather(spark, data_dir)).where(is_cancelled())
+    cancelled = modelled_flights(spark, data_dir).where(is_cancelled())
     return profile.null_counts(cancelled)

@@ -22,7 +22,7 @@ from airside.session import run_together
 from airside.sources import files, folders
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import replace_partitions, write
-from airside.sources.tables import read_stored, read_table
+from airside.sources.tables import read_landed, read_stored, read_table
 
 __all__ = [
     "forum_weekly_pull",
@@ -134,7 +134,7 @@ def forum_history_backfill(
 
 def comment_csv_combine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stack the landed comment exports, whatever their columns, and write them as one CSV folder."""
-    exports = files.landed_for_parsing(spark, data_dir, "comment_csv")
+    exports = read_landed(spark, data_dir, "comment_csv")
     return _combine_exports(exports, output or scratch_path(spark, "comments"))
 
 

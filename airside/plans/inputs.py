@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airside.operators import airports, weather
 from airside.operators.flights import unify
@@ -26,14 +27,13 @@ def known_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.known_coordinates(read_table(spark, data_dir, "origin_coordinates"))
 
 
-def weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_in_force(spark: SparkSession, data_dir: str, first_year: int | None = None) -> DataFrame:
+    """The weather by place and hour. Responses that end before ``first_year`` are not even flattened."""
     responses = read_table(spark, data_dir, "weather_responses")
-    return spread_if_small(responses, data_dir, "weather_responses", "response_id")
-
-
-def readings_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = weather.with_place(weather_responses(spark, data_dir))
-    return weather.readings_in_force(weather.flatten(responses, FLIGHT_READINGS))
+    if first_year:
+        responses = responses.where(F.array_max("hourly.time") >= f"{first_year:04d}")
+    spread = spread_if_small(responses, data_dir, "weather_responses", "response_id")
+    return weather.readings_in_force(weather.flatten(weather.with_place(spread), FLIGHT_READINGS))
 
 
 def placed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +42,7 @@ def placed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.with_coordinates(flights(spark, data_dir), places)
 
 
-def flights_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.with_weather(placed_flights(spark, data_dir), readings_in_force(spark, data_dir))
+def flights_and_weather(spark: SparkSession, data_dir: str, first_year: int | None = None) -> DataFrame:
+    """All flights, or those from ``first_year`` on, with the weather at their departure."""
+    joined = weather.with_weather(placed_flights(spark, data_dir), readings_in_force(spark, data_dir, first_year))
+    return joined.where(F.col("year") >= first_year) if first_year else joined

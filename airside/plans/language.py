@@ -50,7 +50,7 @@ def text_translation(spark: SparkSession, data_dir: str, translator: str | None
     texts = CustomerTexts(spark, data_dir)
     detected = texts.lexicon.with_language(_bodies(texts), "text")
     translated = translate(detected, pkgutil.resolve_name(translator) if translator else glossary_translator())
-    return translated.select("kind", "arrival_no", "lang", F.col("text").alias("original"), "english", "status", "error")
+    return translated.selectExpr("kind", "arrival_no", "lang", "text AS original", "english", "status", "error")
 
 
 def _bodies(texts: CustomerTexts) -> DataFrame:

@@ -76,7 +76,7 @@ WEATHER_CANCELLATION_TREE = Experiment(
     Learner(_features_without("crselapsedtime"), max_depth=5),
 )
 WEATHER_DELAY_TREE = Experiment(
-    "weather_delay_tree", "weather_delayed", hold_out(30), Learner(_DELAY_FEATURES, max_depth=10, min_leaf_rows=50)
+    "weather_delay_tree", "weather_delayed", hold_out(30), Learner(_DELAY_FEATURES, max_depth=10)
 )
 WEATHER_DELAY_FOREST = Experiment(
     "weather_delay_forest", "weather_delayed", hold_out(20), Learner(_DELAY_FEATURES, _FOREST_DEPTH, trees=50)

@@ -11,7 +11,7 @@ from airside.operators.joins import join_lookup
 from airside.sources import files, folders
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import evenly_sized, replace_partitions, write
-from airside.sources.tables import read_stored, read_table
+from airside.sources.tables import read_landed, read_stored, read_table
 
 __all__ = [
     "ranking_pages_extract",
@@ -26,7 +26,10 @@ RANKING_COLUMNS = ("year", "rank", "airline", "unique_carrier")
 
 def ranking_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The entries of the landed ranking files, or of those under ``folder``, with their carrier codes."""
-    found = files.read_files(spark, folder, "*.json") if folder else files.landed(spark, data_dir, "ranking_json")
+    if folder:
+        found = files.read_files(spark, folder, "*.json")
+    else:
+        found = read_landed(spark, data_dir, "ranking_json", spread=False)
     entries = pages.parse_ranking_files(found.where(F.col("path").endswith(".json")))
     coded = with_code(entries, read_table(spark, data_dir, "carriers"), "airline", "left")
     return coded.withColumnRenamed("code", "unique_carrier").select("file_id", *RANKING_COLUMNS)
@@ -37,7 +40,7 @@ def ranking_pages_extract(spark: SparkSession, data_dir: str, output: str | None
 
     Each file is a JSON array of ``[year, rank, airline]`` arrays, as ``airline_ranking_load`` reads them.
     """
-    landed = files.landed_for_parsing(spark, data_dir, "ranking_page")
+    landed = read_landed(spark, data_dir, "ranking_page")
     return _extract_rankings(landed, output or scratch_path(spark, "ranking-files"))
 
 

@@ -13,7 +13,7 @@ from airside.session import run_together
 from airside.sources import files
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import write
-from airside.sources.tables import read_stored, read_table
+from airside.sources.tables import read_landed, read_stored, read_table
 from airside.sources.upsert import upsert
 
 __all__ = ["review_pages_extract", "review_pages_folder_extract", "review_refetch_plan", "reviews_incremental_merge"]
@@ -26,7 +26,7 @@ _MERGED = {name: AIRLINE_REVIEWS[name] for name in ("arrival_no", *REVIEW_KEY, *
 
 def review_pages_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract the reviews from the landed HTML pages; write ``reviews`` and ``per_airline`` counts as CSV."""
-    landed = files.landed_for_parsing(spark, data_dir, "review_page")
+    landed = read_landed(spark, data_dir, "review_page")
     return _extract_reviews(landed, output or scratch_path(spark, "review-pages"))
 
 
@@ -48,7 +48,7 @@ def _extract_reviews(review_pages: DataFrame, output: str) -> DataFrame:
 
 def review_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the review pages of which no fetch brought a list of reviews, so that they can be fetched again."""
-    fetches = files.landed_for_parsing(spark, data_dir, "review_page").groupBy("path").agg(
+    fetches = read_landed(spark, data_dir, "review_page").groupBy("path").agg(
         F.count("*").alias("n_fetches"),
         F.count_if(F.col("body").isNull()).alias("n_without_body"),
         F.max("file_id").alias("last_file_id"),

@@ -7,8 +7,8 @@ WITH first_copies AS (
     FROM first_copies
     WHERE COLUMNS(*) IS NOT NULL
 )
-SELECT 'review-' || arrival_no AS id, arrival_no, strftime(day, '%Y-%m-%d %H:%M:%S') AS date, code,
-       title || ' ' || review AS content
+SELECT md5(md5(airline) || md5(username) || md5(title) || md5(published_date)) AS id, arrival_no,
+       strftime(day, '%Y-%m-%d %H:%M:%S') AS date, code, title || ' ' || review AS content
 FROM dated
 JOIN carrier_aliases ON alias = airline
 WHERE year(day) >= 1 AND title NOT IN ('', '[deleted]') AND review NOT IN ('', '[deleted]')

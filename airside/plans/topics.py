@@ -19,7 +19,7 @@ from airside.session import run_together
 from airside.sources import catalog
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import write, write_parquet
-from airside.sources.tables import local_table
+from airside.sources.tables import local_table, read_stored
 
 __all__ = [
     "topic_models_train",
@@ -49,7 +49,7 @@ def topic_models_train(spark: SparkSession, data_dir: str, output: str | None =
     texts = CustomerTexts(spark, data_dir)
     documents = materialize(texts.documents(FORUM_KINDS), "documents")
     fitted = TopicModels.fit(documents)
-    scored = fitted.score(texts.with_sentiment(documents)).select("kind", *CUSTOMER_VOICE)
+    scored = fitted.score(texts.with_sentiment(documents)).select("kind", "arrival_no", *CUSTOMER_VOICE)
     run_together(
         spark, lambda: fitted.save(f"{output}/models"), lambda: _write_by_carrier(scored, f"{output}/scored")
     )
@@ -89,10 +89,11 @@ def voice_aspect_sentiment(
     if namespace is None:
         namespace = LANDING_NAMESPACE
         catalog.register_inputs(spark, data_dir, namespace, TEXT_TABLES.values())
-    scored = materialize(scored_voice(CustomerTexts(spark, data_dir, namespace), models), "scored-voice")
+    scored = scored_voice(CustomerTexts(spark, data_dir, namespace), models)
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
-    _write_by_carrier(scored, f"{output or scratch_path(spark, 'customer-voice')}/run_date={run_date}")
-    return scored
+    folder = f"{output or scratch_path(spark, 'customer-voice')}/run_date={run_date}"
+    _write_by_carrier(scored, folder)
+    return read_stored(spark, folder, dict(scored.dtypes), "csv").fillna("")
 
 
 def topic_sentiment_summary(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
@@ -155,14 +156,15 @@ def corpus_aspect_sentiment(
     """
     output = output or scratch_path(spark, "corpus-aspects")
     texts = CustomerTexts(spark, data_dir)
-    corpus = carrier_corpus(spark, data_dir).select("code", F.lit(_CORPUS).alias("kind"), F.col("content").alias("text"))
-    english = texts.lexicon.english_only(corpus, "text")
+    corpus = carrier_corpus(spark, data_dir).selectExpr("code", "content AS text")
+    english = texts.lexicon.english_only(corpus, "text").withColumn("kind", F.lit(_CORPUS))
     documents = materialize(texts.lexicon.normalise(english, "text", "content"), "documents")
     supplied = TopicModels.load(spark, models) if models else TopicModels(spark, [])
     complete = TopicModels(spark, [*supplied.models, *TopicModels.fit(_without_model(documents, supplied)).models])
+    complete.save(f"{output}/models")
     scored = complete.score(texts.with_sentiment(documents))
-    named = scored.selectExpr("code", "text AS content", "content AS normalised", "mixture", "topic_no AS topic", "sentiment")
-    return run_together(spark, lambda: write_parquet(named, f"{output}/scored"), lambda: complete.save(f"{output}/models"))[0]
+    columns = ["code", "text AS content", "content AS normalised", "mixture", "topic_no AS topic", "sentiment"]
+    return write_parquet(scored.selectExpr(*columns), f"{output}/scored")
 
 
 def post_topic_terms(
@@ -188,4 +190,4 @@ def _without_model(documents: DataFrame, models: TopicModels) -> DataFrame:
 
 def _write_by_carrier(scored: DataFrame, location: str) -> None:
     """Write CSV folders per carrier and kind. The files keep ``code``, so that each is complete by itself."""
-    write(scored.select(*CUSTOMER_VOICE, F.col("code").alias("carrier"), "kind"), location, "csv", ["carrier", "kind"])
+    write(scored.withColumn("carrier", F.col("code")), location, "csv", ["carrier", "kind"])

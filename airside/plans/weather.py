@@ -17,7 +17,7 @@ from airside.session import run_together
 from airside.sources import files, folders
 from airside.sources.scratch import scratch_path
 from airside.sources.sinks import evenly_sized, replace_partitions, write
-from airside.sources.tables import read_stored, read_table
+from airside.sources.tables import read_landed, read_stored, read_table
 
 __all__ = [
     "weather_hourly",
@@ -67,7 +67,7 @@ def weather_json_to_parquet(spark: SparkSession, data_dir: str, output: str | No
 
     The hours go to ``hourly``. Files that are not valid JSON are listed in the CSV folder ``unreadable``.
     """
-    landed = files.landed_for_parsing(spark, data_dir, "weather_json")
+    landed = read_landed(spark, data_dir, "weather_json")
     return _convert_json(landed, output or scratch_path(spark, "weather-files"))
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airside.schemas import TABLES, ddl
-from airside.sources.tables import locate_table
+from airside.sources import folders
+from airside.sources.scratch import scratch_path
+from airside.sources.sinks import FORMAT_OPTIONS, write
+from airside.sources.tables import read_table, table_path
 
 
 def create_namespace(spark: SparkSession, namespace: str) -> None:
@@ -17,16 +19,17 @@ def create_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def register_inputs(spark: SparkSession, data_dir: str, namespace: str, names: Iterable[str]) -> None:
-    """Make input tables of a data folder readable by name."""
+    """Make input tables of a data folder readable by name. JSON deliveries are first stored as Parquet."""
     create_namespace(spark, namespace)
     for name in names:
-        schema = StructType.fromDDL(ddl(TABLES[name]))
-        register_table(spark, f"{namespace}.{name}", schema, *locate_table(spark, data_dir, name))
+        rows, location = read_table(spark, data_dir, name), table_path(data_dir, name)
+        if not folders.exists(spark, location):
+            location = scratch_path(spark, name)
+            write(rows, location, "parquet")
+        register_table(spark, f"{namespace}.{name}", rows.schema, location, "parquet")
 
 
-def register_table(
-    spark: SparkSession, name: str, schema: StructType, location: str, file_format: str, options: Mapping[str, str]
-) -> DataFrame:
+def register_table(spark: SparkSession, name: str, schema: StructType, location: str, file_format: str) -> DataFrame:
     """Point the external table ``name`` at ``location``, and return it as read by name.
 
     An earlier external table of that name is replaced. A managed one is refused, because dropping it
@@ -36,5 +39,7 @@ def register_table(
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, location, file_format, schema, **options)
+    # A catalog would resolve a relative location against the namespace's folder.
+    location = folders.qualified(spark, location)
+    spark.catalog.createTable(name, location, file_format, schema, **FORMAT_OPTIONS[file_format])
     return spark.table(name)

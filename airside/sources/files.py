@@ -1,7 +1,4 @@
-"""Raw files as rows, from the ``landed_files`` table or straight from a folder.
-
-Both sources give the same columns, so that every parser serves both.
-"""
+"""Raw files from a folder as rows, with the columns of the ``landed_files`` table, and their lines."""
 
 from __future__ import annotations
 
@@ -12,30 +9,24 @@ from pyspark.sql import functions as F
 
 from airside.operators.joins import broadcast_if_small
 from airside.sources.scratch import materialize
-from airside.sources.tables import read_table, spread_if_small
 
 _LINE_END = r"\r?\n"
 
 
-def landed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The landed files of one kind: ``file_id``, ``path`` and ``body``."""
-    files = read_table(spark, data_dir, "landed_files").where(F.col("kind") == kind)
-    return files.select("file_id", "path", "body")
-
-
-def landed_for_parsing(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Like ``landed``, but spread over all cores when the table is too small for the scan to do that."""
-    return spread_if_small(landed(spark, data_dir, kind), data_dir, "landed_files", "file_id")
-
-
 def read_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
     """Whole UTF-8 files under a folder or glob, without undecodable bytes. Later files get greater ids."""
     files = _binary_files(spark, location, pattern)
     text = F.col("content").cast("string")
     repaired = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"))
     body = F.when(F.is_valid_utf8(text), text).otherwise(repaired)
-    bodies = files.select(F.col("_metadata.file_path").alias("path"), body.alias("body"))
-    return bodies.join(_file_ids(files), "path").select("file_id", "path", "body")
+    bodies = files.withColumns({"path": F.col("_metadata.file_path"), "fetched_at": modified_at(), "body": body})
+    return bodies.join(_file_ids(files), "path").select("file_id", "fetched_at", "path", "body")
+
+
+def modified_at() -> Column:
+    """The UTC clock time at which a row's file was last changed."""
+    micros = F.unix_micros("_metadata.file_modification_time")
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def all_lines(files: DataFrame) -> DataFrame:

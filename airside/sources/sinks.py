@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 # RFC 4180 with a header. Readers and writers share these options, so that quotes, backslashes, line
-# breaks and outer spaces survive a round trip.
+# breaks and outer spaces are read back as written.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',

@@ -12,12 +12,10 @@ from pyspark.sql.types import StructType
 
 from airside.schemas import TABLES, Schema, ddl
 from airside.sources import folders
+from airside.sources.deliveries import parse_deliveries
+from airside.sources.files import read_files
 from airside.sources.sinks import FORMAT_OPTIONS
 
-# A delivered JSON file is one document: an array of records, or a single record. A broken one stops
-# the job instead of passing for an empty delivery.
-DELIVERED_JSON = {"multiLine": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json", "mode": "FAILFAST"}
-
 _BYTES_PER_CORE = 8 * 1024 * 1024
 
 
@@ -25,20 +23,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def locate_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, dict[str, str]]:
-    """Location, format and reader options of an input table.
-
-    It is ``<name>.parquet`` or, if there is none, all JSON files delivered under the prefix ``<name>/``.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table: ``<name>.parquet`` or, if there is none, the JSON files under ``<name>/``."""
     path, prefix = table_path(data_dir, name), f"{data_dir}/{name}"
     if not folders.exists(spark, path) and folders.exists(spark, prefix):
-        return prefix, "json", DELIVERED_JSON
-    return path, "parquet", {}
+        return parse_deliveries(read_files(spark, prefix, "*.json"), TABLES[name])
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    location, file_format, options = locate_table(spark, data_dir, name)
-    return spark.read.load(location, file_format, ddl(TABLES[name]), **options)
+def read_landed(spark: SparkSession, data_dir: str, kind: str, spread: bool = True) -> DataFrame:
+    """The landed files of one kind: ``file_id``, ``path`` and ``body``. See ``spread_if_small``."""
+    files = read_table(spark, data_dir, "landed_files").where(F.col("kind") == kind).select("file_id", "path", "body")
+    return spread_if_small(files, data_dir, "landed_files", "file_id") if spread else files
 
 
 def spread_if_small(rows: DataFrame, data_dir: str, name: str, key: str) -> DataFrame:

@@ -40,7 +40,8 @@ def stream_weather_upsert(
         filed = hours.where(parse_minute(F.col("time")).isNotNull()).withColumns(
             {"year": F.substring("time", 1, 4).try_cast("int"), "month": F.substring("time", 6, 2).try_cast("int")}
         )
-        upsert(spark, filed.select(*_CURRENT_WEATHER, "hour_no", *YEAR_MONTH), f"{output}/table", list(YEAR_MONTH), latest)
+        batch = filed.select(*_CURRENT_WEATHER, "hour_no", *YEAR_MONTH)
+        upsert(spark, batch, f"{output}/table", list(YEAR_MONTH), latest)
 
     run_batches(read_landing(spark, landing, "weather_responses", file_format, files_per_batch), output, merge)
     return read_stored(spark, f"{output}/table", _CURRENT_WEATHER)

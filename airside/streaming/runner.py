@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.schemas import TABLES, ddl
-from airside.sources.tables import DELIVERED_JSON
+from airside.sources.deliveries import parse_deliveries
+from airside.sources.files import modified_at
 
 _IS_NEW = "is_new_key"
 
@@ -17,10 +18,17 @@ def read_landing(
     spark: SparkSession, folder: str, table: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder of Parquet or JSON files that have the columns of the input table ``table``."""
-    options = DELIVERED_JSON if file_format == "json" else {"recursiveFileLookup": "true"}
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
-        options = options | {"maxFilesPerTrigger": str(files_per_batch)}
-    return spark.readStream.load(folder, file_format, ddl(TABLES[table]), **options)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if file_format != "json":
+        return reader.load(folder, file_format, ddl(TABLES[table]))
+    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+        F.unix_millis("_metadata.file_modification_time").alias("file_id"),
+        modified_at().alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+    return parse_deliveries(files, TABLES[table])
 
 
 def run_batches(

@@ -69,7 +69,7 @@ def stream_comments_carrier(
         new = materialize(first_copies(batch, ["kind", "id"]), "arrivals", spark)
         posts = voice.post_codes(new.where(F.col("kind") == POSTS), carriers, "left").withColumn("landed", F.lit(True))
         comments = new.where((F.col("kind") == COMMENTS) & voice.is_readable("content")).select(*_COMMENT_COLUMNS)
-        their_posts = stack([before("posts", posts), posts]).join(comments, "post_id", "left_semi")
+        their_posts = stack([before("posts", posts), posts]).join(comments.select("post_id").distinct(), "post_id")
         looked_up = join_lookup(comments, their_posts, ["post_id"])
         released = join_lookup(before("early_comments", comments), posts, ["post_id"], "inner")
         matched = stack([looked_up, released]).where(F.col("code").isNotNull()).select(*CLEAN_TEXTS)

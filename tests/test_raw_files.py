@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 
 from airside.plans import airports, flights, forums, rankings, reviews, voice, weather
+from airside.sources.tables import read_table
 from tests import brute_force, odd_rows
 from tests.compare import assert_same_rows, records
 from tests.tables import data_files, landed, read_csv_folder, read_rows, write_rows
@@ -118,3 +119,26 @@ def test_posts_and_comments_can_be_delivered_as_json_files(spark, odd_dir, tmp_p
         save(tmp_path / table / "2024" / "week.json", json.dumps(others, default=str, indent=1).encode())
     assert_same_rows(voice.posts_clean(spark, str(tmp_path)), voice.posts_clean(spark, odd_dir))
     assert_same_rows(voice.comments_clean(spark, str(tmp_path)), voice.comments_clean(spark, odd_dir))
+
+
+def test_bare_deliveries_are_numbered_by_file_time_and_may_use_camel_case(spark, tmp_path):
+    write_rows(tmp_path / "carriers.parquet", "carriers", odd_rows.TABLES["carriers"])
+    bare = odd_rows.post("p1", commentCount=0)
+    del bare["pulled_at"], bare["comment_count"]
+    for name, seconds, titles in (("a.json", 2000, ["Third"]), ("b.json", 1000, ["First", "Second"])):
+        save(tmp_path / "forum_posts" / name, json.dumps([bare | {"title": title} for title in titles]).encode())
+        os.utime(tmp_path / "forum_posts" / name, (seconds, seconds))
+    assert [row.content.split()[0] for row in voice.posts_clean(spark, str(tmp_path)).collect()] == ["First"]
+
+
+def test_a_cut_delivery_stops_the_job(spark, tmp_path):
+    # The file is deliberately cut off in its second record.
+    save(tmp_path / "forum_posts" / "week.json", b'[{"id": "p1"}, {"id": ')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_table(spark, str(tmp_path), "forum_posts").collect()
+
+
+def test_the_weekly_pull_lands_files_that_read_as_deliveries(spark, odd_dir, output):
+    pulled = forums.forum_weekly_pull(spark, odd_dir, output).where("kind = 'comments'").drop("run_date", "kind")
+    Path(output, "forum_comments").symlink_to(f"{output}/comments")
+    assert_same_rows(read_table(spark, output, "forum_comments").select(*pulled.columns), pulled)

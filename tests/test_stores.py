@@ -61,7 +61,7 @@ def test_delay_ranking_is_one_ordered_file(spark, data_dir, output, caplog):
         ranking = records(disruptions.carrier_delay_ranking(spark, data_dir, output))
     (name,) = data_files(output)
     assert pq.read_table(f"{output}/{name}")["position"].to_pylist() == list(range(1, len(ranking) + 1))
-    assert f"Ranked {sum(row['uniquecarrier'] is not None for row in ranking)} distinct carriers" in caplog.text
+    assert f"Ranked {len(ranking)} distinct carriers" in caplog.text
 
 
 def test_side_outputs_of_the_reports(spark, odd_dir, tmp_path):
@@ -181,7 +181,7 @@ def test_published_tables_read_back_whole_and_outlive_their_names(spark, odd_dir
 def test_a_managed_table_is_never_replaced(spark, output):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.register_table(spark, "precious", spark.range(1).schema, output, "parquet", {})
+        catalog.register_table(spark, "precious", spark.range(1).schema, output, "parquet")
     assert spark.table("precious").count() == 3
 
 

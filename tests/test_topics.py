@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airside.functions.dirichlet import digamma
+from airside.functions.dirichlet import exp_digamma
 from airside.operators.topics import TopicModel, TopicModels
 from airside.plans import topics, voice
 from airside.sources.tables import local_table
@@ -49,7 +49,7 @@ def forbid_fitting(monkeypatch) -> None:
 def test_digamma_is_the_slope_of_log_gamma():
     points = np.array([0.2, 1.0, 7.5, 1e4])
     slopes = [(math.lgamma(x * 1.00001) - math.lgamma(x * 0.99999)) / (x * 0.00002) for x in points]
-    assert digamma(points) == pytest.approx(slopes, rel=1e-7)
+    assert np.log(exp_digamma(points)) == pytest.approx(slopes, rel=1e-7)
 
 
 def test_planted_themes_are_recovered_for_every_carrier(planted):
