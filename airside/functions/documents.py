@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airside.functions.arrays import let
 
 _END = "airside: end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_elements(text: Column) -> Column:
@@ -16,12 +17,14 @@ def json_elements(text: Column) -> Column:
     Null unless the text is valid JSON as a whole. Spark's parser stops after the first value and overlooks
     whatever follows, so the text is parsed in front of an end mark that has to be reached.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))).try_cast("array<variant>")
+    is_list = text.rlike(r"\A\s*\[")
+    as_list = F.when(is_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.from_json(F.concat(F.lit("["), as_list, F.lit(f',["{_END}"]]')), "array<array<variant>>", _STRICT)
 
     def elements(pair: Column) -> Column:
-        document = F.get(pair, 0)
-        is_whole = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == _END)
-        return F.when(is_whole, F.coalesce(document.try_cast("array<variant>"), F.array(document)))
+        found = F.get(pair, 0)
+        reached_end = (F.size(pair) == 2) & (F.get(F.get(pair, 1), 0).try_cast("string") == _END)
+        return F.when(reached_end & (is_list | (F.size(found) == 1)), found)
 
     return let(wrapped, elements)
 

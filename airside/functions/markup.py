@@ -51,18 +51,37 @@ def rendered(page: Column) -> Column:
 
 def find(markup: Column, selector: Selector) -> Column:
     """The markup inside the first matching element, or null if there is none."""
+
+    def state(depth: Column, taken: Column) -> Column:
+        return F.struct(depth.alias("depth"), taken.alias("taken"))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        depth = so_far["depth"] + F.when(_closes(piece), -1).otherwise(1)
+        return F.when(so_far["depth"] == 0, so_far).otherwise(state(depth, so_far["taken"] + (depth > 0).cast("int")))
+
+    def until_closed(pieces: Column) -> Column:
+        walked = F.aggregate(F.slice(pieces, 2, F.array_size(pieces)), state(F.lit(1), F.lit(1)), step)
+        return _inside(pieces, F.lit(0), walked["taken"])
+
     from_element = F.regexp_substr(markup, F.lit(f"(?s){selector.opening}.*"))
-    return let(_cut_before_tags(from_element, selector.tag), _inside_first)
+    return let(_cut_before_tags(from_element, selector.tag), until_closed)
 
 
 def find_all(markup: Column, selector: Selector) -> Column:
     """The markup inside every matching element, nested ones included, in page order."""
 
-    def elements(pieces: Column) -> Column:
-        starts = places_where(pieces, lambda piece, _: piece.rlike(rf"\A{selector.opening}"))
-        return F.transform(starts, lambda start: let(F.slice(pieces, start + 1, F.size(pieces)), _inside_first))
+    def elements(pieces: Column, tags: Column) -> Column:
+        def span(tag: Column, n: Column) -> Column:
+            following = F.get(tags, n + 1)
+            end = F.when(following["level"] == tag["level"], following["place"]).otherwise(F.size(pieces))
+            matches = F.get(pieces, tag["place"]).rlike(rf"\A{selector.opening}")
+            return F.when(matches, F.struct(tag["place"].alias("start"), end.alias("end")))
+
+        spans = F.sort_array(F.array_compact(F.transform(tags, span)))
+        return F.transform(spans, lambda found: _inside(pieces, found["start"], found["end"]))
 
-    return let(_cut_before_tags(markup, selector.tag), elements)
+    cut = _cut_before_tags(markup, selector.tag)
+    return let(cut, lambda pieces: let(_by_level(pieces), lambda tags: elements(pieces, tags)))
 
 
 def text_of(markup: Column) -> Column:
@@ -78,15 +97,23 @@ def _cut_before_tags(markup: Column, tag: str) -> Column:
     return F.split(markup, rf"(?i)(?=</?{tag}[\s/>])")
 
 
-def _inside_first(pieces: Column) -> Column:
-    """Content of the element that opens the first piece: everything until its nesting depth is back at 0."""
+def _closes(piece: Column) -> Column:
+    return piece.startswith("</")
 
-    def state(depth: Column, taken: Column) -> Column:
-        return F.struct(depth.alias("depth"), taken.alias("taken"))
 
-    def step(so_far: Column, piece: Column) -> Column:
-        depth = so_far["depth"] + F.when(piece.startswith("</"), -1).otherwise(1)
-        return F.when(so_far["depth"] == 0, so_far).otherwise(state(depth, so_far["taken"] + (depth > 0).cast("int")))
+def _by_level(pieces: Column) -> Column:
+    """The tags sorted by nesting ``level`` and ``place``, which puts each closing tag behind its opening one.
+
+    A tag's level is the number of opening tags before it less the number of closing ones.
+    """
+
+    def tag(level: Column, place: Column) -> Column:
+        return F.struct(level.alias("level"), place.alias("place"))
+
+    opening = F.transform(places_where(pieces, lambda piece, _: ~_closes(piece)), lambda at, n: tag(2 * n - at, at))
+    closing = F.transform(places_where(pieces, lambda piece, _: _closes(piece)), lambda at, n: tag(at - 2 * n - 1, at))
+    return F.sort_array(F.concat(opening, closing))
+
 
-    walked = F.aggregate(F.slice(pieces, 2, F.array_size(pieces)), state(F.lit(1), F.lit(1)), step)
-    return F.regexp_replace(F.array_join(F.slice(pieces, 1, walked["taken"]), ""), rf"\A{_ANY_TAG}", "")
+def _inside(pieces: Column, start: Column, end: Column) -> Column:
+    return F.regexp_replace(F.array_join(F.slice(pieces, start + 1, end - start), ""), rf"\A{_ANY_TAG}", "")

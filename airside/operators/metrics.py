@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.numbers import ratio
 from airside.operators.rows import with_running_total
+from airside.sources.scratch import materialize
 
 _OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
@@ -77,7 +78,7 @@ def roc_auc(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     at_score = scored.groupBy(*by, score).agg(
         F.count_if(F.col("actual") == 1).alias("positives"), F.count_if(F.col("actual") == 0).alias("negatives")
     )
-    ranked = with_running_total(at_score, by, score, "negatives", "negatives_so_far")
+    ranked = with_running_total(materialize(at_score, "scores"), by, score, "negatives", "negatives_so_far")
     half_wins = F.col("positives").cast("decimal(18,0)") * (2 * F.col("negatives_so_far") - F.col("negatives"))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return ranked.groupBy(*by).agg(

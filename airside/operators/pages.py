@@ -44,20 +44,23 @@ def review_list() -> Column:
 
 def parse_review_pages(pages: DataFrame) -> DataFrame:
     """One row per review in each page's list. Look-alike elements outside the list are ignored."""
-    entries = F.posexplode(find_all(review_list(), Selector("article"))).alias("offset", "entry")
-    entry = F.col("entry")
-    byline = find(entry, Selector("h3"))
-    last_row = F.try_element_at(find_all(find(entry, _RATINGS_TABLE), Selector("tr")), F.lit(-1))
-    texts = pages.select("file_id", reviewed_airline().alias("airline"), entries).withColumns(
-        {
-            "username": text_of(find(byline, _AUTHOR)),
-            "rating": text_of(find(entry, _RATING)),
-            "title": text_of(find(entry, _TITLE)),
-            "published_date": text_of(find(byline, Selector("time"))),
-            "pieces": F.split(text_of(find(entry, _REVIEW_TEXT)), r"\|"),
-            "recommend": text_of(find(last_row, _RATINGS_VALUE)),
-        }
-    )
+
+    def parts(entry: Column) -> Column:
+        byline = find(entry, Selector("h3"))
+        last_row = F.try_element_at(find_all(find(entry, _RATINGS_TABLE), Selector("tr")), F.lit(-1))
+        return F.struct(
+            find(byline, _AUTHOR).alias("username"),
+            find(entry, _RATING).alias("rating"),
+            find(entry, _TITLE).alias("title"),
+            find(byline, Selector("time")).alias("published_date"),
+            find(entry, _REVIEW_TEXT).alias("text"),
+            find(last_row, _RATINGS_VALUE).alias("recommend"),
+        )
+
+    entries = F.posexplode(F.transform(find_all(review_list(), Selector("article")), parts)).alias("offset", "parts")
+    marked_up = pages.select("file_id", reviewed_airline().alias("airline"), entries)
+    plain = {name: text_of(F.col("parts")[name]) for name in marked_up.schema["parts"].dataType.names}
+    texts = marked_up.withColumns(plain).withColumn("pieces", F.split("text", r"\|"))
     mark, after_mark = F.get("pieces", 0), F.get("pieces", 1)
     rating = parse_exact(strip(F.substring_index("rating", "/", 1)), "int")
     return texts.select(

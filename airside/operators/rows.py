@@ -60,7 +60,7 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, amount:
 
     One window per key would sort a whole key in one task. Here the order is cut into narrow bands on a
     logarithmic scale; each band is summed on its own and shifted by the total of the bands below it.
-    Keys and order must not be null.
+    Keys and order must not be null. ``rows`` is read twice.
     """
     magnitude = F.coalesce(F.ln(F.abs(order)) - _LOG_OF_SMALLEST_DOUBLE, F.lit(0.0))
     banded = rows.withColumn("band", F.floor(F.signum(order) * magnitude / _BAND_WIDTH))

@@ -42,8 +42,10 @@ _QUANTILE_ACCURACY = 5_000
 
 def per_carrier_year(flights: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate by ``uniquecarrier`` and ``year``, leaving out flights that lack either."""
-    totals = flights.groupBy("uniquecarrier", F.year("date").alias("year")).agg(*aggregates)
-    return totals.dropna(subset=["uniquecarrier", "year"])
+    dated = flights.where(F.col("uniquecarrier").isNotNull()).withColumn("year", F.year("date"))
+    # A filter on the year itself would be pushed to the scan, and parse every date a second time.
+    totals = dated.groupBy("uniquecarrier", "year").agg(*aggregates, F.count("year").alias("n_dated"))
+    return totals.where(F.col("n_dated") > 0).drop("n_dated")
 
 
 def carrier_delay_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

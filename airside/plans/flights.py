@@ -19,7 +19,7 @@ from airside.session import run_together
 from airside.sources import files, folders
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import evenly_sized, write, write_parquet
-from airside.sources.tables import read_landed, read_stored, read_table, read_tree
+from airside.sources.tables import read_landed, read_stored, read_table, read_tree, spread_if_small
 
 __all__ = [
     "flight_csv_load",
@@ -40,8 +40,9 @@ def flight_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
     Flights go to ``accepted``; lines of the wrong field count go to ``quarantine`` with their file, line
     number and raw text. The result holds both, told apart by ``rejected``.
     """
-    lines = files.headed_lines(read_landed(spark, data_dir, "flight_csv"), describe_csv_header)
-    return _load_lines(lines, output or scratch_path(spark, "flight-files"))
+    lines = files.headed_lines(read_landed(spark, data_dir, "flight_csv", spread=False), describe_csv_header)
+    spread = spread_if_small(lines, data_dir, "landed_files", "file_id", "line_no")
+    return _load_lines(spread, output or scratch_path(spark, "flight-files"))
 
 
 def flight_csv_folder_load(spark: SparkSession, folder: str, output: str, pattern: str = "*.csv") -> DataFrame:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from airside.functions.arrays import let
 from airside.functions.dates import epoch_seconds, parse_second
 from airside.operators import pages
 from airside.operators.carriers import with_code
@@ -151,9 +152,11 @@ def _combine_exports(exports: DataFrame, output: str) -> DataFrame:
 
 def posts_keyword_filter(spark: SparkSession, data_dir: str, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Find the delivered posts whose text contains any of the keywords, in any case and inside words too."""
-    content = F.lower("content")
-    found = [F.when(content.contains(keyword.lower()), keyword) for keyword in dict.fromkeys(keywords)]
-    matched = read_table(spark, data_dir, "forum_posts").withColumn("matched", F.concat_ws(",", *found))
+
+    def found_in(content: Column) -> Column:
+        return F.concat_ws(",", *[F.when(content.contains(word.lower()), word) for word in dict.fromkeys(keywords)])
+
+    matched = read_table(spark, data_dir, "forum_posts").withColumn("matched", let(F.lower("content"), found_in))
     return matched.where(F.col("matched") != "").select("arrival_no", "id", "subreddit", "matched")
 
 

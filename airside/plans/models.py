@@ -24,7 +24,7 @@ from airside.operators.trees import Learner
 from airside.plans.features import CARRIER_PREFIX, FEATURES, FLIGHT_IDENTITY, SEED, model_frame
 from airside.session import run_together
 from airside.sources import folders
-from airside.sources.scratch import materialize, scratch_path
+from airside.sources.scratch import scratch_path
 from airside.sources.sinks import write, write_parquet
 
 __all__ = [
@@ -64,6 +64,7 @@ _SHALLOW_TREE = Learner(_features_without("snowfall"), max_depth=4, min_leaf_row
 _DEEP_TREE = Learner(_features_without("snowfall"), max_depth=10)
 _DELAY_FEATURES = _features_without("crsarrtime", "crselapsedtime", "rain", "snowfall")
 _FOREST_DEPTH = 6
+_GREATEST_DEPTH = 30
 
 CANCELLATION_TREE = Experiment("cancellation_tree", "is_cancelled", balance_then_hold_out(30), _SHALLOW_TREE)
 WEATHER_CAUSE_TREE = Experiment(
@@ -91,7 +92,6 @@ _BALANCE_VARIANTS = (
     Experiment("plain", "is_cancelled", hold_out(30), _DEEP_TREE),
     Experiment("undersampled", "is_cancelled", balance_then_hold_out(30), _DEEP_TREE),
 )
-_SCREENING = Experiment("screening", "is_cancelled", hold_out(30), Learner((*FEATURES, "indicators"), max_depth=30))
 
 _CHARTED_FEATURES = ("temperature_2m", "wind_speed_10m", "month", "year", "precipitation", "distance")
 _EXPLAINED = {CANCELLATION_TREE: _CHARTED_FEATURES, WEATHER_CAUSE_TREE: (*_CHARTED_FEATURES, "crselapsedtime")}
@@ -150,12 +150,17 @@ def cancellation_balance_comparison(spark: SparkSession, data_dir: str) -> DataF
     return stack(run_together(spark, *[partial(evaluate, variant) for variant in _BALANCE_VARIANTS]))
 
 
-def cancellation_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank schedule, weather and carrier features by their importance in a fully grown cancellation tree."""
+def cancellation_feature_screening(spark: SparkSession, data_dir: str, min_leaf_rows: int = 1) -> DataFrame:
+    """Rank schedule, weather and carrier features by their importance in a fully grown cancellation tree.
+
+    Such a tree grows with its rows. For billions of flights, ``min_leaf_rows`` keeps it within memory.
+    """
+    learner = Learner((*FEATURES, "indicators"), _GREATEST_DEPTH, min_leaf_rows)
+    screening = Experiment("screening", "is_cancelled", hold_out(30), learner)
     frame = _with_draws(model_frame(spark, data_dir))
     levels = indicator_levels(frame, "uniquecarrier")
     encoded = with_indicators(frame, "uniquecarrier", levels)
-    _, model = _train(encoded.withColumn("indicators", array_to_vector(F.col("indicators"))), _SCREENING)
+    _, model = _train(encoded.withColumn("indicators", array_to_vector(F.col("indicators"))), screening)
     indicators = [CARRIER_PREFIX + row.uniquecarrier for row in sorted(levels.collect(), key=lambda row: row.level)]
     return explain.importances(spark, model, [*FEATURES, *indicators])
 

@@ -37,7 +37,7 @@ def read_landed(spark: SparkSession, data_dir: str, kind: str, spread: bool = Tr
     return spread_if_small(files, data_dir, "landed_files", "file_id") if spread else files
 
 
-def spread_if_small(rows: DataFrame, data_dir: str, name: str, key: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, data_dir: str, name: str, *keys: str) -> DataFrame:
     """Spread rows of the table ``name`` over all cores, if it is too small for its scan to do that.
 
     This is for tables whose every row holds much work, such as a whole file or a month of readings.
@@ -45,7 +45,7 @@ def spread_if_small(rows: DataFrame, data_dir: str, name: str, key: str) -> Data
     spark, path = rows.sparkSession, table_path(data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if folders.exists(spark, path) and folders.size_in_bytes(spark, path) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores, key)
+        return rows.repartition(cores, *keys)
     return rows
 
 

@@ -25,7 +25,9 @@ def later_flight(**changes) -> dict:
 
 def response(times: list[str | None] | None, value: float = 1.0, lists: dict | None = None, **changes) -> dict:
     readings = {name: [value + place for place in range(len(times or []))] for name in READINGS}
-    asked = {"latitude_deg": 33.94005, "longitude_deg": -118.40805, "start_date": "2019-01-01", "end_date": "2019-01-31"}
+    asked = {
+        "latitude_deg": 33.94005, "longitude_deg": -118.40805, "start_date": "2019-01-01", "end_date": "2019-01-31"
+    }
     return asked | {"fetched_at": PULLED, "hourly": {"time": times} | readings | (lists or {})} | changes
 
 
@@ -58,7 +60,10 @@ _LATER_FLIGHTS = [
     {},
     *[later_flight()] * 3,
     *[later_flight(crs_dep_time=time) for time in (None, -45, 0, 29, 30, 129, 170, 2329, 2330, 2400, 10000, 2**40)],
-    *[later_flight(fl_date=day) for day in (None, "", "2019-1-1", "2019-02-29", "0000-01-01", "2019-01-01 ", "2019-01-01\n")],
+    *[
+        later_flight(fl_date=day)
+        for day in (None, "", "2019-1-1", "2019-02-29", "0000-01-01", "2019-01-01 ", "2019-01-01\n")
+    ],
     *[later_flight(origin=code) for code in (None, "", "hub", "HUB ", "GAP", "TWIN", "NEW", "QZA", "QZB", "ZERO")],
     later_flight(fl_date="2020-02-10"),
     later_flight(fl_date="2019-03-10"),
@@ -69,7 +74,9 @@ _LATER_FLIGHTS = [
 ]
 _CARRIERS = ("AA", "aa", None, "NA", "", "Ünï", "AA", "ZZ", "AA")
 _ARRIVAL_NUMBERS = (1745.9, -0.5, None, 1e30, 2.0**63, 905.0)
-_ARRIVAL_TEXTS = ("1745", "0905", "1745.9", "-7.9", "+5", "NA", "12:40", "", " 5", "5.", ".5", "1e3", "٥", "9" * 20, None)
+_ARRIVAL_TEXTS = (
+    "1745", "0905", "1745.9", "-7.9", "+5", "NA", "12:40", "", " 5", "5.", ".5", "1e3", "٥", "9" * 20, None
+)
 
 _DIRECTORY = "\r\n".join(
     [
@@ -105,7 +112,8 @@ _REVIEW_PAGE = """<html><!-- <article class="comp_reviews-airline"><article>hidd
 <article><h2 class="text_header">After the list</h2></article></html>"""
 
 _AWARD_PAGE = """<div class="row mb-2 awards-list"><div><h4 class="mb-0">Wrong</h4></div>
-<div><h4 class="mb-0 text-responsive-h4">\n <b>Small</b> &amp; Co </h4><h4 class="mb-0 text-responsive-h4">5</h4></div></div>
+<div><h4 class="mb-0 text-responsive-h4">\n <b>Small</b> &amp; Co </h4>
+<h4 class="mb-0 text-responsive-h4">5</h4></div></div>
 <div class="row mb-2 awards-list"><div>No heading</div></div><h4 class="mb-0 text-responsive-h4">Outside</h4>
 <div class="row mb-2 awards-list wide"><h4 class="mb-0 text-responsive-h4">Other class</h4></div>
 <div class="row mb-g awards-list"><h2 class="d-none d-lg-block text-responsive-h3">LARGE</h2></div>"""
@@ -115,17 +123,37 @@ _HOUR = '{"time": "2024-09-01T00:00", "rain": 1, "snowfall": 2.5e-1, "latitude_d
 _FILES = [
     file("airport_directory", "airports.dat", _DIRECTORY),
     file("airport_directory", "failed.dat", None),
-    file("flight_csv", "early.csv", "Origin,DayofMonth,YEAR,Month,UniqueCarrier,FlightNum,DepDelay\r\nNA,29,2008.0,2,NA,12.9,inf\r\n\r\n"
-         " X ,30,2008,2,,3000000000,-1.50\r\ncut,1\r\nA,1,2008,1,AA,1,1,long\r\n \r\n"),
-    file("flight_csv", "later.csv", "FL_DATE,AIRLINE_CODE,fl_number,CRS_ARR_TIME,Unnamed: 27\n2019-01-01,AA,7,12:40,\n1/2/2019,\"AA,NaN,0905,"),
+    file(
+        "flight_csv",
+        "early.csv",
+        "Origin,DayofMonth,YEAR,Month,UniqueCarrier,FlightNum,DepDelay\r\nNA,29,2008.0,2,NA,12.9,inf\r\n\r\n"
+        " X ,30,2008,2,,3000000000,-1.50\r\ncut,1\r\nA,1,2008,1,AA,1,1,long\r\n \r\n",
+    ),
+    file(
+        "flight_csv",
+        "later.csv",
+        "FL_DATE,AIRLINE_CODE,fl_number,CRS_ARR_TIME,Unnamed: 27\n2019-01-01,AA,7,12:40,\n1/2/2019,\"AA,NaN,0905,",
+    ),
     file("flight_csv", "header_only.csv", "FL_DATE"),
     file("flight_csv", "empty.csv", ""),
     file("flight_csv", "failed.csv", None),
     file("weather_json", "drop/2024/9.json", f"[{_HOUR},\n{_HOUR}, 5, null, [{_HOUR}], {{}}]"),
     file("weather_json", "drop/2025/12.json", _HOUR),
-    file("weather_json", "drop/other/x.json", '[{"rain": "1.5", "snowfall": true, "visibility": [1], "temperature_2m": -0.5}]'),
-    *[file("weather_json", "drop/2024/01.json", body) for body in (None, "", "[]", f"[{_HOUR},", f"[{_HOUR}] x", f"{_HOUR},{_HOUR}")],
-    file("comment_csv", "a.csv", 'Unnamed: 0,score,id,content\r\n0,1.0,a," x,""y""\r\n\nz\\"\r\n\r\n1,-3,b,null\r\n2,1,short\r\n3,na,"",5" disk\r\n'),
+    file(
+        "weather_json",
+        "drop/other/x.json",
+        '[{"rain": "1.5", "snowfall": true, "visibility": [1], "temperature_2m": -0.5}]',
+    ),
+    *[
+        file("weather_json", "drop/2024/01.json", body)
+        for body in (None, "", "[]", f"[{_HOUR},", f"[{_HOUR}] x", f"{_HOUR},{_HOUR}")
+    ],
+    file(
+        "comment_csv",
+        "a.csv",
+        'Unnamed: 0,score,id,content\r\n0,1.0,a," x,""y""\r\n\nz\\"\r\n\r\n'
+        '1,-3,b,null\r\n2,1,short\r\n3,na,"",5" disk\r\n',
+    ),
     file("comment_csv", "b.csv", '\nid,"username",ID\na,"""",A\n,,\nc,d,"cut, here\n'),
     file("comment_csv", "empty.csv", ""),
     file("comment_csv", "failed.csv", None),
@@ -133,11 +161,21 @@ _FILES = [
     file("review_page", "https://reviews.example/airline-reviews/alpha-air/page/1/", _REVIEW_PAGE),
     file("review_page", "https://reviews.example/airline-reviews/alpha-air/page/2/", "<p>Too many requests.</p>"),
     file("review_page", "https://reviews.example/airline-reviews/alpha-air/page/2/", None),
-    file("review_page", "https://reviews.example/other/", '<article class="comp_reviews-airline"><article><h3><time>cut'),
+    file(
+        "review_page", "https://reviews.example/other/", '<article class="comp_reviews-airline"><article><h3><time>cut'
+    ),
     *[file("ranking_page", f"https://awards.example/top-{end}", _AWARD_PAGE) for end in ("2016/", "2017", "all/")],
     file("ranking_page", "https://awards.example/top-2015/", None),
-    file("ranking_json", "a.json", '[[2019, 2, "Alpha Air"], [2019, 1, "Shared"], [2020, 1, "alpha air"], [2020, 2, ""], [2020, 3, " "]]'),
-    file("ranking_json", "b.json", '[[2020, 9, "Alpha Air"], [2020, 9, "Alpha Air"], ["2019", 1.5, null], [2021], [], [null, true, "x"], 7]'),
+    file(
+        "ranking_json",
+        "a.json",
+        '[[2019, 2, "Alpha Air"], [2019, 1, "Shared"], [2020, 1, "alpha air"], [2020, 2, ""], [2020, 3, " "]]',
+    ),
+    file(
+        "ranking_json",
+        "b.json",
+        '[[2020, 9, "Alpha Air"], [2020, 9, "Alpha Air"], ["2019", 1.5, null], [2021], [], [null, true, "x"], 7]',
+    ),
     file("ranking_json", "cut.json", '[[2019, 1, "Alpha Air"], [20'),
     file("ranking_json", "copy.json.bak", '[[2019, 1, "Alpha Air"]]'),
     file("ranking_json", "failed.json", None),
@@ -149,8 +187,14 @@ TABLES = {
     "flights_early": [
         {},
         *[early_flight()] * 2,
-        *[early_flight(year=y, month=m, dayofmonth=d) for y, m, d in ((1900, 2, 29), (2008, None, 3), (2008, 13, 1), (0, 1, 1))],
-        *[early_flight(year=y, month=m, dayofmonth=d) for y, m, d in ((10000, 1, 1), (2**40, 1, 1), (2008, 1, 0), (1, 1, 1))],
+        *[
+            early_flight(year=y, month=m, dayofmonth=d)
+            for y, m, d in ((1900, 2, 29), (2008, None, 3), (2008, 13, 1), (0, 1, 1))
+        ],
+        *[
+            early_flight(year=y, month=m, dayofmonth=d)
+            for y, m, d in ((10000, 1, 1), (2**40, 1, 1), (2008, 1, 0), (1, 1, 1))
+        ],
         early_flight(flightnum=2**31, crsarrtime=None, dayofmonth=2**40),
         early_flight(cancelled=1, cancellationcode="A", carrierdelay=5.0, diverted=1),
         early_flight(cancelled=1, cancellationcode=""),
@@ -163,7 +207,9 @@ TABLES = {
         for n, row in enumerate(_LATER_FLIGHTS)
     ] * 2,
     "flights_recent": [
-        row | {"airline_code": _CARRIERS[n % 9], "crs_arr_time": _ARRIVAL_TEXTS[n % 15]} for n, row in enumerate(_LATER_FLIGHTS)
+        row | {
+            "airline_code": _CARRIERS[n % 9], "crs_arr_time": _ARRIVAL_TEXTS[n % 15]
+        } for n, row in enumerate(_LATER_FLIGHTS)
     ],
     "origin_coordinates": numbered(
         "line_no",
@@ -180,8 +226,19 @@ TABLES = {
         "response_id",
         [
             response([f"2019-01-01T{hour:02d}:00" for hour in range(25)] + ["2018-12-31T23:00"], 0.0),
-            response(["2019-01-01T02:00", "2019-01-01T02:45", "2019-01-01T02:00"], 50.0, {"rain": [1.0], "snowfall": None}),
-            response(["2019-01-01T00:60", "2019-01-01 01:00", "2019-01-01T1:00", None, "2019-02-30T01:00", "2019-01-01T01:00:00"]),
+            response(
+                ["2019-01-01T02:00", "2019-01-01T02:45", "2019-01-01T02:00"], 50.0, {"rain": [1.0], "snowfall": None}
+            ),
+            response(
+                [
+                    "2019-01-01T00:60",
+                    "2019-01-01 01:00",
+                    "2019-01-01T1:00",
+                    None,
+                    "2019-02-30T01:00",
+                    "2019-01-01T01:00:00",
+                ]
+            ),
             response(["2019-01-01T23:00"], lists={"precipitation": [None, 1.0]}, latitude_deg=33.9401),
             response(["2019-01-01T01:00"], latitude_deg=0.00001, longitude_deg=-0.0, lists={"snowfall": [0.0]}),
             response(["2019-01-01T01:00"], latitude_deg=None),
@@ -205,7 +262,11 @@ TABLES = {
             post("p3", comment_count=0),
             post("p4", subreddit="alphaair"),
             post("p5", title="123", content="😤 the", username="[deleted]", date="2023-07-31 23:59:59"),
-            post("p6", content="Café CAFÉ don’t ١٢x ½ a_b très la\x85ΟΔΟΙ b good", date="2019-13-01 00:00:00"),
+            post(
+                "p6",
+                content="Cafe\u0301 CAFÉ don’t ١٢x ½ a_b\u00a0très\u2003la\x85ΟΔΟΙ b good",
+                date="2019-13-01 00:00:00",
+            ),
             post("p7", content="[removed]", score=None),
             post("p8", content="la la", date="2023-08-02 24:00:00", subreddit="Beta"),
             post("p9", content=None, date=None),
@@ -244,13 +305,23 @@ TABLES = {
             review("cy", airline="no-forum"),
             review("di", title="[deleted]"),
             review("di", review=""),
-            *[review("ed", published_date=day) for day in ("29th FEBRUARY 2020", "03 may 2019", "2st May 2019", "29th February 2019")],
-            *[review("ed", published_date=day) for day in ("3rd Mar 2019", " 3rd March 2019", "1st May 0000", "last week", "", None)],
+            *[
+                review("ed", published_date=day)
+                for day in ("29th FEBRUARY 2020", "03 may 2019", "2st May 2019", "29th February 2019")
+            ],
+            *[
+                review("ed", published_date=day)
+                for day in ("3rd Mar 2019", " 3rd March 2019", "1st May 0000", "last week", "", None)
+            ],
         ],
     ),
     "landed_files": numbered("file_id", _FILES),
     "carriers": [
-        {"code": "AA", "description": 'Alpha "Air",\r\nInc.', "aliases": ["AlphaAir", "alpha-air", "Alpha Air", "AlphaAir", None]},
+        {
+            "code": "AA",
+            "description": 'Alpha "Air",\r\nInc.',
+            "aliases": ["AlphaAir", "alpha-air", "Alpha Air", "AlphaAir", None],
+        },
         {"code": "NA", "description": None, "aliases": ["Shared", "no-forum"]},
         {"code": "07", "description": "", "aliases": ["Shared"]},
         {"code": "B/B", "description": "Beta", "aliases": ["Beta"]},
@@ -261,7 +332,13 @@ TABLES = {
         [
             {"iata_code": "HUB", "name": "Unmeasured", "scheduled_service": 1},
             {"iata_code": "HUB", "name": "Unknown service", "elevation_ft": 0.0},
-            {"iata_code": "HUB", "name": ' Hub, "Main" ', "elevation_ft": -5.0, "scheduled_service": 0, "continent": "NA"},
+            {
+                "iata_code": "HUB",
+                "name": ' Hub, "Main" ',
+                "elevation_ft": -5.0,
+                "scheduled_service": 0,
+                "continent": "NA",
+            },
             {"iata_code": "HUB", "name": "Later", "elevation_ft": 5.0, "scheduled_service": 0},
             {"name": "No code", "elevation_ft": 5.0},
         ],

@@ -21,12 +21,19 @@ def stormy_dir(spark, tmp_path_factory) -> str:
     rng = random.Random(1)
     hours = [(f"2019-01-{day:02d}", hour) for day in range(1, 32) for hour in range(24)]
     winds = [round(rng.uniform(0, 60), 1) for _ in hours]
-    calm = {name: [round(rng.random(), 1) for _ in hours] for name in ("temperature_2m", "precipitation", "rain", "snowfall")}
+    calm = {
+        name: [round(rng.random(), 1) for _ in hours]
+        for name in ("temperature_2m", "precipitation", "rain", "snowfall")
+    }
     flights = []
     for (day, hour), wind in rng.choices(list(zip(hours, winds)), k=3000):
         carrier, is_hit = rng.choice(["AA", "BB", "CC", None]), wind > 45 and rng.random() < 0.9
-        code = "B" if is_hit and rng.random() < 0.6 else "A" if rng.random() < (0.2 if carrier == "CC" else 0.01) else None
-        outcome = {"cancelled": float(bool(code)), "cancellation_code": code, "weather_delay": 40.0 * (is_hit and not code)}
+        code = "B" if is_hit and rng.random() < 0.6 else "A" if rng.random() < (
+            0.2 if carrier == "CC" else 0.01
+        ) else None
+        outcome = {
+            "cancelled": float(bool(code)), "cancellation_code": code, "weather_delay": 40.0 * (is_hit and not code)
+        }
         flights.append(odd_rows.later_flight(fl_date=day, crs_dep_time=100 * hour, airline_code=carrier, **outcome))
     answer = odd_rows.response([f"{day}T{hour:02d}:00" for day, hour in hours], lists=calm | {"wind_speed_10m": winds})
     return write_tables(
@@ -67,7 +74,9 @@ def follow(rules: dict, rows, node: int = 1) -> np.ndarray:
     rule = rules[node]
     if rule.feature is None:
         return np.full(len(rows), rule.probability)
-    return np.where(rows[rule.feature] <= rule.threshold, follow(rules, rows, 2 * node), follow(rules, rows, 2 * node + 1))
+    return np.where(
+        rows[rule.feature] <= rule.threshold, follow(rules, rows, 2 * node), follow(rules, rows, 2 * node + 1)
+    )
 
 
 @pytest.mark.parametrize(
@@ -151,7 +160,9 @@ def test_importance_is_the_share_of_gini_decrease(spark, stormy_dir, stored, exp
     for row in ranked:
         rules = explained[row.model][1]
         gini = {node: rule.n_rows * 2 * rule.probability * (1 - rule.probability) for node, rule in rules.items()}
-        decreases = [(rule.feature, gini[k] - gini[2 * k] - gini[2 * k + 1]) for k, rule in rules.items() if rule.feature]
+        decreases = [
+            (rule.feature, gini[k] - gini[2 * k] - gini[2 * k + 1]) for k, rule in rules.items() if rule.feature
+        ]
         own = sum(decrease for feature, decrease in decreases if feature == row.feature)
         assert row.importance == pytest.approx(own / sum(decrease for _, decrease in decreases))
         assert (row.position == 1) == (row.feature == "wind_speed_10m")
@@ -209,4 +220,6 @@ def test_no_rows_when_a_class_is_absent(spark, uneventful_dir, name):
 
 def test_unbalanced_trees_are_a_single_leaf_when_a_class_is_absent(spark, uneventful_dir):
     assert [row.probability for row in models.weather_delay_tree(spark, uneventful_dir).collect()] == [0.0] * 10
-    assert [row.importance for row in models.cancellation_feature_screening(spark, uneventful_dir).collect()] == [0.0] * 12
+    assert [
+        row.importance for row in models.cancellation_feature_screening(spark, uneventful_dir).collect()
+    ] == [0.0] * 12

@@ -82,13 +82,17 @@ def test_undecodable_bytes_in_the_airport_directory_are_ignored(spark, tmp_path)
 
 def test_weather_files_are_filed_by_month_and_unreadable_ones_reported(spark, odd_dir, output):
     weather.weather_json_to_parquet(spark, odd_dir, output)
-    assert {"year=2024/month=09", "year=2025/month=12"} < {os.path.dirname(name) for name in data_files(f"{output}/hourly")}
+    assert {"year=2024/month=09", "year=2025/month=12"} < {
+        os.path.dirname(name) for name in data_files(f"{output}/hourly")
+    }
     assert [row["path"] for row in read_csv_folder(f"{output}/unreadable")] == ["drop/2024/01.json"] * 5
 
 
 def test_extracted_reviews_are_written_and_counted(spark, data_dir, output):
     extracted = records(reviews.review_pages_extract(spark, data_dir, output))
-    assert Counter(row["review"] for row in read_csv_folder(f"{output}/reviews")) == Counter(r["review"] for r in extracted)
+    assert Counter(
+        row["review"] for row in read_csv_folder(f"{output}/reviews")
+    ) == Counter(r["review"] for r in extracted)
     counts = {row["airline"]: int(row["n_reviews"]) for row in read_csv_folder(f"{output}/per_airline")}
     assert counts == Counter(row["airline"] for row in extracted)
 
@@ -97,7 +101,10 @@ def test_extracted_reviews_are_written_and_counted(spark, data_dir, output):
 def test_pages_are_fetched_again_only_if_no_fetch_had_reviews(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     pages = landed(data_dir, "review_page")
-    good = {page["path"] for page in pages if brute_force.Page(page["body"]).root.first("article", "comp_reviews-airline").tag}
+    good = {
+        page["path"]
+        for page in pages if brute_force.Page(page["body"]).root.first("article", "comp_reviews-airline").tag
+    }
     planned = {row["path"]: row["n_fetches"] for row in records(reviews.review_refetch_plan(spark, data_dir))}
     assert planned and planned == Counter(page["path"] for page in pages if page["path"] not in good)
 
@@ -142,3 +149,18 @@ def test_the_weekly_pull_lands_files_that_read_as_deliveries(spark, odd_dir, out
     pulled = forums.forum_weekly_pull(spark, odd_dir, output).where("kind = 'comments'").drop("run_date", "kind")
     Path(output, "forum_comments").symlink_to(f"{output}/comments")
     assert_same_rows(read_table(spark, output, "forum_comments").select(*pulled.columns), pulled)
+
+
+@pytest.mark.parametrize(
+    "kind, start, record, end",
+    [
+        ("review_page", '<article class="comp_reviews-airline">', "<article><h3></h3></article>", ""),
+        ("weather_json", "[", '{"rain": 1, "remark": "%s"},' % ("x" * 700), "null]"),
+        ("comment_csv", "id,content\n", 'a,"b\n""c"""\n', ""),
+        ("flight_csv", "FL_DATE,ORIGIN\n", "2019-01-01,HUB\n", ""),
+    ],
+    ids=lambda value: value if value in PARSERS else "",
+)
+def test_one_very_large_file_is_read_whole(spark, tables, kind, start, record, end):
+    file = odd_rows.file(kind, "large", start + record * 30_000 + end) | {"file_id": 1}
+    assert PARSERS[kind][0](spark, tables(landed_files=[file])).count() == 30_000

@@ -63,9 +63,13 @@ def test_stratified_split_holds_out_exactly_a_fifth_of_each_label(spark, request
     labelled = read_table(spark, data_dir, "flights_middle").withColumn("label", F.expr("if(weather_delay > 15, 1, 0)"))
     assert bag(split.drop("role")) == bag(labelled.select(*split.drop("role").columns))
     test = split.where("role = 'test'")
-    assert bag(test.select("label")) == Counter({label: round(n / 5) for label, n in bag(split.select("label")).items()})
+    assert bag(test.select("label")) == Counter(
+        {label: round(n / 5) for label, n in bag(split.select("label")).items()}
+    )
     held_out = bag(test.select("origin"))
-    assert all(abs(held_out[origin] - n / 5) <= 2 * math.sqrt(n) + 3 for origin, n in bag(split.select("origin")).items())
+    assert all(
+        abs(held_out[origin] - n / 5) <= 2 * math.sqrt(n) + 3 for origin, n in bag(split.select("origin")).items()
+    )
 
 
 def test_roles_do_not_depend_on_row_order_or_on_how_copies_are_blocked(spark):
@@ -96,7 +100,8 @@ def test_roc_auc_equals_the_share_of_rightly_ordered_pairs(spark):
     rng = random.Random(4)
     rows = [("g", n % 2, round(rng.gauss(n % 2, 1), 1) + rng.choice([0, 1e-13])) for n in range(600)]
     scored = local_table(spark, rows, "group string, actual int, probability double")
-    assert metrics.roc_auc(scored, "probability", ["group"]).first().auc == pytest.approx(brute_force.roc_auc(records(scored)), abs=1e-15)
+    auc = metrics.roc_auc(scored, "probability", ["group"]).first().auc
+    assert auc == pytest.approx(brute_force.roc_auc(records(scored)), abs=1e-15)
 
 
 @pytest.mark.parametrize("n_rows, batches", [(0, 3), (1, 3), (2, 5), (100, 1), (100, 4)])
@@ -109,9 +114,15 @@ def test_batches_cover_all_rows_once_and_in_order(spark, n_rows, batches):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_network_sizes_are_exact_while_they_are_small(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    parts = {"n_origins": ["origin"], "n_routes": ["origin", "dest"], "n_services": ["flightnum", "origin", "dest", "crsdeptime"]}
+    parts = {
+        "n_origins": ["origin"],
+        "n_routes": ["origin", "dest"],
+        "n_services": ["flightnum", "origin", "dest", "crsdeptime"],
+    }
     expected = [
-        {"uniquecarrier": carrier, "n_flights": len(own)} | {n: len(own[of].dropna().drop_duplicates()) for n, of in parts.items()}
+        {"uniquecarrier": carrier, "n_flights": len(own)} | {
+            n: len(own[of].dropna().drop_duplicates()) for n, of in parts.items()
+        }
         for carrier, own in run_sql(data_dir, statement("flights_unified")).to_pandas().groupby("uniquecarrier")
     ]
     assert_same_rows(disruptions.carrier_network_approx(spark, data_dir), expected)
@@ -122,7 +133,9 @@ def test_a_large_network_is_estimated_closely_whatever_the_repeats(spark, tables
     middle = [service | {"op_carrier": "AA", "op_carrier_fl_num": 1} for service in services]
     again = [service | {"airline_code": "AA", "fl_number": 1} for service in services[:20_000:-1]]
     once = disruptions.carrier_network_approx(spark, tables(flights_middle=middle)).first().n_services
-    repeated = disruptions.carrier_network_approx(spark, tables(flights_middle=middle, flights_recent=again)).first().n_services
+    repeated = disruptions.carrier_network_approx(
+        spark, tables(flights_middle=middle, flights_recent=again)
+    ).first().n_services
     assert once == repeated == pytest.approx(60_000, rel=0.05)
 
 

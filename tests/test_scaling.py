@@ -43,7 +43,9 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_deduplicated(spark, se
 
 
 def test_copies_are_dropped_before_the_shuffle(spark, small_dir, plan):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan(voice.posts_clean(spark, small_dir)))
+    assert re.search(
+        r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan(voice.posts_clean(spark, small_dir))
+    )
 
 
 def test_only_a_side_that_proves_small_is_broadcast(spark, settings, plan):
@@ -61,7 +63,9 @@ def test_weather_is_never_broadcast_and_the_join_stays_in_the_jvm(spark, small_d
 
 def test_scans_read_only_the_columns_in_use_and_filter_early(spark, small_dir, plan):
     executed = plan(disruptions.origin_delay_quantiles_approx(spark, small_dir))
-    assert set(re.findall("ReadSchema: struct<(.*)>", executed)) == {"depdelay:double,origin:string", "origin:string,dep_delay:double"}
+    assert set(re.findall("ReadSchema: struct<(.*)>", executed)) == {
+        "depdelay:double,origin:string", "origin:string,dep_delay:double"
+    }
     assert "EqualTo(diverted,1)" in plan(disruptions.diversions_by_carrier(spark, small_dir))
 
 
@@ -84,6 +88,8 @@ def test_a_long_reply_chain_takes_logarithmically_many_steps(spark, monkeypatch,
     monkeypatch.setattr(threads, "materialize", lambda rows, label: steps.append(label) or materialize(rows, label))
     chain = [(str(n), "post", str(n - 1) if n else "na") for n in range(500)]
     circle = [(f"x{n}", "post", f"x{(n + 1) % 7}") for n in range(20)]
-    resolved = threads.resolve_threads(local_table(spark, chain + circle, "id string, post_id string, parent_id string"))
+    resolved = threads.resolve_threads(
+        local_table(spark, chain + circle, "id string, post_id string, parent_id string")
+    )
     expected = {(str(n), "0", n, "complete") for n in range(500)} | {(f"x{n}", None, None, "cycle") for n in range(20)}
     assert set(map(tuple, resolved.drop("post_id").collect())) == expected and len(steps) <= 11

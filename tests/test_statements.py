@@ -40,7 +40,9 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["flights_with_utc_weather", "forum_history_backfill", "forum_weekly_pull", "reviews_clean", "text_language"]
+    "name", [
+        "flights_with_utc_weather", "forum_history_backfill", "forum_weekly_pull", "reviews_clean", "text_language"
+    ]
 )
 def test_result_does_not_depend_on_time_zone_or_ansi_mode(spark, settings, odd_dir, name):
     with settings({"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": "false"}):

@@ -12,7 +12,18 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from airside.plans import airports, dashboards, disruptions, exploration, flights, forums, rankings, reviews, voice, weather
+from airside.plans import (
+    airports,
+    dashboards,
+    disruptions,
+    exploration,
+    flights,
+    forums,
+    rankings,
+    reviews,
+    voice,
+    weather,
+)
 from airside.sources import catalog, folders, scratch, upsert
 from airside.sources.tables import read_table
 from airside.statements import self_contained, statement
@@ -38,10 +49,13 @@ def test_converted_weather_files_can_be_joined_and_the_later_file_wins(spark, ta
     data_dir = tables(
         flights_recent=[odd_rows.later_flight()],
         origin_coordinates=odd_rows.TABLES["origin_coordinates"],
-        landed_files=odd_rows.numbered("file_id", [odd_rows.file("weather_json", "w/2019/1.json", hour % n) for n in (7, 3)]),
+        landed_files=odd_rows.numbered(
+            "file_id", [odd_rows.file("weather_json", "w/2019/1.json", hour % n) for n in (7, 3)]
+        ),
     )
     weather.weather_json_to_parquet(spark, data_dir, str(tmp_path))
-    assert [row.rain for row in flights.flights_with_weather(spark, data_dir, weather_folder=f"{tmp_path}/hourly").collect()] == [3.0]
+    joined = flights.flights_with_weather(spark, data_dir, weather_folder=f"{tmp_path}/hourly")
+    assert [row.rain for row in joined.collect()] == [3.0]
 
 
 def test_refresh_reuses_finished_stages_and_rewrites_a_half_written_one(spark, odd_dir, output):
@@ -94,7 +108,9 @@ def test_backfill_goes_year_by_year_and_resumes_after_a_stop(spark, odd_dir, out
     assert data_files(output) and weather.next_year_to_load(spark, output) == 1989
     assert [row.year for row in weather.weather_yearly_backfill(spark, odd_dir, output, years=20).collect()] == [2008]
     completed = data_files(output)
-    assert_same_rows(weather.weather_yearly_backfill(spark, odd_dir, output), run_sql(odd_dir, statement("weather_yearly_backfill")))
+    assert_same_rows(
+        weather.weather_yearly_backfill(spark, odd_dir, output), run_sql(odd_dir, statement("weather_yearly_backfill"))
+    )
     assert completed < data_files(output)
 
 
@@ -117,7 +133,8 @@ def test_weekly_pull_for_one_run_or_a_range(spark, odd_dir, empty_dir, output):
     first_week = data_files(f"{output}/comments/run_date=2023-08-06")
     assert_same_rows(forums.forum_weekly_pull(spark, odd_dir, output, second), expected("run_date = '2023-08-13'"))
     posts = read_json_folder(f"{output}/posts/run_date=2023-08-13")
-    assert sorted(post["id"] for post in posts) == ["p1", "p10"] and posts[0].keys() == odd_rows.TABLES["forum_posts"][0].keys()
+    assert sorted(post["id"] for post in posts) == ["p1", "p10"]
+    assert posts[0].keys() == odd_rows.TABLES["forum_posts"][0].keys()
     forums.forum_weekly_pull(spark, empty_dir, output, second)
     assert read_json_folder(f"{output}/posts/run_date=2023-08-13") == []
     assert first_week and first_week == data_files(f"{output}/comments/run_date=2023-08-06")
@@ -153,7 +170,9 @@ def test_reviews_merge_in_any_order_and_recover_from_a_stop_during_the_swap(spar
 def test_ranking_refresh_leaves_undelivered_years_alone(spark, odd_dir, tables, output):
     rankings.ranking_yearly_refresh(spark, odd_dir, output)
     untouched = data_files(f"{output}/year=2020")
-    correction = tables(landed_files=[odd_rows.file("ranking_json", "new.json", '[[2019, 7, "New"]]') | {"file_id": 99}])
+    correction = tables(
+        landed_files=[odd_rows.file("ranking_json", "new.json", '[[2019, 7, "New"]]') | {"file_id": 99}]
+    )
     table = rankings.ranking_yearly_refresh(spark, correction, output)
     assert sorted((row.year, row["rank"]) for row in table.collect()) == [(2019, 7), (2020, 9), (2020, 9), (2021, None)]
     assert untouched == data_files(f"{output}/year=2020")
@@ -169,7 +188,11 @@ def test_published_tables_read_back_whole_and_outlive_their_names(spark, odd_dir
     assert first == records(dashboards.catalog_publish(spark, odd_dir, output, "published"))
     sources = {"flights": "flights_unified", "airport": "airport_dimension", "airline_rank": "airline_ranking_load"}
     sizes = {table: run_sql(odd_dir, statement(name)).num_rows for table, name in sources.items()}
-    sizes |= {"flights_weather": sizes["flights"], "carriers": 5, "customer_voice": len(read_csv_folder(f"{output}/customer_voice"))}
+    sizes |= {
+        "flights_weather": sizes["flights"],
+        "carriers": 5,
+        "customer_voice": len(read_csv_folder(f"{output}/customer_voice")),
+    }
     assert {row["table_name"]: row["n_rows"] for row in first} == sizes and sizes["customer_voice"] > 20
     assert [row["n_columns"] for row in first] == [25, 38, 23, 2, 4, 7]
     assert_same_rows(spark.table("published.airport"), run_sql(odd_dir, statement("airport_dimension")))

@@ -56,14 +56,17 @@ def test_stemmer_has_none_of_the_later_changes():
 
 def test_stemmer_agrees_with_its_sql_form_on_made_up_words(spark, tables):
     rng = random.Random(3)
-    endings = "s ss ies eed ed ing y ll e ion ational tional izer abli eli ization ator aliti biliti icate ative alize ful ness ement ous".split()
+    endings = """
+        s ss ies eed ed ing y ll e ion ational tional izer abli eli ization ator aliti biliti icate ative alize
+        ful ness ement ous
+    """.split()
     words = [stem + "".join(rng.choices(endings, k=rng.randrange(3))) for stem in random_texts("aeyyltsbwé", 7) * 4]
     data_dir = tables(forum_comments=[odd_rows.comment("c", content=" ".join(words), arrival_no=1)])
     assert_same_rows(language.stem_vocabulary(spark, data_dir), run_sql(data_dir, statement("stem_vocabulary")))
 
 
 def test_words_follow_unicode_rules(spark):
-    texts = random_texts("aÉİß座_9١½Ⅷ'’-😤́​ \t\n\xa0 \x85", 25)
+    texts = random_texts("aÉİß座_9١½Ⅷ'’-😤\u0301\u200b \t\n\xa0\u2003\x85", 25)
     assert evaluate(spark, texts, text.words) == [brute_force.words(value) for value in texts]
 
 
@@ -121,7 +124,12 @@ def test_translation_goes_by_pieces_and_keeps_the_original_on_failure(spark):
             raise ConnectionError("service is down")
         return piece.upper()
 
-    given = [("el vuelo fue muy lento", "es", False), ("el asiento roto", "es", False), ("fine", "en", True), (None, None, False)]
+    given = [
+        ("el vuelo fue muy lento", "es", False),
+        ("el asiento roto", "es", False),
+        ("fine", "en", True),
+        (None, None, False),
+    ]
     texts = local_table(spark, given, "text string, lang string, is_english boolean")
     assert [tuple(row) for row in translate(texts, shout, 10).select("english", "status", "error").collect()] == [
         ("EL VUELO FUE MUY LENTO", "translated", None),
@@ -159,7 +167,9 @@ def test_frequent_terms_are_within_their_bounds(spark, request, folder):
 
 def test_frequent_items_survive_a_long_tail_with_few_counters(spark, settings):
     rng = random.Random(5)
-    rows = [(rng.choice("aab"), [str(int(rng.paretovariate(0.4))) for _ in range(rng.randrange(20))]) for _ in range(3000)]
+    rows = [
+        (rng.choice("aab"), [str(int(rng.paretovariate(0.4))) for _ in range(rng.randrange(20))]) for _ in range(3000)
+    ]
     counts = Counter((group, item) for group, items in rows for item in items)
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         found = frequent_items(local_table(spark, rows, "group string, items array<string>"), 0.05, 40).collect()

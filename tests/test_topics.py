@@ -107,7 +107,10 @@ def test_scored_voice_has_the_documents_sentiment_and_its_topics_keywords(data_d
         expected = run_sql(data_dir, statement(name)).to_pandas().drop(columns="n_scored", errors="ignore")
         assert_same_rows(scored[expected.columns].to_dict("records"), expected.to_dict("records"))
     keywords = trained[1].sort_values(["weight", "term"]).groupby(["code", "kind", "title"]).term.agg(", ".join)
-    assert all(row.keywords == keywords[row.code, row.kind.replace("reviews", "posts"), row.topic] for row in scored.itertuples())
+    assert all(
+        row.keywords == keywords[row.code, row.kind.replace("reviews", "posts"), row.topic]
+        for row in scored.itertuples()
+    )
 
 
 def test_summary_trains_the_same_models_and_agrees_with_the_scored_voice(spark, data_dir, scored):
@@ -116,19 +119,24 @@ def test_summary_trains_the_same_models_and_agrees_with_the_scored_voice(spark,
     assert_same_rows(topics.topic_sentiment_summary(spark, data_dir), expected.to_dict("records"))
 
 
-def test_scoring_reports_missing_models_and_replaces_only_its_run_date(spark, odd_dir, tmp_path, output, caplog, monkeypatch):
+def test_scoring_reports_missing_models_and_replaces_only_its_run_date(
+    spark, odd_dir, tmp_path, output, caplog, monkeypatch
+):
     topics.topic_models_train(spark, odd_dir, str(tmp_path / "training"))
     forbid_fitting(monkeypatch)
 
     def run(day: int):
-        return topics.voice_aspect_sentiment(spark, odd_dir, output, f"{tmp_path}/training/models", dt.date(2024, 1, day))
+        return topics.voice_aspect_sentiment(
+            spark, odd_dir, output, f"{tmp_path}/training/models", dt.date(2024, 1, day)
+        )
 
     with caplog.at_level(logging.WARNING, "airside"):
         result = records(run(7))
     assert "Carrier NA has no model for its reviews" in caplog.text
     assert {row["code"] for row in result} == {"AA", "07", "B/B"}
     first_week = data_files(output)
-    run(14), run(14)
+    run(14)
+    run(14)
     assert first_week < data_files(output)
     assert len(read_csv_folder(f"{output}/run_date=2024-01-14")) == len(result)
 
@@ -137,7 +145,9 @@ def test_generated_titles_spell_out_stems_and_are_saved(spark, data_dir, trained
     TopicModels.load(spark, f"{trained[0]}/models").save(output)
     titles = topics.topic_titles_generated(spark, data_dir, output).toPandas()
     assert (titles.groupby(["code", "kind"]).title.nunique() == 5).all() and len(titles) == 50
-    used = {word for row in records(voice.carrier_corpus(spark, data_dir)) for word in brute_force.words(row["content"])}
+    used = {
+        word for row in records(voice.carrier_corpus(spark, data_dir)) for word in brute_force.words(row["content"])
+    }
     assert set(" ".join(titles.title).lower().split()) <= used
     assert [title for model in TopicModels.load(spark, output).models for title in model.titles] == list(titles.title)
 
@@ -150,7 +160,9 @@ def test_corpus_topics_group_similar_english_texts_and_saved_models_are_reused(s
         hits = Counter(lang for word in brute_force.words(text) for lang in langs.get(word, ()))
         return hits.pop("en", 0) > max(hits.values(), default=0)
 
-    english = [row for row in records(voice.carrier_corpus(spark, data_dir).drop("n_copies")) if is_english(row["content"])]
+    english = [
+        row for row in records(voice.carrier_corpus(spark, data_dir).drop("n_copies")) if is_english(row["content"])
+    ]
     assert_same_rows(result.select("code", "content"), english)
     texts = result.toPandas()
     for model in TopicModels.load(spark, f"{output}/models").models:
@@ -160,7 +172,9 @@ def test_corpus_topics_group_similar_english_texts_and_saved_models_are_reused(s
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         cosines, together = vectors @ vectors.T, np.equal.outer(own.topic.to_numpy(), own.topic.to_numpy())
         assert own.topic.nunique() >= 3 and cosines[together].mean() > 2 * cosines[~together].mean()
-        assert all(np.argmax(row.mixture) == row.topic and math.isclose(sum(row.mixture), 1) for row in own.itertuples())
+        assert all(
+            np.argmax(row.mixture) == row.topic and math.isclose(sum(row.mixture), 1) for row in own.itertuples()
+        )
     forbid_fitting(monkeypatch)
     assert_same_rows(topics.corpus_aspect_sentiment(spark, data_dir, models=f"{output}/models"), result)
 
