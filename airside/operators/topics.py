@@ -24,7 +24,7 @@ from airside.operators.tfidf import MODEL_KEY, VOCABULARY_SIZE, Vectoriser, fit_
 from airside.schemas import ddl
 from airside.sources.scratch import materialize
 from airside.sources.sinks import replace_partitions
-from airside.sources.tables import local_table, read_stored
+from airside.sources.tables import local_table
 
 # The numeric step travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(dirichlet)
@@ -119,16 +119,16 @@ class TopicModels:
         found = _collect_models(vocabularies, vocabulary_size)
         current = cls(spark, [unfitted(**row) for row in found])
         if current.models:
-            vectors = materialize(current._vectoriser.with_vector(documents).select("vector"), "vectors")
-            vectors = vectors.select("vector.slot", "vector.weight")
+            weighted = current._vectoriser.with_vector(documents)
+            vectors = materialize(weighted.select("vector.slot", "vector.weight"), "vectors")
             for _ in range(passes):
                 current = current._refitted(vectors)
         return cls(spark, [model.titled() for model in current.models])
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> TopicModels:
-        """The models saved at ``location``; none if nothing was saved there."""
-        saved = read_stored(spark, location, _SAVED).fillna("", ["code"])
+        """The models saved at ``location``, which must exist: scoring without models would drop every text."""
+        saved = spark.read.schema(ddl(_SAVED)).parquet(location).fillna("", ["code"])
         largest = saved.agg(F.max(F.size("terms"))).first()[0]
         rows = _collect_models(saved, largest or 1)
         return cls(spark, [TopicModel(**row | {"pseudo_counts": np.array(row["pseudo_counts"])}) for row in rows])

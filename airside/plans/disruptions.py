@@ -131,10 +131,10 @@ def airport_disruption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.join(main, "code", "left").select("code", *details, *counts)
 
 
-def weather_disruption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_disruption_rates(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
     """Compare each origin's cancellations and delays in snow, rain and dry weather."""
     condition = F.when(F.col("snowfall") > 0, "snow").when(F.col("precipitation") > 0, "rain").otherwise("dry")
-    observed = inputs.flights_and_weather(spark, data_dir).where(F.col("precipitation").isNotNull())
+    observed = inputs.flights_and_weather(spark, data_dir, joined).where(F.col("precipitation").isNotNull())
     return observed.groupBy("origin", condition.alias("condition")).agg(
         F.count("*").alias("n_flights"),
         F.count_if(is_cancelled()).alias("n_cancelled"),

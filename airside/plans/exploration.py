@@ -74,7 +74,7 @@ def cancelled_flight_delay_check(spark: SparkSession, data_dir: str) -> DataFram
     return cancelled.agg(F.array(*totals).alias("totals")).select(F.inline("totals"), has_delays.alias("has_delays"))
 
 
-def cancelled_flight_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancelled_flight_null_profile(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
     """Count nulls per column among cancelled flights with weather, to see which can serve as features."""
-    cancelled = modelled_flights(spark, data_dir).where(is_cancelled())
+    cancelled = modelled_flights(spark, data_dir, joined).where(is_cancelled())
     return profile.null_counts(cancelled)

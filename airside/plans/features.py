@@ -26,17 +26,17 @@ FEATURES = ("year", "month", "dayofmonth", "crsdeptime", "crsarrtime", "crselaps
 _SCHEDULE = ("fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest", "crs_dep_time")
 
 
-def modelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelled_flights(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
     """The flights that models learn from: those of the later vintages' years that found their weather."""
     match = ("wlatitude_deg", "wlongitude_deg")
-    matched = inputs.flights_and_weather(spark, data_dir, FIRST_MODELLED_YEAR).where(all_known(*match))
+    matched = inputs.flights_and_weather(spark, data_dir, joined, FIRST_MODELLED_YEAR).where(all_known(*match))
     return matched.drop(*match).fillna(0.0, ["securitydelay"])
 
 
-def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_frame(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
     """Prepare the flights with all twelve features and three 0/1 labels, on which the models train."""
     labels = {"is_cancelled": flag(is_cancelled()), **_weather_labels()}
-    complete = modelled_flights(spark, data_dir).where(all_known(*FEATURES))
+    complete = modelled_flights(spark, data_dir, joined).where(all_known(*FEATURES))
     return complete.withColumns(labels).select(*FLIGHT_IDENTITY, *FEATURES, *labels)
 
 

@@ -61,35 +61,44 @@ def forum_weekly_pull(
     if until and not run_time:
         raise ValueError("until needs a run_time to start from")
     output = output or scratch_path(spark, "weekly-pull")
-    n_runs = ((until or run_time) - run_time).days // 7 + 1 if run_time else None
-    requested = {(run_time + dt.timedelta(weeks=week)).date() for week in range(n_runs or 0)}
+    first_run = _in_utc(run_time or _A_SUNDAY)
+    n_runs = (_in_utc(until or run_time) - first_run).days // 7 + 1 if run_time else None
+    requested = {str(first_run.date() + dt.timedelta(weeks=week)) for week in range(n_runs or 0)}
 
     def latest(table: str) -> DataFrame:
         return first_per_key(read_table(spark, data_dir, table), ["id"], F.desc("arrival_no"))
 
-    def land(kind: str, records: DataFrame) -> DataFrame:
-        seen = Observation()
-        dated = records.withColumn("run_date", F.explode("run_dates")).drop("run_dates", "code")
-        dates = F.concat_ws(" ", F.collect_set(F.col("run_date").cast("string")))
-        pulled = materialize(dated.observe(seen, F.count("*").alias("total"), dates.alias("dates")), kind)
-        by_date = pulled.repartitionByRange(spark.sparkContext.defaultParallelism, "run_date", "id")
-        replace_partitions(by_date, f"{output}/{kind}", "json", ["run_date"])
-        for emptied in {str(day) for day in requested} - set(seen.get["dates"].split()):
-            if folders.exists(spark, folder := f"{output}/{kind}/run_date={emptied}"):
-                write(pulled.drop("run_date").limit(0), folder, "json")
-        log.info("Pulled %d %s", seen.get["total"], kind)
-        return pulled.withColumn("kind", F.lit(kind))
-
-    carriers_posts = with_code(latest("forum_posts"), read_table(spark, data_dir, "carriers"), "subreddit")
-    posts = carriers_posts.withColumn("run_dates", _run_dates(run_time or _A_SUNDAY, n_runs))
-    discussed = posts.where((F.col("comment_count") > 0) & (F.size("run_dates") > 0))
+    posts = with_code(latest("forum_posts"), read_table(spark, data_dir, "carriers"), "subreddit", "left_semi")
+    run_dates = _run_dates(first_run, n_runs)
+    discussed = posts.where(F.col("comment_count") > 0).select(F.col("id").alias("post_id"), run_dates.alias("runs"))
     by_people = latest("forum_comments").where(F.col("username") != _BOT)
-    comments = join_lookup(by_people, discussed.select(F.col("id").alias("post_id"), "run_dates"), ["post_id"], "inner")
-    posts, comments = run_together(spark, partial(land, POSTS, posts), partial(land, COMMENTS, comments))
+    comments = join_lookup(by_people, discussed.where(F.size("runs") > 0), ["post_id"], "inner")
+    pulled = {
+        POSTS: posts.withColumn("run_date", F.explode(run_dates)),
+        COMMENTS: comments.withColumn("run_date", F.explode("runs")).drop("runs"),
+    }
+    posts, comments = run_together(
+        spark, *[partial(_land, rows, kind, output, requested) for kind, rows in pulled.items()]
+    )
     both = stack([posts.withColumn("post_id", F.col("id")), comments])
     return both.select("run_date", "kind", "id", "post_id", "date", "content", "username", "score")
 
 
+def _land(records: DataFrame, kind: str, output: str, requested: set[str]) -> DataFrame:
+    """Replace the run dates that have records, and empty what an earlier run left for other ``requested`` ones."""
+    spark, seen = records.sparkSession, Observation()
+    dates = F.concat_ws(" ", F.collect_set(F.col("run_date").cast("string")))
+    stored = materialize(records.observe(seen, F.count("*").alias("total"), dates.alias("dates")), kind)
+    # Ranges keep a week's records in few files, yet divide a very busy week among tasks.
+    by_date = stored.repartitionByRange(spark.sparkContext.defaultParallelism, "run_date", "id")
+    replace_partitions(by_date, f"{output}/{kind}", "json", ["run_date"])
+    for emptied in requested - set(seen.get["dates"].split()):
+        if folders.exists(spark, folder := f"{output}/{kind}/run_date={emptied}"):
+            write(stored.drop("run_date").where(F.lit(False)), folder, "json")
+    log.info("Pulled %d %s", seen.get["total"], kind)
+    return stored.withColumn("kind", F.lit(kind))
+
+
 def _run_dates(first_run: dt.datetime, n_runs: int | None) -> Column:
     """Dates of the weekly runs that take a post: the next run, and a run at the very second of the post."""
     weeks = F.timestamp_diff("SECOND", _clock_time(first_run), parse_second(F.col("date"))) / _WEEK_SECONDS
@@ -99,10 +108,13 @@ def _run_dates(first_run: dt.datetime, n_runs: int | None) -> Column:
     return F.transform(runs, lambda run: F.date_add(F.lit(first_run.date()), (7 * run).cast("int")))
 
 
+def _in_utc(moment: dt.datetime) -> dt.datetime:
+    """The UTC clock time; a moment without a zone is taken to be one already."""
+    return moment.astimezone(dt.timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _clock_time(moment: dt.datetime) -> Column:
-    """A UTC clock time; a moment without a zone is taken to be one already."""
-    in_utc = moment.astimezone(dt.timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
-    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+    return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def forum_history_backfill(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from airside.operators import airports, weather
 from airside.operators.flights import unify
 from airside.operators.rows import stack
-from airside.schemas import FLIGHT_READINGS
-from airside.sources.tables import read_table, spread_if_small
+from airside.schemas import FLIGHT_READINGS, FLIGHTS_WEATHER
+from airside.sources.tables import read_table, read_tree, spread_if_small
 
 OLD_VINTAGES = ("flights_early",)
 NEW_VINTAGES = ("flights_middle", "flights_recent")
@@ -42,7 +42,15 @@ def placed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.with_coordinates(flights(spark, data_dir), places)
 
 
-def flights_and_weather(spark: SparkSession, data_dir: str, first_year: int | None = None) -> DataFrame:
-    """All flights, or those from ``first_year`` on, with the weather at their departure."""
-    joined = weather.with_weather(placed_flights(spark, data_dir), readings_in_force(spark, data_dir, first_year))
-    return joined.where(F.col("year") >= first_year) if first_year else joined
+def flights_and_weather(
+    spark: SparkSession, data_dir: str, joined: str | None = None, first_year: int | None = None
+) -> DataFrame:
+    """All flights, or those from ``first_year`` on, with the weather at their departure.
+
+    ``joined`` is a stored output of the weather join. Reading it saves each job from repeating that join.
+    """
+    if joined:
+        rows = read_tree(spark, joined, FLIGHTS_WEATHER)
+    else:
+        rows = weather.with_weather(placed_flights(spark, data_dir), readings_in_force(spark, data_dir, first_year))
+    return rows.where(F.col("year") >= first_year) if first_year else rows

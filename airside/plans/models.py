@@ -1,7 +1,8 @@
 """Cancellation and delay models: training, evaluating, explaining and scoring.
 
 A training job writes ``model``, ``scores`` (every row with its role and prediction, as Parquet) and the CSV
-folders under ``report`` to its output.
+folders under ``report`` to its output. Every job can start from ``joined``, a stored output of the weather
+join, instead of the input tables.
 """
 
 from __future__ import annotations
@@ -19,11 +20,10 @@ from pyspark.sql import functions as F
 from airside.operators import explain, metrics, sampling, trees
 from airside.operators.encoding import indicator_levels, with_indicators
 from airside.operators.rows import stack
-from airside.operators.sampling import balance_then_hold_out, hold_out, hold_out_then_balance
+from airside.operators.sampling import balance_then_hold_out, hold_out, hold_out_then_balance, with_content_draw
 from airside.operators.trees import Learner
 from airside.plans.features import CARRIER_PREFIX, FEATURES, FLIGHT_IDENTITY, SEED, model_frame
 from airside.session import run_together
-from airside.sources import folders
 from airside.sources.scratch import scratch_path
 from airside.sources.sinks import write, write_parquet
 
@@ -97,46 +97,59 @@ _CHARTED_FEATURES = ("temperature_2m", "wind_speed_10m", "month", "year", "preci
 _EXPLAINED = {CANCELLATION_TREE: _CHARTED_FEATURES, WEATHER_CAUSE_TREE: (*_CHARTED_FEATURES, "crselapsedtime")}
 
 
-def cancellation_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cancellation_tree(
+    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+) -> DataFrame:
     """Train a shallow tree on balanced classes that predicts cancellations from schedule and weather."""
-    return run_experiment(model_frame(spark, data_dir), CANCELLATION_TREE, output)
+    return run_experiment(model_frame(spark, data_dir, joined), CANCELLATION_TREE, output)
 
 
-def weather_cause_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def weather_cause_tree(
+    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+) -> DataFrame:
     """Train a shallow tree that tells weather cancellations from other cancellations.
 
     The saved model is loaded again, and its ``predictions`` are written as CSV.
     """
     output = output or scratch_path(spark, WEATHER_CAUSE_TREE.name)
-    scores = run_experiment(model_frame(spark, data_dir), WEATHER_CAUSE_TREE, output)
-    predictions = _predictions(scores.drop("role", "probability", "predicted"), _load(spark, f"{output}/model"))
+    scores = run_experiment(model_frame(spark, data_dir, joined), WEATHER_CAUSE_TREE, output)
+    reloaded = _StoredTree(spark, WEATHER_CAUSE_TREE, output).model()
+    predictions = _predictions(scores.drop("role", "probability", "predicted"), reloaded)
     write(predictions, f"{output}/predictions", "csv")
     return scores
 
 
-def weather_cancellation_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def weather_cancellation_tree(
+    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+) -> DataFrame:
     """Train a tree on undersampled rows that predicts weather cancellations among all flights."""
-    return run_experiment(model_frame(spark, data_dir), WEATHER_CANCELLATION_TREE, output)
+    return run_experiment(model_frame(spark, data_dir, joined), WEATHER_CANCELLATION_TREE, output)
 
 
-def weather_delay_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def weather_delay_tree(
+    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+) -> DataFrame:
     """Train a deep tree, without balancing, that predicts weather delays over 15 minutes."""
-    return run_experiment(model_frame(spark, data_dir), WEATHER_DELAY_TREE, output)
+    return run_experiment(model_frame(spark, data_dir, joined), WEATHER_DELAY_TREE, output)
 
 
-def weather_delay_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def weather_delay_forest(
+    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+) -> DataFrame:
     """Train a class-weighted random forest that predicts weather delays over 15 minutes."""
-    return run_experiment(model_frame(spark, data_dir), WEATHER_DELAY_FOREST, output)
+    return run_experiment(model_frame(spark, data_dir, joined), WEATHER_DELAY_FOREST, output)
 
 
-def weather_cancellation_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def weather_cancellation_forest(
+    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+) -> DataFrame:
     """Train a class-weighted random forest that predicts weather cancellations among all flights."""
-    return run_experiment(model_frame(spark, data_dir), WEATHER_CANCELLATION_FOREST, output)
+    return run_experiment(model_frame(spark, data_dir, joined), WEATHER_CANCELLATION_FOREST, output)
 
 
-def cancellation_balance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_balance_comparison(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
     """Compare deep cancellation trees trained with and without balancing, on their held-out rows."""
-    frame = _with_draws(model_frame(spark, data_dir))
+    frame = with_content_draw(model_frame(spark, data_dir, joined), SEED)
     if frame.select("is_cancelled").distinct().count() < 2:
         frame = frame.where(F.lit(False))
 
@@ -150,14 +163,16 @@ def cancellation_balance_comparison(spark: SparkSession, data_dir: str) -> DataF
     return stack(run_together(spark, *[partial(evaluate, variant) for variant in _BALANCE_VARIANTS]))
 
 
-def cancellation_feature_screening(spark: SparkSession, data_dir: str, min_leaf_rows: int = 1) -> DataFrame:
+def cancellation_feature_screening(
+    spark: SparkSession, data_dir: str, min_leaf_rows: int = 1, joined: str | None = None
+) -> DataFrame:
     """Rank schedule, weather and carrier features by their importance in a fully grown cancellation tree.
 
     Such a tree grows with its rows. For billions of flights, ``min_leaf_rows`` keeps it within memory.
     """
     learner = Learner((*FEATURES, "indicators"), _GREATEST_DEPTH, min_leaf_rows)
     screening = Experiment("screening", "is_cancelled", hold_out(30), learner)
-    frame = _with_draws(model_frame(spark, data_dir))
+    frame = with_content_draw(model_frame(spark, data_dir, joined), SEED)
     levels = indicator_levels(frame, "uniquecarrier")
     encoded = with_indicators(frame, "uniquecarrier", levels)
     _, model = _train(encoded.withColumn("indicators", array_to_vector(F.col("indicators"))), screening)
@@ -166,80 +181,101 @@ def cancellation_feature_screening(spark: SparkSession, data_dir: str, min_leaf_
 
 
 def cancellation_batch_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None, joined: str | None = None
 ) -> DataFrame:
     """Score flights with a saved cancellation model, and write predictions beside outcomes and features.
 
     ``model`` is the folder that ``cancellation_tree`` saved. Without it, that tree is trained and saved first.
     """
-    frame = model_frame(spark, data_dir)
+    frame = model_frame(spark, data_dir, joined)
     if model:
         loaded = PipelineModel.load(model)
     else:
-        frame, trained = _with_draws(frame), scratch_path(spark, CANCELLATION_TREE.name)
-        _save(_train(frame, CANCELLATION_TREE)[1], trained)
-        loaded = _load(spark, trained)
+        frame, trained = with_content_draw(frame, SEED), scratch_path(spark, CANCELLATION_TREE.name)
+        _, fitted = _train(frame, CANCELLATION_TREE)
+        _save(fitted, trained)
+        loaded = PipelineModel.load(trained) if fitted else None
     labelled = frame.select(*FLIGHT_IDENTITY, *_SHALLOW_TREE.features, F.col(CANCELLATION_TREE.label).alias("actual"))
     predictions = _predictions(labelled, loaded)
     write(predictions, output or scratch_path(spark, "predictions"), "csv")
     return predictions
 
 
-def tree_rules(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def tree_rules(spark: SparkSession, data_dir: str, models: str | None = None, joined: str | None = None) -> DataFrame:
     """List the decision rules of the two cancellation trees, node by node.
 
     ``models`` holds the outputs of ``cancellation_tree`` and ``weather_cause_tree`` in folders of those
     names. Without it, both are trained first.
     """
-    return _explain(spark, data_dir, models, lambda tree, folder: explain.rules(spark, _nodes(spark, tree, folder)))
+    return _explain(spark, data_dir, joined, models, lambda tree: explain.rules(spark, tree.nodes()))
 
 
-def tree_feature_importance(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def tree_feature_importance(
+    spark: SparkSession, data_dir: str, models: str | None = None, joined: str | None = None
+) -> DataFrame:
     """Rank the features of the two cancellation trees by importance. ``models`` is as for ``tree_rules``."""
 
-    def importances(tree: Experiment, folder: str) -> DataFrame:
-        return explain.importances(spark, _load(spark, f"{folder}/model"), tree.learner.features)
+    def importances(tree: _StoredTree) -> DataFrame:
+        return explain.importances(spark, tree.model(), tree.experiment.learner.features)
 
-    return _explain(spark, data_dir, models, importances)
+    return _explain(spark, data_dir, joined, models, importances)
 
 
-def tree_partial_dependence(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def tree_partial_dependence(
+    spark: SparkSession, data_dir: str, models: str | None = None, joined: str | None = None
+) -> DataFrame:
     """Show how the two cancellation trees' mean prediction moves with each charted feature.
 
     ``models`` is as for ``tree_rules``.
     """
 
-    def dependence(tree: Experiment, folder: str) -> DataFrame:
-        scores = spark.read.parquet(f"{folder}/scores")
-        grids = explain.value_grids(scores, _EXPLAINED[tree])
-        return explain.partial_dependence(_nodes(spark, tree, folder), scores.where(F.col("role") == "train"), grids)
+    def dependence(tree: _StoredTree) -> DataFrame:
+        grids = explain.value_grids(tree.scores, _EXPLAINED[tree.experiment])
+        return explain.partial_dependence(tree.nodes(), tree.scores.where(F.col("role") == "train"), grids)
 
-    return _explain(spark, data_dir, models, dependence)
+    return _explain(spark, data_dir, joined, models, dependence)
 
 
 def run_experiment(frame: DataFrame, experiment: Experiment, output: str | None = None) -> DataFrame:
     """Divide a model frame, train, save the model, score every row, and report on the test rows."""
     spark = frame.sparkSession
     output = output or scratch_path(spark, experiment.name)
-    scores, model = _train_and_store(_with_draws(_population(frame, experiment)), experiment, output)
+    scores, model = _train_and_store(with_content_draw(_population(frame, experiment), SEED), experiment, output)
     test = scores.where(F.col("role") == "test")
     counts = metrics.outcome_counts(test)
-    reports = {
-        "classes": metrics.classification_report(counts),
-        "confusion": metrics.confusion_matrix(counts),
-        "roc_auc": metrics.roc_auc(test, "probability", by=["role"]),
-        "importances": explain.importances(spark, model, experiment.learner.features).coalesce(1),
-    }
-    run_together(spark, *[partial(write, report, f"{output}/report/{name}", "csv") for name, report in reports.items()])
+
+    def report(name: str, rows: DataFrame) -> None:
+        write(rows, f"{output}/report/{name}", "csv")
+
+    run_together(
+        spark,
+        lambda: report("classes", metrics.classification_report(counts)),
+        lambda: report("confusion", metrics.confusion_matrix(counts)),
+        lambda: report("roc_auc", metrics.roc_auc(test, "probability", by=["role"])),
+        lambda: report("importances", explain.importances(spark, model, experiment.learner.features).coalesce(1)),
+    )
     return scores
 
 
-def _population(frame: DataFrame, experiment: Experiment) -> DataFrame:
-    return frame.where(F.col("is_cancelled") == 1) if experiment.only_cancelled else frame
+class _StoredTree:
+    """What a training job left in its output. Without scores, that run trained no tree."""
+
+    def __init__(self, spark: SparkSession, experiment: Experiment, output: str):
+        self.experiment = experiment
+        self.scores = spark.read.parquet(f"{output}/scores")
+        self._saved_model = None if self.scores.isEmpty() else f"{output}/model"
 
+    def model(self) -> PipelineModel | None:
+        return PipelineModel.load(self._saved_model) if self._saved_model else None
 
-def _with_draws(frame: DataFrame) -> DataFrame:
-    return sampling.with_content_draw(frame, SEED)
+    def nodes(self) -> explain.Tree:
+        if not self._saved_model:
+            return {}
+        return explain.read_tree_nodes(self.scores.sparkSession, self._saved_model, self.experiment.learner.features)
+
+
+def _population(frame: DataFrame, experiment: Experiment) -> DataFrame:
+    return frame.where(F.col("is_cancelled") == 1) if experiment.only_cancelled else frame
 
 
 def _train(drawn: DataFrame, experiment: Experiment) -> tuple[DataFrame, PipelineModel | None]:
@@ -267,15 +303,6 @@ def _save(model: PipelineModel | None, location: str) -> None:
         model.write().overwrite().save(location)
 
 
-def _load(spark: SparkSession, location: str) -> PipelineModel | None:
-    return PipelineModel.load(location) if folders.exists(spark, location) else None
-
-
-def _nodes(spark: SparkSession, tree: Experiment, folder: str) -> explain.Tree:
-    saved = f"{folder}/model"
-    return explain.read_tree_nodes(spark, saved, tree.learner.features) if folders.exists(spark, saved) else {}
-
-
 def _predictions(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     probability = F.col("probability")
     both = [(1 - probability).alias("probability_not_cancelled"), probability.alias("probability_cancelled")]
@@ -283,17 +310,19 @@ def _predictions(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def _explain(
-    spark: SparkSession, data_dir: str, models: str | None, describe: Callable[[Experiment, str], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    joined: str | None,
+    models: str | None,
+    describe: Callable[[_StoredTree], DataFrame],
 ) -> DataFrame:
-    drawn = None if models else _with_draws(model_frame(spark, data_dir))
+    drawn = None if models else with_content_draw(model_frame(spark, data_dir, joined), SEED)
     root = models or scratch_path(spark, "trees")
 
-    def described(tree: Experiment) -> DataFrame:
-        folder = f"{root}/{tree.name}"
+    def described(experiment: Experiment) -> DataFrame:
+        output = f"{root}/{experiment.name}"
         if drawn is not None:
-            _train_and_store(drawn, tree, folder)
-        elif not folders.exists(spark, folder):
-            raise FileNotFoundError(folder)
-        return describe(tree, folder).select(F.lit(tree.name).alias("model"), "*")
+            _train_and_store(drawn, experiment, output)
+        return describe(_StoredTree(spark, experiment, output)).select(F.lit(experiment.name).alias("model"), "*")
 
-    return stack(run_together(spark, *[partial(described, tree) for tree in _EXPLAINED]))
+    return stack(run_together(spark, *[partial(described, experiment) for experiment in _EXPLAINED]))

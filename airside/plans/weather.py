@@ -150,7 +150,7 @@ def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weather_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_match_audit(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
     """Count per year the flights that got weather, and those that did not by the reason why."""
     hour = F.col("crsdephour")
     outcome = (
@@ -161,6 +161,6 @@ def weather_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(hour.between(0, 23), "no_reading")
         .otherwise("bad_time")
     )
-    joined = inputs.flights_and_weather(spark, data_dir)
+    joined = inputs.flights_and_weather(spark, data_dir, joined)
     counts = joined.groupBy("year", outcome.alias("outcome")).agg(F.count("*").alias("n_flights"))
     return counts.withColumn("share", F.col("n_flights") / F.sum("n_flights").over(Window.partitionBy("year")))

@@ -17,6 +17,7 @@ from airside.plans import (
     dashboards,
     disruptions,
     exploration,
+    features,
     flights,
     forums,
     rankings,
@@ -42,6 +43,7 @@ def test_flight_jobs_chain_through_their_folders(spark, odd_dir, tmp_path):
     weather.weather_yearly_backfill(spark, odd_dir, store)
     result = flights.flights_with_weather(spark, "not read", joined, flights_folder=located, weather_folder=store)
     assert_same_rows(result, run_sql(odd_dir, statement("flights_with_weather")))
+    assert_same_rows(features.model_frame(spark, "not read", joined), run_sql(odd_dir, statement("model_frame")))
 
 
 def test_converted_weather_files_can_be_joined_and_the_later_file_wins(spark, tables, tmp_path):

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from airside.functions.dirichlet import exp_digamma
 from airside.operators.topics import TopicModel, TopicModels
@@ -70,6 +71,11 @@ def test_a_reloaded_model_scores_like_the_fitted_one(spark, planted, output):
     assert_same_rows(TopicModels.load(spark, output).score(planted), fitted.score(planted))
 
 
+def test_a_mistyped_model_folder_is_an_error(spark, output):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        TopicModels.load(spark, output)
+
+
 def test_documents_without_terms_get_equal_shares_and_those_without_a_model_nothing(spark, planted):
     rows = [("A", "reviews", ""), ("A", "posts", "unheard"), ("A", "comments", "bag"), ("C", "posts", "bag")]
     documents = local_table(spark, rows, "code string, kind string, content string")
