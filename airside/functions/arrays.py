@@ -16,6 +16,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """Select ``value``, and drop the rows where it does not meet ``condition``.
+
+    For costly values. An ordinary filter is pushed below the projection and computes them again.
+    """
+    return F.explode(F.filter(F.array(value), condition))
+
+
 def places_where(items: Column, condition: Callable[[Column, Column], Column]) -> Column:
     """The places, from 0, at which ``condition(item, place)`` holds."""
     return F.array_compact(F.transform(items, lambda item, place: F.when(condition(item, place), place)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions import delimited
+from airside.functions.arrays import only_if
 from airside.functions.numbers import parse_exact
 from airside.operators.joins import join_lookup
 from airside.operators.rows import first_per_key, stack
@@ -16,12 +17,12 @@ POSITION = ("longitude_deg", "latitude_deg")
 
 def parse_directory(lines: DataFrame) -> DataFrame:
     """Typed records from the lines of a header-less directory. Lines of another width are left out."""
-    parsed = lines.select("file_id", "line_no", delimited.fields(F.col("line")).alias("fields"))
+    full_record = only_if(delimited.fields(F.col("line")), lambda fields: F.size(fields) == len(AIRPORT_DIRECTORY))
     columns = [
         parse_exact(F.nullif(F.get("fields", place), F.lit("\\N")), data_type).alias(name)
         for place, (name, data_type) in enumerate(AIRPORT_DIRECTORY.items())
     ]
-    return parsed.where(F.size("fields") == len(AIRPORT_DIRECTORY)).select("file_id", "line_no", *columns)
+    return lines.withColumn("fields", full_record).select("file_id", "line_no", *columns)
 
 
 def latest_in_directory(directory: DataFrame, *columns: str) -> DataFrame:

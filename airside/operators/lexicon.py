@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.arrays import let, places_where, tally
+from airside.functions.arrays import let, only_if, places_where, tally
 from airside.functions.text import stems, words
 from airside.operators.dictionary import MAX_INLINE_ENTRIES, Dictionary
 
@@ -56,8 +56,7 @@ class Lexicon:
 
     def english_only(self, rows: DataFrame, text: str) -> DataFrame:
         """The rows whose text is recognised as English."""
-        # A plain filter would be pushed below the detection, and repeat it for every mention of its result.
-        passed = F.explode(F.when(F.col("is_english"), F.array(F.lit(True))))
+        passed = only_if(F.col("is_english"), lambda is_english: is_english)
         return self.with_language(rows, text).select(*rows.columns, passed).select(*rows.columns)
 
     @cached_property

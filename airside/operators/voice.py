@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions.arrays import only_if
 from airside.functions.dates import parse_written_day
 from airside.operators.carriers import with_code
 from airside.operators.joins import join_lookup
@@ -56,11 +57,12 @@ def clean_reviews(first_copies: DataFrame, carriers: DataFrame) -> DataFrame:
     Reviews come without an ``id``. Theirs is a hash of what identifies them, and so the same in every run.
     """
     complete = first_copies.dropna(subset=list(AIRLINE_REVIEWS)).where(is_readable("title") & is_readable("review"))
-    described = complete.withColumns(
+    dated = complete.withColumn("day", only_if(parse_written_day(F.col("published_date")), lambda day: day.isNotNull()))
+    described = dated.withColumns(
         {
             "id": F.md5(F.concat(*map(F.md5, REVIEW_KEY))),
-            "date": F.concat(parse_written_day(F.col("published_date")).cast("string"), F.lit(" 00:00:00")),
+            "date": F.concat(F.col("day").cast("string"), F.lit(" 00:00:00")),
             "content": F.concat_ws(" ", "title", "review"),
         }
     )
-    return with_code(described.where(F.col("date").isNotNull()), carriers, "airline")
+    return with_code(described, carriers, "airline")

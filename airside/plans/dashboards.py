@@ -20,7 +20,7 @@ from airside.schemas import CUSTOMER_VOICE
 from airside.session import run_together
 from airside.sources import catalog
 from airside.sources.scratch import scratch_path
-from airside.sources.sinks import evenly_sized, write
+from airside.sources.sinks import write
 from airside.sources.tables import local_table, read_table
 
 __all__ = ["catalog_publish", "carrier_year_scorecard"]
@@ -37,7 +37,7 @@ def catalog_publish(
     output = output or scratch_path(spark, "published")
     datasets: dict[str, tuple[str, Callable[[], DataFrame]]] = {
         "flights": ("parquet", lambda: inputs.flights(spark, data_dir)),
-        "flights_weather": ("parquet", lambda: evenly_sized(inputs.flights_and_weather(spark, data_dir))),
+        "flights_weather": ("parquet", lambda: inputs.flights_and_weather(spark, data_dir)),
         "airport": ("csv", lambda: airports_with_elevation(spark, data_dir)),
         "carriers": ("csv", lambda: read_table(spark, data_dir, "carriers").select("code", "description")),
         "airline_rank": ("csv", lambda: ranking_rows(spark, data_dir).select(*RANKING_COLUMNS)),

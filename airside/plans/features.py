@@ -21,7 +21,9 @@ FIRST_MODELLED_YEAR = 2009
 CARRIER_PREFIX = "Carrier_"
 
 FLIGHT_IDENTITY = ("date", "uniquecarrier", "flightnum", "origin")
-FEATURES = ("year", "month", "dayofmonth", "crsdeptime", "crsarrtime", "crselapsedtime", "distance", *FLIGHT_READINGS)
+# A flight that found its weather has a date and scheduled times. Only these features can still be null.
+_OPTIONAL_FEATURES = ("crselapsedtime", "distance", *FLIGHT_READINGS)
+FEATURES = ("year", "month", "dayofmonth", "crsdeptime", "crsarrtime", *_OPTIONAL_FEATURES)
 
 _SCHEDULE = ("fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest", "crs_dep_time")
 
@@ -36,7 +38,7 @@ def modelled_flights(spark: SparkSession, data_dir: str, joined: str | None = No
 def model_frame(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
     """Prepare the flights with all twelve features and three 0/1 labels, on which the models train."""
     labels = {"is_cancelled": flag(is_cancelled()), **_weather_labels()}
-    complete = modelled_flights(spark, data_dir, joined).where(all_known(*FEATURES))
+    complete = modelled_flights(spark, data_dir, joined).where(all_known(*_OPTIONAL_FEATURES))
     return complete.withColumns(labels).select(*FLIGHT_IDENTITY, *FEATURES, *labels)
 
 

@@ -46,8 +46,7 @@ def hourly_by_month(responses: DataFrame) -> DataFrame:
     """
     start = parse_day(F.col("start_date"))
     dated = responses.withColumns({"year": F.year(start), "month": F.month(start)})
-    arranged = evenly_sized(dated, _BY_MONTH).sortWithinPartitions(*_BY_MONTH)
-    return weather.flatten(arranged).select(*_STORE)
+    return weather.flatten(evenly_sized(dated, _BY_MONTH)).select(*_STORE)
 
 
 def load_months(responses: DataFrame, store: str) -> None:

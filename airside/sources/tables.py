@@ -16,7 +16,8 @@ from airside.sources.deliveries import parse_deliveries
 from airside.sources.files import read_files
 from airside.sources.sinks import FORMAT_OPTIONS
 
-_BYTES_PER_CORE = 8 * 1024 * 1024
+# Spark cuts no file into splits below 4 MB, so a smaller table leaves more than half of the cores idle.
+_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

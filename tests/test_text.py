@@ -18,6 +18,7 @@ from airside.sources.scratch import materialize
 from airside.sources.tables import local_table, read_table
 from airside.statements import statement
 from tests import brute_force, odd_rows
+from tests.columns import evaluate, random_texts
 from tests.compare import assert_same_rows, records, run_sql
 from tests.tables import read_rows
 
@@ -33,16 +34,6 @@ STEMS = """
 """
 
 
-def random_texts(alphabet: str, longest: int) -> list[str]:
-    rng = random.Random(7)
-    return ["".join(rng.choices(alphabet, k=rng.randrange(longest))) for _ in range(1500)]
-
-
-def evaluate(spark, texts, expression) -> list:
-    rows = local_table(spark, [(value,) for value in texts], "text string")
-    return rows.select(expression(F.col("text"))).toArrow().column(0).to_pylist()
-
-
 def test_stems_of_the_published_examples():
     expected = dict(pair.split("=") for pair in STEMS.split())
     assert {word: porter.stem(word) for word in expected} == expected
