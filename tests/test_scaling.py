@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from airside.operators import threads
 from airside.operators.joins import broadcast_if_small, join_lookup
 from airside.operators.rows import first_per_key
+from airside.operators.weather import with_weather
 from airside.plans import disruptions, features, inputs, language, voice
 from airside.sources.scratch import materialize
 from airside.sources.tables import local_table
+from tests import odd_rows
 
 # Thresholds at which a few thousand rows behave like a large table.
 AS_IF_LARGE = {
@@ -42,6 +44,19 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_deduplicated(spark, se
         assert "SortMergeJoin(skew=true)" in plan(join_lookup(rows, lookup, ["key"]))
 
 
+def test_the_weather_join_splits_a_place_and_hour_that_holds_a_third_of_the_flights(spark, settings, plan, tables):
+    def flight(n: int) -> dict:
+        day, hour = (1, 1) if n % 3 == 0 else (n % 31 + 1, n % 23)
+        return odd_rows.later_flight(fl_date=f"2019-01-{day:02d}", crs_dep_time=100 * hour, distance=n**0.5)
+
+    shared = {name: odd_rows.TABLES[name] for name in ("origin_coordinates", "weather_responses")}
+    data_dir = tables(flights_recent=[flight(n) for n in range(15_000)], **shared)
+    in_many_files = materialize(inputs.placed_flights(spark, data_dir).repartition(8), "flights")
+    with settings(AS_IF_LARGE):
+        executed = plan(with_weather(in_many_files, inputs.readings_in_force(spark, data_dir)))
+    assert re.search(r"SortMergeJoin\(skew=true\).*hour", executed)
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, small_dir, plan):
     assert re.search(
         r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan(voice.posts_clean(spark, small_dir))
