@@ -48,6 +48,11 @@ def epoch_seconds(clock_time: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), clock_time)
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The UTC clock time of a number of seconds since 1970."""
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def nearest_hour(hhmm: Column) -> Column:
     """The hour nearest to a time written as the integer hhmm. It does not wrap: 2330 gives 24."""
     return (hhmm / 100).cast("int") + (hhmm % 100 >= 30).cast("int")

@@ -19,7 +19,7 @@ def create_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def register_inputs(spark: SparkSession, data_dir: str, namespace: str, names: Iterable[str]) -> None:
-    """Make input tables of a data folder readable by name. JSON deliveries are first stored as Parquet."""
+    """Make input tables of a data folder readable by name. CSV and JSON are first stored as Parquet."""
     create_namespace(spark, namespace)
     for name in names:
         rows, location = read_table(spark, data_dir, name), table_path(data_dir, name)

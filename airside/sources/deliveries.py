@@ -1,32 +1,76 @@
-"""Records delivered as JSON files: an array of records, a single record, or one record per line."""
+"""Input tables that are delivered as JSON or CSV instead of Parquet.
 
-from __future__ import annotations
+Fields are matched by name, and absent ones are null. A record that does not say when it arrived is numbered
+by its file and its place in it.
+"""
 
-import re
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.functions.dates import from_epoch_seconds
 from airside.schemas import Schema, ddl
+from airside.sources.files import modified_at
+
+# Other names that forum and review exports use for our columns. Dates may also come as seconds since 1970.
+_OTHER_NAMES = {
+    "comment_count": ("commentCount", "num_comments"),
+    "content": ("selftext", "body"),
+    "published_date": ("publishedDate",),
+    "username": ("author",),
+}
+_EPOCH_DATE = "created_utc"
 
 _RECORDS_PER_FILE = 2**21
 
 
 def parse_deliveries(files: DataFrame, schema: Schema) -> DataFrame:
-    """The records of files with ``file_id``, ``fetched_at`` and ``body``, with the columns of ``schema``.
+    """The records of JSON files, given as ``file_id``, ``fetched_at`` and ``body``.
 
-    Fields may also be spelled in camel case. A record that does not say when it arrived is numbered by its
-    file and its place in it. A broken file stops the job instead of passing for an empty delivery.
+    A file holds an array of records, a single record, or one record per line. A broken file stops the job
+    instead of passing for an empty delivery.
     """
-    camel_case = {name: re.sub("_(.)", lambda after: after[1].upper(), name) for name in schema}
-    record_type = f"array<struct<{ddl(schema | {camel_case[name]: schema[name] for name in schema})}>>"
+    fields = {other: schema[name] for name in schema for other in _names_of(name)} | {_EPOCH_DATE: "double"}
     # JSON strings hold no raw line breaks, so this pattern only occurs between the lines of a file.
     as_array = F.concat(F.lit("["), F.regexp_replace("body", r"\}[ \t\r]*\n\s*\{", "},{"), F.lit("]"))
     document = F.when(F.col("body").rlike(r"\A\s*\["), F.col("body")).otherwise(as_array)
-    listed = F.posexplode(F.from_json(document, record_type, {"mode": "FAILFAST"})).alias("place", "record")
-    arrival = {"arrival_no": [F.col("file_id") * _RECORDS_PER_FILE + F.col("place")], "pulled_at": ["fetched_at"]}
+    records = F.from_json(document, f"array<struct<{ddl(fields)}>>", {"mode": "FAILFAST"})
+    placed = files.select("file_id", "fetched_at", F.posexplode(records).alias("place", "record"))
+    place = F.when(F.col("place") < _RECORDS_PER_FILE, F.col("place"))
+    too_many = F.raise_error(f"A file of over {_RECORDS_PER_FILE} records must bring its own arrival numbers")
+    return _as_table(placed, schema, F.col("file_id") * _RECORDS_PER_FILE + place.otherwise(too_many))
+
+
+def read_csv_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    """The records of a CSV file with a header. Quoted text may span lines, and lists are written as JSON."""
+    texts = spark.read.csv(location, header=True, multiLine=True, escape='"')
+    records = texts.select(modified_at().alias("fetched_at"), F.struct("*").alias("record"))
+    return _as_table(records, schema, F.monotonically_increasing_id())
+
+
+def _names_of(column: str) -> tuple[str, ...]:
+    return (column, *_OTHER_NAMES.get(column, ()))
+
+
+def _as_table(records: DataFrame, schema: Schema, serial: Column) -> DataFrame:
+    found = {field.name.lower(): field.dataType.typeName() for field in records.schema["record"].dataType}
 
-    def field(name: str) -> Column:
-        return F.coalesce(f"record.{name}", f"record.{camel_case[name]}", *arrival.get(name, [])).alias(name)
+    def given(name: str, data_type: str) -> Column:
+        if name.lower() not in found:
+            return F.lit(None).cast(data_type)
+        is_json_text = found[name.lower()] == "string" and data_type.startswith(("array", "struct"))
+        value = F.col("record")[name]
+        return F.from_json(value, data_type) if is_json_text else value.try_cast(data_type)
 
-    return files.select("file_id", "fetched_at", listed).select(*map(field, schema))
+    fallbacks = {
+        "arrival_no": serial,
+        "line_no": serial,
+        "pulled_at": F.col("fetched_at"),
+        "date": from_epoch_seconds(given(_EPOCH_DATE, "double").try_cast("bigint")).cast("string"),
+    }
+    columns = [
+        F.coalesce(*[given(other, data_type) for other in _names_of(name)], fallbacks.get(name, F.lit(None)))
+        for name, data_type in schema.items()
+    ]
+    return records.select(*columns).toDF(*schema)

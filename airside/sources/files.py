@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airside.functions.dates import from_epoch_seconds
 from airside.operators.joins import broadcast_if_small
 from airside.sources.scratch import materialize
 
@@ -25,8 +26,7 @@ def read_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
 
 def modified_at() -> Column:
     """The UTC clock time at which a row's file was last changed."""
-    micros = F.unix_micros("_metadata.file_modification_time")
-    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time"))
 
 
 def all_lines(files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from airside.schemas import TABLES, Schema, ddl
 from airside.sources import folders
-from airside.sources.deliveries import parse_deliveries
+from airside.sources.deliveries import parse_deliveries, read_csv_table
 from airside.sources.files import read_files
 from airside.sources.sinks import FORMAT_OPTIONS
 
@@ -25,10 +25,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table: ``<name>.parquet`` or, if there is none, the JSON files under ``<name>/``."""
+    """Read an input table from ``<name>.parquet``, or else ``<name>.csv``, or else the JSON under ``<name>/``."""
     path, prefix = table_path(data_dir, name), f"{data_dir}/{name}"
-    if not folders.exists(spark, path) and folders.exists(spark, prefix):
-        return parse_deliveries(read_files(spark, prefix, "*.json"), TABLES[name])
+    if not folders.exists(spark, path):
+        if folders.exists(spark, f"{prefix}.csv"):
+            return read_csv_table(spark, f"{prefix}.csv", TABLES[name])
+        if folders.exists(spark, prefix):
+            return parse_deliveries(read_files(spark, prefix, "*.json"), TABLES[name])
     return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from airside.operators.airports import known_coordinates
 from airside.plans import airports, flights, forums, rankings, reviews, voice, weather
 from airside.sources.tables import read_table
 from tests import brute_force, odd_rows
@@ -164,3 +165,23 @@ def test_the_weekly_pull_lands_files_that_read_as_deliveries(spark, odd_dir, out
 def test_one_very_large_file_is_read_whole(spark, tables, kind, start, record, end):
     file = odd_rows.file(kind, "large", start + record * 30_000 + end) | {"file_id": 1}
     assert PARSERS[kind][0](spark, tables(landed_files=[file])).count() == 30_000
+
+
+def test_posts_may_come_in_the_forums_own_field_names(spark, tmp_path):
+    # A made-up post.
+    exported = {"id": "p1", "created_utc": 1690848000.0, "selftext": "Late again", "author": "ann", "num_comments": 2}
+    save(tmp_path / "forum_posts" / "export.json", json.dumps(exported).encode())
+    post = read_table(spark, str(tmp_path), "forum_posts").select("date", "content", "username", "comment_count")
+    assert tuple(post.first()) == ("2023-08-01 00:00:00", "Late again", "ann", 2)
+
+
+def test_registers_can_be_csv_files(spark, data_dir, tmp_path):
+    def table(name: str):
+        return read_table(spark, str(tmp_path), name)
+
+    save(tmp_path / "carriers.csv", b'Code,Description,aliases\r\nNA,"North, ""Air""","[""north""]"\r\n')
+    assert records(table("carriers")) == [{"code": "NA", "description": 'North, "Air"', "aliases": ["north"]}]
+    save(tmp_path / "origin_coordinates.csv", b"latitude_deg,Origin,longitude_deg\n9.5,HUB,junk\n1,HUB,2\n")
+    assert tuple(known_coordinates(table("origin_coordinates")).first()) == ("HUB", None, 9.5)
+    published = airports.airport_dimension(spark, data_dir, f"{tmp_path}/airports.csv")
+    assert_same_rows(table("airports"), published)
