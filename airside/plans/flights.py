@@ -41,7 +41,7 @@ def flight_csv_load(spark: SparkSession, data_dir: str, output: str | None = Non
     number and raw text. The result holds both, told apart by ``rejected``.
     """
     lines = files.headed_lines(read_landed(spark, data_dir, "flight_csv", spread=False), describe_csv_header)
-    spread = spread_if_small(lines, data_dir, "landed_files", "file_id", "line_no")
+    spread = spread_if_small(lines, data_dir, ["landed_files"], "file_id", "line_no")
     return _load_lines(spread, output or scratch_path(spark, "flight-files"))
 
 

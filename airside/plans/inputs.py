@@ -32,7 +32,7 @@ def readings_in_force(spark: SparkSession, data_dir: str, first_year: int | None
     responses = read_table(spark, data_dir, "weather_responses")
     if first_year:
         responses = responses.where(F.array_max("hourly.time") >= f"{first_year:04d}")
-    spread = spread_if_small(responses, data_dir, "weather_responses", "response_id")
+    spread = spread_if_small(responses, data_dir, ["weather_responses"], "response_id")
     return weather.readings_in_force(weather.flatten(weather.with_place(spread), FLIGHT_READINGS))
 
 

@@ -18,7 +18,7 @@ from airside.operators.voice import COMMENTS, POSTS, REVIEWS
 from airside.schemas import CLEAN_TEXTS
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import write_parquet
-from airside.sources.tables import read_table
+from airside.sources.tables import read_table, spread_if_small
 
 __all__ = [
     "posts_clean",
@@ -70,7 +70,8 @@ class CustomerTexts:
 
     def documents(self, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
         """The stacked texts with normalised ``content``."""
-        return self.lexicon.normalise(self.stacked(kinds), "content", "content")
+        texts = spread_if_small(self.stacked(kinds), self._data_dir, TEXT_TABLES.values(), "arrival_no")
+        return self.lexicon.normalise(texts, "content", "content")
 
     def with_sentiment(self, documents: DataFrame) -> DataFrame:
         return self.lexicon.with_sentiment(documents, spaced_words(F.col("content")))

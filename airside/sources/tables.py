@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -38,19 +39,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_landed(spark: SparkSession, data_dir: str, kind: str, spread: bool = True) -> DataFrame:
     """The landed files of one kind: ``file_id``, ``path`` and ``body``. See ``spread_if_small``."""
     files = read_table(spark, data_dir, "landed_files").where(F.col("kind") == kind).select("file_id", "path", "body")
-    return spread_if_small(files, data_dir, "landed_files", "file_id") if spread else files
+    return spread_if_small(files, data_dir, ["landed_files"], "file_id") if spread else files
 
 
-def spread_if_small(rows: DataFrame, data_dir: str, name: str, *keys: str) -> DataFrame:
-    """Spread rows of the table ``name`` over all cores, if it is too small for its scan to do that.
+def spread_if_small(rows: DataFrame, data_dir: str, tables: Iterable[str], *keys: str) -> DataFrame:
+    """Spread rows from the given Parquet tables over all cores, if these are too small for a scan to do that.
 
-    This is for tables whose every row holds much work, such as a whole file or a month of readings.
+    This is for rows that each hold much work, such as a file, a text or a month of readings.
     """
-    spark, path = rows.sparkSession, table_path(data_dir, name)
+    spark, paths = rows.sparkSession, [table_path(data_dir, name) for name in tables]
     cores = spark.sparkContext.defaultParallelism
-    if folders.exists(spark, path) and folders.size_in_bytes(spark, path) < cores * _BYTES_PER_CORE:
-        return rows.repartition(cores, *keys)
-    return rows
+    size = sum(folders.size_in_bytes(spark, path) if folders.exists(spark, path) else math.inf for path in paths)
+    return rows.repartition(cores, *keys) if size < cores * _BYTES_PER_CORE * len(paths) else rows
 
 
 def read_tree(spark: SparkSession, root: str, schema: Schema) -> DataFrame:
