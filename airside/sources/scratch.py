@@ -6,29 +6,33 @@ lineage, outlives any executor, and tells the optimizer the true size of the row
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
-from pathlib import Path
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.sources.folders import OwnFolder
+from airside.sources.folders import OwnFolder, qualified
 from airside.sources.sinks import write_parquet
 
+Store = Callable[[DataFrame], DataFrame]
+
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 _run_folders_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else Hadoop's working folder on the default file system.
+
+    A cluster whose default file system is each machine's own disk has to name one.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    root = qualified(spark, configured or spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    if not configured and root.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return root
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -45,3 +49,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, and return them as read from a scratch table. ``spark`` is as for ``write_parquet``."""
     return write_parquet(rows, scratch_path(rows.sparkSession, label), spark)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed at the end of the ``with`` block."""
+    folder = OwnFolder(spark, scratch_path(spark, label))
+    try:
+        yield lambda rows: write_parquet(rows, f"{folder.location}/{uuid.uuid4().hex[:12]}", spark)
+    finally:
+        folder.remove()
