@@ -4,10 +4,11 @@ Texts that agree on a band of their signatures share a bucket. A bucket may hold
 are never listed:
 
 1. Texts with equal shingles become one node.
-2. Each node is compared with one leader, the best connected node of most of its buckets. That settles a group of
-   near copies of any size with one comparison per member.
+2. Each node is compared with one of the leaders of its buckets, their best connected nodes. In a group of near copies
+   that is the most central text, so a group of any size is settled with one comparison per member.
 3. Where a bucket still holds several classes, its nodes' shingles are ordered by rarity. Similar texts must share one
-   of their rarest, which finds every remaining link, and passes over texts that only share boilerplate.
+   of their rarest, which passes over texts that only share boilerplate. Each node tries the most central such text,
+   and what is still apart after that is compared with all of them, so that no link is lost.
 
 Every link is verified on the whole texts. Nothing is capped, and nothing is collected.
 """
@@ -32,6 +33,7 @@ from airside.sources.scratch import Store, materialize, workspace
 _SLICE_BYTES = 256 * 1024
 # Keeps a bound that is met exactly from being missed through floating-point error.
 _SLACK = 1e-6
+_MAY_LINK = "root != host_root AND host_size <= size AND size <= host_room AND host_size <= room"
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class Likeness:
 
     def list_shingles(self, batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], self.shingle_words)
-        repeated = {name: np.repeat(batch[name].to_numpy(), sets.totals) for name in ("node", "root", "size")}
+        repeated = {name: np.repeat(batch[name].to_numpy(), sets.totals) for name in ("node", "size")}
         return repeated | {"shingle": sets.units().view(np.int64)}
 
 
@@ -105,9 +107,12 @@ def _classes(docs: DataFrame, likeness: Likeness, id_column: str, text_column: s
         candidates = store(texts.join(bucketed, KEY).dropDuplicates(KEY).select("node", "size", "text"))
 
         groups = connected_components(_verified(_leader_pairs(members), candidates, likeness), store)
-        components = _completed(groups, members, candidates, likeness, store)
+        rarest = store(_rarest_shingles(candidates.join(_unsettled(members, groups), "node"), likeness))
+        for choose_pairs in (_central_pairs, _remaining_pairs):
+            pairs = choose_pairs(store(with_roots(rarest, groups)))
+            groups = _merged(groups, _verified(pairs, candidates, likeness), store)
 
-        roots = with_roots(nodes.select("content", "node", "id", *KEY), components)
+        roots = with_roots(nodes.select("content", "node", "id", *KEY), groups)
         firsts = first_per_key(roots, ["root"], *KEY).select("root", F.struct("id", *KEY).alias("first"))
         classes = join_lookup(roots, firsts, ["root"], "inner").select("content", "first")
         is_first = (F.col("doc") == F.col("first.doc")) & (F.col("stamp") == F.col("first.stamp"))
@@ -118,20 +123,19 @@ def _classes(docs: DataFrame, likeness: Likeness, id_column: str, text_column: s
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of buckets with several. ``standing`` grows with the number and the size of a node's buckets."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    """The members of buckets with several. A node's ``standing`` is the size of all its buckets together."""
+    members = nodes.select("node", "doc", F.explode("buckets").alias("bucket"))
     crowds = members.groupBy("bucket").count().where("count > 1")
-    own = Window.partitionBy("node")
-    standing = F.struct(F.count("*").over(own).alias("n_buckets"), F.sum("count").over(own).alias("n_mates"), "node")
-    return join_lookup(members, crowds, ["bucket"], "inner").select("node", "bucket", standing.alias("standing"))
+    standing = F.sum("count").over(Window.partitionBy("node"))
+    return join_lookup(members, crowds, ["bucket"], "inner").withColumn("standing", standing)
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each node with the ``partner`` that leads most of the buckets that the node does not lead itself."""
-    leaders = members.groupBy("bucket").agg(F.max("standing").alias("leader"))
-    led = join_lookup(members.select("node", "bucket"), leaders, ["bucket"], "inner").where("node != leader.node")
-    best = first_per_key(led.groupBy("node", "leader").count(), ["node"], F.desc("count"), F.desc("leader"))
-    return best.select("node", F.col("leader.node").alias("partner"))
+    """Each node with the ``partner`` that its buckets vote for. A bucket votes for its leader, a large one louder."""
+    leaders = first_per_key(members, ["bucket"], F.desc("standing"), "doc").selectExpr("bucket", "node AS partner")
+    led = join_lookup(members, leaders, ["bucket"], "inner").where("node != partner")
+    votes = led.groupBy("node", "partner").agg(F.sum(F.floor(F.log2("count"))).alias("votes"))
+    return first_per_key(votes, ["node"], F.desc("votes"), "partner").select("node", "partner")
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -141,46 +145,59 @@ def _verified(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> Da
     return flat_map(with_both, likeness.compare, "node bigint, partner bigint")
 
 
-def _completed(
-    groups: DataFrame, members: DataFrame, candidates: DataFrame, likeness: Likeness, store: Store
-) -> DataFrame:
-    """Merge the groups that have a link among the nodes of buckets with more than one group."""
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes of the buckets that hold more than one group."""
     placed = with_roots(members.select("node", "bucket"), groups)
     mixed = placed.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
-    unsettled = join_lookup(placed, mixed, ["bucket"], "left_semi").select("node", "root").distinct()
-    texts = candidates.join(unsettled, "node")
-    shingles = flat_map(texts, likeness.list_shingles, "node bigint, root bigint, size bigint, shingle bigint")
-    pairs = _prefix_pairs(store(_rarest_shingles(shingles, likeness.threshold)))
+    return join_lookup(members, mixed, ["bucket"], "left_semi").select("node").distinct()
+
 
-    links = with_roots(with_roots(_verified(pairs, candidates, likeness), groups), groups, "partner", "partner_root")
-    merged = connected_components(links.select("root", "partner_root").distinct().toDF("node", "partner"), store)
-    regrouped = with_roots(groups.toDF("node", "group"), merged, "group").drop("group")
-    return regrouped.unionByName(merged)
+def _merged(groups: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """The groups after ``links`` between their nodes have joined them."""
+    between = with_roots(with_roots(links, groups), groups, "partner", "partner_root").select("root", "partner_root")
+    joined = connected_components(between.distinct().toDF("node", "partner"), store)
+    return store(with_roots(groups.toDF("node", "group"), joined, "group").drop("group").unionByName(joined))
 
 
-def _rarest_shingles(shingles: DataFrame, threshold: float) -> DataFrame:
+def _rarest_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The shingles that can be the rarest which their node has in common with a near duplicate.
 
     Two texts then overlap in no more than the ``rest``: that shingle and the more frequent ones. As the overlap must
     reach ``threshold / (1 + threshold)`` of both sizes together, a partner's size can be at most ``room``.
+    A node's ``centrality`` is the mean frequency of its shingles.
     """
-    frequencies = shingles.groupBy("shingle").count().where("count > 1")
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
-    ranked = join_lookup(shingles, frequencies, ["shingle"], "inner").withColumn("rest", rest + _SLACK)
-    room = F.col("rest") * (1 + threshold) / threshold - F.col("size")
-    return ranked.where(F.col("rest") >= threshold * F.col("size")).select(*shingles.columns, room.alias("room"))
+    shingles = flat_map(texts, likeness.list_shingles, "node bigint, size bigint, shingle bigint")
+    frequencies, own = shingles.groupBy("shingle").count().where("count > 1"), Window.partitionBy("node")
+    ranked = join_lookup(shingles, frequencies, ["shingle"], "inner").withColumns(
+        {
+            "rest": F.row_number().over(own.orderBy(F.desc("count"), F.desc("shingle"))) + _SLACK,
+            "centrality": F.sum("count").over(own) / F.col("size"),
+        }
+    )
+    room = F.col("rest") * (1 + 1 / likeness.threshold) - F.col("size")
+    rarest = ranked.where(F.col("rest") >= likeness.threshold * F.col("size"))
+    return rarest.select(*shingles.columns, "centrality", room.alias("room"))
+
 
+def _central_pairs(rarest: DataFrame) -> DataFrame:
+    """One of the ``_remaining_pairs`` per node, with the most central host, which is the likeliest to be a link."""
+    best = [F.desc("host_centrality"), "host_node"]
+    offers = join_lookup(rarest, first_per_key(_hosts(rarest), ["shingle"], *best), ["shingle"], "inner")
+    return first_per_key(offers.where(_MAY_LINK), ["node"], *best).select("node", F.col("host_node").alias("partner"))
 
-def _prefix_pairs(rarest: DataFrame) -> DataFrame:
+
+def _remaining_pairs(rarest: DataFrame) -> DataFrame:
     """The pairs from different groups in which each node has room for the other, after a shingle that both hold.
 
     A node is first matched with whole groups, so the pairs within a group are never formed.
     """
-    hosts = rarest.where("size <= room").select(
-        "shingle", *[F.col(name).alias(f"host_{name}") for name in ("node", "root", "size", "room")]
-    )
-    fits = "host_size <= size AND size <= host_room AND host_size <= room"
-    by_group = ["shingle", "host_root"]
+    hosts, by_group = _hosts(rarest), ["shingle", "host_root"]
     groups = hosts.groupBy(*by_group).agg(F.min("host_size").alias("host_size"), F.max("host_room").alias("host_room"))
-    guests = rarest.join(groups, "shingle").where(f"root != host_root AND {fits}").drop("host_size", "host_room")
-    return guests.join(hosts, by_group).where(fits).select("node", F.col("host_node").alias("partner")).distinct()
+    guests = rarest.join(groups, "shingle").where(_MAY_LINK).drop("host_size", "host_room")
+    return guests.join(hosts, by_group).where(_MAY_LINK).select("node", F.col("host_node").alias("partner")).distinct()
+
+
+def _hosts(rarest: DataFrame) -> DataFrame:
+    """The rows that can belong to the smaller text of a pair, which needs room for its own size at least."""
+    renamed = {name: f"host_{name}" for name in rarest.drop("shingle").columns}
+    return rarest.where("size <= room").withColumnsRenamed(renamed)
