@@ -7,7 +7,8 @@ path does, so a long passage is compared once, by the words at those coordinates
 
 Junctions are rare, and are found without shuffling a row per word. Neighbouring edges that share their minimizer,
 the phrase in them with the smallest hash, form a run. All occurrences of an edge have the same minimizer, so only a
-minimizer whose runs differ can have junctions, and only its runs are taken apart into edges.
+minimizer whose runs differ can have junctions. One specimen of each of its distinct runs is taken apart into edges,
+and the junctions found there are joined back to all equal runs.
 
 Every count is aggregated before its shuffle and joined back in a way that adaptive execution can split, so a
 passage that a third of all documents share never meets in one task. The texts are shuffled once.
@@ -39,12 +40,16 @@ from airside.llm.arrays import (
 from airside.llm.frames import KEY, flat_map, keyed, restored, with_computed
 from airside.llm.words import Words, split_words
 from airside.operators.joins import join_lookup
+from airside.operators.rows import first_per_key
 
 # Long enough to be rare by chance, and short enough for a run to cover many edges. Results do not depend on it.
 _MINIMIZER_WORDS = 8
 _DIGEST_BYTES = 16
 _SLICE_BYTES = 1024 * 1024
-_COORDINATES = "doc bigint, stamp int, start int"
+_RUN = ["minimizer", "variant", "n_edges"]
+# Columns that cannot be null draw no inferred filters, which would keep their readers from sharing one shuffle.
+_RUN_COLUMNS = "minimizer bigint NOT NULL, variant bigint NOT NULL, n_edges int NOT NULL"
+_COORDINATES = "doc bigint NOT NULL, stamp int NOT NULL, start int NOT NULL"
 
 
 def remove_repeated_spans(
@@ -64,23 +69,24 @@ def remove_repeated_spans(
         raise ValueError("A window needs at least one word")
     texts = keyed(docs, id_column, text_column)
 
-    def trace(rows: DataFrame, step, columns: str) -> DataFrame:
-        return flat_map(rows, partial(step, window=window), f"{_COORDINATES}, {columns}", _SLICE_BYTES)
+    def trace(rows: DataFrame, step, *columns: str) -> DataFrame:
+        return flat_map(rows, partial(step, window=window), ", ".join(columns), _SLICE_BYTES)
 
     def beside_texts(found: DataFrame, fields: list[str], how: str) -> DataFrame:
         return texts.join(found.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("found")), KEY, how)
 
-    runs = trace(texts.drop("others"), _runs, "n_edges int, minimizer bigint, variant bigint")
+    runs = trace(texts.drop("others"), _runs, _COORDINATES, _RUN_COLUMNS)
     contested = runs.groupBy("minimizer").agg(_varies("variant").alias("varies")).where("varies").drop("varies")
     contested_runs = join_lookup(runs, contested, ["minimizer"], "left_semi")
 
-    edges = trace(
-        beside_texts(contested_runs, ["start", "n_edges"], "inner"), _edges, "edge bigint, before bigint, after bigint"
-    )
+    specimens = beside_texts(first_per_key(contested_runs, _RUN, *KEY, "start"), ["start", *_RUN], "inner")
+    edges = trace(specimens, _edges, _RUN_COLUMNS, "offset int, edge bigint, before bigint, after bigint")
     degrees = edges.groupBy("edge").agg(_varies("before").alias("opens"), _varies("after").alias("closes"))
-    junctions = join_lookup(edges, degrees.where("opens OR closes"), ["edge"], "inner")
+    in_runs = join_lookup(edges, degrees.where("opens OR closes"), ["edge"], "inner")
+    junctions = contested_runs.join(in_runs, _RUN).withColumn("start", F.col("start") + F.col("offset"))
 
-    paths = trace(beside_texts(junctions, ["start", "opens", "closes"], "left"), _paths, "stop int, digest binary")
+    cut_texts = beside_texts(junctions, ["start", "opens", "closes"], "left")
+    paths = trace(cut_texts, _paths, _COORDINATES, "stop int, digest binary")
     repeated = paths.groupBy("digest").count().where("count > 1").drop("count")
     spans = join_lookup(paths, repeated, ["digest"], "left_semi")
 
@@ -118,13 +124,14 @@ def _runs(batch: pa.RecordBatch, window: int) -> dict:
 
 
 def _edges(batch: pa.RecordBatch, window: int) -> dict:
-    """The single edges of the runs found, with the words next to them."""
+    """The single edges of the runs found, with the words next to them and their ``offset`` in the run."""
     words = split_words(batch["text"])
-    row, start, n_edges = _found(batch)
-    row, first_word = np.repeat(row, n_edges), ranges(words.bounds[row] + start, n_edges)
-    hashes = _edge_hashes(words, words.hashes(), row, first_word, window)
+    row, start, *identity = _found(batch)
+    runs = dict(zip(_RUN, identity))
+    run, offset = owners(runs["n_edges"]), ranges(0, runs["n_edges"])
+    hashes = _edge_hashes(words, words.hashes(), row[run], (words.bounds[row] + start)[run] + offset, window)
     signed = {name: values.view(np.int64) for name, values in zip(("edge", "before", "after"), hashes)}
-    return _coordinates(batch, words, row, first_word) | signed
+    return {name: values[run] for name, values in runs.items()} | {"offset": offset} | signed
 
 
 def _paths(batch: pa.RecordBatch, window: int) -> dict:
