@@ -1,7 +1,7 @@
 """Removing repeated passages by compacting the De Bruijn graph of a corpus.
 
 Every window of words is an edge of the graph. An edge is a junction if its occurrences do not all have the same
-word before them, or not all the same word after. Cutting the documents at the junctions leaves the graph's maximal
+word before them, or not all the same word after. Cutting the documents around the junctions leaves the graph's
 nonbranching paths, each with its source coordinates: document, first word and last. A window repeats exactly if its
 path does, so a long passage is compared once, by the words at those coordinates, and not window by window.
 
@@ -41,15 +41,15 @@ from airside.llm.frames import KEY, flat_map, keyed, restored, with_computed
 from airside.llm.words import Words, split_words
 from airside.operators.joins import join_lookup
 from airside.operators.rows import first_per_key
+from airside.sources.scratch import materialize
 
 # Long enough to be rare by chance, and short enough for a run to cover many edges. Results do not depend on it.
 _MINIMIZER_WORDS = 8
 _DIGEST_BYTES = 16
 _SLICE_BYTES = 1024 * 1024
 _RUN = ["minimizer", "variant", "n_edges"]
-# Columns that cannot be null draw no inferred filters, which would keep their readers from sharing one shuffle.
-_RUN_COLUMNS = "minimizer bigint NOT NULL, variant bigint NOT NULL, n_edges int NOT NULL"
-_COORDINATES = "doc bigint NOT NULL, stamp int NOT NULL, start int NOT NULL"
+_RUN_COLUMNS = "minimizer bigint, variant bigint, n_edges int"
+_COORDINATES = "doc bigint, stamp int, start int"
 
 
 def remove_repeated_spans(
@@ -72,26 +72,22 @@ def remove_repeated_spans(
     def trace(rows: DataFrame, step, *columns: str) -> DataFrame:
         return flat_map(rows, partial(step, window=window), ", ".join(columns), _SLICE_BYTES)
 
-    def beside_texts(found: DataFrame, fields: list[str], how: str) -> DataFrame:
-        return texts.join(found.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("found")), KEY, how)
+    def beside_texts(rows: DataFrame, found: Column, how: str) -> DataFrame:
+        return texts.join(rows.groupBy(*KEY).agg(F.collect_set(found).alias("found")), KEY, how)
 
     runs = trace(texts.drop("others"), _runs, _COORDINATES, _RUN_COLUMNS)
-    contested = runs.groupBy("minimizer").agg(_varies("variant").alias("varies")).where("varies").drop("varies")
-    contested_runs = join_lookup(runs, contested, ["minimizer"], "left_semi")
+    contested = materialize(_where_varying(runs, "minimizer", "variant"), "contested-runs")
 
-    specimens = beside_texts(first_per_key(contested_runs, _RUN, *KEY, "start"), ["start", *_RUN], "inner")
-    edges = trace(specimens, _edges, _RUN_COLUMNS, "offset int, edge bigint, before bigint, after bigint")
-    degrees = edges.groupBy("edge").agg(_varies("before").alias("opens"), _varies("after").alias("closes"))
-    in_runs = join_lookup(edges, degrees.where("opens OR closes"), ["edge"], "inner")
-    junctions = contested_runs.join(in_runs, _RUN).withColumn("start", F.col("start") + F.col("offset"))
+    specimens = beside_texts(first_per_key(contested, _RUN, *KEY, "start"), F.struct("start", *_RUN), "inner")
+    edges = trace(specimens, _edges, _RUN_COLUMNS, "offset int, edge bigint, neighbours bigint")
+    junctions = contested.join(_where_varying(edges, "edge", "neighbours"), _RUN)
 
-    cut_texts = beside_texts(junctions, ["start", "opens", "closes"], "left")
+    cut_texts = beside_texts(junctions, F.col("start") + F.col("offset"), "left")
     paths = trace(cut_texts, _paths, _COORDINATES, "stop int, digest binary")
-    repeated = paths.groupBy("digest").count().where("count > 1").drop("count")
-    spans = join_lookup(paths, repeated, ["digest"], "left_semi")
+    spans = join_lookup(paths, paths.groupBy("digest").count().where("count > 1"), ["digest"], "left_semi")
 
     cleaned = with_computed(
-        beside_texts(spans, ["start", "stop"], "left"),
+        beside_texts(spans, F.struct("start", "stop"), "left"),
         lambda: _cut_out,
         "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>",
         text=F.col("text"),
@@ -101,8 +97,10 @@ def remove_repeated_spans(
     return cleaned.select(*restored(docs, text_column, **added))
 
 
-def _varies(name: str) -> Column:
-    return F.min(name) != F.max(name)
+def _where_varying(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows whose ``key`` occurs with more than one ``value``."""
+    keys = rows.groupBy(key).agg((F.min(value) != F.max(value)).alias("varies")).where("varies")
+    return join_lookup(rows, keys, [key], "left_semi")
 
 
 def _runs(batch: pa.RecordBatch, window: int) -> dict:
@@ -110,7 +108,7 @@ def _runs(batch: pa.RecordBatch, window: int) -> dict:
     words = split_words(batch["text"])
     n_edges = _count_edges(words, window)
     row, first_word, hashes = owners(n_edges), ranges(words.bounds[:-1], n_edges), words.hashes()
-    edge, before, after = _edge_hashes(words, hashes, row, first_word, window)
+    edge, neighbours = _edge_hashes(words, hashes, row, first_word, window)
     phrase_words = min(_MINIMIZER_WORDS, window)
     phrases = gram_hashes(hashes, phrase_words)
     minimizer_at = _sliding_argmin(phrases, window - phrase_words + 1)[first_word]
@@ -119,7 +117,7 @@ def _runs(batch: pa.RecordBatch, window: int) -> dict:
     return _coordinates(batch, words, row[firsts], first_word[firsts]) | {
         "n_edges": np.diff(bounds),
         "minimizer": phrases[minimizer_at[firsts]].view(np.int64),
-        "variant": row_sums(combine(combine(edge, before), after), bounds).view(np.int64),
+        "variant": row_sums(combine(edge, neighbours), bounds).view(np.int64),
     }
 
 
@@ -129,18 +127,19 @@ def _edges(batch: pa.RecordBatch, window: int) -> dict:
     row, start, *identity = _found(batch)
     runs = dict(zip(_RUN, identity))
     run, offset = owners(runs["n_edges"]), ranges(0, runs["n_edges"])
-    hashes = _edge_hashes(words, words.hashes(), row[run], (words.bounds[row] + start)[run] + offset, window)
-    signed = {name: values.view(np.int64) for name, values in zip(("edge", "before", "after"), hashes)}
-    return {name: values[run] for name, values in runs.items()} | {"offset": offset} | signed
+    first_word = (words.bounds[row] + start)[run] + offset
+    edge, neighbours = _edge_hashes(words, words.hashes(), row[run], first_word, window)
+    described = {"offset": offset, "edge": edge.view(np.int64), "neighbours": neighbours.view(np.int64)}
+    return {name: values[run] for name, values in runs.items()} | described
 
 
 def _paths(batch: pa.RecordBatch, window: int) -> dict:
-    """The nonbranching paths between the junctions found, each with the SHA-256 digest of its words."""
+    """The junctions found and the nonbranching paths between them, each with the SHA-256 digest of its words."""
     words = split_words(batch["text"])
     n_edges = _count_edges(words, window)
-    row, start, opens, closes = _found(batch)
+    row, start = owners(list_lengths(batch["found"])), batch["found"].flatten().to_numpy()
     junction, has_next = words.bounds[row] + start, start + 1 < n_edges[row]
-    first_word = np.unique(np.r_[words.bounds[:-1][n_edges > 0], junction[opens], junction[closes & has_next] + 1])
+    first_word = np.unique(np.r_[words.bounds[:-1][n_edges > 0], junction, junction[has_next] + 1])
     row = np.searchsorted(words.bounds, first_word, "right") - 1
     next_path = np.append(first_word, words.bounds[-1])[1:]
     stop = np.minimum(next_path + window - 1, words.bounds[row + 1])
@@ -178,11 +177,13 @@ def _count_edges(words: Words, window: int) -> np.ndarray:
     return np.maximum(words.counts - window + 1, 0)
 
 
-def _edge_hashes(words: Words, hashes: np.ndarray, row: np.ndarray, first_word: np.ndarray, window: int) -> tuple:
-    """The hashes of edges, of the words before them and of the words after them; 0 at the ends of a text."""
+def _edge_hashes(
+    words: Words, hashes: np.ndarray, row: np.ndarray, first_word: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of edges, and of their neighbours: the word before and the word after, or the ends of the text."""
     before = np.where(first_word > words.bounds[row], hashes[first_word - 1], 0)
     after = np.where(first_word + window < words.bounds[row + 1], hashes.take(first_word + window, mode="clip"), 0)
-    return gram_hashes(hashes, window)[first_word], before, after
+    return gram_hashes(hashes, window)[first_word], combine(before, after)
 
 
 def _sliding_argmin(values: np.ndarray, length: int) -> np.ndarray:
