@@ -32,7 +32,7 @@ _DRAWS = 2**40
 
 
 class LanguageModel(NamedTuple):
-    """``log_probabilities`` has a row per language and a column per piece, whatever the size of the corpus."""
+    """``log_probabilities`` has a row per language and a column per piece: some 128 KB a language, for any corpus."""
 
     languages: list[str]
     pieces: Pieces
@@ -49,7 +49,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn a model from about ``docs_per_language`` whole texts of each language, or from all if there are fewer.
 
-    The sample is drawn by a hash of the text, so copies are drawn together. Rows with a null label or a null text are
+    The sample is drawn by a hash of the text, and copies count once. Rows with a null label or a null text are
     ignored. With no other rows, the model knows no language.
     """
     spark, pieces = labelled.sparkSession, Pieces(read_pieces(pieces_path))
@@ -61,7 +61,7 @@ def fit_languages(
     n_texts = dict(sorted(examples.groupBy("label").agg(F.approx_count_distinct("draw")).collect()))
     rates = [(label, number, docs_per_language / n_texts[label]) for number, label in enumerate(n_texts)]
     rates = broadcast_if_small(local_table(spark, rates, "label string, language int, rate double"))
-    sample = examples.join(rates, "label").where("draw < rate").select("language", "text")
+    sample = examples.join(rates, "label").where("draw < rate").select("language", "text").distinct()
 
     log_probabilities = np.full((len(n_texts), pieces.size), -np.log(pieces.size), np.float32)
     with workspace(spark, "languages") as store:
