@@ -47,7 +47,7 @@ def fit_network(
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature of least cross-entropy. Platt's smoothed targets keep few, separable rows from seeming certain."""
+    """The temperature of least cross-entropy. Platt's smoothed targets keep a few rows from seeming certain."""
     if not len(labels):
         return 1.0
     n_ones = labels.sum()

@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. Its result is written
-as Parquet and read again, so a lost executor never costs more than part of one stage.
+as Parquet and read again, so a lost executor never costs more than part of one stage. All stages take texts of
+any length, carry further columns of any name along, and give an empty table for an empty one.
 
     python corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -26,18 +27,28 @@ _READ_COLUMNS = ("doc_id", "text", "source")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those with no letter or of no clear language."""
+    """Learn the languages from the labelled documents, and drop those with no letter or of no clear language.
+
+    Null and empty texts go, and so do ties between languages. A document's own ``lang`` may be null, but if every one
+    is, nothing is learned and nothing kept. Repeated rows stay or go together.
+    """
     identified = languages.identify_languages(_packed(docs), languages.fit_languages(docs))
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(_unpacked(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    A null id counts as the greatest. Repeated rows stay once, and null and empty texts form one group.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, bring ``n_chars`` up to date, and drop the documents that this empties."""
+    """Cut out repeated passages, bring ``n_chars`` up to date, and drop the documents that this empties.
+
+    Null, empty and short texts stay as they are. Repeated rows of 35 words or more remove each other.
+    """
     cleaned = substrings.remove_repeated_spans(_packed(docs))
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
     measured = cleaned.withColumn("others", F.col("others").withField("n_chars", n_chars))
@@ -45,12 +56,15 @@ def remove_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out whole documents so that the sources weigh 1, 2 and 3 in turn."""
+    """Repeat and leave out whole documents so that the sources weigh 1, 2 and 3 in turn.
+
+    A null source comes last. Null and empty texts are left out, and repeated rows count one by one.
+    """
     return mixing.repeat_as_taken(mixing.mix_sources(_packed(docs), SOURCE_WEIGHTS)).select(_unpacked(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every document's ``token_ids`` and ``n_tokens``."""
+    """Add every row's ``token_ids`` and ``n_tokens``, replacing such columns. Null and empty texts have no tokens."""
     return bpe.encode(docs)
 
 
@@ -64,11 +78,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each one's result in a folder of its name under ``output``.
-
-    Null and empty texts go in the first stage, and repeated rows in the second. Other columns may be null, and
-    further columns of any name are carried along. An empty table gives an empty result.
-    """
+    """Apply the stages to ``documents``, keeping each one's result in a folder of its name under ``output``."""
     docs, output = read_documents(spark, sf_dir), output or scratch_path(spark, "corpus")
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")

@@ -105,7 +105,8 @@ def test_held_out_languages_are_predicted(spark, data_dir):
 
 @pytest.mark.parametrize("query", [queries.document_token_counts, queries.document_shards])
 def test_every_document_gets_a_row(spark, data_dir, query):
-    assert sorted(row.doc_id for row in query(spark, data_dir).collect()) == sorted(stored(data_dir, "documents.parquet"))
+    found = sorted(row.doc_id for row in query(spark, data_dir).collect())
+    assert found == sorted(stored(data_dir, "documents.parquet"))
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, output):
@@ -140,6 +141,19 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, output):
     assert [6 * taken[source] / taken.total() for source in ("a", "b", None)] == pytest.approx([1, 2, 3], abs=0.1)
 
 
+@pytest.mark.parametrize(
+    "name, n_rows",
+    [("language_id", 14), ("near_dedup", 9), ("substring_dedup", 20), ("source_mix", 16), ("bpe_encoding", 22)],
+)
+def test_each_stage_copes_with_odd_rows_by_itself(spark, name, n_rows):
+    texts = [*ODD_TEXTS, prose(random.Random(20), 100_000)]
+    rows = [(id_ if id_ % 3 else None, text, "en" if id_ % 2 else None, None, None) for id_, text in enumerate(texts)]
+    docs = with_clashing_columns(local_table(spark, rows * 2, DOCUMENT_COLUMNS))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "not read")
+    assert result.dtypes[: len(docs.columns)] == docs.dtypes
+    assert [row.others for row in result.collect()] == ["others"] * n_rows
+
+
 def test_pipeline_of_an_empty_table(spark, tmp_path):
     local_table(spark, [], DOCUMENT_COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).select(F.count("token_ids")).first()[0] == 0
