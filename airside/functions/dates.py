@@ -10,6 +10,17 @@ _MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _WRITTEN_DAY = r"\A(\d{1,2})(?:st|nd|rd|th)? ([A-Za-z]+) (\d{4})\z"
 _MONTH_NAMES = "january february march april may june july august september october november december".split()
 
+# The airport directory's letters for the daylight saving of North America, Europe, South America, Australia and
+# New Zealand, each with a zone that follows the rule and that zone's standard offset in hours.
+SAVING_RULES = {
+    "A": ("America/New_York", -5),
+    "E": ("Europe/Paris", 1),
+    "S": ("America/Sao_Paulo", -3),
+    "O": ("Australia/Sydney", 10),
+    "Z": ("Pacific/Auckland", 12),
+}
+_RULE_BY_UTC = "E"
+
 
 def parse_day(text: Column) -> Column:
     """The date written exactly as ``yyyy-MM-dd``, else null."""
@@ -53,6 +64,25 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def to_utc(local: Column, offset_hours: Column, saving_rule: Column) -> Column:
+    """The UTC clock time of a local one, given the standard offset and a letter of ``SAVING_RULES``.
+
+    Any other rule means standard time all year. Europe changes its clocks at one UTC moment, the others at one local
+    time. A time that occurs twice is taken as the first, and one that is skipped as standard time.
+    """
+
+    def shifted(time: Column, hours: Column | int) -> Column:
+        return F.timestamp_add("MINUTE", F.round(F.lit(hours) * 60).try_cast("int"), time)
+
+    def is_saving_under(rule: str) -> Column:
+        zone, zone_hours = SAVING_RULES[rule]
+        in_zone = shifted(local, zone_hours - offset_hours) if rule == _RULE_BY_UTC else local
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), shifted(in_zone, -zone_hours - 1)) == in_zone
+
+    is_saving = F.coalesce(*[F.when(saving_rule == rule, is_saving_under(rule)) for rule in SAVING_RULES], F.lit(False))
+    return shifted(local, -offset_hours - is_saving.cast("int"))
+
+
 def nearest_hour(hhmm: Column) -> Column:
     """The hour nearest to a time written as the integer hhmm. It does not wrap: 2330 gives 24."""
     return (hhmm / 100).cast("int") + (hhmm % 100 >= 30).cast("int")

@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airside.functions.arrays import let
+from airside.functions.numbers import finite
+
+# A repeated key is valid JSON, and its last value counts. Spark accepts it only under this setting.
+REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _END = "airside: end of document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -38,11 +42,11 @@ def is_array(value: Column) -> Column:
 
 
 def json_value(value: Column, path: str, data_type: str) -> Column:
-    """The value at ``path``. Numeric types take only JSON numbers, not quoted digits or booleans."""
+    """The value at ``path``. Numeric types take only finite JSON numbers, not quoted digits or booleans."""
     found = F.try_variant_get(value, path, data_type)
     if data_type == "string":
         return found
     json_type = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
     if data_type == "double":
-        return F.when(~json_type.isin("STRING", "BOOLEAN"), found)
+        return F.when(~json_type.isin("STRING", "BOOLEAN"), finite(found))
     return F.when(json_type == "BIGINT", found)

@@ -21,6 +21,7 @@ _SYNONYMS = {
 _DATE_PARTS = ("year", "month", "dayofmonth")
 _CSV_COLUMNS = (*FLIGHTS, *_DATE_PARTS)
 
+OLDEST_ENCODING = "ISO-8859-1"
 LATE_MINUTES = 15
 WEATHER_CANCELLATION_CODE = "B"
 
@@ -40,6 +41,11 @@ def unify(vintage: DataFrame, *carried: str) -> DataFrame:
     return renamed.withColumns(retyped | {"date": F.coalesce(*dates)}).selectExpr(*carried, *FLIGHTS)
 
 
+def not_before(vintage: DataFrame, year: int) -> DataFrame:
+    """Leave out flights of earlier years by a vintage's own columns, which lets the scan skip whole files."""
+    return vintage.where(F.col("year") >= year if "year" in vintage.columns else F.col("fl_date") >= f"{year:04d}")
+
+
 def _unified_name(name: str) -> str:
     plain = name.lower().replace("_", "")
     return _SYNONYMS.get(plain, plain)
@@ -61,7 +67,13 @@ def describe_csv_header(header: Column) -> Column:
 def decode_csv_line(line: Column, header: Column) -> Column:
     """Text of a raw line. The oldest layout, the one without a date column, is ISO-8859-1; the rest UTF-8."""
     is_oldest = header["places"][_CSV_COLUMNS.index("date")] == 0
-    return F.when(is_oldest, F.decode(line, "ISO-8859-1")).otherwise(F.make_valid_utf8(line.cast("string")))
+    return F.when(is_oldest, F.decode(line, OLDEST_ENCODING)).otherwise(F.make_valid_utf8(line.cast("string")))
+
+
+def csv_text(field: Column, name: str) -> Column:
+    """Null for an empty field and for ``NA``, except in the carrier's column, where that is a code."""
+    missing = [""] if _unified_name(name) == "uniquecarrier" else ["", "NA"]
+    return F.when(~field.isin(missing), field)
 
 
 def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,8 +84,7 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def field(number: int, name: str) -> Column:
         text = F.get("fields", F.col("header.places")[number] - 1)
-        missing = [""] if name == "uniquecarrier" else ["", "NA"]
-        return (F.when(~text.isin(missing), text) if FLIGHTS.get(name) == "string" else text).alias(name)
+        return (csv_text(text, name) if FLIGHTS.get(name) == "string" else text).alias(name)
 
     split = lines.where(fits).withColumn("fields", F.split("line", ","))
     texts = split.select("file_id", "line_no", *[field(number, name) for number, name in enumerate(_CSV_COLUMNS)])

@@ -33,9 +33,10 @@ def all_known(*names: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
-def complete_rows(rows: DataFrame) -> DataFrame:
-    """The rows without a null or an empty string in any column."""
-    filled = [f"`{name}` != ''" if kind == "string" else f"`{name}` IS NOT NULL" for name, kind in rows.dtypes]
+def complete_rows(rows: DataFrame, *optional: str) -> DataFrame:
+    """The rows without a null or an empty string in any column but the ``optional`` ones."""
+    checked = rows.drop(*optional).dtypes
+    filled = [f"`{name}` != ''" if kind == "string" else f"`{name}` IS NOT NULL" for name, kind in checked]
     return rows.where(" AND ".join(filled))
 
 

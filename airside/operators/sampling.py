@@ -53,44 +53,44 @@ def is_sampled(row_draw: Column, fraction: float) -> Column:
     return F.shiftrightunsigned(row_draw, 11) < int(fraction * 2**53)
 
 
-def with_roles(rows: DataFrame, label: str, quotas: Quotas, expected_classes: int = 1) -> DataFrame:
+def with_roles(
+    rows: DataFrame, label: str, quotas: Quotas, expected_classes: int = 1, by: Sequence[str] = ()
+) -> DataFrame:
     """Add ``role``: in each class, the lowest draws fill the quotas in order, and the rest is unused.
 
     No class is sorted. A histogram of the draws shows the narrow band in which each quota ends, only those
     bands are ranked, and the rows are then compared with the draws found there. Labels must not be null.
     With fewer than ``expected_classes`` classes, the smallest one is the missing one, of size 0.
+    Each group of the columns ``by`` is divided on its own.
     """
-    banded = rows.select(label, "draw", F.shiftright("draw", 64 - _BAND_BITS).alias("band"))
-    histogram = banded.groupBy(label, "band").count()
-    in_class = Window.partitionBy(label)
-    sized = histogram.withColumns(
-        {
-            "size": F.sum("count").over(in_class),
-            "below": F.sum("count").over(in_class.orderBy("band")) - F.col("count"),
-        }
-    )
+    of_class = [*by, label]
+    banded = rows.select(*of_class, "draw", F.shiftright("draw", 64 - _BAND_BITS).alias("band"))
+    histogram = banded.groupBy(*of_class, "band").count()
+    below = F.sum("count").over(Window.partitionBy(*of_class).orderBy("band")) - F.col("count")
     wanted = quotas(F.col("size"), F.col("smallest"))
     last_ranks, taken = [], F.lit(0).cast("bigint")
     for role, quota in wanted.items():
         taken = taken + quota
         last_ranks += [F.lit(role), taken - F.col("below")]
 
-    sizes = histogram.groupBy(label).agg(F.sum("count").alias("size"))
-    smallest = sizes.agg(F.when(F.count("*") >= expected_classes, F.min("size")).otherwise(0))
+    in_group = Window.partitionBy(*by)
+    smallest = F.when(F.count("*").over(in_group) >= expected_classes, F.min("size").over(in_group)).otherwise(0)
+    sizes = histogram.groupBy(*of_class).agg(F.sum("count").alias("size")).withColumn("smallest", smallest)
     edges = (
-        sized.withColumn("smallest", smallest.scalar())
-        .select(label, "band", "count", F.explode(F.create_map(*last_ranks)).alias("role", "rank_in_band"))
+        histogram.withColumn("below", below)
+        .join(sizes, of_class, "left")
+        .select(*of_class, "band", "count", F.explode(F.create_map(*last_ranks)).alias("role", "rank_in_band"))
         .where(F.col("rank_in_band").between(1, F.col("count")))
     )
     last_draws = (
-        banded.join(broadcast_if_small(edges), [label, "band"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy(label, "role").orderBy("draw")))
+        banded.join(broadcast_if_small(edges), [*of_class, "band"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*of_class, "role").orderBy("draw")))
         .where(F.col("rank") == F.col("rank_in_band"))
-        .groupBy(label)
+        .groupBy(*of_class)
         .agg(*[F.max(F.when(F.col("role") == role, F.col("draw"))).alias(f"last_{role}") for role in wanted])
     )
     roles = [F.when(F.col("draw") <= F.col(f"last_{role}"), role) for role in wanted]
-    compared = rows.join(broadcast_if_small(last_draws), label, "left")
+    compared = rows.join(broadcast_if_small(last_draws), of_class, "left")
     return compared.select(*rows.columns, F.coalesce(*roles, F.lit(UNUSED)).alias("role"))
 
 

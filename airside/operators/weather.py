@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions import documents
-from airside.functions.dates import nearest_hour, parse_day
+from airside.functions.dates import nearest_hour, parse_day, to_utc
 from airside.operators.joins import join_lookup
 from airside.operators.rows import conform, first_per_key
 from airside.schemas import FLIGHT_READINGS, FLIGHTS_WEATHER, READINGS, WEATHER_RECORD
@@ -59,28 +59,41 @@ def latest_revisions(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
-    """One row per object of each readable file, with ``hour_no`` and the path's ``year`` and ``month``."""
+    """One row per object of each readable file, with ``hour_no`` and the path's ``year`` and ``month``.
+
+    A file that is not valid JSON gives one row, whose ``unreadable_path`` is set. Each body is parsed once.
+    """
     year, month = (F.nullif(F.regexp_extract("path", _MONTH_FILE, group), F.lit("")) for group in (1, 2))
     filed = files.withColumns({"year": year, "month": F.lpad(month, 2, "0")})
-    elements = filed.select("*", F.posexplode(documents.json_elements(F.col("body"))).alias("offset", "record"))
+    parsed = filed.withColumn("elements", documents.json_elements(F.col("body")))
+    marked = parsed.withColumn("unreadable_path", F.when(F.col("elements").isNull(), F.col("path")))
+    elements = marked.select("*", F.posexplode_outer("elements").alias("offset", "record"))
     record = F.col("record")
     values = [documents.json_value(record, f"$.{name}", kind).alias(name) for name, kind in WEATHER_RECORD.items()]
-    hour_no = (F.col("offset") + 1).alias("hour_no")
-    return elements.where(documents.is_object(record)).select("file_id", hour_no, *values, "year", "month")
+    kept = elements.where(documents.is_object(record) | F.col("unreadable_path").isNotNull())
+    return kept.select("file_id", (F.col("offset") + 1).alias("hour_no"), *values, "year", "month", "unreadable_path")
 
 
-def readings_in_force(hourly: DataFrame) -> DataFrame:
+def readings_in_force(hourly: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """The latest readings of every place and ``hour``, ready for ``with_weather``.
 
     The hour stays text, ``yyyy-MM-ddTHH``. Flights only ask for real hours, so a malformed one matches
-    nothing, and the many weather rows need no date parsing.
+    nothing, and the many weather rows need no date parsing. Rows that are partitioned by ``dealt_by``, columns that
+    follow from place and hour, are not shuffled again.
     """
     timed = with_place(hourly).where(F.col("time").rlike(r"\A.{13}:[0-5]\d\z"))
-    latest = latest_revisions(timed.withColumn("hour", F.substring("time", 1, 13)), _HOUR_AND_PLACE)
+    latest = latest_revisions(timed.withColumn("hour", F.substring("time", 1, 13)), [*dealt_by, *_HOUR_AND_PLACE])
     exact = ["latitude_deg AS wlatitude_deg", "longitude_deg AS wlongitude_deg"]
     return latest.selectExpr(*_HOUR_AND_PLACE, *FLIGHT_READINGS, *exact)
 
 
+def readings_of_responses(responses: DataFrame) -> DataFrame:
+    """``readings_in_force`` of whole responses. A place's revisions meet while they are still compact lists."""
+    lists = F.struct(*[F.col("hourly")[name].alias(name) for name in ("time", *FLIGHT_READINGS)])
+    placed = with_place(responses).withColumns({"place_hash": F.xxhash64(*PLACE), "hourly": lists})
+    return readings_in_force(flatten(placed.repartition("place_hash"), FLIGHT_READINGS), ["place_hash"])
+
+
 def scheduled_hour() -> Column:
     """The flight's date and nearest scheduled hour, taken as they stand. Hour 24 matches nothing."""
     hour = F.col("crsdephour")
@@ -88,19 +101,20 @@ def scheduled_hour() -> Column:
     return F.when(hour.between(0, 23), text)
 
 
-def utc_hour(offset_hours: Column) -> Column:
-    """The UTC hour nearest to a departure scheduled ``offset_hours`` ahead of UTC, across midnight too."""
+def utc_hour(offset_hours: Column, saving_rule: Column) -> Column:
+    """The UTC hour nearest to a scheduled departure, across midnight too. See ``to_utc`` for the arguments."""
     hhmm = F.col("crsdeptime")
-    minutes = (hhmm / 100).cast("int") * 60 + hhmm % 100 - F.round(offset_hours * 60).try_cast("int")
-    moment = F.timestamp_add("MINUTE", minutes + 30, F.col("date").cast("timestamp_ntz"))
+    local = F.timestamp_add("MINUTE", (hhmm / 100).cast("int") * 60 + hhmm % 100, F.col("date").cast("timestamp_ntz"))
+    moment = F.timestamp_add("MINUTE", F.lit(30), to_utc(local, offset_hours, saving_rule))
     text = F.replace(F.substring(moment.cast("string"), 1, 13), F.lit(" "), F.lit("T"))
     return F.when(hhmm.between(0, 2400) & (hhmm % 100 < 60) & offset_hours.between(-24, 24), text)
 
 
-def with_weather(located_flights: DataFrame, readings: DataFrame, hour: Column | None = None) -> DataFrame:
-    """Give each flight the readings in force at its origin in ``hour``, by default ``scheduled_hour()``.
+def with_weather(located_flights: DataFrame, readings: DataFrame, hour_column: str | None = None) -> DataFrame:
+    """Give each flight the readings in force at its origin in its ``scheduled_hour()``.
 
-    No flight is lost or multiplied. The hour is part of the join key, which spreads a hub's flights.
+    With ``hour_column``, the hour is taken from that column, which is kept. No flight is lost or multiplied. The hour
+    is part of the join key, which spreads a hub's flights.
     """
     departure = F.col("crsdeptime").try_cast("int")
     keyed = (
@@ -114,9 +128,10 @@ def with_weather(located_flights: DataFrame, readings: DataFrame, hour: Column |
                 "crsdephour": nearest_hour(departure),
             }
         )
-        .withColumn("hour", scheduled_hour() if hour is None else hour)
+        .withColumn("hour", F.col(hour_column) if hour_column else scheduled_hour())
         .withColumnsRenamed({"longitude_deg": "longitude", "latitude_deg": "latitude"})
     )
     # Spark sizes flattened responses by their compact files, and would broadcast millions of hours.
     joined = join_lookup(keyed, readings.hint("merge"), _HOUR_AND_PLACE)
-    return conform(joined.fillna(0.0, _CAUSES_DEFAULTING_TO_ZERO), FLIGHTS_WEATHER)
+    columns = FLIGHTS_WEATHER | ({hour_column: "string"} if hour_column else {})
+    return conform(joined.fillna(0.0, _CAUSES_DEFAULTING_TO_ZERO), columns)

@@ -15,7 +15,7 @@ from airside.plans.features import modelled_flights
 from airside.session import run_together
 from airside.sources.scratch import scratch_path
 from airside.sources.sinks import write
-from airside.sources.tables import read_table, row_address, table_path
+from airside.sources.tables import is_parquet, read_table, table_path
 
 __all__ = [
     "flights_sample",
@@ -32,8 +32,8 @@ def flights_sample(
     spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 0.08, seed: int = 213
 ) -> DataFrame:
     """Draw a repeatable sample of the oldest flight records, and write it as CSV."""
-    is_drawn = sampling.is_sampled(sampling.draw(seed, row_address("flights_early")), fraction)
-    sample = read_table(spark, data_dir, "flights_early").where(is_drawn)
+    flights = inputs.with_draws(spark, data_dir, "flights_early", seed)
+    sample = flights.where(sampling.is_sampled(F.col("draw"), fraction)).drop("draw")
     write(sample, output or scratch_path(spark, "sample"), "csv")
     return sample
 
@@ -42,7 +42,8 @@ def flights_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the three vintages as stored: type, rows, nulls and distinct values."""
 
     def of_table(name: str) -> DataFrame:
-        as_stored = spark.read.parquet(table_path(data_dir, name))
+        has_types = is_parquet(spark, data_dir, name)
+        as_stored = spark.read.parquet(table_path(data_dir, name)) if has_types else read_table(spark, data_dir, name)
         return profile.column_profile(as_stored).select(F.lit(name).alias("table_name"), "*")
 
     return stack(map(of_table, inputs.VINTAGES))

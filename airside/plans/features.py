@@ -12,7 +12,7 @@ from airside.operators.flights import is_cancelled, is_weather_cancelled, is_wea
 from airside.operators.rows import all_known
 from airside.plans import inputs
 from airside.schemas import FLIGHT_READINGS
-from airside.sources.tables import read_table, row_address
+from airside.sources.tables import read_table
 
 __all__ = ["model_frame", "carrier_one_hot", "class_undersample", "stratified_split", "balanced_class_weights"]
 
@@ -52,15 +52,16 @@ def carrier_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_undersample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Balance cancelled and flown flights by cutting every class to exactly the size of the smallest."""
-    classed = _middle_vintage_with_draws(spark, data_dir, seed).where(F.col("cancelled").isNotNull())
+    classed = inputs.with_draws(spark, data_dir, "flights_middle", seed).where(F.col("cancelled").isNotNull())
     drawn = sampling.with_roles(classed, "cancelled", sampling.balanced)
     return drawn.where(F.col("role") != sampling.UNUSED).select(*_SCHEDULE, "cancelled")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, test_percent: int = 20, seed: int = SEED) -> DataFrame:
     """Split flights into training and test rows with the same share of weather delays in both."""
-    flights = _middle_vintage_with_draws(spark, data_dir, seed).withColumnRenamed("weather_delay", "weatherdelay")
-    labelled = flights.withColumn("label", flag(is_weather_delayed()))
+    flights = inputs.with_draws(spark, data_dir, "flights_middle", seed)
+    renamed = flights.withColumnRenamed("weather_delay", "weatherdelay")
+    labelled = renamed.withColumn("label", flag(is_weather_delayed()))
     return sampling.with_roles(labelled, "label", sampling.hold_out(test_percent)).select(*_SCHEDULE, "label", "role")
 
 
@@ -73,8 +74,3 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weather_labels() -> dict[str, Column]:
     return {"weather_cancelled": flag(is_weather_cancelled()), "weather_delayed": flag(is_weather_delayed())}
-
-
-def _middle_vintage_with_draws(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    flights = read_table(spark, data_dir, "flights_middle")
-    return flights.withColumn("draw", sampling.draw(seed, row_address("flights_middle")))

@@ -19,7 +19,7 @@ from airside.session import run_together
 from airside.sources import files, folders
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import evenly_sized, write, write_parquet
-from airside.sources.tables import read_landed, read_stored, read_table, read_tree, spread_if_small
+from airside.sources.tables import input_fingerprint, read_landed, read_stored, read_table, read_tree, spread_if_small
 
 __all__ = [
     "flight_csv_load",
@@ -118,15 +118,17 @@ def _stored_readings(spark: SparkSession, folder: str) -> DataFrame:
 def flights_with_utc_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join flights to weather like ``flights_with_weather``, but on the UTC hour of the departure.
 
-    Schedules are in airport time while weather hours are UTC, so the plain join is hours off. This one
-    shifts by the directory's standard offset (0 if unknown; daylight saving is not applied), and lets a
-    departure from 23:30 on meet the next day's first hour.
+    Schedules are in airport time while weather hours are UTC, so the plain join is hours off. This one applies the
+    directory's offset and daylight saving rule, and lets a departure from 23:30 on meet the next day's first hour.
+    The hour used is returned as ``utc_hour``. It is null, and so is the weather, for an unknown offset or an
+    impossible time.
     """
-    offsets = airports.latest_in_directory(airport_directory_load(spark, data_dir), "timezone")
-    places = weather.with_place(inputs.known_coordinates(spark, data_dir)).join(offsets, "origin", "left")
+    directory = airport_directory_load(spark, data_dir).fillna("", ["dst"])
+    clocks = airports.latest_in_directory(directory, "timezone", "dst")
+    places = weather.with_place(inputs.known_coordinates(spark, data_dir)).join(clocks, "origin", "full")
     located = airports.with_coordinates(inputs.flights(spark, data_dir), materialize(places, "places"))
-    hour = weather.utc_hour(F.coalesce("timezone", F.lit(0.0)))
-    joined = weather.with_weather(located, inputs.readings_in_force(spark, data_dir), hour)
+    timed = located.withColumn("utc_hour", weather.utc_hour(F.col("timezone"), F.col("dst")))
+    joined = weather.with_weather(timed, inputs.readings_in_force(spark, data_dir), "utc_hour")
     return write_parquet(evenly_sized(joined), output or scratch_path(spark, "flights-utc-weather"))
 
 
@@ -134,17 +136,19 @@ def flights_weather_refresh(spark: SparkSession, data_dir: str, output: str | No
     """Run the whole chain with completed coordinates, storing every stage under ``output``.
 
     Started again on the same ``output``, it reuses the finished stages and rewrites a half-written one.
-    New input calls for a new ``output``.
+    Once any input file has changed, all stages are written anew.
     """
     output = output or scratch_path(spark, "flight-chain")
+    tables = (*inputs.VINTAGES, "origin_coordinates", "landed_files", "weather_responses")
+    source = input_fingerprint(spark, data_dir, tables)
 
     def stage(name: str, schema: schemas.Schema, build: Callable[[], DataFrame], by: Sequence[str] = ()) -> DataFrame:
         folder = f"{output}/{name}"
-        if folders.is_finished(spark, folder):
+        if folders.is_finished(spark, folder, source):
             log.info("Reusing the finished stage %s", folder)
         else:
             write(build(), folder, "parquet", by)
-            folders.mark_finished(spark, folder)
+            folders.mark_finished(spark, folder, source)
         return read_stored(spark, folder, schema)
 
     def flight_stages() -> DataFrame:

@@ -7,20 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.operators import airports, weather
-from airside.operators.flights import unify
+from airside.operators import airports, sampling, weather
+from airside.operators.flights import not_before, unify
 from airside.operators.rows import stack
-from airside.schemas import FLIGHT_READINGS, FLIGHTS_WEATHER
-from airside.sources.tables import read_table, read_tree, spread_if_small
+from airside.schemas import FLIGHTS_WEATHER
+from airside.sources.tables import is_parquet, read_table, read_tree, row_address
 
 OLD_VINTAGES = ("flights_early",)
 NEW_VINTAGES = ("flights_middle", "flights_recent")
 VINTAGES = OLD_VINTAGES + NEW_VINTAGES
 
 
-def flights(spark: SparkSession, data_dir: str, vintages: Sequence[str] = VINTAGES) -> DataFrame:
-    """The flights of the given vintages in the unified schema."""
-    return stack(unify(read_table(spark, data_dir, vintage)) for vintage in vintages)
+def flights(
+    spark: SparkSession, data_dir: str, vintages: Sequence[str] = VINTAGES, first_year: int | None = None
+) -> DataFrame:
+    """The flights of the given vintages in the unified schema. Those dated before ``first_year`` are not read."""
+    tables = [read_table(spark, data_dir, vintage) for vintage in vintages]
+    return stack(unify(not_before(table, first_year) if first_year else table) for table in tables)
+
+
+def with_draws(spark: SparkSession, data_dir: str, name: str, seed: int) -> DataFrame:
+    """An input table with a repeatable random ``draw`` per row. Only in Parquet do rows have an address to draw by."""
+    rows = read_table(spark, data_dir, name)
+    if is_parquet(spark, data_dir, name):
+        return rows.withColumn("draw", sampling.draw(seed, row_address(name)))
+    return sampling.with_content_draw(rows, seed)
 
 
 def known_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +43,13 @@ def readings_in_force(spark: SparkSession, data_dir: str, first_year: int | None
     responses = read_table(spark, data_dir, "weather_responses")
     if first_year:
         responses = responses.where(F.array_max("hourly.time") >= f"{first_year:04d}")
-    spread = spread_if_small(responses, data_dir, ["weather_responses"], "response_id")
-    return weather.readings_in_force(weather.flatten(weather.with_place(spread), FLIGHT_READINGS))
+    return weather.readings_of_responses(responses)
 
 
-def placed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def placed_flights(spark: SparkSession, data_dir: str, first_year: int | None = None) -> DataFrame:
     """All flights with the exact and the rounded coordinates of their origin."""
     places = weather.with_place(known_coordinates(spark, data_dir))
-    return airports.with_coordinates(flights(spark, data_dir), places)
+    return airports.with_coordinates(flights(spark, data_dir, first_year=first_year), places)
 
 
 def flights_and_weather(
@@ -52,5 +62,6 @@ def flights_and_weather(
     if joined:
         rows = read_tree(spark, joined, FLIGHTS_WEATHER)
     else:
-        rows = weather.with_weather(placed_flights(spark, data_dir), readings_in_force(spark, data_dir, first_year))
+        placed = placed_flights(spark, data_dir, first_year)
+        rows = weather.with_weather(placed, readings_in_force(spark, data_dir, first_year))
     return rows.where(F.col("year") >= first_year) if first_year else rows

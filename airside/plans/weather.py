@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.functions.dates import parse_day
-from airside.functions.documents import json_elements
+from airside.functions.documents import REPEATED_KEYS
 from airside.operators import weather
 from airside.plans import inputs
 from airside.schemas import WEATHER_HOURLY, WEATHER_RECORD, YEAR_MONTH
-from airside.session import run_together
+from airside.session import changed_settings, run_together
 from airside.sources import files, folders
-from airside.sources.scratch import scratch_path
+from airside.sources.scratch import scratch_path, workspace
 from airside.sources.sinks import evenly_sized, replace_partitions, write
 from airside.sources.tables import read_landed, read_stored, read_table
 
@@ -77,13 +77,16 @@ def weather_json_folder_to_parquet(spark: SparkSession, folder: str, output: str
 
 def _convert_json(json_files: DataFrame, output: str) -> DataFrame:
     spark = json_files.sparkSession
-    hours = weather.parse_json_files(json_files)
-    unreadable = json_files.where(json_elements(F.col("body")).isNull()).select("file_id", "path")
-    run_together(
-        spark,
-        lambda: write(evenly_sized(hours, _BY_MONTH), f"{output}/hourly", "parquet", _BY_MONTH),
-        lambda: write(unreadable, f"{output}/unreadable", "csv"),
-    )
+    with workspace(spark, "weather-files") as store:
+        with changed_settings(spark, REPEATED_KEYS):
+            parsed = store(weather.parse_json_files(json_files))
+        hours = parsed.where("unreadable_path IS NULL").drop("unreadable_path")
+        unreadable = parsed.selectExpr("file_id", "unreadable_path AS path").where("path IS NOT NULL")
+        run_together(
+            spark,
+            lambda: write(evenly_sized(hours, _BY_MONTH), f"{output}/hourly", "parquet", _BY_MONTH),
+            lambda: write(unreadable, f"{output}/unreadable", "csv"),
+        )
     return read_stored(spark, f"{output}/hourly", dict(hours.dtypes)).select("file_id", *WEATHER_RECORD, *_BY_MONTH)
 
 

@@ -86,6 +86,8 @@ TABLES = {
     "airline_reviews": AIRLINE_REVIEWS,
     "airports": AIRPORTS,
     "landed_files": _declare("file_id bigint, fetched_at timestamp_ntz, kind string, path string, body string"),
+    "review_fetches": _declare("fetch_id bigint, fetched_at timestamp_ntz, path string, body string"),
+    "documents": _declare("doc_id bigint, text string"),
     "carriers": _declare("code string, description string, aliases array<string>"),
     "origin_coordinates": _declare("line_no bigint, origin string, longitude_deg double, latitude_deg double"),
     "lexicon": _declare(

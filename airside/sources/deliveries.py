@@ -6,13 +6,19 @@ by its file and its place in it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.functions.dates import from_epoch_seconds
+from airside.functions.numbers import convert
+from airside.operators.flights import OLDEST_ENCODING, csv_text
+from airside.operators.joins import broadcast_if_small
 from airside.schemas import Schema, ddl
 from airside.sources.files import modified_at
 
+# The column that tells where a JSON record came from: its file's time and path, and its place in the file.
+DELIVERY = "delivery"
+
 # Other names that forum and review exports use for our columns. Dates may also come as seconds since 1970.
 _OTHER_NAMES = {
     "comment_count": ("commentCount", "num_comments"),
@@ -21,12 +27,11 @@ _OTHER_NAMES = {
     "username": ("author",),
 }
 _EPOCH_DATE = "created_utc"
-
-_RECORDS_PER_FILE = 2**21
+_SERIALS = ("arrival_no", "line_no")
 
 
 def parse_deliveries(files: DataFrame, schema: Schema) -> DataFrame:
-    """The records of JSON files, given as ``file_id``, ``fetched_at`` and ``body``.
+    """The records of JSON files, given as ``path``, ``fetched_at`` and ``body``, each with its ``DELIVERY``.
 
     A file holds an array of records, a single record, or one record per line. A broken file stops the job
     instead of passing for an empty delivery.
@@ -36,24 +41,52 @@ def parse_deliveries(files: DataFrame, schema: Schema) -> DataFrame:
     as_array = F.concat(F.lit("["), F.regexp_replace("body", r"\}[ \t\r]*\n\s*\{", "},{"), F.lit("]"))
     document = F.when(F.col("body").rlike(r"\A\s*\["), F.col("body")).otherwise(as_array)
     records = F.from_json(document, f"array<struct<{ddl(fields)}>>", {"mode": "FAILFAST"})
-    placed = files.select("file_id", "fetched_at", F.posexplode(records).alias("place", "record"))
-    place = F.when(F.col("place") < _RECORDS_PER_FILE, F.col("place"))
-    too_many = F.raise_error(f"A file of over {_RECORDS_PER_FILE} records must bring its own arrival numbers")
-    return _as_table(placed, schema, F.col("file_id") * _RECORDS_PER_FILE + place.otherwise(too_many))
+    placed = files.select("fetched_at", "path", F.posexplode(records).alias("place", "record"))
+    delivery = F.struct(F.struct("fetched_at", "path").alias("file"), "place")
+    return placed.select(*_table_columns(placed, schema, F.lit(None)), delivery.alias(DELIVERY))
+
+
+def numbered(records: DataFrame, first: int = 1) -> DataFrame:
+    """Fill the missing serial numbers of ``parse_deliveries`` from ``first`` on, by file time, path and place.
+
+    A record's number is its place plus the records of the files before its own, so ``records`` is read twice.
+    """
+    if not (serials := [name for name in _SERIALS if name in records.columns]):
+        return records.drop(DELIVERY)
+    file, place = F.col(DELIVERY)["file"], F.col(DELIVERY)["place"]
+    sizes = records.groupBy(file.alias("file")).agg((F.max(place) + 1).alias("n_records"))
+    before = F.sum("n_records").over(Window.orderBy("file")) - F.col("n_records")
+    shifts = broadcast_if_small(sizes.select("file.path", (first + before).alias("shift")).toDF("file_path", "shift"))
+    shifted = records.join(shifts, file["path"] == F.col("file_path"), "left")
+    filled = shifted.withColumns({name: F.coalesce(name, F.col("shift") + place) for name in serials})
+    return filled.drop(DELIVERY, *shifts.columns)
 
 
 def read_csv_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """The records of a CSV file with a header. Quoted text may span lines, and lists are written as JSON."""
     texts = spark.read.csv(location, header=True, multiLine=True, escape='"')
     records = texts.select(modified_at().alias("fetched_at"), F.struct("*").alias("record"))
-    return _as_table(records, schema, F.monotonically_increasing_id())
+    return records.select(*_table_columns(records, schema, F.monotonically_increasing_id()))
+
+
+def read_flight_csv_table(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    """A vintage of flights from CSV, by the rules for landed flight files. Large files are read in splits."""
+    encoding = "UTF-8" if "fl_date" in schema else OLDEST_ENCODING
+    texts = spark.read.csv(location, header=True, escape='"', encoding=encoding, enforceSchema=False)
+    found = {name.lower() for name in texts.columns}
+
+    def typed(name: str, data_type: str) -> Column:
+        text = csv_text(F.col(name), name) if name in found else F.lit(None).cast("string")
+        return convert(text, "string", data_type).alias(name)
+
+    return texts.select(*[typed(name, data_type) for name, data_type in schema.items()])
 
 
 def _names_of(column: str) -> tuple[str, ...]:
     return (column, *_OTHER_NAMES.get(column, ()))
 
 
-def _as_table(records: DataFrame, schema: Schema, serial: Column) -> DataFrame:
+def _table_columns(records: DataFrame, schema: Schema, serial: Column) -> list[Column]:
     found = {field.name.lower(): field.dataType.typeName() for field in records.schema["record"].dataType}
 
     def given(name: str, data_type: str) -> Column:
@@ -63,14 +96,11 @@ def _as_table(records: DataFrame, schema: Schema, serial: Column) -> DataFrame:
         value = F.col("record")[name]
         return F.from_json(value, data_type) if is_json_text else value.try_cast(data_type)
 
-    fallbacks = {
-        "arrival_no": serial,
-        "line_no": serial,
+    fallbacks = dict.fromkeys(_SERIALS, serial) | {
         "pulled_at": F.col("fetched_at"),
         "date": from_epoch_seconds(given(_EPOCH_DATE, "double").try_cast("bigint")).cast("string"),
     }
-    columns = [
-        F.coalesce(*[given(other, data_type) for other in _names_of(name)], fallbacks.get(name, F.lit(None)))
-        for name, data_type in schema.items()
+    return [
+        F.coalesce(*[given(other, kind) for other in _names_of(name)], fallbacks.get(name, F.lit(None))).alias(name)
+        for name, kind in schema.items()
     ]
-    return records.select(*columns).toDF(*schema)

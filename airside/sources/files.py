@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,14 @@ def read_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
 
 def modified_at() -> Column:
     """The UTC clock time at which a row's file was last changed."""
-    return from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time"))
+    milliseconds = F.unix_millis("_metadata.file_modification_time")
+    return F.timestamp_add("MILLISECOND", milliseconds, from_epoch_seconds(F.lit(0)))
+
+
+def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A name for the present paths, sizes and times of all files under ``locations``. No content is read."""
+    listing = spark.read.load(list(locations), format="binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
 
 
 def all_lines(files: DataFrame) -> DataFrame:

@@ -48,13 +48,13 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"Could not rename {location} to {new_location}")
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Record that ``folder`` is complete. Spark's own marker is not written in every mode."""
-    touch(spark, f"{folder}/{_FINISHED}")
+def mark_finished(spark: SparkSession, folder: str, source: str = "") -> None:
+    """Record that ``folder`` is complete, as made from ``source``. Spark's own marker is not written in every mode."""
+    touch(spark, f"{folder}/{_FINISHED}{source}")
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/{_FINISHED}")
+def is_finished(spark: SparkSession, folder: str, source: str = "") -> bool:
+    return exists(spark, f"{folder}/{_FINISHED}{source}")
 
 
 class OwnFolder:

@@ -46,9 +46,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[key].location}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, and return them as read from a scratch table. ``spark`` is as for ``write_parquet``."""
-    return write_parquet(rows, scratch_path(rows.sparkSession, label), spark)
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, and return them as read from a scratch table."""
+    return write_parquet(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager

@@ -11,29 +11,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airside.schemas import TABLES, Schema, ddl
+from airside.schemas import FLIGHTS_EARLY, FLIGHTS_MIDDLE, FLIGHTS_RECENT, TABLES, Schema, ddl
 from airside.sources import folders
-from airside.sources.deliveries import parse_deliveries, read_csv_table
-from airside.sources.files import read_files
+from airside.sources.deliveries import numbered, parse_deliveries, read_csv_table, read_flight_csv_table
+from airside.sources.files import fingerprint, read_files
 from airside.sources.sinks import FORMAT_OPTIONS
 
 # Spark cuts no file into splits below 4 MB, so a smaller table leaves more than half of the cores idle.
 _BYTES_PER_CORE = 2 * 1024 * 1024
+_FLIGHT_LAYOUTS = (FLIGHTS_EARLY, FLIGHTS_MIDDLE, FLIGHTS_RECENT)
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies: ``<name>.parquet``, or else ``<name>.csv``, or else the JSON under ``<name>/``."""
+    candidates = [table_path(data_dir, name), f"{data_dir}/{name}.csv", f"{data_dir}/{name}"]
+    return next((location for location in candidates if folders.exists(spark, location)), candidates[0])
+
+
+def is_parquet(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return table_location(spark, data_dir, name) == table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table from ``<name>.parquet``, or else ``<name>.csv``, or else the JSON under ``<name>/``."""
-    path, prefix = table_path(data_dir, name), f"{data_dir}/{name}"
-    if not folders.exists(spark, path):
-        if folders.exists(spark, f"{prefix}.csv"):
-            return read_csv_table(spark, f"{prefix}.csv", TABLES[name])
-        if folders.exists(spark, prefix):
-            return parse_deliveries(read_files(spark, prefix, "*.json"), TABLES[name])
-    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+    """Read an input table of a data folder, in any of its formats."""
+    return read_located(spark, table_location(spark, data_dir, name), TABLES[name])
+
+
+def read_located(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
+    """Read the columns ``schema`` from a location that ends in ``.parquet`` or ``.csv``, or else from JSON."""
+    if location.endswith(".parquet"):
+        return spark.read.schema(ddl(schema)).parquet(location)
+    if location.endswith(".csv"):
+        return (read_flight_csv_table if schema in _FLIGHT_LAYOUTS else read_csv_table)(spark, location, schema)
+    return numbered(parse_deliveries(read_files(spark, location, "*.json"), schema))
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A name that changes whenever a file of the given input tables does."""
+    return fingerprint(spark, [table_location(spark, data_dir, name) for name in names])
 
 
 def read_landed(spark: SparkSession, data_dir: str, kind: str, spread: bool = True) -> DataFrame:

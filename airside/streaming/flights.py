@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.dates import parse_minute
@@ -11,16 +11,19 @@ from airside.operators.flights import disruption_counts, unify
 from airside.operators.joins import broadcast_if_small
 from airside.plans import inputs
 from airside.schemas import FLIGHTS_WEATHER, READINGS, YEAR_MONTH
-from airside.sources.scratch import materialize
-from airside.sources.sinks import write
-from airside.sources.tables import read_stored
+from airside.sources import folders
+from airside.sources.scratch import Store
+from airside.sources.sinks import evenly_sized, replace_partitions, write
+from airside.sources.tables import input_fingerprint, read_stored, read_table
 from airside.sources.upsert import upsert
+from airside.sources.versions import read_version, write_version
 from airside.streaming.runner import read_landing, run_batches
 
 __all__ = ["stream_weather_upsert", "stream_flight_weather", "stream_carrier_disruptions"]
 
 _PLACE_AND_TIME = {"latitude": "double", "longitude": "double", "time": "string"}
 _CURRENT_WEATHER = _PLACE_AND_TIME | {"response_id": "bigint"} | dict.fromkeys(READINGS, "double")
+_PREPARED = "_prepared"
 
 
 def stream_weather_upsert(
@@ -34,7 +37,7 @@ def stream_weather_upsert(
     def latest(hours: DataFrame) -> DataFrame:
         return weather.latest_revisions(hours, list(_PLACE_AND_TIME))
 
-    def merge(responses: DataFrame, _: int) -> None:
+    def merge(responses: DataFrame, *_) -> None:
         placed = weather.with_place(responses).dropna(subset=list(weather.PLACE))
         hours = weather.flatten(placed).withColumnsRenamed(dict(zip(weather.PLACE, ("latitude", "longitude"))))
         filed = hours.where(parse_minute(F.col("time")).isNotNull()).withColumns(
@@ -58,17 +61,19 @@ def stream_flight_weather(
 ) -> DataFrame:
     """Add coordinates and nearest-hour weather, from the tables in ``data_dir``, to flights as they land.
 
-    The readings are prepared once per run. A batch takes only those of its own days into the join, where
-    a plain stream-to-table join would shuffle the whole weather history every time.
+    The readings of a month are prepared when a flight first asks for it, and kept under ``readings`` for later batches
+    and runs, until the weather table changes. A batch reads only its own months, where a plain stream-to-table join
+    would shuffle the whole weather history every time.
     """
-    places = materialize(weather.with_place(inputs.known_coordinates(spark, data_dir)), "places")
-    readings = materialize(inputs.readings_in_force(spark, data_dir), "readings")
-
-    def enrich(batch: DataFrame, number: int) -> None:
-        flights = materialize(batch, "landed-flights", spark)
-        days = flights.select(F.col("date").cast("string").alias("day")).distinct()
-        of_those_days = readings.join(broadcast_if_small(days), F.substring("hour", 1, 10) == F.col("day"), "left_semi")
-        enriched = weather.with_weather(airports.with_coordinates(flights, places), of_those_days)
+    places = broadcast_if_small(weather.with_place(inputs.known_coordinates(spark, data_dir)))
+    responses = read_table(spark, data_dir, "weather_responses")
+    prepared = f"{output}/readings/{input_fingerprint(spark, data_dir, ['weather_responses'])}"
+
+    def enrich(batch: DataFrame, number: int, store: Store) -> None:
+        flights = store(batch)
+        months = [row[0] for row in flights.select(_month_of("date")).dropna().distinct().collect()]
+        readings = _readings_of_months(responses, months, prepared)
+        enriched = weather.with_weather(airports.with_coordinates(flights, places), readings)
         write(enriched, f"{output}/table/batch={number}", "parquet")
 
     run_batches(unify(read_landing(spark, landing, vintage, file_format, files_per_batch)), output, enrich)
@@ -86,9 +91,34 @@ def stream_carrier_disruptions(
     """Keep running monthly counts of each carrier's delayed, cancelled and diverted flights.
 
     There is no watermark, so a record counts however late it lands; the state is one row per carrier and month.
+    ``table`` is kept in versions, so ``read_version`` finds whole counts even after a stop in the middle of a write.
     """
+
+    def publish(totals: DataFrame, number: int, _: Store) -> None:
+        write_version(totals, f"{output}/table", number)
+
     flights = unify(read_landing(spark, landing, vintage, file_format, files_per_batch))
-    month = F.substring(F.col("date").cast("string"), 1, 7).alias("month")
-    counts = flights.groupBy(F.col("uniquecarrier").alias("op_carrier"), month).agg(*disruption_counts())
-    run_batches(counts, output, lambda totals, _: write(totals, f"{output}/table", "parquet"), "complete")
-    return read_stored(spark, f"{output}/table", dict(counts.dtypes))
+    counts = flights.groupBy(F.col("uniquecarrier").alias("op_carrier"), _month_of("date")).agg(*disruption_counts())
+    run_batches(counts, output, publish, "complete")
+    return read_version(spark, f"{output}/table", dict(counts.dtypes))
+
+
+def _month_of(name: str) -> Column:
+    return F.substring(F.col(name).cast("string"), 1, 7).alias("month")
+
+
+def _readings_of_months(responses: DataFrame, months: list[str], folder: str) -> DataFrame:
+    """The readings in force in ``months``, from a folder that is filed by month and filled as needed."""
+    spark = responses.sparkSession
+    missing = sorted(set(months) - set(folders.children(spark, f"{folder}/{_PREPARED}")))
+    first, last = (F.substring(end("hourly.time"), 1, 7) for end in (F.array_min, F.array_max))
+    if missing:
+        responses = responses.where((first <= missing[-1]) & (last >= missing[0]))
+    readings = weather.readings_of_responses(responses).select("*", _month_of("hour"))
+    if missing:
+        due = readings.where(F.col("month").isin(missing))
+        replace_partitions(evenly_sized(due, ["month"]), folder, "parquet", ["month"])
+        for month in missing:
+            folders.touch(spark, f"{folder}/{_PREPARED}/{month}")
+    stored = set(folders.children(spark, folder)) & {f"month={month}" for month in months}
+    return spark.read.schema(readings.drop("month").schema).parquet(*[f"{folder}/{name}" for name in sorted(stored)])

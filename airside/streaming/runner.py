@@ -8,35 +8,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.schemas import TABLES, ddl
-from airside.sources.deliveries import parse_deliveries
+from airside.session import changed_settings
+from airside.sources.deliveries import DELIVERY, numbered, parse_deliveries
 from airside.sources.files import modified_at
+from airside.sources.scratch import Store, workspace
+
+# State that grows with the stream belongs on the executors' disks, and a batch should upload only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _IS_NEW = "is_new_key"
+# A batch's number fills the upper bits of the arrival numbers that it gives out.
+_BATCH_SHIFT = 40
 
 
 def read_landing(
     spark: SparkSession, folder: str, table: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder of Parquet or JSON files that have the columns of the input table ``table``."""
+    """Follow a folder of Parquet or JSON files that have the columns of the input table ``table``.
+
+    Records from JSON also have a ``DELIVERY``, by which ``run_batches`` numbers them.
+    """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format != "json":
         return reader.load(folder, file_format, ddl(TABLES[table]))
     files = reader.text(folder, wholetext=True, pathGlobFilter="*.json").select(
-        F.unix_millis("_metadata.file_modification_time").alias("file_id"),
-        modified_at().alias("fetched_at"),
-        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("path"), modified_at().alias("fetched_at"), F.col("value").alias("body")
     )
     return parse_deliveries(files, TABLES[table])
 
 
 def run_batches(
-    stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    stream: DataFrame, output: str, handle: Callable[[DataFrame, int, Store], None], output_mode: str = "append"
 ) -> None:
-    """Hand everything that has landed so far to ``handle``, batch by batch with its number, then stop."""
+    """Hand everything that has landed so far to ``handle``, batch by batch, then stop.
+
+    ``handle`` also gets the batch's number, and a function that stores a table until the batch ends. A new checkpoint
+    uses ``STATE_ON_DISK``, unless the session has made its own choice.
+    """
+    spark = stream.sparkSession
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with workspace(spark, "batch") as store:
+            if {DELIVERY, "arrival_no"} <= set(batch.columns):
+                batch = numbered(store(batch), number << _BATCH_SHIFT)
+            handle(batch.drop(DELIVERY), number, store)
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output}/checkpoint")
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    with changed_settings(spark, {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}):
+        query = writer.foreachBatch(run_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def with_new_key_marks(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,23 +7,26 @@ from pyspark.sql import functions as F
 
 from airside.operators import voice
 from airside.operators.joins import join_lookup
-from airside.operators.rows import complete_rows, stack
+from airside.operators.rows import complete_rows, first_per_key, stack
 from airside.operators.topics import TopicModels
 from airside.operators.voice import COMMENTS, POSTS, REVIEW_KEY, REVIEWS
 from airside.plans.voice import CustomerTexts
-from airside.schemas import CLEAN_TEXTS, CUSTOMER_VOICE, FORUM_POSTS
+from airside.schemas import CLEAN_TEXTS, CUSTOMER_VOICE, FORUM_COMMENTS, FORUM_POSTS
 from airside.session import run_together
-from airside.sources.scratch import materialize
+from airside.sources.deliveries import DELIVERY
+from airside.sources.scratch import Store
 from airside.sources.sinks import replace_partitions, write
 from airside.sources.tables import read_stored, read_table
+from airside.sources.versions import read_version, write_version
 from airside.streaming.runner import first_copies, read_landing, run_batches, with_new_key_marks
 
 __all__ = ["stream_posts_dedupe", "stream_comments_carrier", "stream_voice_scoring"]
 
+WAITING_COMMENTS = {name: FORUM_COMMENTS[name] for name in ("id", "arrival_no", "date", "content", "post_id")}
+
 _SCORED_REVIEWS = {"arrival_no": "bigint"} | {
     name: CUSTOMER_VOICE[name] for name in ("date", "code", "content", "topic", "keywords", "sentiment")
 }
-_COMMENT_COLUMNS = ("id", "arrival_no", "date", "content", "post_id")
 
 
 def stream_posts_dedupe(
@@ -31,11 +34,11 @@ def stream_posts_dedupe(
 ) -> DataFrame:
     """Keep the first copy of each forum post while overlapping deliveries land."""
 
-    def store(batch: DataFrame, number: int) -> None:
+    def append(batch: DataFrame, number: int, _: Store) -> None:
         write(first_copies(batch, ["id"]), f"{output}/table/batch={number}", "parquet")
 
     posts = read_landing(spark, landing, "forum_posts", file_format, files_per_batch)
-    run_batches(with_new_key_marks(posts, ["id"]), output, store)
+    run_batches(with_new_key_marks(posts, ["id"]), output, append)
     return read_stored(spark, f"{output}/table", {"id": "string"} | FORUM_POSTS)
 
 
@@ -50,44 +53,39 @@ def stream_comments_carrier(
 ) -> DataFrame:
     """Give landing comments the carrier of their post, however much later that post lands.
 
-    A stream-to-stream join would hold every comment in its state for ever, a busy post's all in one task.
-    Instead the codes of all ``posts`` and the ``early_comments``, which came before their post, are kept as
-    tables. New comments look up all posts, and new posts release the early comments. A post is new only
-    once, so no comment is released twice.
+    Joining the two streams themselves would hold every comment in the state for ever, a busy post's all in one task.
+    Instead each file of comments asks once about each of its posts, and only these questions are joined to the posts'
+    forums, in keyed state. Comments without an answer stay in the table ``waiting`` until their post lands and answers
+    the old question. A batch therefore reads its own rows and the comments still waiting, and no history.
     """
     carriers = read_table(spark, data_dir, "carriers")
 
-    def follow(kind: str, folder: str, table: str, *columns: str) -> DataFrame:
-        landed = complete_rows(read_landing(spark, folder, table, file_format, files_per_batch))
-        return landed.select(F.lit(kind).alias("kind"), *columns)
-
-    def match(batch: DataFrame, number: int) -> None:
-        def before(table: str, like: DataFrame) -> DataFrame:
-            stored = read_stored(spark, f"{output}/{table}", dict(like.dtypes) | {"batch": "bigint"})
-            return stored.where(F.col("batch") < number).drop("batch")
-
-        new = materialize(first_copies(batch, ["kind", "id"]), "arrivals", spark)
-        posts = voice.post_codes(new.where(F.col("kind") == POSTS), carriers, "left").withColumn("landed", F.lit(True))
-        comments = new.where((F.col("kind") == COMMENTS) & voice.is_readable("content")).select(*_COMMENT_COLUMNS)
-        their_posts = stack([before("posts", posts), posts]).join(comments.select("post_id").distinct(), "post_id")
-        looked_up = join_lookup(comments, their_posts, ["post_id"])
-        released = join_lookup(before("early_comments", comments), posts, ["post_id"], "inner")
-        matched = stack([looked_up, released]).where(F.col("code").isNotNull()).select(*CLEAN_TEXTS)
-        early = looked_up.where(F.col("landed").isNull()).select(*_COMMENT_COLUMNS)
+    def follow(folder: str, table: str) -> DataFrame:
+        return complete_rows(read_landing(spark, folder, table, file_format, files_per_batch), "arrival_no")
+
+    def match(batch: DataFrame, number: int, store: Store) -> None:
+        batch = store(batch)
+        new = first_copies(batch.where("forum IS NULL").drop("forum"), ["id"]).where(voice.is_readable("content"))
+        waiting = read_version(spark, f"{output}/waiting", WAITING_COMMENTS, number - 1)
+        forums = first_per_key(batch.where("forum IS NOT NULL").select("post_id", "forum"), ["post_id"], "forum")
+        codes = voice.post_codes(forums.selectExpr("post_id AS id", "forum.subreddit"), carriers, "left")
+        due = stack([waiting, new.select(*WAITING_COMMENTS)])
+        looked_up = store(join_lookup(due, codes.withColumn("landed", F.lit(True)), ["post_id"]))
+        matched = looked_up.where("code IS NOT NULL").select(*CLEAN_TEXTS)
+        unmatched = looked_up.where("landed IS NULL").select(*WAITING_COMMENTS)
         run_together(
             spark,
-            lambda: write(posts, f"{output}/posts/batch={number}", "parquet"),
-            lambda: write(early, f"{output}/early_comments/batch={number}", "parquet"),
             lambda: write(matched, f"{output}/table/batch={number}", "parquet"),
+            lambda: write_version(unmatched, f"{output}/waiting", number),
         )
 
-    both = stack(
-        [
-            follow(POSTS, posts_landing, "forum_posts", "id", "arrival_no", "subreddit"),
-            follow(COMMENTS, comments_landing, "forum_comments", *_COMMENT_COLUMNS),
-        ]
-    )
-    run_batches(with_new_key_marks(both, ["kind", "id"]), output, match)
+    posts, comments = follow(posts_landing, "forum_posts"), follow(comments_landing, "forum_comments")
+    delivery = [DELIVERY] if DELIVERY in posts.columns else []
+    forum = F.struct("arrival_no", *delivery, "subreddit").alias("forum")
+    questions = comments.select("post_id", F.input_file_name().alias("file")).dropDuplicates()
+    answers = questions.join(posts.select(F.col("id").alias("post_id"), forum), "post_id").drop("file")
+    marked = with_new_key_marks(comments.select(*WAITING_COMMENTS, *delivery), ["id"])
+    run_batches(stack([marked, answers]), output, match)
     return read_stored(spark, f"{output}/table", CLEAN_TEXTS)
 
 
@@ -104,8 +102,8 @@ def stream_voice_scoring(
     saved = TopicModels.load(spark, models)
     texts, carriers = CustomerTexts(spark, data_dir), read_table(spark, data_dir, "carriers")
 
-    def score(batch: DataFrame, number: int) -> None:
-        reviews = voice.clean_reviews(materialize(first_copies(batch, REVIEW_KEY), "arrivals", spark), carriers)
+    def score(batch: DataFrame, number: int, store: Store) -> None:
+        reviews = voice.clean_reviews(store(first_copies(batch, REVIEW_KEY)), carriers)
         documents = texts.lexicon.normalise(reviews.withColumn("kind", F.lit(REVIEWS)), "content", "content")
         scored = saved.score(texts.with_sentiment(documents)).select(*_SCORED_REVIEWS, F.lit(number).alias("batch"))
         replace_partitions(scored, f"{output}/table", "parquet", ["code", "batch"])

@@ -1,11 +1,11 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from airside.session import build_session
+from airside.session import build_session, changed_settings
 from tests import odd_rows
 from tests.tables import write_tables
 
@@ -29,22 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +42,11 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)
