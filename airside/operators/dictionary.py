@@ -13,6 +13,8 @@ from airside.operators.joins import join_lookup
 
 MAX_INLINE_ENTRIES = 50_000
 
+_EXACT_TIMES = {"timestampFormat": "y-M-d H:m:s.SSSSSSXXX", "timestampNTZFormat": "y-M-d H:m:s.SSSSSS"}
+
 Pick = Callable[[Column, Column], Column]
 
 
@@ -20,7 +22,8 @@ class Dictionary:
     """A table with a unique text column ``key``; its other columns form the key's entry.
 
     Up to ``max_inline`` entries are built into the plan as a hash table, so that a text is looked up
-    where it lies and its words are never shuffled. A larger table is joined to the exploded arrays.
+    where it lies and its words are never shuffled. That is a broadcast, so a larger table is joined to
+    the exploded arrays instead. Either way the rows are read once, and the result is the same.
     """
 
     def __init__(self, table: DataFrame, key: str, max_inline: int = MAX_INLINE_ENTRIES):
@@ -45,14 +48,22 @@ class Dictionary:
         return lambda key: F.try_element_at(F.get(maps, F.pmod(F.hash(key), len(buckets))), key)
 
     def _look_up_by_join(self, rows: DataFrame, keys: Column, pick: Pick, into: str) -> DataFrame:
-        digested = rows.withColumn("keys", keys).withColumn("digest", F.sha2(F.to_json("keys"), 256))
-        arrays = digested.select("digest", "keys").dropDuplicates(["digest"])
-        elements = arrays.select("digest", F.posexplode("keys").alias("place", "key"))
-        picked = F.struct("place", pick(F.col("key"), F.col("entry")).alias("value"))
-        found = (
-            join_lookup(elements, self._entries, ["key"])
-            .groupBy("digest")
-            .agg(F.sort_array(F.collect_list(picked))["value"].alias("found"))
+        """One pass over ``rows``: each travels at place 0 ahead of its keys, and meets their entries again.
+
+        They meet by a digest of the row, which unlike a running number is the same when a task is retried.
+        """
+        packed = rows.select(F.struct("*").alias("row"), keys.alias("keys"))
+        digested = packed.withColumn("digest", F.sha2(F.to_json("row", _EXACT_TIMES), 256))
+        listed = F.concat(F.array("digest"), F.coalesce("keys", F.array()))
+        is_head = F.col("place") == 0
+        head = F.when(is_head, F.struct("row", F.col("keys").isNotNull().alias("has_keys")))
+        exploded = digested.select("*", F.posexplode(listed).alias("place", "key"))
+        elements = exploded.select("digest", "place", "key", head.alias("head"))
+        picked = F.when(~is_head, F.struct("place", pick(F.col("key"), F.col("entry")).alias("value")))
+        regrouped = join_lookup(elements, self._entries, ["key"]).groupBy("digest").agg(
+            F.first("head", ignorenulls=True).alias("head"),
+            F.count_if(is_head).alias("copies"),
+            F.sort_array(F.collect_set(picked))["value"].alias("found"),
         )
-        values = F.when(F.size("keys") == 0, F.array()).otherwise(F.col("found"))
-        return join_lookup(digested, found, ["digest"]).withColumn(into, values).drop("digest", "keys", "found")
+        copied = regrouped.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return copied.select("head.row.*", F.when(F.col("head.has_keys"), F.col("found")).alias(into))

@@ -1,43 +1,24 @@
-"""Frequent items per group, from mergeable summaries (Misra and Gries, 1982; Agarwal et al., 2012)."""
+"""Frequent items per group, from Spark's mergeable sketch of them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.sources.scratch import materialize
+# The sketch overestimates by at most 3.5 totals per slot, and has four slots for every three items that it tracks.
+_TRACKED_PER_COUNTER = 3
 
 
 def frequent_items(lists: DataFrame, min_share: float, counters: int) -> DataFrame:
     """From rows of ``group`` and an array ``items``: ``group``, ``item``, its ``count`` and the exact ``total``.
 
-    A task keeps at most ``counters`` items per group, so the long tail of rare items is never shuffled.
-    Counts are short by at most ``total / counters``, and every item with ``min_share`` of the total is found.
+    A task keeps a sketch of fixed size per group, so the long tail of rare items is never shuffled. Counts are too
+    high by at most ``total / counters``. If that is at most half of ``min_share``, every item with that share is found.
     """
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, totals = [], []
-        for batch in batches:
-            groups, items = batch.columns
-            flat = pa.table({"group": groups.take(items.value_parent_indices()), "item": items.flatten()})
-            counted = flat.group_by(["group", "item"]).aggregate([([], "count_all")]).to_pandas()
-            counts = counted.set_index(["group", "item"])["count_all"]
-            totals = [pd.concat([*totals, counts.droplevel("item")]).groupby("group").sum()]
-            merged = pd.concat([*kept, counts]).groupby(["group", "item"], sort=False).sum()
-            is_surplus = merged.groupby("group").rank(method="first", ascending=False) > counters
-            reduced = merged - merged.where(is_surplus, 0).groupby("group").transform("max")
-            kept = [reduced[reduced > 0]]
-        schema = pa.schema({"group": pa.string(), "item": pa.string(), "count": pa.int64()})
-        for part in (*kept, *totals):
-            records = part.rename("count").reset_index().to_dict("records")
-            yield pa.RecordBatch.from_pylist(records, schema)
-
-    summaries = lists.select("group", "items").mapInArrow(summarise, "group string, item string, count bigint")
-    merged = materialize(summaries.groupBy("group", "item").agg(F.sum("count").alias("count")), "item-counts")
-    totals = merged.where(F.col("item").isNull()).select("group", F.col("count").alias("total"))
-    candidates = merged.where(F.col("item").isNotNull()).join(totals, "group")
-    return candidates.where(F.col("count") >= (min_share - 1 / counters) * F.col("total"))
+    most_found = math.ceil(1 / (min_share - 1 / counters))
+    sketched = F.call_function("approx_top_k", F.col("item"), F.lit(most_found), F.lit(_TRACKED_PER_COUNTER * counters))
+    items = lists.select("group", F.explode("items").alias("item"))
+    per_group = items.groupBy("group").agg(sketched.alias("leading"), F.count("*").alias("total"))
+    return per_group.select("group", F.inline("leading"), "total").where(F.col("count") >= min_share * F.col("total"))

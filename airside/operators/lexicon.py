@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airside.functions import porter
 from airside.functions.arrays import let, only_if, places_where, tally
 from airside.functions.text import stems, words
 from airside.operators.dictionary import MAX_INLINE_ENTRIES, Dictionary
@@ -29,6 +30,12 @@ class Lexicon:
     def stop_words(self) -> DataFrame:
         return self._table.where("is_stop").select("word")
 
+    @cached_property
+    def grammar_stems(self) -> frozenset[str]:
+        """The stems of negators, boosters and function words: closed word classes, which name no subject."""
+        is_grammar = F.col("is_negator") | F.col("boost").isNotNull() | (F.array_size("langs") > 0)
+        return frozenset(porter.stem(row.word) for row in self._table.where(is_grammar).select("word").collect())
+
     def normalise(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         """Set ``into`` to the stems of the text's words, without stop words, joined by single spaces."""
         marked = self._stops.look_up(rows, words(F.col(text)), lambda word, stop: F.when(stop.isNull(), word), "kept")

@@ -1,20 +1,34 @@
-"""Translating the texts that are not English, piece by piece."""
+"""Translating the texts that are not English: word for word from a glossary, or piece by piece through a service.
+
+Both ways take ``text``, ``lang`` and ``is_english``, and add ``english``, ``share_translated`` (of the words),
+``error`` and one of these values of ``status``:
+
+- ``translated``, ``partly_translated`` or ``untranslated``: all, some or none of the words were replaced.
+- ``already_english``, or ``no_words`` for a text without letters or a mere mark such as ``[deleted]``.
+- ``unknown_language``: the glossary does not cover the text's language, or none was detected.
+- ``failed``: the service raised the ``error``.
+
+Whatever is not translated stays as it was.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.text import chunks
+from airside.operators.dictionary import Dictionary
+from airside.schemas import ddl
+from airside.sources.tables import local_table
 
 # Takes a piece of text and its language, None if unknown, and returns English or raises an exception.
 Translator = Callable[[str, str | None], str]
 
 PIECE_LENGTH = 5000
+GLOSSARY = {"lang": "string", "word": "string", "english": "string"}
 
 # Common Spanish, French and German words of travel talk, each with an English gloss.
 _TRAVEL_WORDS = {
@@ -37,25 +51,39 @@ _TRAVEL_WORDS = {
         und=and verspätung=delay war=was warteten=waited weg=way wir=we zu=too
     """,
 }
-TRAVEL_GLOSSARY = {lang: dict(pair.split("=") for pair in pairs.split()) for lang, pairs in _TRAVEL_WORDS.items()}
 
+_WORD = r"\p{L}[\p{L}\p{M}]*+"
+_PLACEHOLDERS = ("[deleted]", "[removed]")
 
-def glossary_translator(glossary: Mapping[str, Mapping[str, str]] = TRAVEL_GLOSSARY) -> Translator:
-    """A word-for-word gloss that needs no service. It suits bag-of-words analysis, not reading."""
 
-    def gloss(piece: str, lang: str | None) -> str:
-        if lang not in glossary:
-            raise LookupError(f"no glossary for language {lang}")
-        return re.sub(r"[^\W\d_]+", lambda word: glossary[lang].get(word[0].lower(), word[0]), piece)
+def travel_glossary(spark: SparkSession) -> DataFrame:
+    """A small example of a glossary. Real work needs a real one."""
+    entries = [(lang, *pair.split("=")) for lang, pairs in _TRAVEL_WORDS.items() for pair in pairs.split()]
+    return local_table(spark, entries, ddl(GLOSSARY))
 
-    return gloss
+
+def gloss(texts: DataFrame, glossary: DataFrame) -> DataFrame:
+    """Replace each word that ``glossary`` lists, in any case, for the text's language; of several glosses the first.
+
+    That suits bag-of-words analysis, not reading. A word's gloss does not depend on its piece, so texts stay whole.
+    """
+    known = glossary.dropna(subset=list(GLOSSARY))
+    languages = [row.lang for row in known.select("lang").distinct().collect()]
+    entries = known.groupBy(_key(F.col("word")).alias("key")).agg(F.min("english").alias("english"))
+    is_covered = _is_due() & F.col("lang").isin(languages)
+    words_and_gaps = F.regexp_extract_all("text", F.lit(rf"{_WORD}|\P{{L}}++"), 0)
+    split = texts.withColumn("parts", F.when(is_covered, words_and_gaps))
+    found = Dictionary(entries, "key").look_up(split, F.transform("parts", _key), lambda _, entry: entry, "glosses")
+    glosses = F.col("glosses")["english"]
+    english = F.array_join(F.zip_with(glosses, "parts", lambda new, old: F.coalesce(new, old)), "")
+    share = F.try_divide(F.array_size(F.array_compact(glosses)), F.regexp_count("text", F.lit(_WORD)))
+    return found.select(*texts.columns, *_outcome(english, share, F.lit(None).cast("string")))
 
 
 def translate(texts: DataFrame, translator: Translator, piece_length: int = PIECE_LENGTH) -> DataFrame:
-    """Translate ``text`` where ``is_english`` is false, given its ``lang``.
+    """Send the texts through ``translator`` in pieces of at most ``piece_length`` characters.
 
-    Adds ``english``, ``status`` and ``error``. The translator sees pieces of at most ``piece_length``
-    characters. If it fails on any, the whole text is kept as it was. English texts never leave the JVM.
+    If it fails on any piece, the whole text is kept as it was. English texts never leave the JVM.
     """
 
     def translate_one(pieces: list[str] | None, lang: str | None) -> dict[str, str]:
@@ -68,14 +96,30 @@ def translate(texts: DataFrame, translator: Translator, piece_length: int = PIEC
         outcomes = map(translate_one, pieces.to_pylist(), langs.to_pylist())
         return pa.array(outcomes, pa.struct({"english": pa.string(), "error": pa.string()}))
 
-    text = F.col("text")
-    pieces = F.when(~F.col("is_english") & text.rlike(r"\p{L}"), chunks(text, piece_length))
-    outcome = F.arrow_udf(translate_batch, "english string, error string")(pieces, "lang")
+    # A service may answer differently each time, and must not be asked again for a filter on the result.
+    call = F.arrow_udf(translate_batch, "english string, error string").asNondeterministic()
+    asked = texts.withColumn("answer", call(F.when(_is_due(), chunks(F.col("text"), piece_length)), "lang"))
+    english = F.col("answer.english")
+    return asked.select(*texts.columns, *_outcome(english, F.when(english.isNotNull(), 1.0), F.col("answer.error")))
+
+
+def _key(word: Column) -> Column:
+    return F.concat_ws("\t", "lang", F.lower(word))
+
+
+def _is_due() -> Column:
+    return ~F.col("is_english") & F.col("text").rlike(r"\p{L}") & ~F.col("text").isin(*_PLACEHOLDERS)
+
+
+def _outcome(english: Column, share: Column, error: Column) -> list[Column]:
     status = (
         F.when(F.col("is_english"), "already_english")
-        .when(F.col("outcome.english").isNotNull(), "translated")
-        .when(F.col("outcome.error").isNotNull(), "failed")
+        .when(share == 1, "translated")
+        .when(share > 0, "partly_translated")
+        .when(share == 0, "untranslated")
+        .when(error.isNotNull(), "failed")
+        .when(_is_due(), "unknown_language")
         .otherwise("no_words")
     )
-    added = {"english": F.coalesce("outcome.english", text), "status": status, "error": F.col("outcome.error")}
-    return texts.withColumn("outcome", outcome).withColumns(added).drop("outcome")
+    added = {"english": F.coalesce(english, "text"), "status": status, "share_translated": share, "error": error}
+    return [value.alias(name) for name, value in added.items()]

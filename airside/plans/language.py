@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import pkgutil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.text import chunks, stems, words
 from airside.operators.rows import stack
-from airside.operators.translation import PIECE_LENGTH, glossary_translator, translate
+from airside.operators.translation import GLOSSARY, PIECE_LENGTH, gloss, translate, travel_glossary
 from airside.operators.voice import COMMENTS, POSTS, REVIEWS
 from airside.plans.voice import CustomerTexts
+from airside.sources.tables import read_located
 
 __all__ = ["text_language", "stem_vocabulary", "text_chunks", "text_translation"]
 
@@ -41,16 +42,36 @@ def text_chunks(spark: SparkSession, data_dir: str, limit: int = PIECE_LENGTH) -
     return cut.select("kind", "arrival_no", (F.col("offset") + 1).alias("chunk_no"), "chunk")
 
 
-def text_translation(spark: SparkSession, data_dir: str, translator: str | None = None) -> DataFrame:
-    """Translate the delivered texts that are not English, keeping the original wherever that fails.
+def text_translation(
+    spark: SparkSession, data_dir: str, glossary: str | None = None, translator: str | None = None
+) -> DataFrame:
+    """Translate the delivered titles and texts that are not English, keeping the original wherever that fails.
 
-    ``translator`` names a function of a piece of text and its language as ``module:function``, typically
-    the client of a translation service. The default only glosses common travel words.
+    ``glossary`` is the location of a table of ``lang``, ``word`` and ``english``; the default knows only about a
+    hundred travel words. ``translator`` instead names a function of a piece of text and its language as
+    ``module:function``, typically the client of a translation service. ``field`` tells titles from bodies. A title too
+    short to show its language is taken to be in that of its body.
     """
     texts = CustomerTexts(spark, data_dir)
-    detected = texts.lexicon.with_language(_bodies(texts), "text")
-    translated = translate(detected, pkgutil.resolve_name(translator) if translator else glossary_translator())
-    return translated.selectExpr("kind", "arrival_no", "lang", "text AS original", "english", "status", "error")
+    delivered = stack(
+        texts.delivered(kind).withColumns({"kind": F.lit(kind), "body": F.col(body)}) for kind, body in _BODIES.items()
+    ).select("kind", "arrival_no", "title", "body")
+    for field in ("title", "body"):
+        detected = texts.lexicon.with_language(delivered, field)
+        delivered = detected.select(*delivered.columns, F.col("lang").alias(f"{field}_lang"))
+
+    def described(field: str) -> Column:
+        lang = F.coalesce(f"{field}_lang", "body_lang")
+        return F.struct(F.lit(field).alias("field"), F.col(field).alias("text"), lang.alias("lang"))
+
+    both, body_alone = F.array(described("title"), described("body")), F.array(described("body"))
+    fields = F.inline(F.when(F.col("kind") == COMMENTS, body_alone).otherwise(both))
+    marked = delivered.select("kind", "arrival_no", fields).withColumn("is_english", F.col("lang").eqNullSafe("en"))
+    if translator:
+        translated = translate(marked, pkgutil.resolve_name(translator))
+    else:
+        translated = gloss(marked, read_located(spark, glossary, GLOSSARY) if glossary else travel_glossary(spark))
+    return translated.drop("is_english").withColumnRenamed("text", "original")
 
 
 def _bodies(texts: CustomerTexts) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from airside.operators import threads
 from airside.operators.joins import broadcast_if_small, join_lookup
+from airside.operators.lexicon import Lexicon
 from airside.operators.rows import first_per_key
 from airside.operators.weather import with_weather
 from airside.plans import disruptions, features, inputs, language, voice
 from airside.sources.scratch import materialize
-from airside.sources.tables import local_table
+from airside.sources.tables import local_table, read_table
 from tests import odd_rows
 
 # Thresholds at which a few thousand rows behave like a large table.
@@ -92,6 +93,22 @@ def test_texts_are_scored_where_they_lie(spark, small_dir, plan):
     assert "Exchange" not in plan(language.text_language(spark, small_dir))
 
 
+def test_a_lexicon_of_60_000_words_still_reads_and_stems_the_texts_once(spark, tables, plan):
+    made_up = [odd_rows.word(f"word{n}", is_stop=True, valence=1.0) for n in range(60_000)]
+    data_dir = tables(lexicon=made_up + odd_rows.TABLES["lexicon"], forum_posts=odd_rows.TABLES["forum_posts"])
+    lexicon, posts = Lexicon(read_table(spark, data_dir, "lexicon")), read_table(spark, data_dir, "forum_posts")
+    executed = plan(lexicon.with_sentiment(lexicon.normalise(posts, "content", "content"), F.split("content", " ")))
+    assert len(re.findall(r"FileScan parquet \[arrival_no", executed)) == executed.count("ArrowEvalPython") == 1
+
+
+def test_hours_are_shuffled_once_and_early_years_are_not_read(spark, small_dir, settings, plan):
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        executed = plan(features.model_frame(spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*lookup_hour", executed)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(.*hour", executed)) == 2
+    assert "GreaterThanOrEqual(year,2009)" in executed and "GreaterThanOrEqual(fl_date,2009)" in executed
+
+
 def test_an_exact_split_does_not_shuffle_the_flights(spark, small_dir, plan):
     assert "Exchange hashpartitioning" not in plan(features.stratified_split(spark, small_dir))
 

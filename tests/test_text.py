@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -91,9 +92,30 @@ def test_chunks_of_all_delivered_texts(spark, request, folder):
     assert_same_rows(language.text_chunks(spark, data_dir), expected)
 
 
+def test_sentiment_of_texts_worked_by_hand(spark, odd_dir):
+    totals = {
+        "seat": 0,
+        "good": 1.9,
+        "good bad": 1.9 - 2.5,
+        "super good": 1.9 + 0.293,
+        "super bad": -2.5 - 0.293,
+        "bare seat good": 1.9 - 0.95 * 0.293,
+        "super seat seat good": 1.9 + 0.9 * 0.293,
+        "super seat seat seat good": 1.9,
+        "not super good": (1.9 + 0.293) * -0.74,
+        "super not good": 1.9 * -0.74 - 0.95 * 0.293,
+        "never good": (1.9 + 0.1) * -0.74,
+    }
+    texts = local_table(spark, zip(totals), "text string")
+    scored = Lexicon(read_table(spark, odd_dir, "lexicon")).with_sentiment(texts, F.split("text", " "))
+    found = dict(scored.select("text", "sentiment").collect())
+    assert found == {words: round(total / math.sqrt(total**2 + 15), 4) for words, total in totals.items()}
+    assert found["good"] == 0.4404
+
+
 def test_a_lexicon_too_large_to_inline_is_joined_with_the_same_result(spark, odd_dir):
     def apply(lexicon: Lexicon):
-        posts = read_table(spark, odd_dir, "forum_posts").select("arrival_no", "content")
+        posts = read_table(spark, odd_dir, "forum_posts").select("pulled_at", "content")
         yield lexicon.normalise(posts, "content", "content")
         yield lexicon.with_sentiment(posts, text.words(F.col("content")))
         yield lexicon.with_language(posts, "content")
@@ -122,7 +144,9 @@ def test_translation_goes_by_pieces_and_keeps_the_original_on_failure(spark):
         (None, None, False),
     ]
     texts = local_table(spark, given, "text string, lang string, is_english boolean")
-    assert [tuple(row) for row in translate(texts, shout, 10).select("english", "status", "error").collect()] == [
+    translated = translate(materialize(texts.coalesce(1), "texts"), shout, 10)
+    assert [row.text for row in translated.where("status = 'translated'").collect()] == ["el vuelo fue muy lento"]
+    assert [tuple(row) for row in translated.select("english", "status", "error").collect()] == [
         ("EL VUELO FUE MUY LENTO", "translated", None),
         ("el asiento roto", "failed", "ConnectionError: service is down"),
         ("fine", "already_english", None),
@@ -132,9 +156,33 @@ def test_translation_goes_by_pieces_and_keeps_the_original_on_failure(spark):
 
 def test_default_translation_glosses_foreign_texts_and_loses_no_row(spark, odd_dir):
     rows = records(language.text_translation(spark, odd_dir))
-    assert len(rows) == sum(len(odd_rows.TABLES[table]) for table in voice.TEXT_TABLES.values())
+    n_posts, n_comments, n_reviews = (len(odd_rows.TABLES[table]) for table in voice.TEXT_TABLES.values())
+    fields = Counter(row["field"] for row in rows)
+    assert fields == {"title": n_posts + n_reviews, "body": n_posts + n_comments + n_reviews}
     assert {row["original"]: row["english"] for row in rows}["el vuelo muy malo"] == "the flight very bad"
-    assert all(row["english"] == row["original"] for row in rows if row["status"] != "translated")
+    assert all(row["english"] == row["original"] for row in rows if not row["share_translated"])
+    assert "failed" not in {row["status"] for row in rows}
+
+
+def test_a_glossary_table_translates_titles_and_tells_how_much_it_covered(spark, tables, tmp_path):
+    (tmp_path / "glossary.csv").write_text("lang,word,english\nes,el,the\nes,Vuelo,flight\nfr,maleta,wrong\nes,mi,\n")
+    posts = [odd_rows.post("p1", title="¡VUELO!", content="El vuelo:\nmi maleta, 2"), odd_rows.post("p2", title="Ok")]
+    comments = [odd_rows.comment("c", content=content) for content in ("[deleted]", "same here.", "très", None)]
+    data_dir = tables(forum_posts=posts, forum_comments=comments, lexicon=odd_rows.TABLES["lexicon"])
+    translated = language.text_translation(spark, data_dir, f"{tmp_path}/glossary.csv")
+    assert Counter(map(tuple, translated.select("english", "status", "share_translated").collect())) == Counter(
+        [
+            ("¡flight!", "translated", 1.0),
+            ("the flight:\nmi maleta, 2", "partly_translated", 0.5),
+            ("Ok", "already_english", None),
+            (posts[1]["content"], "already_english", None),
+            ("[deleted]", "no_words", None),
+            ("same here.", "unknown_language", None),
+            ("très", "untranslated", 0.0),
+            (None, "no_words", None),
+        ]
+    )
+    assert [row.field for row in translated.where("status = 'translated'").collect()] == ["title"]
 
 
 def assert_frequent(found: list[tuple], counts: Counter, min_share: float, error: float) -> None:
@@ -144,7 +192,7 @@ def assert_frequent(found: list[tuple], counts: Counter, min_share: float, error
     assert {key for key, count in counts.items() if count >= min_share * totals[key[0]]} <= {row[:2] for row in found}
     for group, item, estimate, total in found:
         assert total == totals[group]
-        assert counts[group, item] - error * total <= estimate <= counts[group, item]
+        assert counts[group, item] <= estimate <= counts[group, item] + error * total
         assert counts[group, item] >= (min_share - error) * total
 
 
@@ -156,13 +204,12 @@ def test_frequent_terms_are_within_their_bounds(spark, request, folder):
     assert_frequent(voice.frequent_terms_approx(spark, data_dir).collect(), counts, 0.002, 0.00025)
 
 
-def test_frequent_items_survive_a_long_tail_with_few_counters(spark, settings):
+def test_frequent_items_survive_a_long_tail_with_few_counters(spark):
     rng = random.Random(5)
     rows = [
         (rng.choice("aab"), [str(int(rng.paretovariate(0.4))) for _ in range(rng.randrange(20))]) for _ in range(3000)
-    ]
+    ] + [("a", ["latecomer"] * 1500)]
     counts = Counter((group, item) for group, items in rows for item in items)
-    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
-        found = frequent_items(local_table(spark, rows, "group string, items array<string>"), 0.05, 40).collect()
+    found = frequent_items(local_table(spark, rows, "group string, items array<string>"), 0.05, 40).collect()
     assert_frequent(found, counts, 0.05, 1 / 40)
-    assert any(estimate < counts[group, item] for group, item, estimate, _ in found)
+    assert any(estimate > counts[group, item] for group, item, estimate, _ in found)
