@@ -14,9 +14,9 @@ from airside.sources.scratch import materialize
 _OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
 
-def outcome_counts(predictions: DataFrame) -> DataFrame:
-    """One row with ``tp``, ``fp``, ``fn`` and ``tn``, class 1 being positive."""
-    return predictions.agg(
+def outcome_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per group, with ``tp``, ``fp``, ``fn`` and ``tn``, class 1 being positive."""
+    return predictions.groupBy(*by).agg(
         *[
             F.count_if((F.col("actual") == actual) & (F.col("predicted") == predicted)).alias(outcome)
             for outcome, (actual, predicted) in _OUTCOMES.items()

@@ -7,6 +7,7 @@ which with a rare class is nearly all of them, and lose their probabilities.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,39 +18,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.numbers import flag
+from airside.operators.sampling import draw, is_sampled
 
 # Class weights are multiples of this unit, so that their sums are exact in any order.
 _WEIGHT_UNIT = 2.0**-16
+_ROOT_OF_ROWS_PER_TASK = 40
 
 
 @dataclass(frozen=True)
 class Learner:
-    """A Gini decision tree or, with several ``trees``, a random forest in which both classes weigh the same."""
+    """A Gini decision tree or, with several ``trees``, a random forest in which both classes weigh the same.
+
+    Training runs in ``partitions`` tasks. By default their number grows with the square root of the rows: 8 for
+    100,000 rows, 80 for 10 million and 800 for a billion. ``max_rows`` thins the training rows to about that many.
+    """
 
     features: Sequence[str]
     max_depth: int
     min_leaf_rows: int = 1
     trees: int = 1
     max_bins: int = 64
+    partitions: int | None = None
+    max_rows: int | None = None
 
     def fit(self, train: DataFrame, seed: int) -> PipelineModel | None:
         """Fit on rows with a unique ``draw``; None without rows, or if a forest would lack a class.
 
-        Spark ML samples by partition and position. The rows are therefore laid out by their draws, in a
-        number of partitions that follows from their count alone, and the model is the same on any cluster.
+        Spark ML samples by partition and position. The rows are therefore laid out by their draws, and with the same
+        ``partitions`` the model is the same on any cluster.
         """
         class_sizes = dict(train.groupBy("actual").count().collect())
         if len(class_sizes) < min(self.trees, 2):
             return None
         n_rows = sum(class_sizes.values())
-        partitions = max(min(n_rows // 10_000 + 1, 8), n_rows // 500_000)
-        laid_out = train.select(*self.features, "actual", "draw").repartition(partitions, "draw")
+        n_used = min(n_rows, self.max_rows or n_rows)
+        used = train.where(is_sampled(draw(seed, ["draw"]), n_used / n_rows))
+        partitions = self.partitions or math.ceil(math.sqrt(n_used) / _ROOT_OF_ROWS_PER_TASK)
+        laid_out = used.select(*self.features, "actual", "draw").repartition(partitions, "draw")
         settings = {
             "labelCol": "actual",
             "maxDepth": self.max_depth,
             "minInstancesPerNode": self.min_leaf_rows,
             "maxBins": self.max_bins,
             "seed": seed,
+            # Rows remember their node, so the growing trees are not sent to the tasks in every pass.
+            "cacheNodeIds": True,
         }
         if self.trees == 1:
             estimator = DecisionTreeRegressor(**settings)

@@ -2,14 +2,15 @@
 
 A training job writes ``model``, ``scores`` (every row with its role and prediction, as Parquet) and the CSV
 folders under ``report`` to its output. Every job can start from ``joined``, a stored output of the weather
-join, instead of the input tables.
+join, instead of the input tables. ``partitions`` is the number of training tasks; see ``Learner``.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -24,7 +25,7 @@ from airside.operators.sampling import balance_then_hold_out, hold_out, hold_out
 from airside.operators.trees import Learner
 from airside.plans.features import CARRIER_PREFIX, FEATURES, FLIGHT_IDENTITY, SEED, model_frame
 from airside.session import run_together
-from airside.sources.scratch import scratch_path
+from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import write, write_parquet
 
 __all__ = [
@@ -34,9 +35,12 @@ __all__ = [
     "weather_delay_tree",
     "weather_delay_forest",
     "weather_cancellation_forest",
+    "cancellation_yearly_backtest",
     "cancellation_balance_comparison",
     "cancellation_feature_screening",
     "cancellation_batch_scoring",
+    "weather_cause_batch_scoring",
+    "saved_model_scoring",
     "tree_rules",
     "tree_feature_importance",
     "tree_partial_dependence",
@@ -55,6 +59,14 @@ class Experiment:
     learner: Learner
     only_cancelled: bool = False
 
+    @property
+    def outcome(self) -> str:
+        """The word for class 1 in published columns. Among cancelled flights, what is predicted is the cause."""
+        return self.label.removesuffix("_cancelled") if self.only_cancelled else self.label.removeprefix("is_")
+
+    def tuned(self, **settings) -> Experiment:
+        return replace(self, learner=replace(self.learner, **settings))
+
 
 def _features_without(*left_out: str) -> tuple[str, ...]:
     return tuple(name for name in FEATURES if name not in left_out)
@@ -63,7 +75,7 @@ def _features_without(*left_out: str) -> tuple[str, ...]:
 _SHALLOW_TREE = Learner(_features_without("snowfall"), max_depth=4, min_leaf_rows=5)
 _DEEP_TREE = Learner(_features_without("snowfall"), max_depth=10)
 _DELAY_FEATURES = _features_without("crsarrtime", "crselapsedtime", "rain", "snowfall")
-_FOREST_DEPTH = 6
+FOREST_DEPTH = 6
 _GREATEST_DEPTH = 30
 
 CANCELLATION_TREE = Experiment("cancellation_tree", "is_cancelled", balance_then_hold_out(30), _SHALLOW_TREE)
@@ -80,14 +92,25 @@ WEATHER_DELAY_TREE = Experiment(
     "weather_delay_tree", "weather_delayed", hold_out(30), Learner(_DELAY_FEATURES, max_depth=10)
 )
 WEATHER_DELAY_FOREST = Experiment(
-    "weather_delay_forest", "weather_delayed", hold_out(20), Learner(_DELAY_FEATURES, _FOREST_DEPTH, trees=50)
+    "weather_delay_forest", "weather_delayed", hold_out(20), Learner(_DELAY_FEATURES, FOREST_DEPTH, trees=50)
 )
 WEATHER_CANCELLATION_FOREST = Experiment(
     "weather_cancellation_forest",
     "weather_cancelled",
     hold_out(20),
-    Learner(_features_without("precipitation", "rain", "snowfall"), _FOREST_DEPTH, trees=100),
+    Learner(_features_without("precipitation", "rain", "snowfall"), FOREST_DEPTH, trees=100),
 )
+_SAVED_EXPERIMENTS = {
+    experiment.name: experiment
+    for experiment in (
+        CANCELLATION_TREE,
+        WEATHER_CAUSE_TREE,
+        WEATHER_CANCELLATION_TREE,
+        WEATHER_DELAY_TREE,
+        WEATHER_DELAY_FOREST,
+        WEATHER_CANCELLATION_FOREST,
+    )
+}
 _BALANCE_VARIANTS = (
     Experiment("plain", "is_cancelled", hold_out(30), _DEEP_TREE),
     Experiment("undersampled", "is_cancelled", balance_then_hold_out(30), _DEEP_TREE),
@@ -98,53 +121,115 @@ _EXPLAINED = {CANCELLATION_TREE: _CHARTED_FEATURES, WEATHER_CAUSE_TREE: (*_CHART
 
 
 def cancellation_tree(
-    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    joined: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Train a shallow tree on balanced classes that predicts cancellations from schedule and weather."""
-    return run_experiment(model_frame(spark, data_dir, joined), CANCELLATION_TREE, output)
+    experiment = CANCELLATION_TREE.tuned(partitions=partitions)
+    return run_experiment(model_frame(spark, data_dir, joined), experiment, output)
 
 
 def weather_cause_tree(
-    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    joined: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Train a shallow tree that tells weather cancellations from other cancellations.
 
     The saved model is loaded again, and its ``predictions`` are written as CSV.
     """
-    output = output or scratch_path(spark, WEATHER_CAUSE_TREE.name)
-    scores = run_experiment(model_frame(spark, data_dir, joined), WEATHER_CAUSE_TREE, output)
-    reloaded = _StoredTree(spark, WEATHER_CAUSE_TREE, output).model()
-    predictions = _predictions(scores.drop("role", "probability", "predicted"), reloaded)
+    experiment = WEATHER_CAUSE_TREE.tuned(partitions=partitions)
+    output = output or scratch_path(spark, experiment.name)
+    scores = run_experiment(model_frame(spark, data_dir, joined), experiment, output)
+    reloaded = _StoredTree(spark, experiment, output).model()
+    predictions = _predictions(scores.drop("role", "probability", "predicted"), reloaded, experiment)
     write(predictions, f"{output}/predictions", "csv")
     return scores
 
 
 def weather_cancellation_tree(
-    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    joined: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Train a tree on undersampled rows that predicts weather cancellations among all flights."""
-    return run_experiment(model_frame(spark, data_dir, joined), WEATHER_CANCELLATION_TREE, output)
+    experiment = WEATHER_CANCELLATION_TREE.tuned(partitions=partitions)
+    return run_experiment(model_frame(spark, data_dir, joined), experiment, output)
 
 
 def weather_delay_tree(
-    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    joined: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Train a deep tree, without balancing, that predicts weather delays over 15 minutes."""
-    return run_experiment(model_frame(spark, data_dir, joined), WEATHER_DELAY_TREE, output)
+    experiment = WEATHER_DELAY_TREE.tuned(partitions=partitions)
+    return run_experiment(model_frame(spark, data_dir, joined), experiment, output)
 
 
 def weather_delay_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    joined: str | None = None,
+    partitions: int | None = None,
+    max_depth: int = FOREST_DEPTH,
 ) -> DataFrame:
     """Train a class-weighted random forest that predicts weather delays over 15 minutes."""
-    return run_experiment(model_frame(spark, data_dir, joined), WEATHER_DELAY_FOREST, output)
+    experiment = WEATHER_DELAY_FOREST.tuned(partitions=partitions, max_depth=max_depth)
+    return run_experiment(model_frame(spark, data_dir, joined), experiment, output)
 
 
 def weather_cancellation_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None, joined: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    joined: str | None = None,
+    partitions: int | None = None,
+    max_depth: int = FOREST_DEPTH,
 ) -> DataFrame:
     """Train a class-weighted random forest that predicts weather cancellations among all flights."""
-    return run_experiment(model_frame(spark, data_dir, joined), WEATHER_CANCELLATION_FOREST, output)
+    experiment = WEATHER_CANCELLATION_FOREST.tuned(partitions=partitions, max_depth=max_depth)
+    return run_experiment(model_frame(spark, data_dir, joined), experiment, output)
+
+
+def cancellation_yearly_backtest(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
+    """Test the cancellation tree on each whole year, after training it on the balanced flights of all earlier years.
+
+    A year has a row if the years before it hold both cancelled and flown flights. All years' training rows are drawn in
+    the same passes, and their trees are fitted side by side.
+    """
+    learner = CANCELLATION_TREE.learner
+    drawn = with_content_draw(model_frame(spark, data_dir, joined), SEED)
+    rows = drawn.select(*learner.features, F.col(CANCELLATION_TREE.label).alias("actual"), "draw")
+    years_of_classes = [row[1] for row in rows.groupBy("actual").agg(F.collect_set("year")).collect()]
+    both_seen = max(map(min, years_of_classes)) if len(years_of_classes) == 2 else math.inf
+    tested = sorted({year for years in years_of_classes for year in years if year > both_seen})
+
+    folds = rows.withColumn("tested", F.explode(F.lit(tested).cast("array<int>"))).where("year < tested")
+    balanced = sampling.with_roles(folds, "actual", sampling.balanced, by=["tested"])
+    train = materialize(balanced.where(F.col("role") != sampling.UNUSED), "training-rows")
+
+    def test(year: int) -> DataFrame:
+        model = learner.fit(train.where(F.col("tested") == year), SEED)
+        return trees.score(rows.where(F.col("year") == year), model)
+
+    scored = stack([trees.score(rows, None), *run_together(spark, *[partial(test, year) for year in tested])])
+    scores = materialize(scored.select("year", "actual", "probability", "predicted"), "scores")
+    sizes = train.groupBy(F.col("tested").alias("year")).agg(F.count("*").alias("n_train"))
+    counts = metrics.outcome_counts(scores, by=["year"]).withColumns(metrics.class_measures(1))
+    measured = sizes.join(counts, "year").join(metrics.roc_auc(scores, "probability", by=["year"]), "year")
+    totals = ["n_train", "n_positive + n_negative AS n_test", "n_positive AS n_cancelled"]
+    return measured.selectExpr("year", *totals, *counts.drop("year").columns, "auc")
 
 
 def cancellation_balance_comparison(spark: SparkSession, data_dir: str, joined: str | None = None) -> DataFrame:
@@ -164,13 +249,20 @@ def cancellation_balance_comparison(spark: SparkSession, data_dir: str, joined:
 
 
 def cancellation_feature_screening(
-    spark: SparkSession, data_dir: str, min_leaf_rows: int = 1, joined: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    min_leaf_rows: int = 1,
+    joined: str | None = None,
+    partitions: int | None = None,
+    max_training_rows: int = 5_000_000,
 ) -> DataFrame:
     """Rank schedule, weather and carrier features by their importance in a fully grown cancellation tree.
 
-    Such a tree grows with its rows. For billions of flights, ``min_leaf_rows`` keeps it within memory.
+    Such a tree grows with its rows and has to fit in one machine's memory. It learns from 70% of the flights, or from
+    a random ``max_training_rows`` of these if there are more. Raise ``min_leaf_rows`` along with that bound.
     """
-    learner = Learner((*FEATURES, "indicators"), _GREATEST_DEPTH, min_leaf_rows)
+    features = (*FEATURES, "indicators")
+    learner = Learner(features, _GREATEST_DEPTH, min_leaf_rows, partitions=partitions, max_rows=max_training_rows)
     screening = Experiment("screening", "is_cancelled", hold_out(30), learner)
     frame = with_content_draw(model_frame(spark, data_dir, joined), SEED)
     levels = indicator_levels(frame, "uniquecarrier")
@@ -187,18 +279,27 @@ def cancellation_batch_scoring(
 
     ``model`` is the folder that ``cancellation_tree`` saved. Without it, that tree is trained and saved first.
     """
-    frame = model_frame(spark, data_dir, joined)
-    if model:
-        loaded = PipelineModel.load(model)
-    else:
-        frame, trained = with_content_draw(frame, SEED), scratch_path(spark, CANCELLATION_TREE.name)
-        _, fitted = _train(frame, CANCELLATION_TREE)
-        _save(fitted, trained)
-        loaded = PipelineModel.load(trained) if fitted else None
-    labelled = frame.select(*FLIGHT_IDENTITY, *_SHALLOW_TREE.features, F.col(CANCELLATION_TREE.label).alias("actual"))
-    predictions = _predictions(labelled, loaded)
-    write(predictions, output or scratch_path(spark, "predictions"), "csv")
-    return predictions
+    return _score_with_saved(model_frame(spark, data_dir, joined), CANCELLATION_TREE, model, output)
+
+
+def weather_cause_batch_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None, joined: str | None = None
+) -> DataFrame:
+    """Score cancelled flights with a saved weather-cause tree, and write how likely weather was the cause.
+
+    ``model`` is the folder that ``weather_cause_tree`` saved, from these flights or any others. Without it, that tree
+    is trained and saved first.
+    """
+    return _score_with_saved(model_frame(spark, data_dir, joined), WEATHER_CAUSE_TREE, model, output)
+
+
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, trained_by: str, model: str, output: str, joined: str | None = None
+) -> DataFrame:
+    """Score flights with the ``model`` that any of the six training jobs saved; ``trained_by`` names that job."""
+    if trained_by not in _SAVED_EXPERIMENTS:
+        raise ValueError(f"trained_by must be one of {', '.join(_SAVED_EXPERIMENTS)}")
+    return _score_with_saved(model_frame(spark, data_dir, joined), _SAVED_EXPERIMENTS[trained_by], model, output)
 
 
 def tree_rules(spark: SparkSession, data_dir: str, models: str | None = None, joined: str | None = None) -> DataFrame:
@@ -303,9 +404,24 @@ def _save(model: PipelineModel | None, location: str) -> None:
         model.write().overwrite().save(location)
 
 
-def _predictions(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    probability = F.col("probability")
-    both = [(1 - probability).alias("probability_not_cancelled"), probability.alias("probability_cancelled")]
+def _score_with_saved(frame: DataFrame, experiment: Experiment, model: str | None, output: str | None) -> DataFrame:
+    spark, frame = frame.sparkSession, _population(frame, experiment)
+    if model:
+        frame, loaded = materialize(frame, "model-frame"), PipelineModel.load(model)
+    else:
+        frame, trained = with_content_draw(frame, SEED), scratch_path(spark, experiment.name)
+        _, fitted = _train(frame, experiment)
+        _save(fitted, trained)
+        loaded = PipelineModel.load(trained) if fitted else None
+    labelled = frame.select(*FLIGHT_IDENTITY, *experiment.learner.features, F.col(experiment.label).alias("actual"))
+    predictions = _predictions(labelled, loaded, experiment)
+    write(predictions, output or scratch_path(spark, "predictions"), "csv")
+    return predictions
+
+
+def _predictions(rows: DataFrame, model: PipelineModel | None, experiment: Experiment) -> DataFrame:
+    probability, outcome = F.col("probability"), experiment.outcome
+    both = [(1 - probability).alias(f"probability_not_{outcome}"), probability.alias(f"probability_{outcome}")]
     return trees.score(rows, model).select(*rows.columns, "predicted", *both)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from airside.operators import sampling, trees
 from airside.plans import features, models
+from airside.plans.flights import flights_with_weather
 from airside.sources.tables import local_table
 from tests import brute_force, odd_rows
 from tests.compare import assert_same_rows
@@ -138,7 +139,81 @@ def test_saved_model_scores_like_the_training_job(spark, stormy_dir, stored, run
 def test_cause_tree_writes_the_predictions_of_its_reloaded_model(stored, run):
     expected = sorted(row.probability for row in run("weather_cause_tree").collect())
     written = read_csv_folder(f"{stored}/weather_cause_tree/predictions")
-    assert sorted(float(row["probability_cancelled"]) for row in written) == expected
+    assert sorted(float(row["probability_weather"]) for row in written) == expected
+
+
+def test_saved_cause_tree_scores_unseen_flights_too(spark, stormy_dir, odd_dir, stored, run, output, monkeypatch):
+    expected = run("weather_cause_tree").drop("role").withColumnRenamed("probability", "probability_weather")
+    assert_same_rows(models.weather_cause_batch_scoring(spark, stormy_dir).select(*expected.columns), expected)
+    monkeypatch.setattr(trees.Learner, "fit", lambda *_: pytest.fail("a model was fitted"))
+    unseen = models.weather_cause_batch_scoring(spark, odd_dir, output, f"{stored}/weather_cause_tree/model").collect()
+    assert len(unseen) == len(read_csv_folder(output)) == 3
+    assert all(row.probability_weather + row.probability_not_weather == 1 and row.actual == 1 for row in unseen)
+
+
+def test_any_saved_model_can_score(spark, stormy_dir, stored, run, output):
+    name = "weather_delay_forest"
+    expected = run(name).drop("role").withColumnRenamed("probability", "probability_weather_delayed")
+    scored = models.saved_model_scoring(spark, stormy_dir, name, f"{stored}/{name}/model", output)
+    assert_same_rows(scored.select(*expected.columns), expected)
+
+
+def test_depth_tasks_and_the_bound_on_rows_are_settings(spark):
+    rng = random.Random(3)
+    rows = [(rng.random(), rng.randrange(2)) for _ in range(2000)]
+    drawn = sampling.with_content_draw(local_table(spark, rows, "x double, actual int"), 1)
+    forest = models.WEATHER_DELAY_FOREST.tuned(features=("x",), trees=2, max_depth=9, partitions=3).learner
+    assert [tree.depth for tree in forest.fit(drawn, 1).stages[-1].trees] == [9, 9]
+    whole, bounded = (trees.Learner(("x",), 30, max_bins=2000, max_rows=n).fit(drawn, 1).stages[-1] for n in (None, 50))
+    assert bounded.numNodes < 100 < whole.numNodes and whole.getCacheNodeIds()
+
+
+def test_a_backtest_learns_from_earlier_years_only(spark, tables):
+    # Nothing is cancelled in 2019, windy flights are in 2020 and 2021, and calm ones in 2022.
+    calm, windy, flights = 100, 200, []
+    for year, cancelled_at in ((2019, None), (2020, windy), (2021, windy), (2022, calm), (2023, None)):
+        for time in [calm] * 60 + [windy] * (20 if cancelled_at else 0):
+            outcome = {"crs_dep_time": time, "cancelled": float(time == cancelled_at)}
+            flights.append(odd_rows.later_flight(fl_date=f"{year}-01-01", **outcome))
+    answers = [odd_rows.response([f"{year}-01-01T01:00", f"{year}-01-01T02:00"]) for year in range(2019, 2024)]
+    data_dir = tables(
+        flights_recent=flights,
+        weather_responses=odd_rows.numbered("response_id", answers),
+        origin_coordinates=odd_rows.TABLES["origin_coordinates"],
+    )
+    assert sorted(map(tuple, models.cancellation_yearly_backtest(spark, data_dir).collect())) == [
+        (2021, 40, 80, 20, 20, 0, 0, 60, 1.0, 1.0, 1.0, 1.0),
+        (2022, 80, 80, 60, 0, 20, 60, 0, 0.0, 0.0, 0.0, 0.0),
+        (2023, 200, 60, 0, 0, 60, 0, 0, 0.0, 0.0, 0.0, None),
+    ]
+
+
+@pytest.fixture(scope="module")
+def large_join(spark, large_dir, tmp_path_factory) -> str:
+    joined = str(tmp_path_factory.mktemp("joined"))
+    flights_with_weather(spark, large_dir, joined)
+    return joined
+
+
+@pytest.mark.parametrize(
+    "name, least_auc",
+    [
+        ("cancellation_tree", 0.68),
+        ("weather_cause_tree", 0.8),
+        ("weather_cancellation_tree", 0.78),
+        ("weather_delay_tree", 0.6),
+        ("weather_delay_forest", 0.72),
+        ("weather_cancellation_forest", 0.75),
+    ],
+)
+def test_held_out_quality_on_the_sample_tables(spark, large_dir, large_join, output, name, least_auc):
+    getattr(models, name)(spark, large_dir, output, large_join)
+    assert float(read_csv_folder(f"{output}/report/roc_auc")[0]["auc"]) >= least_auc
+
+
+def test_backtest_quality_on_the_sample_tables(spark, large_dir, large_join):
+    years = models.cancellation_yearly_backtest(spark, large_dir, large_join)
+    assert min(row.auc for row in years.where("n_train >= 1000 AND n_cancelled >= 200").collect()) > 0.66
 
 
 def test_following_the_rules_gives_each_row_its_probability(explained):
@@ -211,6 +286,8 @@ def uneventful_dir(spark, tmp_path_factory) -> str:
         "weather_delay_forest",
         "cancellation_balance_comparison",
         "cancellation_batch_scoring",
+        "cancellation_yearly_backtest",
+        "weather_cause_batch_scoring",
         "tree_partial_dependence",
     ],
 )
