@@ -7,6 +7,7 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -88,7 +89,9 @@ def text_of(markup: Column) -> Column:
     """What a reader sees: tags removed, entities decoded and outer white space trimmed."""
 
     def decode_entities(texts: pa.Array) -> pa.Array:
-        return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+        has_entity = pc.match_substring(texts, "&").fill_null(False)
+        decoded = pa.array(map(html.unescape, texts.filter(has_entity).to_pylist()), texts.type)
+        return pc.replace_with_mask(texts, has_entity, decoded)
 
     return strip(F.arrow_udf(decode_entities, StringType())(F.regexp_replace(markup, _ANY_TAG, "")))
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions import delimited, documents
+from airside.functions.arrays import let
 from airside.functions.markup import Selector, find, find_all, rendered, text_of
 from airside.functions.numbers import parse_exact
 from airside.functions.text import strip
@@ -16,6 +17,7 @@ from airside.schemas import EXPORTED_COMMENTS
 
 # The elements of a review page, and the mark that opens the text of a verified review.
 _REVIEW_LIST = Selector("article", "comp_reviews-airline")
+_PAGINATION = Selector("article", "comp_reviews-pagination")
 _RATING = Selector("div", "rating-10")
 _TITLE = Selector("h2", "text_header")
 _AUTHOR = Selector("span", "name", attribute="itemprop", exact=True)
@@ -23,6 +25,7 @@ _REVIEW_TEXT = Selector("div", "text_content")
 _RATINGS_TABLE = Selector("table", "review-ratings")
 _RATINGS_VALUE = Selector("td", "review-value")
 _VERIFIED_MARK = "✅ Trip Verified "
+_REVIEW_ADDRESS = r"/airline-reviews/([^/]+)(?:/page/(\d+))?/?\z"
 
 # The entries of an award page and their headings. One year's page opens with entries in a larger layout.
 _ENTRY = Selector("div", "row mb-2 awards-list", exact=True)
@@ -42,6 +45,21 @@ def review_list() -> Column:
     return find(rendered(F.col("body")), _REVIEW_LIST)
 
 
+def describe_fetches(fetches: DataFrame) -> DataFrame:
+    """The fetches of review pages with ``airline``, ``page``, ``has_list`` and the ``last_page`` that each tells of."""
+    airline, number = (F.nullif(F.regexp_extract("path", _REVIEW_ADDRESS, group), F.lit("")) for group in (1, 2))
+    page = F.coalesce(number, F.lit("1")).try_cast("int")
+    addressed = fetches.withColumns({"airline": airline, "page": page}).dropna(subset=["airline", "page"])
+
+    def describe(markup: Column) -> Column:
+        numbers = F.regexp_extract_all(find(markup, _PAGINATION), F.lit(r">\s*(\d+)\s*<"), 1).try_cast("array<int>")
+        return F.struct(find(markup, _REVIEW_LIST).isNotNull().alias("has_list"), F.array_max(numbers).alias("named"))
+
+    described = addressed.withColumn("shown", let(rendered(F.col("body")), describe))
+    last_page = F.coalesce("shown.named", F.when(F.col("shown.has_list"), 1))
+    return described.select("fetch_id", "airline", "page", "shown.has_list", last_page.alias("last_page"))
+
+
 def parse_review_pages(pages: DataFrame) -> DataFrame:
     """One row per review in each page's list. Look-alike elements outside the list are ignored."""
 

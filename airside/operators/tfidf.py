@@ -15,11 +15,12 @@ from airside.operators.voice import POSTS, REVIEWS
 
 MODEL_KEY = ("code", "kind")
 VOCABULARY_SIZE = 50
+BORROWED_MODELS = {REVIEWS: POSTS}
 
 
 def model_kind() -> Column:
     """The kind of model that scores a document. Reviews have none of their own and borrow the posts'."""
-    return F.when(F.col("kind") == REVIEWS, POSTS).otherwise(F.col("kind"))
+    return F.coalesce(*[F.when(F.col("kind") == kind, lender) for kind, lender in BORROWED_MODELS.items()], "kind")
 
 
 def fit_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:

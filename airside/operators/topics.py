@@ -3,12 +3,13 @@
 All models are fitted together. Each pass reads the documents once, wherever they lie, and sums a few
 numbers per vocabulary term, so neither many carriers nor one dominant carrier slows it down. Only the
 parameters leave the executors: models times vocabulary size times topics, whatever the number of texts.
+Models whose parameters are too many to be sent to every task at once are worked through in groups.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from airside.functions import dirichlet
+from airside.operators.rows import stack
 from airside.operators.tfidf import MODEL_KEY, VOCABULARY_SIZE, Vectoriser, fit_vocabulary, model_kind
 from airside.schemas import ddl
 from airside.sources.scratch import materialize
@@ -32,7 +34,7 @@ cloudpickle.register_pickle_by_value(dirichlet)
 N_TOPICS = 5
 SEED = 42
 PASSES = 10
-MAX_TERMS_OF_ALL_MODELS = 1_000_000
+TERMS_PER_GROUP = 1_000_000
 
 # Sums are taken in whole multiples of this unit. Integer addition gives the same result in any order, so
 # the fitted models do not depend on partitioning or on retried tasks.
@@ -73,14 +75,15 @@ class TopicModel:
         weights = self.weights(topic)
         return ", ".join(sorted(weights, key=lambda term: (weights[term], term)))
 
-    def titled(self, spellings: Mapping[str, str] | None = None) -> TopicModel:
+    def titled(self, spellings: Mapping[str, str] | None = None, left_out: Collection[str] = ()) -> TopicModel:
         """Name each topic after its two leading words, or more where needed to tell it from the others.
 
-        ``spellings`` gives readable words for stems. Titles hold only letters and spaces.
+        ``spellings`` gives readable words for stems, and the stems ``left_out`` name no topic. Titles hold only
+        letters and spaces.
         """
         titles: list[str] = []
         for topic in range(self.pseudo_counts.shape[1]):
-            stems = " ".join(self.leading_terms(topic)).split(" ")
+            stems = [stem for stem in " ".join(self.leading_terms(topic)).split(" ") if stem not in left_out]
             spelled = ("".join(filter(str.isalpha, (spellings or {}).get(stem, stem))).capitalize() for stem in stems)
             words = [word for word in dict.fromkeys(spelled) if word]
             candidates = [f"{' '.join(words[:n])} and {words[n]}" for n in range(1, min(len(words), topic + 2))]
@@ -105,7 +108,7 @@ class TopicModels:
         seed: int = SEED,
         passes: int = PASSES,
     ) -> TopicModels:
-        """Fit a vocabulary and a model per code and kind. ``documents`` is read three times."""
+        """Fit a vocabulary and a model per code and kind. ``documents`` is read twice, and once per group."""
         spark = documents.sparkSession
         in_order = F.sort_array(F.collect_list(F.struct("term", "idf")))
         vocabularies = fit_vocabulary(documents, vocabulary_size).groupBy(*MODEL_KEY).agg(
@@ -116,21 +119,20 @@ class TopicModels:
             nearly_flat = np.random.RandomState(seed).gamma(100.0, 0.01, (len(terms), n_topics))
             return TopicModel(code, kind, terms, idf, nearly_flat)
 
-        found = _collect_models(vocabularies, vocabulary_size)
-        current = cls(spark, [unfitted(**row) for row in found])
-        if current.models:
-            weighted = current._vectoriser.with_vector(documents)
+        fitted = []
+        for group in cls(spark, [unfitted(**row) for row in vocabularies.toArrow().to_pylist()])._groups:
+            weighted = group._vectoriser.with_vector(documents)
             vectors = materialize(weighted.select("vector.slot", "vector.weight"), "vectors")
             for _ in range(passes):
-                current = current._refitted(vectors)
-        return cls(spark, [model.titled() for model in current.models])
+                group = group._refitted(vectors)
+            fitted += [model.titled() for model in group.models]
+        return cls(spark, fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> TopicModels:
         """The models saved at ``location``, which must exist: scoring without models would drop every text."""
         saved = spark.read.schema(ddl(_SAVED)).parquet(location).fillna("", ["code"])
-        largest = saved.agg(F.max(F.size("terms"))).first()[0]
-        rows = _collect_models(saved, largest or 1)
+        rows = saved.toArrow().to_pylist()
         return cls(spark, [TopicModel(**row | {"pseudo_counts": np.array(row["pseudo_counts"])}) for row in rows])
 
     def save(self, location: str) -> None:
@@ -149,12 +151,38 @@ class TopicModels:
         columns = "code string, kind string, topic int, position int, term string, weight double, title string"
         return local_table(self.spark, rows, columns)
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def unmodelled(self, documents: DataFrame) -> DataFrame:
+        """The documents that none of the models scores."""
+        keys = local_table(self.spark, [(m.code, m.kind) for m in self.models], "code string, model_kind string")
+        unmatched = documents.withColumn("model_kind", model_kind()).join(keys, keys.columns, "left_anti")
+        return unmatched.select(*documents.columns)
+
+    def score(self, documents: DataFrame, keep_unmodelled: bool = False) -> DataFrame:
         """Add ``mixture``, the strongest ``topic_no``, its ``topic`` title and its ``keywords``.
 
-        Documents without a model are left out. Those without vocabulary terms get equal shares, and ties
-        go to the lowest topic number. Nothing is shuffled.
+        Documents without vocabulary terms get equal shares, and ties go to the lowest topic number. Documents without
+        a model are left out, or else treated likewise, with null title and keywords. Nothing is shuffled.
         """
+        first, *others = self._groups or [self]
+        rest = documents
+        for group in others:
+            rest = group.unmodelled(rest)
+        scored = first._scored(rest, "left" if keep_unmodelled else "inner")
+        return stack([scored, *[group._scored(documents, "inner") for group in others]])
+
+    @cached_property
+    def _groups(self) -> list[TopicModels]:
+        """The models in groups of at most ``TERMS_PER_GROUP`` terms; a larger model is a group of its own."""
+        groups, room = [], 0
+        for model in self.models:
+            if len(model.terms) > room:
+                groups.append([])
+                room = TERMS_PER_GROUP
+            groups[-1].append(model)
+            room -= len(model.terms)
+        return [TopicModels(self.spark, group) for group in groups]
+
+    def _scored(self, documents: DataFrame, how: str) -> DataFrame:
         affinity = self.spark.sparkContext.broadcast(self._affinity)
         infer = dirichlet.infer
 
@@ -171,7 +199,7 @@ class TopicModels:
         mixture = F.arrow_udf(mixtures, ArrayType(DoubleType()))("vector.slot", "vector.weight")
         mixed = self._vectoriser.with_vector(documents).withColumns({"mixture": mixture, "model_kind": model_kind()})
         strongest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-        return mixed.join(labels, ["code", "model_kind"]).select(
+        return mixed.join(labels, ["code", "model_kind"], how).select(
             *documents.columns,
             "mixture",
             strongest.alias("topic_no"),
@@ -215,12 +243,3 @@ class TopicModels:
         per_model = np.split(counts, np.cumsum([len(model.terms) for model in self.models])[:-1])
         refitted = [replace(model, pseudo_counts=own) for model, own in zip(self.models, per_model)]
         return TopicModels(self.spark, refitted)
-
-
-def _collect_models(models: DataFrame, vocabulary_size: int) -> list[dict]:
-    """Fetch one row per model, provided that their parameters are few enough to be sent to every task."""
-    most_models = MAX_TERMS_OF_ALL_MODELS // vocabulary_size
-    rows = models.limit(most_models + 1).toArrow().to_pylist()
-    if len(rows) > most_models:
-        raise ValueError(f"More than {most_models} models at once; divide the carriers among several runs")
-    return rows

@@ -56,7 +56,8 @@ def clean_reviews(first_copies: DataFrame, carriers: DataFrame) -> DataFrame:
 
     Reviews come without an ``id``. Theirs is a hash of what identifies them, and so the same in every run.
     """
-    complete = first_copies.dropna(subset=list(AIRLINE_REVIEWS)).where(is_readable("title") & is_readable("review"))
+    required = [name for name in AIRLINE_REVIEWS if name in first_copies.columns]
+    complete = first_copies.dropna(subset=required).where(is_readable("title") & is_readable("review"))
     dated = complete.withColumn("day", only_if(parse_written_day(F.col("published_date")), lambda day: day.isNotNull()))
     described = dated.withColumns(
         {

@@ -14,7 +14,7 @@ from airside.functions.arrays import let
 from airside.functions.dates import epoch_seconds, parse_second
 from airside.operators import pages
 from airside.operators.carriers import with_code
-from airside.operators.joins import join_lookup
+from airside.operators.joins import broadcast_if_small, join_lookup
 from airside.operators.rows import first_per_key, in_batches, stack
 from airside.operators.threads import resolve_threads
 from airside.operators.voice import COMMENTS, POSTS
@@ -43,6 +43,7 @@ _BOT = "AutoModerator"
 _A_SUNDAY = dt.datetime(1970, 1, 4)
 _WEEK_SECONDS = 7 * 24 * 60 * 60
 _BREAKPOINTS = "_breakpoints"
+_START = "_start"
 
 
 def forum_weekly_pull(
@@ -65,13 +66,19 @@ def forum_weekly_pull(
     n_runs = (_in_utc(until or run_time) - first_run).days // 7 + 1 if run_time else None
     requested = {str(first_run.date() + dt.timedelta(weeks=week)) for week in range(n_runs or 0)}
 
-    def latest(table: str) -> DataFrame:
-        return first_per_key(read_table(spark, data_dir, table), ["id"], F.desc("arrival_no"))
+    def latest(deliveries: DataFrame, of_interest: DataFrame) -> DataFrame:
+        """The latest copy of each id. Chosen runs only shuffle the ids that have a copy of interest."""
+        if run_time:
+            deliveries = deliveries.join(broadcast_if_small(of_interest.select("id").distinct()), "id", "left_semi")
+        return first_per_key(deliveries, ["id"], F.desc("arrival_no"))
 
-    posts = with_code(latest("forum_posts"), read_table(spark, data_dir, "carriers"), "subreddit", "left_semi")
+    all_posts, all_comments = (read_table(spark, data_dir, table) for table in ("forum_posts", "forum_comments"))
     run_dates = _run_dates(first_run, n_runs)
+    posts = latest(all_posts, all_posts.where(F.size(run_dates) > 0))
+    posts = with_code(posts, read_table(spark, data_dir, "carriers"), "subreddit", "left_semi")
     discussed = posts.where(F.col("comment_count") > 0).select(F.col("id").alias("post_id"), run_dates.alias("runs"))
-    by_people = latest("forum_comments").where(F.col("username") != _BOT)
+    replies = latest(all_comments, all_comments.join(discussed, "post_id", "left_semi"))
+    by_people = replies.where(F.col("username") != _BOT)
     comments = join_lookup(by_people, discussed.where(F.size("runs") > 0), ["post_id"], "inner")
     pulled = {
         POSTS: posts.withColumn("run_date", F.explode(run_dates)),
@@ -123,9 +130,12 @@ def forum_history_backfill(
     """Append the posts dated ``start`` or later to a CSV archive in ``batches``, and return the archive.
 
     After each batch the archive records its last arrival number as a breakpoint. A new run continues
-    behind the last breakpoint, and writes over a batch that was begun but not recorded.
+    behind the last breakpoint, and writes over a batch that was begun but not recorded. The breakpoints only hold
+    for the ``start`` with which the archive began, so another one is refused.
     """
-    archive = output or scratch_path(spark, "post-archive")
+    archive, since = output or scratch_path(spark, "post-archive"), f"{_in_utc(start):%Y-%m-%dT%H%M%S}"
+    if other_starts := set(folders.children(spark, f"{archive}/{_START}")) - {since}:
+        raise ValueError(f"{archive} holds the posts from {other_starts.pop()} on; another start needs a new output")
     breakpoints = [int(name) for name in folders.children(spark, f"{archive}/{_BREAKPOINTS}")]
     posted = parse_second(F.col("date"))
     due = read_table(spark, data_dir, "forum_posts").where(posted >= _clock_time(start))
@@ -135,6 +145,8 @@ def forum_history_backfill(
     records = renamed.withColumn("created_utc", epoch_seconds(posted)).select(*ARCHIVED_POSTS)
     for last_arrival_no, batch in in_batches(records, "arrival_no", batches):
         write(batch, f"{archive}/batch={len(breakpoints)}", "csv")
+        if not breakpoints:
+            folders.touch(spark, f"{archive}/{_START}/{since}")
         folders.touch(spark, f"{archive}/{_BREAKPOINTS}/{last_arrival_no}")
         breakpoints.append(last_arrival_no)
 

@@ -1,22 +1,35 @@
-"""Airline reviews: extracting them from pages, and merging repeated deliveries."""
+"""Airline reviews: planning their crawl, extracting and scoring them, and merging repeated deliveries."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.functions.dates import parse_written_day
 from airside.operators import pages
-from airside.operators.rows import in_batches
-from airside.operators.voice import REVIEW_KEY
-from airside.schemas import AIRLINE_REVIEWS
+from airside.operators.rows import first_per_key, in_batches
+from airside.operators.topics import TopicModels
+from airside.operators.voice import POSTS, REVIEW_KEY, REVIEWS, clean_reviews
+from airside.plans.topics import publish_dated, score_with_saved, stored_with_kinds
+from airside.plans.voice import CustomerTexts
+from airside.schemas import AIRLINE_REVIEWS, YEAR_MONTH
 from airside.session import run_together
 from airside.sources import files
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import write
-from airside.sources.tables import read_landed, read_stored, read_table
+from airside.sources.tables import read_landed, read_stored, read_table, spread_if_small
 from airside.sources.upsert import upsert
 
-__all__ = ["review_pages_extract", "review_pages_folder_extract", "review_refetch_plan", "reviews_incremental_merge"]
+__all__ = [
+    "review_pages_extract",
+    "review_pages_folder_extract",
+    "review_pages_to_sentiment",
+    "review_refetch_plan",
+    "review_crawl_plan",
+    "reviews_incremental_merge",
+]
 
 _FIRST_COPY = ("arrival_no", "rating", "verified", "review", "recommend")
 _MERGED = {name: AIRLINE_REVIEWS[name] for name in ("arrival_no", *REVIEW_KEY, *_FIRST_COPY)} | {
@@ -46,6 +59,66 @@ def _extract_reviews(review_pages: DataFrame, output: str) -> DataFrame:
     return reviews
 
 
+def review_pages_to_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    models: str | None = None,
+    pages_folder: str | None = None,
+    run_date: dt.date | None = None,
+) -> DataFrame:
+    """Turn review pages into each review's topic, keywords and sentiment, and publish dated CSV files.
+
+    The pages are the landed ones, or those under ``pages_folder``. A review counts once, by its first copy. ``models``
+    is the folder saved by ``topic_models_train``; without it, the posts' models are trained and saved first. The
+    extracted reviews go to ``extracted``, and a rerun replaces only its own ``run_date`` under ``scored``.
+    """
+    output, texts = output or scratch_path(spark, "review-sentiment"), CustomerTexts(spark, data_dir)
+
+    def train() -> str:
+        location = scratch_path(spark, "topic-models")
+        TopicModels.fit(materialize(texts.documents([POSTS]), "documents")).save(location)
+        return location
+
+    def extract() -> tuple[DataFrame, set[tuple[str, str]]]:
+        if pages_folder:
+            review_pages = files.read_files(spark, pages_folder, "*.html")
+        else:
+            review_pages = read_landed(spark, data_dir, "review_page")
+        extracted = _extract_reviews(review_pages, f"{output}/extracted")
+        first_copies = first_per_key(extracted, REVIEW_KEY, "file_id", "position")
+        clean = clean_reviews(first_copies, read_table(spark, data_dir, "carriers"))
+        reviews = clean.select("file_id", "position", "date", "code", "content", F.lit(REVIEWS).alias("kind"))
+        return stored_with_kinds(texts.lexicon.normalise(reviews, "content", "content"))
+
+    saved, (documents, kinds) = run_together(spark, lambda: models or train(), extract)
+    scored = score_with_saved(texts, documents, kinds, saved)
+    published = scored.select(*documents.columns, "topic", "keywords", "sentiment")
+    return publish_dated(published, f"{output}/scored", run_date).drop("kind")
+
+
+def review_crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages that the crawl of each airline's reviews still lacks, those never fetched included.
+
+    An airline has as many pages as the latest fetch that shows a pagination or a list of reviews says: one, if the list
+    stands alone. Without such a fetch, ``last_page`` is null and only page 1 is planned. A page is lacking until some
+    fetch of it has brought a list, even an empty one.
+    """
+    fetches = spread_if_small(read_table(spark, data_dir, "review_fetches"), data_dir, ["review_fetches"], "fetch_id")
+    told = F.when(F.col("last_page").isNotNull(), F.struct("fetch_id", "last_page"))
+    per_page = pages.describe_fetches(fetches).groupBy("airline", "page").agg(
+        F.count("*").alias("n_fetches"),
+        F.max("fetch_id").alias("last_fetch_id"),
+        F.bool_or("has_list").alias("has_list"),
+        F.max(told).alias("told"),
+    )
+    fetched = materialize(per_page, "fetched-pages")
+    extents = fetched.groupBy("airline").agg(F.max("told")["last_page"].alias("last_page"))
+    wanted = extents.withColumn("page", F.explode(F.sequence(F.lit(1), F.greatest("last_page", F.lit(1)))))
+    lacking = wanted.join(fetched, ["airline", "page"], "left").where("has_list IS NOT TRUE")
+    return lacking.select("airline", "page", "last_page", F.zeroifnull("n_fetches").alias("n_fetches"), "last_fetch_id")
+
+
 def review_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the review pages of which no fetch brought a list of reviews, so that they can be fetched again."""
     fetches = read_landed(spark, data_dir, "review_page").groupBy("path").agg(
@@ -60,19 +133,21 @@ def review_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_reviews(delivery: DataFrame, table: str) -> None:
     """Merge a delivery into the table of first copies. Deliveries may come in any order, and more than once.
 
-    The table is filed by the year in ``published_date``, so a weekly delivery rewrites little of it.
+    The table is filed by the year and month of ``published_date``, both 0 if that is no date, so a late review
+    rewrites one month.
     """
-    year = F.coalesce(F.regexp_extract("published_date", r"\d{4}\z", 0).try_cast("int"), F.lit(0))
-    copies = delivery.withColumn("last_arrival_no", F.col("arrival_no")).select(*_MERGED, year.alias("year"))
+    day = parse_written_day(F.col("published_date"))
+    filed = [F.zeroifnull(F.year(day)).alias("year"), F.zeroifnull(F.month(day)).alias("month")]
+    copies = delivery.withColumn("last_arrival_no", F.col("arrival_no")).select(*_MERGED, *filed)
 
     def combine(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("year", *REVIEW_KEY).agg(
+        merged = rows.groupBy(*YEAR_MONTH, *REVIEW_KEY).agg(
             F.min_by(F.struct(*_FIRST_COPY), "arrival_no").alias("first"),
             F.max("last_arrival_no").alias("last_arrival_no"),
         )
         return merged.select("*", "first.*").select(*rows.columns)
 
-    upsert(delivery.sparkSession, copies, table, ["year"], combine)
+    upsert(delivery.sparkSession, copies, table, list(YEAR_MONTH), combine)
 
 
 def merged_reviews(spark: SparkSession, table: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.text import stems, words
-from airside.operators.rows import first_per_key
-from airside.operators.tfidf import MODEL_KEY, model_kind
+from airside.operators.rows import first_per_key, stack
+from airside.operators.tfidf import BORROWED_MODELS, MODEL_KEY
 from airside.operators.topics import TopicModels
 from airside.operators.voice import POSTS
 from airside.plans.voice import FORUM_KINDS, TEXT_TABLES, CustomerTexts, carrier_corpus, sentiment_averages
@@ -18,8 +20,8 @@ from airside.schemas import CUSTOMER_VOICE
 from airside.session import run_together
 from airside.sources import catalog
 from airside.sources.scratch import materialize, scratch_path
-from airside.sources.sinks import write, write_parquet
-from airside.sources.tables import local_table, read_stored
+from airside.sources.sinks import replace_partitions, write, write_parquet
+from airside.sources.tables import local_table, read_located, read_stored, read_table, spread_if_small
 
 __all__ = [
     "topic_models_train",
@@ -27,6 +29,8 @@ __all__ = [
     "topic_sentiment_summary",
     "topic_titles_generated",
     "corpus_aspect_sentiment",
+    "text_table_aspect_sentiment",
+    "dataset_aspect_sentiment",
     "post_topic_terms",
 ]
 
@@ -35,8 +39,8 @@ log = logging.getLogger(__name__)
 LANDING_NAMESPACE = "airside_landing"
 
 _CORPUS = "corpus"
+_DATASET = "dataset"
 _ALL_CARRIERS = "all"
-_LEADING_TERMS = 10
 
 
 def topic_models_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,15 +65,36 @@ def scored_voice(texts: CustomerTexts, models: str | None) -> DataFrame:
 
     ``models`` is a folder of saved models. Without it they are first trained on the posts and comments.
     """
-    documents = materialize(texts.documents(), "documents")
-    spark = documents.sparkSession
+    documents, kinds = stored_with_kinds(texts.documents())
     if models is None:
-        models = scratch_path(spark, "topic-models")
+        models = scratch_path(documents.sparkSession, "topic-models")
         TopicModels.fit(documents.where(F.col("kind").isin(*FORUM_KINDS))).save(models)
-    saved = TopicModels.load(spark, models)
-    for code, kind in sorted(_without_model(documents, saved).select(*MODEL_KEY).distinct().collect()):
-        log.warning("Carrier %s has no model for its %s, which are left out", code, kind)
-    return saved.score(texts.with_sentiment(documents)).select("kind", "arrival_no", *CUSTOMER_VOICE)
+    return score_with_saved(texts, documents, kinds, models).select("kind", "arrival_no", *CUSTOMER_VOICE)
+
+
+def stored_with_kinds(documents: DataFrame) -> tuple[DataFrame, set[tuple[str, str]]]:
+    """Store documents, noting on the way which pairs of code and kind occur."""
+    seen = Observation()
+    pairs = F.to_json(F.collect_set(F.array(*MODEL_KEY))).alias("pairs")
+    stored = materialize(documents.observe(seen, pairs), "documents")
+    return stored, set(map(tuple, json.loads(seen.get["pairs"])))
+
+
+def score_with_saved(texts: CustomerTexts, documents: DataFrame, kinds: set[tuple[str, str]], models: str) -> DataFrame:
+    """Add topics from the saved ``models`` and sentiment, and report the pairs of code and kind that have no model."""
+    saved = TopicModels.load(documents.sparkSession, models)
+    modelled = {(model.code, model.kind) for model in saved.models}
+    for code, kind in sorted(kinds):
+        if (code, BORROWED_MODELS.get(kind, kind)) not in modelled:
+            log.warning("Carrier %s has no model for its %s, which are left out", code, kind)
+    return saved.score(texts.with_sentiment(documents))
+
+
+def publish_dated(scored: DataFrame, location: str, run_date: dt.date | None) -> DataFrame:
+    """Replace the CSV files of ``run_date``, by default today in UTC, and return them as they read back."""
+    folder = f"{location}/run_date={run_date or dt.datetime.now(dt.timezone.utc).date()}"
+    _write_by_carrier(scored, folder)
+    return read_stored(scored.sparkSession, folder, dict(scored.dtypes), "csv").fillna("")
 
 
 def voice_aspect_sentiment(
@@ -90,10 +115,7 @@ def voice_aspect_sentiment(
         namespace = LANDING_NAMESPACE
         catalog.register_inputs(spark, data_dir, namespace, TEXT_TABLES.values())
     scored = scored_voice(CustomerTexts(spark, data_dir, namespace), models)
-    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
-    folder = f"{output or scratch_path(spark, 'customer-voice')}/run_date={run_date}"
-    _write_by_carrier(scored, folder)
-    return read_stored(spark, folder, dict(scored.dtypes), "csv").fillna("")
+    return publish_dated(scored, output or scratch_path(spark, "customer-voice"), run_date)
 
 
 def topic_sentiment_summary(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
@@ -102,12 +124,14 @@ def topic_sentiment_summary(spark: SparkSession, data_dir: str, models: str | No
     return scored.groupBy("code", "kind", "topic").agg(F.count("*").alias("n_documents"), *sentiment_averages())
 
 
-def topic_titles_generated(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+def topic_titles_generated(
+    spark: SparkSession, data_dir: str, models: str | None = None, n_terms: int = 10
+) -> DataFrame:
     """Give every topic a short, readable and distinct title from its leading terms.
 
     Models know only stems, such as ``delai``. Each is spelled as the word that the carrier's customers
-    most often use for it. Saved ``models`` are saved again with the new titles; without them, models are
-    trained first.
+    most often use for it. Negators, boosters and function words stay out of titles. Saved ``models`` are
+    saved again with the new titles; without them, models are trained first.
     """
     texts = CustomerTexts(spark, data_dir)
 
@@ -122,7 +146,8 @@ def topic_titles_generated(spark: SparkSession, data_dir: str, models: str | Non
     spellings: dict[str, dict[str, str]] = {model.code: {} for model in fitted.models}
     for code, stem, word in usual_words.join(wanted, ["code", "stem"], "left_semi").collect():
         spellings[code][stem] = word
-    retitled = TopicModels(spark, [model.titled(spellings[model.code]) for model in fitted.models])
+    grammar = texts.lexicon.grammar_stems
+    retitled = TopicModels(spark, [model.titled(spellings[model.code], grammar) for model in fitted.models])
     if models:
         retitled.save(models)
 
@@ -130,7 +155,7 @@ def topic_titles_generated(spark: SparkSession, data_dir: str, models: str | Non
         return ", ".join(" ".join(spellings[code].get(stem, stem) for stem in term.split(" ")) for term in terms)
 
     titles = [
-        (model.code, model.kind, topic, title, spelled(model.code, model.leading_terms(topic)[:_LEADING_TERMS]))
+        (model.code, model.kind, topic, title, spelled(model.code, model.leading_terms(topic)[:n_terms]))
         for model in retitled.models
         for topic, title in enumerate(model.titles)
     ]
@@ -155,39 +180,105 @@ def corpus_aspect_sentiment(
     are saved under ``models`` in the output, and the texts under ``scored``.
     """
     output = output or scratch_path(spark, "corpus-aspects")
-    texts = CustomerTexts(spark, data_dir)
     corpus = carrier_corpus(spark, data_dir).selectExpr("code", "content AS text")
-    english = texts.lexicon.english_only(corpus, "text").withColumn("kind", F.lit(_CORPUS))
-    documents = materialize(texts.lexicon.normalise(english, "text", "content"), "documents")
-    supplied = TopicModels.load(spark, models) if models else TopicModels(spark, [])
-    complete = TopicModels(spark, [*supplied.models, *TopicModels.fit(_without_model(documents, supplied)).models])
-    complete.save(f"{output}/models")
-    scored = complete.score(texts.with_sentiment(documents))
+    scored, _ = _english_aspects(CustomerTexts(spark, data_dir), corpus, _CORPUS, "text", models, f"{output}/models")
     columns = ["code", "text AS content", "content AS normalised", "mixture", "topic_no AS topic", "sentiment"]
     return write_parquet(scored.selectExpr(*columns), f"{output}/scored")
 
 
+def text_table_aspect_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None, n_terms: int = 10
+) -> DataFrame:
+    """Run ``dataset_aspect_sentiment`` for the datasets ``documents`` and ``reviews``, in the same passes."""
+    datasets = {
+        "documents": spread_if_small(read_table(spark, data_dir, "documents"), data_dir, ["documents"], "doc_id"),
+        "reviews": read_table(spark, data_dir, "airline_reviews").select("arrival_no", "review"),
+    }
+    output = output or scratch_path(spark, "dataset-aspects")
+    return _dataset_aspects(CustomerTexts(spark, data_dir), datasets, output, models, n_terms)
+
+
+def dataset_aspect_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    dataset: str,
+    output: str,
+    text_column: str = "content",
+    id_column: str | None = None,
+    models: str | None = None,
+    n_terms: int = 10,
+) -> DataFrame:
+    """Give every English text of any table a topic, that topic's ``n_terms`` leading terms, and a sentiment.
+
+    ``table`` is a location that ends in ``.parquet`` or ``.csv``, or else holds JSON; ``data_dir`` holds the lexicon.
+    The model named ``dataset`` is taken from the saved ``models`` or else trained, and saved under ``models`` in the
+    output. The texts go to ``scored``, and each topic's title, terms and number of texts to ``topics``, by dataset.
+    """
+    if table.endswith(".parquet"):
+        rows = spark.read.parquet(table)
+    else:
+        rows = read_located(spark, table, dict.fromkeys(filter(None, [id_column, text_column]), "string"))
+    identified = rows.select(id_column or F.lit(None).cast("string"), text_column)
+    return _dataset_aspects(CustomerTexts(spark, data_dir), {dataset: identified}, output, models, n_terms)
+
+
+def _dataset_aspects(
+    texts: CustomerTexts, datasets: Mapping[str, DataFrame], output: str, models: str | None, n_terms: int
+) -> DataFrame:
+    named = stack(rows.toDF("id", "text").withColumn("code", F.lit(name)) for name, rows in datasets.items())
+    scored, used = _english_aspects(texts, named, _DATASET, "id", models, f"{output}/models")
+    described = [
+        (model.code, topic, title, model.leading_terms(topic)[:n_terms])
+        for model in used.models
+        if model.kind == _DATASET and model.code in datasets
+        for topic, title in enumerate(model.titles)
+    ]
+    topics = local_table(used.spark, described, "dataset string, topic int, title string, leading_terms array<string>")
+    columns = ["code AS dataset", "id", "content AS normalised", "mixture", "topic_no AS topic"]
+    labelled = scored.selectExpr(*columns, "sentiment").join(topics, ["dataset", "topic"], "left")
+    terms = F.coalesce("leading_terms", F.array()).alias("leading_terms")
+    in_order = labelled.select("dataset", "id", "normalised", "mixture", "topic", terms, "sentiment")
+    result = materialize(in_order, "scored-texts")
+
+    sizes = result.groupBy("dataset", "topic").agg(F.count("*").alias("n_texts"))
+    counted = topics.join(sizes, ["dataset", "topic"], "left").fillna(0, ["n_texts"])
+    report = counted.withColumn("leading_terms", F.array_join("leading_terms", ", ")).repartition("dataset")
+    run_together(
+        used.spark,
+        lambda: replace_partitions(result, f"{output}/scored", "parquet", ["dataset"]),
+        lambda: replace_partitions(report, f"{output}/topics", "csv", ["dataset"]),
+    )
+    return result
+
+
+def _english_aspects(
+    texts: CustomerTexts, rows: DataFrame, kind: str, carried: str, models: str | None, location: str
+) -> tuple[DataFrame, TopicModels]:
+    """Score the English ``text`` of each ``code`` with its saved model or a new one, and save all at ``location``."""
+    english = texts.lexicon.english_only(rows, "text").withColumn("kind", F.lit(kind))
+    normalised = texts.lexicon.normalise(english, "text", "content").select(*MODEL_KEY, carried, "content")
+    documents, spark = materialize(normalised, "documents"), rows.sparkSession
+    supplied = TopicModels.load(spark, models) if models else TopicModels(spark, [])
+    complete = TopicModels(spark, [*supplied.models, *TopicModels.fit(supplied.unmodelled(documents)).models])
+    complete.save(location)
+    return complete.score(texts.with_sentiment(documents), keep_unmodelled=True), complete
+
+
 def post_topic_terms(
-    spark: SparkSession, data_dir: str, output: str | None = None, vocabulary_size: int = 1000
+    spark: SparkSession, data_dir: str, output: str | None = None, vocabulary_size: int = 1000, n_terms: int = 10
 ) -> DataFrame:
-    """Find five topics across all carriers' English posts, save the model, and list their ten leading terms."""
+    """Find five topics across all carriers' English posts, save the model, and list their leading terms."""
     texts = CustomerTexts(spark, data_dir)
     english = texts.lexicon.english_only(texts.clean(POSTS).select("body", "content"), "body")
     pooled = english.select(F.lit(_ALL_CARRIERS).alias("code"), F.lit(POSTS).alias("kind"), "content")
     documents = materialize(texts.lexicon.normalise(pooled, "content", "content"), "documents")
     fitted = TopicModels.fit(documents, vocabulary_size)
     fitted.save(output or scratch_path(spark, "post-topics"))
-    leading = fitted.term_weights().where(F.col("position") <= _LEADING_TERMS)
+    leading = fitted.term_weights().where(F.col("position") <= n_terms)
     return leading.select("topic", "position", "term", "weight")
 
 
-def _without_model(documents: DataFrame, models: TopicModels) -> DataFrame:
-    keys = [(model.code, model.kind) for model in models.models]
-    modelled = local_table(documents.sparkSession, keys, "code string, model_kind string")
-    unmatched = documents.withColumn("model_kind", model_kind()).join(modelled, modelled.columns, "left_anti")
-    return unmatched.select(*documents.columns)
-
-
 def _write_by_carrier(scored: DataFrame, location: str) -> None:
     """Write CSV folders per carrier and kind. The files keep ``code``, so that each is complete by itself."""
     write(scored.withColumn("carrier", F.col("code")), location, "csv", ["carrier", "kind"])

@@ -4,13 +4,25 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from airside.operators.airports import known_coordinates
-from airside.plans import airports, flights, forums, rankings, reviews, voice, weather
+from airside.plans import (
+    airports,
+    disruptions,
+    exploration,
+    features,
+    flights,
+    forums,
+    rankings,
+    reviews,
+    voice,
+    weather,
+)
 from airside.sources.tables import read_table
 from tests import brute_force, odd_rows
 from tests.compare import assert_same_rows, records
@@ -89,6 +101,13 @@ def test_weather_files_are_filed_by_month_and_unreadable_ones_reported(spark, od
     assert [row["path"] for row in read_csv_folder(f"{output}/unreadable")] == ["drop/2024/01.json"] * 5
 
 
+def test_repeated_keys_are_valid_json_and_an_overflowing_number_is_none(spark, tables):
+    body = '[{"rain": 1}, {"rain": 9, "rain": 2, "x": 1, "x": 1}, {"rain": 1e999}]'
+    data_dir = tables(landed_files=[odd_rows.file("weather_json", "2024/01.json", body) | {"file_id": 1}])
+    hours = weather.weather_json_to_parquet(spark, data_dir).collect()
+    assert Counter(row.rain for row in hours) == Counter([1, 2, None])
+
+
 def test_extracted_reviews_are_written_and_counted(spark, data_dir, output):
     extracted = records(reviews.review_pages_extract(spark, data_dir, output))
     assert Counter(
@@ -110,6 +129,28 @@ def test_pages_are_fetched_again_only_if_no_fetch_had_reviews(spark, request, fo
     assert planned and planned == Counter(page["path"] for page in pages if page["path"] not in good)
 
 
+def test_the_crawl_plan_lists_every_page_that_has_brought_no_list(spark, large_dir):
+    last_pages, fetches, got = {}, Counter(), set()
+    for fetch in sorted(read_rows(large_dir, "review_fetches"), key=lambda fetch: fetch["fetch_id"]):
+        if address := re.search(r"/airline-reviews/([^/]+)(?:/page/(\d+))?/?$", fetch["path"]):
+            airline, page, markup = address[1], int(address[2] or 1), brute_force.Page(fetch["body"]).root
+            fetches[airline, page] += 1
+            last_pages.setdefault(airline, None)
+            if markup.first("article", "comp_reviews-airline").tag:
+                got.add((airline, page))
+                last_pages[airline] = 1
+            if links := list(markup.first("article", "comp_reviews-pagination").select("li")):
+                last_pages[airline] = max(int(link.text()) for link in links if link.text().isdigit())
+    expected = [
+        {"airline": airline, "page": page, "last_page": last_page, "n_fetches": fetches[airline, page]}
+        for airline, last_page in last_pages.items()
+        for page in range(1, (last_page or 1) + 1)
+        if (airline, page) not in got
+    ]
+    assert {row["n_fetches"] > 0 for row in expected} == {True, False}
+    assert_same_rows(reviews.review_crawl_plan(spark, large_dir).drop("last_fetch_id"), expected)
+
+
 def test_extracted_rankings_load_as_ranking_files(spark, odd_dir, tmp_path, output):
     extracted = rankings.ranking_pages_extract(spark, odd_dir, str(tmp_path / "files")).drop("file_id")
     documents = sorted(json.loads(path.read_text()) for path in (tmp_path / "files").glob("*.json"))
@@ -139,6 +180,14 @@ def test_bare_deliveries_are_numbered_by_file_time_and_may_use_camel_case(spark,
     assert [row.content.split()[0] for row in voice.posts_clean(spark, str(tmp_path)).collect()] == ["First"]
 
 
+def test_a_delivery_of_millions_of_records_is_numbered(spark, tmp_path):
+    n_records = 2**21 + 1
+    save(tmp_path / "origin_coordinates" / "a.json", b"{}\n" * n_records)
+    save(tmp_path / "origin_coordinates" / "b.json", b'{"origin": "HUB"}')
+    table = read_table(spark, str(tmp_path), "origin_coordinates")
+    assert [row.line_no for row in table.where("origin = 'HUB'").collect()] == [n_records + 1]
+
+
 def test_a_cut_delivery_stops_the_job(spark, tmp_path):
     # The file is deliberately cut off in its second record.
     save(tmp_path / "forum_posts" / "week.json", b'[{"id": "p1"}, {"id": ')
@@ -185,3 +234,22 @@ def test_registers_can_be_csv_files(spark, data_dir, tmp_path):
     assert tuple(known_coordinates(table("origin_coordinates")).first()) == ("HUB", None, 9.5)
     published = airports.airport_dimension(spark, data_dir, f"{tmp_path}/airports.csv")
     assert_same_rows(table("airports"), published)
+
+
+def test_flight_tables_can_be_csv_files_read_in_splits(spark, small_dir, settings, tmp_path):
+    for name, encoding in (("flights_early", "iso-8859-1"), ("flights_middle", "utf-8"), ("flights_recent", "utf-8")):
+        rows = read_rows(small_dir, name)
+        absent = dict.fromkeys(rows[0], "NA") | dict.fromkeys(("uniquecarrier", "op_carrier", "airline_code"), "")
+        lines = [[absent[key] if value is None else str(value) for key, value in row.items()] for row in rows]
+        save(tmp_path / f"{name}.csv", "\n".join(map(",".join, [map(str.upper, rows[0]), *lines])).encode(encoding))
+    write_rows(tmp_path / "carriers.parquet", "carriers", read_rows(small_dir, "carriers"))
+    csv_dir = str(tmp_path)
+
+    with settings({"spark.sql.files.maxPartitionBytes": "8192"}):
+        early = read_table(spark, csv_dir, "flights_early")
+        assert early.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_same_rows(early, read_table(spark, small_dir, "flights_early").replace("", None))
+    assert_same_rows(*(disruptions.cancellations_by_carrier(spark, folder) for folder in (csv_dir, small_dir)))
+    for job in (features.class_undersample, features.stratified_split, exploration.flights_column_profile):
+        assert job(spark, csv_dir).count() == job(spark, small_dir).count()
+    assert_same_rows(exploration.flights_sample(spark, csv_dir), exploration.flights_sample(spark, csv_dir))

@@ -31,7 +31,7 @@ from airside.statements import self_contained, statement
 from tests import odd_rows
 from tests.compare import assert_same_rows, records, run_sql
 from tests.stops import Stop, stop_at_call
-from tests.tables import data_files, read_csv_folder, read_json_folder
+from tests.tables import data_files, read_csv_folder, read_json_folder, write_rows
 
 
 def test_flight_jobs_chain_through_their_folders(spark, odd_dir, tmp_path):
@@ -65,13 +65,20 @@ def test_refresh_reuses_finished_stages_and_rewrites_a_half_written_one(spark, o
     finished = data_files(f"{output}/flights") | data_files(f"{output}/hourly_weather")
     # A stop is acted out by leaving a deliberately broken file in a stage that has no marker.
     shutil.rmtree(f"{output}/flights_weather")
-    Path(output, "located_flights", "_FINISHED").unlink()
+    next(Path(output, "located_flights").glob("_FINISHED*")).unlink()
     Path(output, "located_flights", "part-broken.parquet").write_text("cut")
     resumed = flights.flights_weather_refresh(spark, odd_dir, output)
     assert_same_rows(resumed, run_sql(odd_dir, statement("flights_weather_refresh")))
     assert finished == data_files(f"{output}/flights") | data_files(f"{output}/hourly_weather")
 
 
+def test_refresh_starts_anew_when_its_input_has_changed(spark, tables, output):
+    data_dir = tables(flights_recent=[odd_rows.later_flight()])
+    assert flights.flights_weather_refresh(spark, data_dir, output).count() == 1
+    write_rows(Path(data_dir, "flights_early.parquet"), "flights_early", [odd_rows.early_flight()])
+    assert flights.flights_weather_refresh(spark, data_dir, output).count() == 2
+
+
 def test_delay_ranking_is_one_ordered_file(spark, data_dir, output, caplog):
     with caplog.at_level(logging.INFO, "airside"):
         ranking = records(disruptions.carrier_delay_ranking(spark, data_dir, output))
@@ -143,7 +150,8 @@ def test_weekly_pull_for_one_run_or_a_range(spark, odd_dir, empty_dir, output):
 
 
 def test_archive_resumes_behind_its_breakpoint_with_other_batch_sizes(spark, data_dir, output, monkeypatch, caplog):
-    with stop_at_call(monkeypatch, folders, "touch", 2), pytest.raises(Stop):
+    # The third marker, after the start and the first breakpoint, is the second breakpoint.
+    with stop_at_call(monkeypatch, folders, "touch", 3), pytest.raises(Stop):
         forums.forum_history_backfill(spark, data_dir, output, batches=4)
     first_batch = data_files(f"{output}/batch=0")
     forums.forum_history_backfill(spark, data_dir, output, batches=2)
@@ -154,6 +162,22 @@ def test_archive_resumes_behind_its_breakpoint_with_other_batch_sizes(spark, dat
     assert first_batch == data_files(f"{output}/batch=0") and caplog.text.count("oldest archived") == 5
 
 
+def test_a_used_archive_refuses_another_start(spark, odd_dir, output):
+    forums.forum_history_backfill(spark, odd_dir, output)
+    with pytest.raises(ValueError, match="2023-08-01"):
+        forums.forum_history_backfill(spark, odd_dir, output, dt.datetime(2022, 1, 1))
+
+
+def test_a_late_review_rewrites_one_month(spark, tables, output):
+    days = ["1st March 2019", "2nd April 2019", "3rd March 2020", "4th April 2019"]
+    rows = odd_rows.numbered("arrival_no", [odd_rows.review("ann", published_date=day) for day in days])
+    delivered = read_table(spark, tables(airline_reviews=rows), "airline_reviews")
+    reviews.merge_reviews(delivered.where("arrival_no < 4"), output)
+    before = data_files(output)
+    reviews.merge_reviews(delivered.where("arrival_no = 4"), output)
+    assert {os.path.dirname(name) for name in before ^ data_files(output)} == {"year=2019/month=4"}
+
+
 def test_reviews_merge_in_any_order_and_recover_from_a_stop_during_the_swap(spark, odd_dir, output, monkeypatch):
     delivered = read_table(spark, odd_dir, "airline_reviews")
     revisions, originals = delivered.where("arrival_no % 2 = 0"), delivered.where("arrival_no % 2 = 1")
@@ -163,7 +187,7 @@ def test_reviews_merge_in_any_order_and_recover_from_a_stop_during_the_swap(spar
         reviews.merge_reviews(originals, output)
     assert_same_rows(reviews.merged_reviews(spark, output), before)
     # The worst moment for a stop: a partition has been taken away, and its successor is not yet in place.
-    shutil.rmtree(f"{output}/year=2019")
+    shutil.rmtree(f"{output}/year=2019/month=3")
     for _ in range(2):
         reviews.merge_reviews(originals, output)
     assert_same_rows(reviews.merged_reviews(spark, output), run_sql(odd_dir, statement("reviews_incremental_merge")))
@@ -214,7 +238,14 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.materialize(spark.range(1), "numbers").inputFiles()[0]
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_workspace_frees_its_tables(spark):
+    with scratch.workspace(spark, "test") as store:
+        (stored,) = store(spark.range(1, numPartitions=1)).inputFiles()
+        assert folders.exists(spark, stored)
+    assert not folders.exists(spark, stored)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(cluster)
+        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc))

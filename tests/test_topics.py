@@ -15,12 +15,12 @@ from pyspark.errors import AnalysisException
 
 from airside.functions.dirichlet import exp_digamma
 from airside.operators.topics import TopicModel, TopicModels
-from airside.plans import topics, voice
+from airside.plans import language, reviews, topics, voice
 from airside.sources.tables import local_table
 from airside.statements import statement
-from tests import brute_force
+from tests import brute_force, odd_rows
 from tests.compare import assert_same_rows, records, run_sql
-from tests.tables import data_files, read_csv_folder, read_rows
+from tests.tables import data_files, landed, read_csv_folder, read_rows
 
 THEMES = [["bag", "lost", "belt", "tag"], ["seat", "legroom", "aisl", "window"], ["fare", "refund", "fee", "card"]]
 
@@ -71,6 +71,14 @@ def test_a_reloaded_model_scores_like_the_fitted_one(spark, planted, output):
     assert_same_rows(TopicModels.load(spark, output).score(planted), fitted.score(planted))
 
 
+def test_many_models_are_worked_through_in_groups(spark, planted, output, monkeypatch):
+    documents = planted.unionByName(planted.where("code = 'A'").replace("A", "C", "code"))
+    together = records(TopicModels.fit(planted, passes=2).score(documents, keep_unmodelled=True))
+    monkeypatch.setattr("airside.operators.topics.TERMS_PER_GROUP", 60)
+    TopicModels.fit(planted, passes=2).save(output)
+    assert_same_rows(TopicModels.load(spark, output).score(documents, keep_unmodelled=True), together)
+
+
 def test_a_mistyped_model_folder_is_an_error(spark, output):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         TopicModels.load(spark, output)
@@ -154,7 +162,7 @@ def test_generated_titles_spell_out_stems_and_are_saved(spark, data_dir, trained
     used = {
         word for row in records(voice.carrier_corpus(spark, data_dir)) for word in brute_force.words(row["content"])
     }
-    assert set(" ".join(titles.title).lower().split()) <= used
+    assert set(" ".join(titles.title).lower().split()) <= used - {"dont", "never", "really"}
     assert [title for model in TopicModels.load(spark, output).models for title in model.titles] == list(titles.title)
 
 
@@ -186,13 +194,61 @@ def test_corpus_topics_group_similar_english_texts_and_saved_models_are_reused(s
 
 
 def test_post_topics_list_their_leading_terms(spark, data_dir, output):
-    leading = topics.post_topic_terms(spark, data_dir, output).toPandas()
+    leading = topics.post_topic_terms(spark, data_dir, output, n_terms=50).toPandas()
     (model,) = TopicModels.load(spark, output).models
-    assert len(model.terms) == 1000 and set(leading.term) <= set(model.terms) and leading.term.nunique() >= 25
+    assert len(model.terms) == 1000 and set(leading.term) <= set(model.terms)
+    assert leading[leading.position <= 10].term.nunique() >= 25
     for _, topic in leading.groupby("topic"):
-        assert list(topic.sort_values(["weight", "term"], ascending=[False, True]).position) == list(range(1, 11))
+        assert list(topic.sort_values(["weight", "term"], ascending=[False, True]).position) == list(range(1, 51))
+
+
+def test_text_tables_get_topics_with_their_leading_terms(spark, data_dir, output, monkeypatch):
+    result = topics.text_table_aspect_sentiment(spark, data_dir, output)
+    english = language.text_language(spark, data_dir).where("kind = 'reviews' AND is_english")
+    assert_same_rows(result.where("dataset = 'reviews'").select("id"), english.selectExpr("arrival_no AS id"))
+    rows, saved = records(result), {model.code: model for model in TopicModels.load(spark, f"{output}/models").models}
+    assert all(row["leading_terms"] == saved[row["dataset"]].leading_terms(row["topic"])[:10] for row in rows)
+    for dataset in ("documents", "reviews"):
+        sizes = Counter(row["topic"] for row in rows if row["dataset"] == dataset)
+        report = read_csv_folder(f"{output}/topics/dataset={dataset}")
+        assert Counter({int(line["topic"]): int(line["n_texts"]) for line in report}) == sizes and len(sizes) >= 3
+    forbid_fitting(monkeypatch)
+    assert_same_rows(topics.text_table_aspect_sentiment(spark, data_dir, models=f"{output}/models"), rows)
+
+
+def test_any_table_of_texts_can_be_scored_even_without_a_vocabulary(spark, odd_dir, tmp_path, output):
+    (tmp_path / "notes.csv").write_text("note\nthe good seats\nthe good seats\nel vuelo\n")
+    notes = topics.dataset_aspect_sentiment(spark, odd_dir, f"{tmp_path}/notes.csv", "notes", output, "note", n_terms=2)
+    assert [(row.normalised, len(row.leading_terms), row.sentiment) for row in notes.collect()] == [
+        ("good seat", 2, 0.4404)
+    ] * 2
+    (tmp_path / "bare.json").write_text('{"key": 7, "content": "The"}')
+    bare = topics.dataset_aspect_sentiment(spark, odd_dir, f"{tmp_path}/bare.json", "bare", output, id_column="key")
+    assert tuple(bare.first()) == ("bare", "7", "", [0.2] * 5, 0, [], 0.0)
+    assert spark.read.parquet(f"{output}/scored").count() == 3
+
+
+def test_review_pages_are_scored_like_delivered_reviews(spark, data_dir, tables, trained, output, monkeypatch):
+    pages, models = landed(data_dir, "review_page"), f"{trained[0]}/models"
+    extracted = [
+        {name: value for name, value in review.items() if name != "position"}
+        | {"arrival_no": page["file_id"] * 100 + review["position"], "pulled_at": odd_rows.PULLED}
+        for page in pages
+        for review in brute_force.reviews(page)
+    ]
+    with_repeats = tables(
+        airline_reviews=extracted,
+        landed_files=pages + [page | {"file_id": page["file_id"] + 10**6} for page in pages],
+        **{name: read_rows(data_dir, name) for name in ("carriers", "lexicon")},
+    )
+    result = reviews.review_pages_to_sentiment(spark, data_dir)
+    forbid_fitting(monkeypatch)
+    assert_same_rows(reviews.review_pages_to_sentiment(spark, with_repeats, output, models), result)
+    expected = topics.voice_aspect_sentiment(spark, with_repeats, models=models).drop("kind", "id")
+    assert_same_rows(result.selectExpr("file_id * 100 + position AS arrival_no", *expected.columns[1:]), expected)
+    assert len(read_csv_folder(f"{output}/scored")) == result.count() > 0
 
 
-@pytest.mark.parametrize("name", topics.__all__)
+@pytest.mark.parametrize("name", [name for name in topics.__all__ if name != "dataset_aspect_sentiment"])
 def test_topic_jobs_give_no_rows_without_texts(spark, empty_dir, name):
     assert getattr(topics, name)(spark, empty_dir).collect() == []
