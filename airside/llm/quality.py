@@ -29,9 +29,8 @@ from airside.operators.joins import broadcast_if_small
 _WORD_SLOTS, _SHAPE_SLOTS = 2**15, 2**12
 _DIMENSIONS = 32
 _INDEX_ENTRIES = 2
-# The mean and the spread of the word and of the shape vectors, the distinct words' share of the mean, and the length.
-_N_FEATURES = 5 * _DIMENSIONS + 1
-_WORDS_AT_ONCE = 2**16
+_N_FEATURES = 4 * _DIMENSIONS + 4
+_WORDS_AT_ONCE = 2**12
 
 
 class QualityModel(NamedTuple):
@@ -142,21 +141,22 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _pooled(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
+    """The mean and spread of each text's vectors, the cosine between neighbours, the distinct share and the count."""
     words = split_words(texts)
     _, slots, places = _units(words)
-    # A text's distinct words, with the share of its words that each makes up.
-    pairs, counts = np.unique(owners(words.counts) * slots.shape[1] + places, return_counts=True)
-    text, place = np.divmod(pairs, max(slots.shape[1], 1))
-    shares = (np.array([counts, np.ones_like(counts)]) / words.counts[text]).astype(np.float32)
-    slots, bounds = slots.T[place], np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
-
-    sums = np.zeros((len(texts), 3, 2 * _DIMENSIONS), np.float32)
+    slots, bounds = slots.T[places], words.bounds.tolist()
+    sums, n_distinct = np.zeros((3, len(texts), 2 * _DIMENSIONS), np.float32), np.zeros(len(texts))
+    ones = np.ones(_WORDS_AT_ONCE, np.float32)
     for row, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+        n_distinct[row] = np.count_nonzero(np.diff(np.sort(slots[start:stop, 0]), prepend=-1))
         for first in range(start, stop, _WORDS_AT_ONCE):
-            part = slice(first, min(first + _WORDS_AT_ONCE, stop))
-            vectors = word_vectors.take(slots[part], axis=0).reshape(-1, 2 * _DIMENSIONS)
-            sums[row, :2] += shares[:, part] @ vectors
-            sums[row, 2] += shares[0, part] @ np.square(vectors, out=vectors)
-    mean, of_distinct, mean_square = sums.transpose(1, 0, 2)
+            with_next = word_vectors.take(slots[first:stop][: _WORDS_AT_ONCE + 1], axis=0).reshape(-1, 2 * _DIMENSIONS)
+            own = with_next[:_WORDS_AT_ONCE]
+            for total, terms in zip(sums, (own, own * own, with_next[:-1] * with_next[1:])):
+                total[row] += ones[: len(terms)] @ terms
+
+    n_words = np.maximum(words.counts, 1)
+    mean, mean_square, mean_product = sums / n_words[:, None]
     spread = np.sqrt(np.maximum(mean_square - mean**2, 0))
-    return np.column_stack([mean, spread, of_distinct[:, :_DIMENSIONS], np.log1p(words.counts)]).astype(np.float32)
+    likeness = mean_product.reshape(-1, 2, _DIMENSIONS).sum(axis=2)
+    return np.column_stack([mean, spread, likeness, n_distinct / n_words, np.log1p(words.counts)]).astype(np.float32)
