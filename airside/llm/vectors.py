@@ -53,11 +53,13 @@ def search_in_blocks(
         "index_block": max(math.ceil(index.count() / index_rows), 1),
         "query_block": max(math.ceil(queries.count() / query_rows), 1),
     }
+    # A pair of blocks is much work for its bytes. Naming a number keeps adaptive execution from merging them.
+    n_tasks = min(4 * math.prod(n_blocks.values()), int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def dealt(rows: DataFrame, own: str, other: str):
         every_other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1)))
         placed = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(n_blocks[own]))).withColumn(other, every_other)
-        return placed.repartition(4 * math.prod(n_blocks.values()), *n_blocks).groupBy(*n_blocks)
+        return placed.repartition(n_tasks, *n_blocks).groupBy(*n_blocks)
 
     def search_pair(index_block: pa.Table, query_block: pa.Table) -> pa.Table:
         found = list(search(index_block, query_block)) if len(index_block) and len(query_block) else []
