@@ -75,6 +75,7 @@ def _features_without(*left_out: str) -> tuple[str, ...]:
 _SHALLOW_TREE = Learner(_features_without("snowfall"), max_depth=4, min_leaf_rows=5)
 _DEEP_TREE = Learner(_features_without("snowfall"), max_depth=10)
 _DELAY_FEATURES = _features_without("crsarrtime", "crselapsedtime", "rain", "snowfall")
+# Of the depths 6, 10 and 15, this one has the best held-out ROC AUC on the sample tables.
 FOREST_DEPTH = 6
 _GREATEST_DEPTH = 30
 
