@@ -57,9 +57,9 @@ GROUP BY text
 
 # The query rewrites all of a word's rows for each merge, which takes the square of its length.
 LONGEST_QUERIED_WORD = 256
-_ROWS_PER_CONTRACTION = 8_000_000
+_ROWS_PER_CONTRACTION = 1_500_000
 _ROWS_PER_DECODING = 100_000
-_REMEMBERED_BYTES = 32 * 1024 * 1024
+_REMEMBERED_BYTES = 12 * 1024 * 1024
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None, text_column: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ Compute = Callable[[pa.RecordBatch], Mapping[str, "np.ndarray | pa.Array"]]
 # The columns by which ``keyed`` tells documents apart.
 KEY = ["doc", "stamp"]
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 _BYTES_PER_ROW = 1024
 _GREATEST_ID = 2**63 - 1
 
@@ -97,4 +97,8 @@ def sliced(batch: pa.RecordBatch, slice_bytes: int = _SLICE_BYTES) -> Iterator[p
     for values in batch.columns:
         if values.type in (pa.string(), pa.large_string()):
             costs += pc.binary_length(values).fill_null(0).to_numpy()
-    return (batch[part] for part in slices(costs, slice_bytes))
+    for part in slices(costs, slice_bytes):
+        yield batch[part]
+    # Workers are reused, and would otherwise hold on to the peak of every kind of work they have done.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
