@@ -110,15 +110,13 @@ def _month_of(name: str) -> Column:
 def _readings_of_months(responses: DataFrame, months: list[str], folder: str) -> DataFrame:
     """The readings in force in ``months``, from a folder that is filed by month and filled as needed."""
     spark = responses.sparkSession
-    missing = sorted(set(months) - set(folders.children(spark, f"{folder}/{_PREPARED}")))
-    first, last = (F.substring(end("hourly.time"), 1, 7) for end in (F.array_min, F.array_max))
-    if missing:
-        responses = responses.where((first <= missing[-1]) & (last >= missing[0]))
-    readings = weather.readings_of_responses(responses).select("*", _month_of("hour"))
-    if missing:
-        due = readings.where(F.col("month").isin(missing))
+    if missing := sorted(set(months) - set(folders.children(spark, f"{folder}/{_PREPARED}"))):
+        first, last = (F.substring(end("hourly.time"), 1, 7) for end in (F.array_min, F.array_max))
+        readings = weather.readings_of_responses(responses.where((first <= missing[-1]) & (last >= missing[0])))
+        due = readings.select("*", _month_of("hour")).where(F.col("month").isin(missing))
         replace_partitions(evenly_sized(due, ["month"]), folder, "parquet", ["month"])
         for month in missing:
             folders.touch(spark, f"{folder}/{_PREPARED}/{month}")
     stored = set(folders.children(spark, folder)) & {f"month={month}" for month in months}
-    return spark.read.schema(readings.drop("month").schema).parquet(*[f"{folder}/{name}" for name in sorted(stored)])
+    schema = weather.readings_of_responses(responses).schema
+    return spark.read.schema(schema).parquet(*[f"{folder}/{name}" for name in sorted(stored)])

@@ -9,7 +9,7 @@ from airside.operators import voice
 from airside.operators.joins import join_lookup
 from airside.operators.rows import complete_rows, first_per_key, stack
 from airside.operators.topics import TopicModels
-from airside.operators.voice import COMMENTS, POSTS, REVIEW_KEY, REVIEWS
+from airside.operators.voice import REVIEW_KEY, REVIEWS
 from airside.plans.voice import CustomerTexts
 from airside.schemas import CLEAN_TEXTS, CUSTOMER_VOICE, FORUM_COMMENTS, FORUM_POSTS
 from airside.session import run_together
