@@ -3,11 +3,16 @@
 A partition encodes each distinct word once. The words' bytes become token-position rows, and a recursive query
 contracts every word's leftmost pair of the lowest rank until no pair is in the merge table. Decoding joins ids to the
 vocabulary and aggregates their bytes in order. Nothing is shuffled.
+
+The query rewrites all of a word's rows for each merge, so a word enters it in overlapping windows of bounded length.
+That is exact: tokens are the encoding of their bytes if and only if each two neighbours are the encoding of theirs,
+so two windows can be spliced at any token that both have in the same place.
 """
 
 from __future__ import annotations
 
-import heapq
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import duckdb
@@ -55,8 +60,8 @@ FROM token_rows LEFT JOIN vocabulary USING (token)
 GROUP BY text
 """
 
-# The query rewrites all of a word's rows for each merge, which takes the square of its length.
-LONGEST_QUERIED_WORD = 256
+# Results do not depend on these sizes.
+WINDOW_BYTES, OVERLAP_BYTES = 256, 64
 _ROWS_PER_CONTRACTION = 1_500_000
 _ROWS_PER_DECODING = 100_000
 _REMEMBERED_BYTES = 12 * 1024 * 1024
@@ -116,8 +121,9 @@ class _Codec:
 
     def __init__(self, tables: _Tables):
         self._pieces, self._tokens = tables.vocabulary["piece"], tables.vocabulary["token"].combine_chunks()
-        self._ranks = dict(zip(self._pieces.to_numpy(), self._tokens.to_numpy().tolist()))
-        self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._lengths = dict(zip(self._tokens.to_pylist(), pc.binary_length(self._pieces).to_pylist()))
+        single_bytes = pa.array([bytes([byte]) for byte in range(256)])
+        self._byte_tokens = self._tokens.take(pc.index_in(single_bytes, self._pieces.combine_chunks())).to_numpy()
         self._find_words = regex.compile(SPLIT_PATTERN).findall
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(tables.merges).create("merges")
@@ -155,18 +161,48 @@ class _Codec:
         places = pc.index_in(words, self._known_words)
         new = words.filter(places.is_null()).unique()
         new = new.take(pc.sort_indices(pc.binary_length(new)))
-        lengths = pc.binary_length(new).to_numpy().astype(np.int64)
-        n_queried = np.searchsorted(lengths, LONGEST_QUERIED_WORD, "right")
-        ids = [self._contract(new[part]) for part in slices(lengths[:n_queried] ** 2, _ROWS_PER_CONTRACTION)]
-        overlong = [_contract_by_heap(word, self._ranks) for word in new[n_queried:].to_pylist()]
+        n_single = np.searchsorted(pc.binary_length(new).to_numpy(), WINDOW_BYTES, "right")
+        longer = new[n_single:].to_pylist()
+        windows = list({word[first : first + WINDOW_BYTES] for word in longer for first in _window_starts(word)})
+        ids = self._contract(pa.concat_arrays([new[:n_single], pa.array(windows, pa.binary())]))
+        contracted = dict(zip(windows, ids[n_single:].to_pylist()))
+        spliced = pa.array([self._splice(word, contracted) for word in longer], ids.type)
 
         places = pc.coalesce(places, pc.add(pc.index_in(words, new), len(self._known_words)))
         self._known_words = pa.concat_arrays([self._known_words, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *ids, pa.array(overlong, self._known_ids.type)])
+        self._known_ids = pa.concat_arrays([self._known_ids, ids[:n_single], spliced])
         return self._known_ids.take(places)
 
-    def _contract(self, words: pa.BinaryArray) -> pa.ListArray:
-        data, bounds = raw_bytes(words)
+    def _splice(self, word: bytes, contracted: dict[bytes, list[int]]) -> list[int]:
+        """Join a word's windows at shared tokens.
+
+        A window that begins inside a run such as ``=====`` may be out of step with the tokens so far, and share none.
+        It is then contracted again from the start of one of them, further back each time.
+        """
+        tokens, starts = [], []
+        for first in _window_starts(word):
+            stop, n_back = first + WINDOW_BYTES, 2
+            while True:
+                window = word[first:stop]
+                if window not in contracted:
+                    contracted[window] = self._contract(pa.array([window]))[0].as_py()
+                ids = contracted[window]
+                places = list(accumulate(map(self._lengths.get, ids[:-1]), initial=first))
+                overlap = {(starts[at], tokens[at]): at for at in range(bisect_left(starts, first), len(starts))}
+                shared = [(overlap[placed], at) for at, placed in enumerate(zip(places, ids)) if placed in overlap]
+                if shared or first == 0:
+                    break
+                first, n_back = starts[-min(n_back, len(starts))], 2 * n_back
+            n_kept, n_skipped = shared[0] if shared else (0, 0)
+            tokens[n_kept:], starts[n_kept:] = ids[n_skipped:], places[n_skipped:]
+        return tokens
+
+    def _contract(self, windows: pa.BinaryArray) -> pa.ListArray:
+        parts = slices(pc.binary_length(windows).to_numpy().astype(np.int64) ** 2, _ROWS_PER_CONTRACTION)
+        return pa.chunked_array([self._query(windows[part]) for part in parts], self._known_ids.type).combine_chunks()
+
+    def _query(self, windows: pa.BinaryArray) -> pa.ListArray:
+        data, bounds = raw_bytes(windows)
         lengths = np.diff(bounds)
         word, place = owners(lengths).astype(np.int32), ranges(0, lengths).astype(np.int32)
         self._database.register("byte_rows", pa.table({"word": word, "place": place, "token": self._byte_tokens[data]}))
@@ -186,25 +222,5 @@ def _concatenated(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return as_lists(lists.values, lists.offsets.to_numpy()[bounds])
 
 
-def _contract_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The contractions of the query, in the same order, for a word too long to be rewritten at each of them."""
-    stop_of = {start: start + 1 for start in range(len(word))}
-    start_of = {stop: start for start, stop in stop_of.items()}
-    pairs = []
-
-    def offer(middle: int) -> None:
-        if middle in start_of and middle in stop_of:
-            start, stop = start_of[middle], stop_of[middle]
-            if word[start:stop] in ranks:
-                heapq.heappush(pairs, (ranks[word[start:stop]], start, middle, stop))
-
-    for middle in range(1, len(word)):
-        offer(middle)
-    while pairs:
-        _, start, middle, stop = heapq.heappop(pairs)
-        if stop_of.get(start) == middle and stop_of.get(middle) == stop:
-            del stop_of[middle], start_of[middle]
-            stop_of[start], start_of[stop] = stop, start
-            offer(start)
-            offer(stop)
-    return [ranks[word[start:stop]] for start, stop in stop_of.items()]
+def _window_starts(word: bytes) -> range:
+    return range(0, max(len(word) - OVERLAP_BYTES, 1), WINDOW_BYTES - OVERLAP_BYTES)

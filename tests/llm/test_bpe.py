@@ -6,6 +6,7 @@ import base64
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -21,12 +22,18 @@ def library_encoder(path: str | None = None):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+def write_ranks(folder, merged: list[bytes]) -> str:
+    tokens, path = [bytes([byte]) for byte in range(256)] + merged, folder / "ranks.tiktoken"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    return str(path)
+
+
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     chance = random.Random(2)
     signs = "aab ts'  \n\t\r  　 \u0085\x1cé1٣.…あ東🙂"
     noise = ["".join(chance.choices(signs, k=chance.randrange(40))) for _ in range(600)]
-    limit = bpe.LONGEST_QUERIED_WORD
+    limit = bpe.WINDOW_BYTES
     long_words = ["a" * limit, "a" * (limit + 1), " " * 999, "=" * 50_001, prose(chance, 9000).replace(" ", "")]
     return [*ODD_TEXTS, *ODD_TEXTS, *noise, *long_words, prose(chance, 150_000, "de")]
 
@@ -47,13 +54,24 @@ def test_one_pass_packs_the_same_ids(spark, texts):
 
 def test_leftmost_lowest_pair_goes_first_whatever_the_ranks(spark, tmp_path):
     # A made-up vocabulary in which long tokens outrank their parts, and one cannot be reached by merging.
-    tokens = [bytes([byte]) for byte in range(256)] + [b"aba", b"aaa", b"bab", b"ab", b"aa", b"ba", b"bbbb"]
-    path = tmp_path / "ranks.tiktoken"
-    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    path = write_ranks(tmp_path, [b"aba", b"aaa", b"bab", b"ab", b"aa", b"ba", b"bbbb"])
     chance = random.Random(3)
     texts = ["bbbb", *["".join(chance.choices("ab", k=length)) for length in [*range(1, 60), 250, 300, 2000]]]
-    result = by_id(bpe.encode(texts_table(spark, texts), str(path)))
-    assert [row.token_ids for row in result] == list(map(library_encoder(str(path)), texts))
+    result = by_id(bpe.encode(texts_table(spark, texts), path))
+    assert [row.token_ids for row in result] == list(map(library_encoder(path), texts))
+
+
+@pytest.mark.parametrize(("window", "overlap"), [(4, 1), (9, 4), (16, 3)])
+def test_ids_do_not_depend_on_the_windows(tmp_path, monkeypatch, window, overlap):
+    monkeypatch.setattr(bpe, "WINDOW_BYTES", window)
+    monkeypatch.setattr(bpe, "OVERLAP_BYTES", overlap)
+    chance = random.Random(window)
+    # A made-up vocabulary with ranks in random order, and with tokens longer than the overlap.
+    merged = dict.fromkeys(bytes(chance.choices(b"ab", k=chance.randint(2, 7))) for _ in range(80))
+    path = write_ranks(tmp_path, list(merged))
+    texts = ["".join(chance.choice("ab") * chance.choice([1, 1, 2, 11]) for _ in range(n)) for n in range(1, 30)]
+    encoded = bpe._Codec(bpe._Tables.read(path)).encode(pa.record_batch({"text": texts}))
+    assert encoded["token_ids"].to_pylist() == list(map(library_encoder(path), texts))
 
 
 def test_a_partition_may_forget_its_words(spark, settings, monkeypatch):
