@@ -73,12 +73,12 @@ def flat_map(rows: DataFrame, compute: Compute, returns: str, slice_bytes: int =
 def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Documents as ``KEY``, ``text`` and ``others``, a struct of the caller's columns without the text.
 
-    The key is never null. It holds a stamp of the text beside the integer id, so different texts stay apart
+    The key is never null. It holds a 64-bit stamp of the text beside the integer id, so different texts stay apart
     even if their ids are equal or missing.
     """
     return docs.select(
         F.coalesce(column(id_column).cast("bigint"), F.lit(_GREATEST_ID)).alias("doc"),
-        F.hash(column(text_column)).alias("stamp"),
+        F.xxhash64(column(text_column)).alias("stamp"),
         column(text_column).cast("string").alias("text"),
         F.struct(*[column(name) for name in docs.columns if name != text_column]).alias("others"),
     )

@@ -49,7 +49,7 @@ _DIGEST_BYTES = 16
 _SLICE_BYTES = 1024 * 1024
 _RUN = ["minimizer", "variant", "n_edges"]
 _RUN_COLUMNS = "minimizer bigint, variant bigint, n_edges int"
-_COORDINATES = "doc bigint, stamp int, start int"
+_COORDINATES = "doc bigint, stamp bigint, start int"
 
 
 def remove_repeated_spans(

@@ -54,6 +54,13 @@ def texts_table(spark: SparkSession, texts: list[str | None], ids: list[int | No
     return local_table(spark, zip(ids or range(len(texts)), texts), "doc_id bigint, text string").repartition(3)
 
 
+def texts_of_equal_short_hash(spark: SparkSession) -> list[str]:
+    """Two texts of three words, with none in common, that Spark's 32-bit hash cannot tell apart."""
+    texts = spark.range(400_000).select(F.format_string("a%1$d b%1$d c%1$d", "id").alias("text"))
+    groups = texts.groupBy(F.hash("text")).agg(F.sort_array(F.collect_list("text")).alias("texts"))
+    return groups.where(F.size("texts") == 2).agg(F.min("texts")).first()[0]
+
+
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
     return rows.select("*", *[F.lit(name).alias(name) for name in [*CLASHING_NAMES, *more]])
 
