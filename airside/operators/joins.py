@@ -25,13 +25,17 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return materialize(rows, "join-side")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", together: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` to a lookup of any size that has one row per key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle. A
     lookup that was just reduced to one row per key would keep that partitioning and prevent the split.
     Joining on a hash of the keys as well gives it a shuffle of its own, and both sorts a cheap first key.
+    With ``together``, only those of the keys are hashed, so a task's rows that share them come out side by side.
     """
-    their_keys = [f"lookup_{key}" for key in keys]
-    equal = [F.xxhash64(*keys) == F.xxhash64(*their_keys), *[F.col(a) == F.col(b) for a, b in zip(keys, their_keys)]]
+    their_keys, hashed = [f"lookup_{key}" for key in keys], together or keys
+    same_hash = F.xxhash64(*hashed) == F.xxhash64(*[f"lookup_{key}" for key in hashed])
+    equal = [same_hash, *[F.col(a) == F.col(b) for a, b in zip(keys, their_keys)]]
     return rows.join(lookup.withColumnsRenamed(dict(zip(keys, their_keys))), equal, how).drop(*their_keys)

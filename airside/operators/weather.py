@@ -17,6 +17,9 @@ PLACE = ("place_latitude", "place_longitude")
 PLACE_DECIMALS = 4
 
 _HOUR_AND_PLACE = ("hour", *PLACE)
+_PLACE_AND_PERIOD = ["place_hash", "period"]
+# So many 64-bit words have a bit for every hour of a month.
+_WORDS_PER_MONTH = 12
 _CAUSES_DEFAULTING_TO_ZERO = ["carrierdelay", "weatherdelay", "nasdelay", "lateaircraftdelay"]
 _MONTH_FILE = r"/(\d{4})/(\d{1,2})\.json\z"
 
@@ -74,15 +77,30 @@ def parse_json_files(files: DataFrame) -> DataFrame:
     return kept.select("file_id", (F.col("offset") + 1).alias("hour_no"), *values, "year", "month", "unreadable_path")
 
 
-def readings_in_force(hourly: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+def flown_hours(located_flights: DataFrame, hour_column: str | None = None) -> DataFrame:
+    """The hours that ``with_weather`` will ask for: one row per place and month, with one of its ``bits`` per hour."""
+    hours = _with_period(_with_hour(located_flights, hour_column)).withColumn("bit_no", _bit_no())
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit_no") % 64)
+    words = [F.bit_or(F.when(F.shiftright("bit_no", 6) == word, bit)) for word in range(_WORDS_PER_MONTH)]
+    return hours.groupBy(*_PLACE_AND_PERIOD).agg(F.array(*words).alias("bits"))
+
+
+def readings_in_force(hourly: DataFrame, dealt_by: Sequence[str] = (), flown: DataFrame | None = None) -> DataFrame:
     """The latest readings of every place and ``hour``, ready for ``with_weather``.
 
     The hour stays text, ``yyyy-MM-ddTHH``. Flights only ask for real hours, so a malformed one matches
     nothing, and the many weather rows need no date parsing. Rows that are partitioned by ``dealt_by``, columns that
     follow from place and hour, are not shuffled again.
+
+    With ``flown``, a result of ``flown_hours``, a place's month travels in one piece, which compresses well, and
+    the hours without a departure are dropped before anything is sorted.
     """
     timed = with_place(hourly).where(F.col("time").rlike(r"\A.{13}:[0-5]\d\z"))
-    latest = latest_revisions(timed.withColumn("hour", F.substring("time", 1, 13)), [*dealt_by, *_HOUR_AND_PLACE])
+    hours = timed.withColumn("hour", F.substring("time", 1, 13))
+    if flown is not None:
+        marked = _with_period(hours).join(flown.hint("shuffle_hash"), _PLACE_AND_PERIOD)
+        hours, dealt_by = marked.where(_is_flown(F.col("bits"))), _PLACE_AND_PERIOD
+    latest = latest_revisions(hours, [*dealt_by, *_HOUR_AND_PLACE])
     exact = ["latitude_deg AS wlatitude_deg", "longitude_deg AS wlongitude_deg"]
     return latest.selectExpr(*_HOUR_AND_PLACE, *FLIGHT_READINGS, *exact)
 
@@ -114,24 +132,42 @@ def with_weather(located_flights: DataFrame, readings: DataFrame, hour_column: s
     """Give each flight the readings in force at its origin in its ``scheduled_hour()``.
 
     With ``hour_column``, the hour is taken from that column, which is kept. No flight is lost or multiplied. The hour
-    is part of the join key, which spreads a hub's flights.
+    is part of the join key, which spreads a hub's flights. A task's flights come out by place and hour, an order in
+    which they compress well.
     """
-    departure = F.col("crsdeptime").try_cast("int")
-    keyed = (
-        with_place(located_flights)
-        .withColumns(
-            {
-                "year": F.year("date"),
-                "month": F.month("date"),
-                "dayofmonth": F.day("date"),
-                "crsdeptime": departure,
-                "crsdephour": nearest_hour(departure),
-            }
-        )
-        .withColumn("hour", F.col(hour_column) if hour_column else scheduled_hour())
-        .withColumnsRenamed({"longitude_deg": "longitude", "latitude_deg": "latitude"})
-    )
+    keyed = _with_hour(located_flights, hour_column)
     # Spark sizes flattened responses by their compact files, and would broadcast millions of hours.
-    joined = join_lookup(keyed, readings.hint("merge"), _HOUR_AND_PLACE)
+    joined = join_lookup(keyed, readings.hint("merge"), _HOUR_AND_PLACE, together=PLACE)
+    # What follows from other columns is added after the shuffle.
+    derived = {
+        "year": F.year("date"),
+        "month": F.month("date"),
+        "dayofmonth": F.day("date"),
+        "crsdephour": nearest_hour(F.col("crsdeptime")),
+        "longitude": F.col("longitude_deg"),
+        "latitude": F.col("latitude_deg"),
+    }
+    completed = joined.withColumns(derived | ({hour_column: F.col("hour")} if hour_column else {}))
     columns = FLIGHTS_WEATHER | ({hour_column: "string"} if hour_column else {})
-    return conform(joined.fillna(0.0, _CAUSES_DEFAULTING_TO_ZERO), columns)
+    return conform(completed.fillna(0.0, _CAUSES_DEFAULTING_TO_ZERO), columns)
+
+
+def _with_hour(located_flights: DataFrame, hour_column: str | None) -> DataFrame:
+    departure = F.col("crsdeptime").try_cast("int")
+    timed = with_place(located_flights).withColumns({"crsdeptime": departure, "crsdephour": nearest_hour(departure)})
+    return timed.withColumn("hour", F.col(hour_column) if hour_column else scheduled_hour())
+
+
+def _with_period(hours: DataFrame) -> DataFrame:
+    period = F.coalesce(F.substring("hour", 1, 7), F.lit(""))
+    return hours.withColumns({"place_hash": F.xxhash64(*PLACE), "period": period})
+
+
+def _bit_no(name: str = "hour") -> Column:
+    """An hour's bit within its month. A malformed hour may share one, which only keeps a reading that meets nothing."""
+    day, hour = (F.substring(name, start, 2).try_cast("int") for start in (9, 12))
+    return F.pmod(F.coalesce(day * 24 + hour, F.lit(0)), 64 * _WORDS_PER_MONTH)
+
+
+def _is_flown(bits: Column, name: str = "hour") -> Column:
+    return F.bit_get(F.get(bits, F.shiftright(_bit_no(name), 6)), _bit_no(name) % 64) == 1

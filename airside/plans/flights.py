@@ -33,6 +33,9 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
+# Files are evened out along the order of the weather join. Dealing rows out in turn would sort and scatter them.
+_BY_ORIGIN = ["origin"]
+
 
 def flight_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the landed flight CSV files of all layouts into one typed schema, setting broken lines aside.
@@ -101,18 +104,20 @@ def flights_with_weather(
         located = read_tree(spark, flights_folder, schemas.LOCATED_FLIGHTS)
     else:
         located = inputs.placed_flights(spark, data_dir)
+    flown = weather.flown_hours(located)
     if weather_folder:
-        readings = _stored_readings(spark, weather_folder)
+        readings = _stored_readings(spark, weather_folder, flown)
     else:
         readings = inputs.readings_in_force(spark, data_dir)
     joined = weather.with_weather(located, readings)
-    return write_parquet(evenly_sized(joined), output or scratch_path(spark, "flights-weather"))
+    return write_parquet(evenly_sized(joined, _BY_ORIGIN), output or scratch_path(spark, "flights-weather"))
 
 
-def _stored_readings(spark: SparkSession, folder: str) -> DataFrame:
+def _stored_readings(spark: SparkSession, folder: str, flown: DataFrame) -> DataFrame:
     """Readings from stored hours. For hours converted from JSON, the file stands in for the response."""
     hourly = read_tree(spark, folder, schemas.WEATHER_HOURLY | {"file_id": "bigint"})
-    return weather.readings_in_force(hourly.withColumn("response_id", F.coalesce("response_id", "file_id")))
+    identified = hourly.withColumn("response_id", F.coalesce("response_id", "file_id"))
+    return weather.readings_in_force(identified, flown=flown)
 
 
 def flights_with_utc_weather(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -163,5 +168,5 @@ def flights_weather_refresh(spark: SparkSession, data_dir: str, output: str | No
         return stage("hourly_weather", schemas.WEATHER_HOURLY, build, by=list(schemas.YEAR_MONTH))
 
     located, hourly = run_together(spark, flight_stages, weather_stage)
-    joined = weather.with_weather(located, weather.readings_in_force(hourly))
-    return stage("flights_weather", schemas.FLIGHTS_WEATHER, lambda: evenly_sized(joined))
+    joined = weather.with_weather(located, weather.readings_in_force(hourly, flown=weather.flown_hours(located)))
+    return stage("flights_weather", schemas.FLIGHTS_WEATHER, lambda: evenly_sized(joined, _BY_ORIGIN))
