@@ -54,10 +54,16 @@ def load_months(responses: DataFrame, store: str) -> None:
     replace_partitions(hourly_by_month(weather.whole_month_responses(responses)), store, "parquet", _BY_MONTH)
 
 
-def weather_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Flatten weather answers into one row per place and hour, and write them as JSON by year and month."""
+def weather_hourly(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Flatten weather answers into one row per place and hour, and write them as JSON by year and month.
+
+    Every line repeats the field names and its place, so the files are compressed unless ``compression`` is ``none``.
+    """
+    output = output or scratch_path(spark, "hourly-weather")
     responses = read_table(spark, data_dir, "weather_responses")
-    write(hourly_by_month(responses), output or scratch_path(spark, "hourly-weather"), "json", _BY_MONTH)
+    write(hourly_by_month(responses), output, "json", _BY_MONTH, compression=compression)
     return weather.flatten(responses).select(*WEATHER_HOURLY)
 
 

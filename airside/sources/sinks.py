@@ -21,9 +21,9 @@ CSV_OPTIONS = {
 FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}, "parquet": {}}
 
 
-def write(rows: DataFrame, location: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole of ``location`` with ``rows``."""
-    _save(rows, location, file_format, partition_by, "static")
+def write(rows: DataFrame, location: str, file_format: str, partition_by: Sequence[str] = (), **options: str) -> None:
+    """Replace the whole of ``location`` with ``rows``. ``options``, such as ``compression``, go to Spark's writer."""
+    _save(rows, location, file_format, partition_by, "static", **options)
 
 
 def replace_partitions(rows: DataFrame, location: str, file_format: str, partition_by: Sequence[str]) -> None:
@@ -46,8 +46,11 @@ def evenly_sized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return rows.hint("rebalance", *partition_by)
 
 
-def _save(rows: DataFrame, location: str, file_format: str, partition_by: Sequence[str], mode: str) -> None:
-    writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format], partitionOverwriteMode=mode)
+def _save(
+    rows: DataFrame, location: str, file_format: str, partition_by: Sequence[str], mode: str, **options: str
+) -> None:
+    options = FORMAT_OPTIONS[file_format] | options
+    writer = rows.write.format(file_format).options(**options, partitionOverwriteMode=mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.mode("overwrite").save(location)

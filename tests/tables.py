@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
@@ -45,7 +46,9 @@ def read_csv_folder(folder: str) -> list[dict]:
 
 
 def read_json_folder(folder: str) -> list[dict]:
-    return [json.loads(line) for path in Path(folder).rglob("part-*.json") for line in path.read_bytes().splitlines()]
+    plain = [path.read_bytes() for path in Path(folder).rglob("part-*.json")]
+    unpacked = [gzip.decompress(path.read_bytes()) for path in Path(folder).rglob("part-*.json.gz")]
+    return [json.loads(line) for content in plain + unpacked for line in content.splitlines()]
 
 
 def data_files(folder: str) -> set[str]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from airside.operators import weather as weather_operators
-from airside.plans import flights
+from airside.plans import flights, weather
 from airside.statements import statement
 from tests import odd_rows
 from tests.compare import assert_same_rows, run_sql
+from tests.tables import read_json_folder
 
 JANUARY = [f"2019-01-{day:02d}T{hour:02d}:00" for day in range(1, 32) for hour in range(24)]
 FLOWN = [*JANUARY[::7], JANUARY[-1], "2019-02-01T01:00"]
@@ -45,3 +48,13 @@ def test_refresh_stores_every_hour_but_joins_only_those_with_a_departure(spark,
     assert joined_hours == FLOWN
     assert_same_rows(result, run_sql(data_dir, statement("flights_weather_refresh")))
     assert spark.read.parquet(f"{output}/hourly_weather").count() == 744 + 48
+
+
+def test_hourly_json_holds_the_same_lines_in_a_fifth_of_the_room(spark, tables, tmp_path):
+    data_dir, packed, plain = tables(**flown_tables()), str(tmp_path / "packed"), str(tmp_path / "plain")
+    weather.weather_hourly(spark, data_dir, packed)
+    hours = weather.weather_hourly(spark, data_dir, plain, compression="none")
+    small, large = (sum(path.stat().st_size for path in Path(folder).rglob("part-*")) for folder in (packed, plain))
+    assert 5 * small < large
+    assert_same_rows(read_json_folder(packed), hours)
+    assert_same_rows(read_json_folder(plain), hours)
