@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ from airside.functions.arrays import let
 cloudpickle.register_pickle_by_value(porter)
 
 _SPACE = r"\p{IsWhite_Space}"
+_WORDS_PER_SLICE = 200_000
 
 
 def strip(text: Column) -> Column:
@@ -37,15 +39,25 @@ def spaced_words(normalised: Column) -> Column:
 
 
 def stems(word_list: Column) -> Column:
-    """The stem of every word of an array. A task stems each distinct word once, not each occurrence."""
+    """The stem of every word of an array. A task stems each distinct word once, not each occurrence.
+
+    Batches are worked through in slices of about equally many words, so long texts need no more working memory.
+    """
     stem_word = porter.stem
 
     def stem_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stem = functools.lru_cache(maxsize=200_000)(stem_word)
-        for lists in batches:
-            encoded = lists.values.dictionary_encode()
-            stemmed = pa.array([stem(word) for word in encoded.dictionary.to_pylist()], pa.string())
-            yield pa.ListArray.from_arrays(lists.offsets, stemmed.take(encoded.indices), mask=lists.is_null())
+        for batch in batches:
+            lengths = batch.value_lengths().fill_null(0).to_numpy()
+            cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _WORDS_PER_SLICE)) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+                lists, offsets = batch[start:end], pa.array(np.append(0, np.cumsum(lengths[start:end])), pa.int32())
+                encoded = lists.flatten().dictionary_encode()
+                stemmed = pa.array([stem(word) for word in encoded.dictionary.to_pylist()], pa.string())
+                yield pa.ListArray.from_arrays(offsets, stemmed.take(encoded.indices), mask=lists.is_null())
+        # Workers are reused, and would otherwise hold on to this memory.
+        stem.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(stem_lists, ArrayType(StringType()))(word_list)
 

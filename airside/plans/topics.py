@@ -17,7 +17,7 @@ from airside.operators.topics import TopicModels
 from airside.operators.voice import POSTS
 from airside.plans.voice import FORUM_KINDS, TEXT_TABLES, CustomerTexts, carrier_corpus, sentiment_averages
 from airside.schemas import CUSTOMER_VOICE
-from airside.session import run_together
+from airside.session import changed_settings, run_together
 from airside.sources import catalog
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import replace_partitions, write, write_parquet
@@ -41,6 +41,8 @@ LANDING_NAMESPACE = "airside_landing"
 _CORPUS = "corpus"
 _DATASET = "dataset"
 _ALL_CARRIERS = "all"
+# A Python worker needs several times the size of its batch, and texts can be of any length.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024)}
 
 
 def topic_models_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -183,7 +185,8 @@ def corpus_aspect_sentiment(
     corpus = carrier_corpus(spark, data_dir).selectExpr("code", "content AS text")
     scored, _ = _english_aspects(CustomerTexts(spark, data_dir), corpus, _CORPUS, "text", models, f"{output}/models")
     columns = ["code", "text AS content", "content AS normalised", "mixture", "topic_no AS topic", "sentiment"]
-    return write_parquet(scored.selectExpr(*columns), f"{output}/scored")
+    with changed_settings(spark, _SMALL_BATCHES):
+        return write_parquet(scored.selectExpr(*columns), f"{output}/scored")
 
 
 def text_table_aspect_sentiment(
@@ -239,7 +242,8 @@ def _dataset_aspects(
     labelled = scored.selectExpr(*columns, "sentiment").join(topics, ["dataset", "topic"], "left")
     terms = F.coalesce("leading_terms", F.array()).alias("leading_terms")
     in_order = labelled.select("dataset", "id", "normalised", "mixture", "topic", terms, "sentiment")
-    result = materialize(in_order, "scored-texts")
+    with changed_settings(used.spark, _SMALL_BATCHES):
+        result = materialize(in_order, "scored-texts")
 
     sizes = result.groupBy("dataset", "topic").agg(F.count("*").alias("n_texts"))
     counted = topics.join(sizes, ["dataset", "topic"], "left").fillna(0, ["n_texts"])
@@ -258,9 +262,11 @@ def _english_aspects(
     """Score the English ``text`` of each ``code`` with its saved model or a new one, and save all at ``location``."""
     english = texts.lexicon.english_only(rows, "text").withColumn("kind", F.lit(kind))
     normalised = texts.lexicon.normalise(english, "text", "content").select(*MODEL_KEY, carried, "content")
-    documents, spark = materialize(normalised, "documents"), rows.sparkSession
-    supplied = TopicModels.load(spark, models) if models else TopicModels(spark, [])
-    complete = TopicModels(spark, [*supplied.models, *TopicModels.fit(supplied.unmodelled(documents)).models])
+    spark = rows.sparkSession
+    with changed_settings(spark, _SMALL_BATCHES):
+        documents = materialize(normalised, "documents")
+        supplied = TopicModels.load(spark, models) if models else TopicModels(spark, [])
+        complete = TopicModels(spark, [*supplied.models, *TopicModels.fit(supplied.unmodelled(documents)).models])
     complete.save(location)
     return complete.score(texts.with_sentiment(documents), keep_unmodelled=True), complete
 
