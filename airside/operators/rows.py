@@ -40,13 +40,16 @@ def complete_rows(rows: DataFrame, *optional: str) -> DataFrame:
     return rows.where(" AND ".join(filled))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], *order: str | Column, together: Sequence[str] = ()
+) -> DataFrame:
     """Of the rows that share a key, nulls being equal, the first in ``order``.
 
     Spark plans this as a limit per group, which each task applies before the shuffle too. A key with very
     many copies therefore sends on one row per task. The hash gives the sorts a cheap, selective first key.
+    With ``together``, only those of the keys are hashed, so a task's rows that share them come out side by side.
     """
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*(together or keys)), *keys).orderBy(*order))
     return rows.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 

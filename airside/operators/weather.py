@@ -56,9 +56,9 @@ def is_answered() -> Column:
     return F.array_size("hourly.time") > 0
 
 
-def latest_revisions(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of the readings that share ``keys``, the last one of the latest response."""
-    return first_per_key(hourly, keys, F.desc("response_id"), F.desc("hour_no"))
+def latest_revisions(hourly: DataFrame, keys: Sequence[str], together: Sequence[str] = ()) -> DataFrame:
+    """Of the readings that share ``keys``, the last one of the latest response. See ``first_per_key``."""
+    return first_per_key(hourly, keys, F.desc("response_id"), F.desc("hour_no"), together=together)
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:

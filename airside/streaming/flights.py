@@ -23,6 +23,8 @@ __all__ = ["stream_weather_upsert", "stream_flight_weather", "stream_carrier_dis
 
 _PLACE_AND_TIME = {"latitude": "double", "longitude": "double", "time": "string"}
 _CURRENT_WEATHER = _PLACE_AND_TIME | {"response_id": "bigint"} | dict.fromkeys(READINGS, "double")
+_MONTH_AND_PLACE = (*YEAR_MONTH, "latitude", "longitude")
+_HOURS_PER_TASK = 1_000_000
 _PREPARED = "_prepared"
 
 
@@ -31,11 +33,15 @@ def stream_weather_upsert(
 ) -> DataFrame:
     """Keep an hourly weather table current as new and revised answers land; the latest answer wins.
 
-    The table is filed by year and month, and a batch rewrites only the months that it has hours for.
+    The table is filed by year and month, and a batch rewrites only the months that it has hours for. A place's month
+    stays in one piece and in order of time, which compresses well in shuffles and files. The number of tasks grows
+    with the hours, so that each sorts its share in memory.
     """
 
     def latest(hours: DataFrame) -> DataFrame:
-        return weather.latest_revisions(hours, list(_PLACE_AND_TIME))
+        tasks = max(spark.sparkContext.defaultParallelism, hours.count() // _HOURS_PER_TASK)
+        dealt = hours.withColumn("piece", F.xxhash64(*_MONTH_AND_PLACE)).repartition(tasks, "piece")
+        return weather.latest_revisions(dealt, ["piece", *_PLACE_AND_TIME], together=["piece"]).drop("piece")
 
     def merge(responses: DataFrame, *_) -> None:
         placed = weather.with_place(responses).dropna(subset=list(weather.PLACE))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from airside.operators import weather as weather_operators
 from airside.plans import flights, weather
 from airside.statements import statement
+from airside.streaming.flights import stream_weather_upsert
 from tests import odd_rows
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import read_json_folder
+from tests.tables import read_json_folder, write_rows
 
 JANUARY = [f"2019-01-{day:02d}T{hour:02d}:00" for day in range(1, 32) for hour in range(24)]
 FLOWN = [*JANUARY[::7], JANUARY[-1], "2019-02-01T01:00"]
@@ -58,3 +60,14 @@ def test_hourly_json_holds_the_same_lines_in_a_fifth_of_the_room(spark, tables,
     assert 5 * small < large
     assert_same_rows(read_json_folder(packed), hours)
     assert_same_rows(read_json_folder(plain), hours)
+
+
+def test_an_upsert_keeps_the_month_of_a_place_together_and_in_order(spark, tmp_path, output):
+    answers = [odd_rows.response(JANUARY, latitude_deg=float(place)) for place in (1, 2, 3, 2)]
+    for number, answer in enumerate(answers):
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "weather_responses", [answer | {"response_id": number}])
+    stream_weather_upsert(spark, f"{tmp_path}/landing", output, files_per_batch=2)
+    stored = pq.read_table(f"{output}/table/year=2019/month=1").to_pydict()
+    assert stored["time"] == JANUARY * 3
+    pieces = [stored["response_id"][start : start + 744] for start in range(0, 3 * 744, 744)]
+    assert sorted(pieces) == [[number] * 744 for number in (0, 2, 3)]
