@@ -14,8 +14,8 @@ from airside.operators.flights import decode_csv_line, describe_csv_header, pars
 from airside.operators.rows import stack
 from airside.plans import inputs
 from airside.plans.airports import airport_directory_load, completed_coordinates
-from airside.plans.weather import hourly_by_month
-from airside.session import run_together
+from airside.plans.weather import HOURLY_WRITE_SETTINGS, hourly_by_month
+from airside.session import changed_settings, run_together
 from airside.sources import files, folders
 from airside.sources.scratch import materialize, scratch_path
 from airside.sources.sinks import evenly_sized, write, write_parquet
@@ -167,6 +167,7 @@ def flights_weather_refresh(spark: SparkSession, data_dir: str, output: str | No
 
         return stage("hourly_weather", schemas.WEATHER_HOURLY, build, by=list(schemas.YEAR_MONTH))
 
-    located, hourly = run_together(spark, flight_stages, weather_stage)
+    with changed_settings(spark, HOURLY_WRITE_SETTINGS):
+        located, hourly = run_together(spark, flight_stages, weather_stage)
     joined = weather.with_weather(located, weather.readings_in_force(hourly, flown=weather.flown_hours(located)))
     return stage("flights_weather", schemas.FLIGHTS_WEATHER, lambda: evenly_sized(joined, _BY_ORIGIN))

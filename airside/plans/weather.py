@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 FIRST_YEAR = 1987
 LAST_YEAR = 2023
 
+# Spark sizes tasks by the shuffled responses, but the writer sorts their hours, which take over ten times the room.
+HOURLY_WRITE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 _BY_MONTH = list(YEAR_MONTH)
 _STORE = WEATHER_HOURLY | YEAR_MONTH
 _COMPLETED = "_completed_through"
@@ -42,7 +45,8 @@ _COMPLETED = "_completed_through"
 def hourly_by_month(responses: DataFrame) -> DataFrame:
     """Hourly rows with the ``year`` and ``month`` of ``start_date``, arranged for writing by month.
 
-    The responses are shuffled while they are still compact lists, and flattened afterwards.
+    The responses are shuffled while they are still compact lists, and flattened afterwards. Write the rows under
+    ``HOURLY_WRITE_SETTINGS``, which give a task about a million hours.
     """
     start = parse_day(F.col("start_date"))
     dated = responses.withColumns({"year": F.year(start), "month": F.month(start)})
@@ -51,7 +55,8 @@ def hourly_by_month(responses: DataFrame) -> DataFrame:
 
 def load_months(responses: DataFrame, store: str) -> None:
     """Replace the store's months that whole-month ``responses`` have hours for."""
-    replace_partitions(hourly_by_month(weather.whole_month_responses(responses)), store, "parquet", _BY_MONTH)
+    with changed_settings(responses.sparkSession, HOURLY_WRITE_SETTINGS):
+        replace_partitions(hourly_by_month(weather.whole_month_responses(responses)), store, "parquet", _BY_MONTH)
 
 
 def weather_hourly(
@@ -63,7 +68,8 @@ def weather_hourly(
     """
     output = output or scratch_path(spark, "hourly-weather")
     responses = read_table(spark, data_dir, "weather_responses")
-    write(hourly_by_month(responses), output, "json", _BY_MONTH, compression=compression)
+    with changed_settings(spark, HOURLY_WRITE_SETTINGS):
+        write(hourly_by_month(responses), output, "json", _BY_MONTH, compression=compression)
     return weather.flatten(responses).select(*WEATHER_HOURLY)
 
 

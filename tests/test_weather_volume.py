@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airside.operators import weather as weather_operators
 from airside.plans import flights, weather
+from airside.schemas import READINGS
 from airside.statements import statement
 from airside.streaming.flights import stream_weather_upsert
 from tests import odd_rows
@@ -17,6 +20,8 @@ from tests.tables import read_json_folder, write_rows
 
 JANUARY = [f"2019-01-{day:02d}T{hour:02d}:00" for day in range(1, 32) for hour in range(24)]
 FLOWN = [*JANUARY[::7], JANUARY[-1], "2019-02-01T01:00"]
+# Tasks are filled to their target size, as they are when there are many more of them than cores.
+FULL_TASKS = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
 
 
 def flown_tables() -> dict[str, list[dict]]:
@@ -71,3 +76,32 @@ def test_an_upsert_keeps_the_month_of_a_place_together_and_in_order(spark, tmp_p
     assert stored["time"] == JANUARY * 3
     pieces = [stored["response_id"][start : start + 744] for start in range(0, 3 * 744, 744)]
     assert sorted(pieces) == [[number] * 744 for number in (0, 2, 3)]
+
+
+@pytest.fixture(scope="module")
+def crowded_dir(spark, tmp_path_factory) -> str:
+    """One month of 1,000 places, with some 40 MB of random readings."""
+    folder = str(tmp_path_factory.mktemp("crowded"))
+    times = F.split(F.lit(" ".join(JANUARY)), " ")
+
+    def readings(name: str):
+        return F.transform(times, lambda time: F.xxhash64("id", time, F.lit(name)).cast("double")).alias(name)
+
+    answers = spark.range(1000, numPartitions=8).select(
+        F.col("id").alias("response_id"),
+        F.lit("2019-01-01").alias("start_date"),
+        F.lit("2019-01-31").alias("end_date"),
+        F.struct(times.alias("time"), *map(readings, READINGS)).alias("hourly"),
+    )
+    answers.write.parquet(f"{folder}/weather_responses.parquet")
+    return folder
+
+
+def hours_per_file(store: str) -> list[int]:
+    return [pq.read_metadata(path).num_rows for path in Path(store).rglob("part-*")]
+
+
+def test_the_monthly_load_shares_a_large_month_among_tasks(spark, settings, crowded_dir, output):
+    with settings(FULL_TASKS):
+        weather.weather_monthly_append(spark, crowded_dir, output, dt.date(2019, 2, 1))
+    assert sum(hours_per_file(output)) == 744_000 and max(hours_per_file(output)) < 400_000
