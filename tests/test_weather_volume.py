@@ -105,3 +105,9 @@ def test_the_monthly_load_shares_a_large_month_among_tasks(spark, settings, crow
     with settings(FULL_TASKS):
         weather.weather_monthly_append(spark, crowded_dir, output, dt.date(2019, 2, 1))
     assert sum(hours_per_file(output)) == 744_000 and max(hours_per_file(output)) < 400_000
+
+
+def test_the_backfill_shares_a_large_month_among_tasks(spark, settings, crowded_dir, output):
+    with settings(FULL_TASKS):
+        (month,) = weather.weather_yearly_backfill(spark, crowded_dir, output).collect()
+    assert (month.n_rows, month.n_responses) == (744_000, 1000) and max(hours_per_file(output)) < 400_000
