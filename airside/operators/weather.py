@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions import documents
+from airside.functions.arrays import let
 from airside.functions.dates import nearest_hour, parse_day, to_utc
 from airside.operators.joins import join_lookup
 from airside.operators.rows import conform, first_per_key
@@ -105,11 +106,22 @@ def readings_in_force(hourly: DataFrame, dealt_by: Sequence[str] = (), flown: Da
     return latest.selectExpr(*_HOUR_AND_PLACE, *FLIGHT_READINGS, *exact)
 
 
-def readings_of_responses(responses: DataFrame) -> DataFrame:
-    """``readings_in_force`` of whole responses. A place's revisions meet while they are still compact lists."""
+def readings_of_responses(responses: DataFrame, flown: DataFrame | None = None) -> DataFrame:
+    """``readings_in_force`` of whole responses. A place's revisions meet while they are still compact lists.
+
+    That is also when they meet ``flown``, so an hour without a departure is never sorted or shuffled as a row.
+    """
     lists = F.struct(*[F.col("hourly")[name].alias(name) for name in ("time", *FLIGHT_READINGS)])
     placed = with_place(responses).withColumns({"place_hash": F.xxhash64(*PLACE), "hourly": lists})
-    return readings_in_force(flatten(placed.repartition("place_hash"), FLIGHT_READINGS), ["place_hash"])
+    if flown is None:
+        return readings_in_force(flatten(placed.repartition("place_hash"), FLIGHT_READINGS), ["place_hash"])
+    periods = F.map_from_entries(F.collect_list(F.struct("period", "bits"))).alias("periods")
+    marked = placed.join(flown.groupBy("place_hash").agg(periods).hint("shuffle_hash"), "place_hash")
+    ends = F.array(*[F.substring(end("hourly.time"), 1, 7) for end in (F.array_min, F.array_max)])
+    covered = let(ends, lambda span: F.map_filter("periods", lambda period, _: period.between(span[0], span[1])))
+    hours = flatten(marked.withColumn("periods", covered), FLIGHT_READINGS)
+    bits = F.try_element_at("periods", F.substring("time", 1, 7))
+    return readings_in_force(hours.where(_is_flown(bits, "time")), ["place_hash"])
 
 
 def scheduled_hour() -> Column:

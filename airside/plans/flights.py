@@ -108,7 +108,7 @@ def flights_with_weather(
     if weather_folder:
         readings = _stored_readings(spark, weather_folder, flown)
     else:
-        readings = inputs.readings_in_force(spark, data_dir)
+        readings = inputs.readings_in_force(spark, data_dir, flown=flown)
     joined = weather.with_weather(located, readings)
     return write_parquet(evenly_sized(joined, _BY_ORIGIN), output or scratch_path(spark, "flights-weather"))
 
@@ -133,8 +133,9 @@ def flights_with_utc_weather(spark: SparkSession, data_dir: str, output: str | N
     places = weather.with_place(inputs.known_coordinates(spark, data_dir)).join(clocks, "origin", "full")
     located = airports.with_coordinates(inputs.flights(spark, data_dir), materialize(places, "places"))
     timed = located.withColumn("utc_hour", weather.utc_hour(F.col("timezone"), F.col("dst")))
-    joined = weather.with_weather(timed, inputs.readings_in_force(spark, data_dir), "utc_hour")
-    return write_parquet(evenly_sized(joined), output or scratch_path(spark, "flights-utc-weather"))
+    readings = inputs.readings_in_force(spark, data_dir, flown=weather.flown_hours(timed, "utc_hour"))
+    joined = weather.with_weather(timed, readings, "utc_hour")
+    return write_parquet(evenly_sized(joined, _BY_ORIGIN), output or scratch_path(spark, "flights-utc-weather"))
 
 
 def flights_weather_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

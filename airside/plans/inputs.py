@@ -38,12 +38,14 @@ def known_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.known_coordinates(read_table(spark, data_dir, "origin_coordinates"))
 
 
-def readings_in_force(spark: SparkSession, data_dir: str, first_year: int | None = None) -> DataFrame:
-    """The weather by place and hour. Responses that end before ``first_year`` are not even flattened."""
+def readings_in_force(
+    spark: SparkSession, data_dir: str, first_year: int | None = None, flown: DataFrame | None = None
+) -> DataFrame:
+    """The weather of all hours or the ``flown`` ones. Responses that end before ``first_year`` are not flattened."""
     responses = read_table(spark, data_dir, "weather_responses")
     if first_year:
         responses = responses.where(F.array_max("hourly.time") >= f"{first_year:04d}")
-    return weather.readings_of_responses(responses)
+    return weather.readings_of_responses(responses, flown)
 
 
 def placed_flights(spark: SparkSession, data_dir: str, first_year: int | None = None) -> DataFrame:
@@ -63,5 +65,5 @@ def flights_and_weather(
         rows = read_tree(spark, joined, FLIGHTS_WEATHER)
     else:
         placed = placed_flights(spark, data_dir, first_year)
-        rows = weather.with_weather(placed, readings_in_force(spark, data_dir, first_year))
+        rows = weather.with_weather(placed, readings_in_force(spark, data_dir, first_year, weather.flown_hours(placed)))
     return rows.where(F.col("year") >= first_year) if first_year else rows

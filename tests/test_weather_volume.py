@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.operators import weather as weather_operators
-from airside.plans import flights, weather
+from airside.plans import flights, inputs, weather
 from airside.schemas import READINGS
 from airside.statements import statement
 from airside.streaming.flights import stream_weather_upsert
@@ -111,3 +111,21 @@ def test_the_backfill_shares_a_large_month_among_tasks(spark, settings, crowded_
     with settings(FULL_TASKS):
         (month,) = weather.weather_yearly_backfill(spark, crowded_dir, output).collect()
     assert (month.n_rows, month.n_responses) == (744_000, 1000) and max(hours_per_file(output)) < 400_000
+
+
+def test_the_utc_join_takes_only_the_utc_hours_with_a_departure(spark, tables, joined_hours):
+    line = '1,"Hub","Hub","Land","HUB","KHUB",33.9,-118.4,100,1,"N","Etc/GMT-1","airport","test"'
+    directory = odd_rows.numbered("file_id", [odd_rows.file("airport_directory", "airports.dat", line)])
+    result = flights.flights_with_utc_weather(spark, tables(**flown_tables(), landed_files=directory))
+    rain = {JANUARY[n]: 1.0 + n if n < 700 else 5004.0 + n - 700 for n in [*range(6, 742, 7), 742]}
+    rain["2019-02-01T00:00"] = 5001.0
+    assert joined_hours == list(rain)
+    assert {f"{row.utc_hour}:00": row.rain for row in result.where("rain IS NOT NULL").collect()} == rain
+    assert result.count() == len(FLOWN) + 1
+
+
+@pytest.mark.parametrize("job", [flights.flights_with_weather, inputs.flights_and_weather])
+def test_the_plain_join_takes_only_the_hours_with_a_departure(spark, tables, joined_hours, job):
+    data_dir = tables(**flown_tables())
+    assert_same_rows(job(spark, data_dir), run_sql(data_dir, statement("flights_with_weather")))
+    assert joined_hours == FLOWN
