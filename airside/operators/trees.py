@@ -23,6 +23,8 @@ from airside.operators.sampling import draw, is_sampled
 # Class weights are multiples of this unit, so that their sums are exact in any order.
 _WEIGHT_UNIT = 2.0**-16
 _ROOT_OF_ROWS_PER_TASK = 40
+# A forest of up to so many leaves takes a few megabytes.
+_LEAVES_OF_A_SMALL_FOREST = 2**14
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,15 @@ class Learner:
     partitions: int | None = None
     max_rows: int | None = None
 
+    @property
+    def _caches_node_ids(self) -> bool:
+        """Whether rows remember their nodes, so that the growing trees are not sent to the tasks in every pass.
+
+        That stores a number per row and tree in each pass, which soon outgrows memory. A small forest is sent instead.
+        The model is the same either way.
+        """
+        return self.trees == 1 or self.trees * 2**self.max_depth > _LEAVES_OF_A_SMALL_FOREST
+
     def fit(self, train: DataFrame, seed: int) -> PipelineModel | None:
         """Fit on rows with a unique ``draw``; None without rows, or if a forest would lack a class.
 
@@ -61,8 +72,7 @@ class Learner:
             "minInstancesPerNode": self.min_leaf_rows,
             "maxBins": self.max_bins,
             "seed": seed,
-            # Rows remember their node, so the growing trees are not sent to the tasks in every pass.
-            "cacheNodeIds": True,
+            "cacheNodeIds": self._caches_node_ids,
         }
         if self.trees == 1:
             estimator = DecisionTreeRegressor(**settings)

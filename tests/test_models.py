@@ -125,6 +125,20 @@ def test_a_forest_is_the_same_however_its_rows_arrive(spark, settings):
     assert sorted(trees.score(drawn, one).collect()) == sorted(trees.score(drawn, other).collect())
 
 
+@pytest.mark.parametrize("experiment", [models.WEATHER_CANCELLATION_FOREST, models.WEATHER_DELAY_FOREST])
+def test_a_small_forest_stores_no_node_ids_and_scores_as_with_them(spark, monkeypatch, experiment):
+    rng = random.Random(5)
+    rows = [(x, rng.random(), int(rng.random() < x / 4)) for x in (rng.random() for _ in range(2000))]
+    drawn = sampling.with_content_draw(local_table(spark, rows, "x double, y double, actual int"), 1)
+    learner = experiment.tuned(features=("x", "y")).learner
+    lean = learner.fit(drawn, 1)
+    assert not lean.stages[-1].getCacheNodeIds()
+    monkeypatch.setattr(trees, "_LEAVES_OF_A_SMALL_FOREST", 100)
+    caching = learner.fit(drawn, 1)
+    assert caching.stages[-1].getCacheNodeIds()
+    assert sorted(trees.score(drawn, lean).collect()) == sorted(trees.score(drawn, caching).collect())
+
+
 def test_saved_model_scores_like_the_training_job(spark, stormy_dir, stored, run, output, monkeypatch):
     expected = run("cancellation_tree").drop("role").withColumnRenamed("probability", "probability_cancelled")
     assert_same_rows(models.cancellation_batch_scoring(spark, stormy_dir).select(*expected.columns), expected)
