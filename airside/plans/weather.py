@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from airside.session import changed_settings, run_together
 from airside.sources import files, folders
 from airside.sources.scratch import scratch_path, workspace
 from airside.sources.sinks import evenly_sized, replace_partitions, write
-from airside.sources.tables import read_landed, read_stored, read_table
+from airside.sources.tables import local_table, read_landed, read_stored, read_table
 
 __all__ = [
     "weather_hourly",
@@ -34,8 +36,10 @@ log = logging.getLogger(__name__)
 FIRST_YEAR = 1987
 LAST_YEAR = 2023
 
-# Spark sizes tasks by the shuffled responses, but the writer sorts their hours, which take over ten times the room.
-HOURLY_WRITE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+# Responses swell up to thirtyfold as they are read, and a wide shuffle buffers all that its scan task reads.
+HOURLY_WRITE_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+# A writing task sorts its hours, which take about 200 bytes each.
+HOURS_PER_TASK = 500_000
 
 _BY_MONTH = list(YEAR_MONTH)
 _STORE = WEATHER_HOURLY | YEAR_MONTH
@@ -46,11 +50,32 @@ def hourly_by_month(responses: DataFrame) -> DataFrame:
     """Hourly rows with the ``year`` and ``month`` of ``start_date``, arranged for writing by month.
 
     The responses are shuffled while they are still compact lists, and flattened afterwards. Write the rows under
-    ``HOURLY_WRITE_SETTINGS``, which give a task about a million hours.
+    ``HOURLY_WRITE_SETTINGS``, which keep the scan tasks small.
     """
     start = parse_day(F.col("start_date"))
     dated = responses.withColumns({"year": F.year(start), "month": F.month(start)})
-    return weather.flatten(evenly_sized(dated, _BY_MONTH)).select(*_STORE)
+    return weather.flatten(_dealt_by_hours(dated)).select(*_STORE)
+
+
+def _dealt_by_hours(dated: DataFrame) -> DataFrame:
+    """Deal the responses that hold hours to tasks of about ``HOURS_PER_TASK`` hours, and up to twice that.
+
+    Adaptive execution goes by compressed bytes, and cannot divide what one scan task holds of a month. So the hours
+    are counted first. Large months are cut into equal pieces, and each task gets a run of consecutive pieces.
+    """
+    spark = dated.sparkSession
+    month_no = F.coalesce(F.col("year") * 12 + F.col("month"), F.lit(0))
+    answered = dated.where(weather.is_answered()).withColumn("month_no", month_no)
+    hours = dict(sorted(answered.groupBy("month_no").agg(F.sum(F.array_size("hourly.time"))).collect()))
+    *before, total = accumulate(hours.values(), initial=0)
+    months = local_table(spark, zip(hours, hours.values(), before), "month_no int, n_hours bigint, n_before bigint")
+    n_tasks = max(math.ceil(total / HOURS_PER_TASK), min(len(hours), spark.sparkContext.defaultParallelism), 1)
+
+    n_pieces = F.ceil(F.col("n_hours") / HOURS_PER_TASK)
+    piece = F.pmod(F.xxhash64("response_id", "latitude_deg", "longitude_deg"), n_pieces)
+    middle = F.col("n_before") + (piece + 0.5) * F.col("n_hours") / n_pieces
+    task = (middle * n_tasks / max(total, 1)).cast("int")
+    return answered.join(F.broadcast(months), "month_no").repartitionById(n_tasks, task)
 
 
 def load_months(responses: DataFrame, store: str) -> None:
@@ -112,7 +137,7 @@ def weather_yearly_backfill(
 ) -> DataFrame:
     """Load the next ``years`` years into the hourly store, or all remaining ones, and describe its months.
 
-    With ``years=1`` every run loads one year. Several years share one scan of the responses. Years count
+    With ``years=1`` every run loads one year. Several years share their scans of the responses. Years count
     as complete only after their months are written, and writing a month again replaces it, so a stopped
     run is simply started again.
     """

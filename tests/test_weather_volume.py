@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -113,6 +114,30 @@ def test_the_backfill_shares_a_large_month_among_tasks(spark, settings, crowded_
     assert (month.n_rows, month.n_responses) == (744_000, 1000) and max(hours_per_file(output)) < 400_000
 
 
+def test_the_backfill_divides_a_month_that_one_task_reads(spark, tmp_path, output):
+    # Without readings the responses compress so well that their size says little about their hours.
+    answers = spark.range(3000, numPartitions=1).select(
+        F.col("id").alias("response_id"),
+        F.lit("2019-01-01").alias("start_date"),
+        F.lit("2019-01-31").alias("end_date"),
+        F.struct(F.split(F.lit(" ".join(JANUARY)), " ").alias("time")).alias("hourly"),
+    )
+    answers.write.parquet(f"{tmp_path}/weather_responses.parquet")
+    (month,) = weather.weather_yearly_backfill(spark, str(tmp_path), output).collect()
+    assert (month.n_rows, month.n_responses) == (2_232_000, 3000) and max(hours_per_file(output)) < 600_000
+
+
+def test_dividing_months_loses_no_hour_and_leaves_small_months_whole(spark, tables, output, monkeypatch):
+    monkeypatch.setattr(weather, "HOURS_PER_TASK", 100)
+    starts = ["2019-01-01"] * 40 + ["no date"] * 40 + ["2019-02-01"] * 4
+    answers = [odd_rows.response(JANUARY[:24]) | {"start_date": start} for start in starts]
+    data_dir = tables(weather_responses=odd_rows.numbered("response_id", [*answers, odd_rows.response([])]))
+    hours = weather.weather_hourly(spark, data_dir, output)
+    assert_same_rows(read_json_folder(output), hours)
+    files = Counter(path.parent.name for path in Path(output).rglob("part-*"))
+    assert files.pop("month=2") == 1 and len(files) == 2 and min(files.values()) > 4
+
+
 def test_the_utc_join_takes_only_the_utc_hours_with_a_departure(spark, tables, joined_hours):
     line = '1,"Hub","Hub","Land","HUB","KHUB",33.9,-118.4,100,1,"N","Etc/GMT-1","airport","test"'
     directory = odd_rows.numbered("file_id", [odd_rows.file("airport_directory", "airports.dat", line)])
