@@ -111,15 +111,17 @@ def readings_of_responses(responses: DataFrame, flown: DataFrame | None = None)
 
     That is also when they meet ``flown``, so an hour without a departure is never sorted or shuffled as a row.
     """
-    lists = F.struct(*[F.col("hourly")[name].alias(name) for name in ("time", *FLIGHT_READINGS)])
-    placed = with_place(responses).withColumns({"place_hash": F.xxhash64(*PLACE), "hourly": lists})
+    first, last = (F.substring(end("hourly.time"), 1, 7) for end in (F.array_min, F.array_max))
+    keys = {"place_hash": F.xxhash64(*PLACE), "first_period": first, "last_period": last}
+    # Adaptive execution would merge partitions by their few bytes, and leave a task too many hours to sort.
+    partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = _without_regular_times(with_place(responses).withColumns(keys)).repartition(partitions, "place_hash")
     if flown is None:
-        return readings_in_force(flatten(placed.repartition("place_hash"), FLIGHT_READINGS), ["place_hash"])
+        return readings_in_force(flatten(_with_times(placed), FLIGHT_READINGS), ["place_hash"])
     periods = F.map_from_entries(F.collect_list(F.struct("period", "bits"))).alias("periods")
     marked = placed.join(flown.groupBy("place_hash").agg(periods).hint("shuffle_hash"), "place_hash")
-    ends = F.array(*[F.substring(end("hourly.time"), 1, 7) for end in (F.array_min, F.array_max)])
-    covered = let(ends, lambda span: F.map_filter("periods", lambda period, _: period.between(span[0], span[1])))
-    hours = flatten(marked.withColumn("periods", covered), FLIGHT_READINGS)
+    covered = F.map_filter("periods", lambda period, _: period.between(F.col("first_period"), F.col("last_period")))
+    hours = flatten(_with_times(marked.withColumn("periods", covered)), FLIGHT_READINGS)
     bits = F.try_element_at("periods", F.substring("time", 1, 7))
     return readings_in_force(hours.where(_is_flown(bits, "time")), ["place_hash"])
 
@@ -140,6 +142,16 @@ def utc_hour(offset_hours: Column, saving_rule: Column) -> Column:
     return F.when(hhmm.between(0, 2400) & (hhmm % 100 < 60) & offset_hours.between(-24, 24), text)
 
 
+def departure_parts() -> dict[str, Column]:
+    """The columns of ``with_weather`` that follow from a flight's ``date`` and ``crsdeptime``."""
+    return {
+        "year": F.year("date"),
+        "month": F.month("date"),
+        "dayofmonth": F.day("date"),
+        "crsdephour": nearest_hour(F.col("crsdeptime")),
+    }
+
+
 def with_weather(located_flights: DataFrame, readings: DataFrame, hour_column: str | None = None) -> DataFrame:
     """Give each flight the readings in force at its origin in its ``scheduled_hour()``.
 
@@ -151,19 +163,37 @@ def with_weather(located_flights: DataFrame, readings: DataFrame, hour_column: s
     # Spark sizes flattened responses by their compact files, and would broadcast millions of hours.
     joined = join_lookup(keyed, readings.hint("merge"), _HOUR_AND_PLACE, together=PLACE)
     # What follows from other columns is added after the shuffle.
-    derived = {
-        "year": F.year("date"),
-        "month": F.month("date"),
-        "dayofmonth": F.day("date"),
-        "crsdephour": nearest_hour(F.col("crsdeptime")),
-        "longitude": F.col("longitude_deg"),
-        "latitude": F.col("latitude_deg"),
-    }
+    derived = departure_parts() | {"longitude": F.col("longitude_deg"), "latitude": F.col("latitude_deg")}
     completed = joined.withColumns(derived | ({hour_column: F.col("hour")} if hour_column else {}))
     columns = FLIGHTS_WEATHER | ({hour_column: "string"} if hour_column else {})
     return conform(completed.fillna(0.0, _CAUSES_DEFAULTING_TO_ZERO), columns)
 
 
+def _without_regular_times(responses: DataFrame) -> DataFrame:
+    """Responses with a column per list, ready for a shuffle. ``_with_times`` undoes this.
+
+    The times are half of a shuffled response. They are left out where they equal ``_regular_times()``; any other list
+    travels whole.
+    """
+    lists = responses.select("*", "hourly.*").drop("hourly")
+    counted = lists.withColumns({"first_time": F.get("time", 0), "n_times": F.array_size("time")})
+    return counted.withColumn("time", F.nullif("time", _regular_times()))
+
+
+def _with_times(responses: DataFrame) -> DataFrame:
+    hourly = F.struct(F.coalesce("time", _regular_times()).alias("time"), *FLIGHT_READINGS)
+    return responses.withColumn("hourly", hourly).drop("first_time", "n_times", "time", *READINGS)
+
+
+def _regular_times() -> Column:
+    """``n_times`` consecutive full hours, from the midnight that begins the day of ``first_time``."""
+    first_day, n_days = parse_day(F.substring("first_time", 1, 10)), (F.col("n_times") / 24).cast("int")
+    days = let(first_day, lambda day: F.sequence(day, F.date_add(day, n_days))).cast("array<string>")
+    clock = F.lit([f"T{hour:02d}:00" for hour in range(24)])
+    by_day = F.transform(days, lambda day: F.transform(clock, lambda time: F.concat(day, time)))
+    return F.slice(F.flatten(by_day), 1, F.col("n_times"))
+
+
 def _with_hour(located_flights: DataFrame, hour_column: str | None) -> DataFrame:
     departure = F.col("crsdeptime").try_cast("int")
     timed = with_place(located_flights).withColumns({"crsdeptime": departure, "crsdephour": nearest_hour(departure)})

@@ -110,7 +110,10 @@ def flights_with_weather(
     else:
         readings = inputs.readings_in_force(spark, data_dir, flown=flown)
     joined = weather.with_weather(located, readings)
-    return write_parquet(evenly_sized(joined, _BY_ORIGIN), output or scratch_path(spark, "flights-weather"))
+    # Evening out the files is a shuffle, so what follows from other columns is added after it.
+    parts = weather.departure_parts()
+    evened = evenly_sized(joined.drop(*parts), _BY_ORIGIN).withColumns(parts).select(*joined.columns)
+    return write_parquet(evened, output or scratch_path(spark, "flights-weather"))
 
 
 def _stored_readings(spark: SparkSession, folder: str, flown: DataFrame) -> DataFrame:
