weather_disruption_rates: shuffle only the readings in use

Symptom: The job shuffled 163 MB for 0.07 GB of input.
Evidence: Weather responses made 102 MB of that. They carried all five readings, although the rates use two, because Spark cannot prune lists that are zipped before they are exploded.
Fix: Flattening now explodes the times and takes each reading from its own list, so any job reads and shuffles only the lists that it uses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 662 -> 573 s, shuffle 1.68 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.23 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1781 -> 1828 s, shuffle 9.85 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 1.38 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 577 -> 554 s, shuffle 1.65 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.23 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -38,12 +38,17 @@ def with_place(rows: DataFrame) -> DataFrame:
 
 
 def flatten(responses: DataFrame, readings: Sequence[str] = READINGS) -> DataFrame:
-    """One row per element of ``hourly.time``, with ``hour_no``, the readings and the response's columns."""
-    lists = [F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in readings]
-    hours = F.slice(F.arrays_zip(F.col("hourly.time").alias("time"), *lists), 1, F.array_size("hourly.time"))
+    """One row per element of ``hourly.time``, with ``hour_no``, the readings and the response's columns.
+
+    Each reading is taken from its own list, so Spark neither reads nor shuffles the lists that a job does not use.
+    """
     carried = [name for name in responses.columns if name != "hourly"]
-    exploded = responses.select(*carried, F.posexplode(hours).alias("offset", "values"))
-    return exploded.select(*carried, (F.col("offset") + 1).alias("hour_no"), "values.*")
+    lists = responses.select(*carried, "hourly.*")
+    # An inner explode would add a filter on the list, which computes derived times again.
+    exploded = lists.select(*carried, *readings, F.posexplode_outer("time").alias("offset", "time"))
+    offset = F.col("offset")
+    values = [F.get(name, offset).alias(name) for name in readings]
+    return exploded.where(offset.isNotNull()).select(*carried, (offset + 1).alias("hour_no"), "time", *values)
 
 
 def whole_month_responses(responses: DataFrame) -> DataFrame:
@@ -111,11 +116,12 @@ def readings_of_responses(responses: DataFrame, flown: DataFrame | None = None)
 
     That is also when they meet ``flown``, so an hour without a departure is never sorted or shuffled as a row.
     """
-    first, last = (F.substring(end("hourly.time"), 1, 7) for end in (F.array_min, F.array_max))
+    lists = responses.select("*", "hourly.*").drop("hourly")
+    first, last = (F.substring(end("time"), 1, 7) for end in (F.array_min, F.array_max))
     keys = {"place_hash": F.xxhash64(*PLACE), "first_period": first, "last_period": last}
     # Adaptive execution would merge partitions by their few bytes, and leave a task too many hours to sort.
     partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = _without_regular_times(with_place(responses).withColumns(keys)).repartition(partitions, "place_hash")
+    placed = _without_regular_times(with_place(lists).withColumns(keys)).repartition(partitions, "place_hash")
     if flown is None:
         return readings_in_force(flatten(_with_times(placed), FLIGHT_READINGS), ["place_hash"])
     periods = F.map_from_entries(F.collect_list(F.struct("period", "bits"))).alias("periods")
@@ -170,13 +176,12 @@ def with_weather(located_flights: DataFrame, readings: DataFrame, hour_column: s
 
 
 def _without_regular_times(responses: DataFrame) -> DataFrame:
-    """Responses with a column per list, ready for a shuffle. ``_with_times`` undoes this.
+    """Prepare responses with a column per list for a shuffle. ``_with_times`` restores their ``hourly``.
 
     The times are half of a shuffled response. They are left out where they equal ``_regular_times()``; any other list
     travels whole.
     """
-    lists = responses.select("*", "hourly.*").drop("hourly")
-    counted = lists.withColumns({"first_time": F.get("time", 0), "n_times": F.array_size("time")})
+    counted = responses.withColumns({"first_time": F.get("time", 0), "n_times": F.array_size("time")})
     return counted.withColumn("time", F.nullif("time", _regular_times()))
 
 

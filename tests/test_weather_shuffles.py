@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from airside.operators import weather
-from airside.plans import flights, inputs
-from airside.schemas import FLIGHTS_WEATHER, READINGS
+from airside.plans import disruptions, flights, inputs
+from airside.schemas import FLIGHTS_WEATHER, READINGS, WEATHER_HOURLY
 from airside.sources.sinks import write_parquet
+from airside.sources.tables import read_table
 from airside.statements import statement
 from tests import odd_rows
 from tests.compare import assert_same_rows, run_sql
@@ -101,3 +103,23 @@ def test_files_are_evened_out_before_the_parts_of_the_departure_are_added(spark,
     evening_out = shuffles(*written)[0]
     assert evening_out.keys.startswith("hashpartitioning(origin")
     assert evening_out.columns == FLIGHTS_WEATHER.keys() - {"year", "month", "dayofmonth", "crsdephour"}
+
+
+def test_the_rates_read_and_shuffle_only_precipitation_and_snowfall(spark, odd_dir, settings, capsys):
+    rates = disruptions.weather_disruption_rates(spark, odd_dir)
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        shuffled = set().union(*[shuffle.columns for shuffle in shuffles(rates)])
+        rates.explain()
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert shuffled & {"hourly", *READINGS} == {"precipitation", "snowfall"}
+    assert set(re.findall(r"(\w+):array<double>", executed)) == {"precipitation", "snowfall"}
+    # Within one generated function, the lists are not copied for every hour.
+    assert re.search(r"(\*\(\d+\)) Project.*\n.*\1 Filter.*\n.*\1 Generate", executed)
+
+
+def test_short_long_and_missing_lists_give_the_stated_hours_and_rates(spark, tables):
+    data_dir = tables(**awkward_tables())
+    hours = weather.flatten(read_table(spark, data_dir, "weather_responses"))
+    assert_same_rows(hours.select(*WEATHER_HOURLY), run_sql(data_dir, statement("weather_hourly")))
+    rates = disruptions.weather_disruption_rates(spark, data_dir)
+    assert_same_rows(rates, run_sql(data_dir, statement("weather_disruption_rates")))
